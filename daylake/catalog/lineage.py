@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.catalog.objects import is_view, object_path
+from daylake.catalog.objects import cleanup_outlook, is_view, object_path
+from daylake.feeds import LAST_DAY
 from daylake.operators.graph import heights, shortest_paths
-from daylake.sources.tables import read_table
+from daylake.sources.tables import read_table, read_tables
+from daylake.store.catalog import Layer, listed_schema
 
 
 def _direct_reads(catalog: DataFrame) -> DataFrame:
@@ -46,6 +48,24 @@ def rebuild_levels(catalog: DataFrame) -> DataFrame:
     )
 
 
+def views_at_risk(catalog: DataFrame, config: DataFrame, as_of: int) -> DataFrame:
+    """The views that a cleanup on `as_of` would break, with the dropped objects that they rest on.
+
+    Cleanup replaces the union views, so whatever reads day tables only through those is safe. Views
+    that name a day table or a day view, themselves or through other views, are not.
+    """
+    outlook = cleanup_outlook(catalog, config, as_of)
+    dropped = outlook.where(F.col("action") == "drop").select(object_path().alias("dst"))
+    kept_as_they_are = catalog.where(F.lower("table_schema") != listed_schema(Layer.SEMANTIC))
+    losses = shortest_paths(_direct_reads(kept_as_they_are).dropna()).join(dropped, "dst", "left_semi")
+    nearest = F.min(F.struct("depth", "dst"))
+    return (
+        losses.join(dropped.withColumnRenamed("dst", "src"), "src", "left_anti")
+        .groupBy(F.col("src").alias("view_path"))
+        .agg(F.count("*").alias("lost_objects"), nearest["dst"].alias("nearest_loss"), nearest["depth"].alias("depth"))
+    )
+
+
 def view_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the full lineage of every catalogued view."""
     return upstream_objects(read_table(spark, data_dir, "catalog_objects"))
@@ -54,3 +74,8 @@ def view_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order all catalogued views for recreation."""
     return rebuild_levels(read_table(spark, data_dir, "catalog_objects"))
+
+
+def cleanup_impact(spark: SparkSession, data_dir: str, as_of: int = LAST_DAY) -> DataFrame:
+    """Warn of the views that the next cleanup would break."""
+    return views_at_risk(*read_tables(spark, data_dir, ["catalog_objects", "feed_config"]).values(), as_of)

@@ -14,11 +14,12 @@ from daylake.functions.days import date_to_key, name_suffix, text_to_date
 from daylake.operators.lookup import look_up
 from daylake.operators.ranking import with_position
 from daylake.sources.tables import read_table, read_tables
+from daylake.store.catalog import Layer, listed_schema
 from daylake.store.copies import COPY_PREFIX
 
 # Where the catalog keeps day tables, day views and landed files.
-DAY_TABLE_SCHEMAS = "store.core."
-DAY_VIEW_SCHEMA = "refs.core"
+DAY_TABLE_SCHEMAS = f"{listed_schema(Layer.DAYS)}."
+DAY_VIEW_SCHEMA = listed_schema(Layer.SLICES)
 LANDING_SCHEMAS = "store.landing."
 
 

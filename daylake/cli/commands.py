@@ -1,0 +1,172 @@
+"""What each command does. A command's docstring is its help, and a DataFrame it returns is its output."""
+
+from __future__ import annotations
+
+import inspect
+from argparse import Namespace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daylake.catalog.export import export_metadata
+from daylake.cli.reports import REPORTS
+from daylake.config import Feed, blocks_from_file, blocks_from_table, feeds_from_file, feeds_from_table, find_feed
+from daylake.days import month_days, parse_day
+from daylake.errors import SettingsError
+from daylake.maintenance.compaction import compact
+from daylake.maintenance.drift import republish
+from daylake.maintenance.erasure import deleted_subscribers, erase_subscribers
+from daylake.maintenance.reconcile import reconcile_feed, repair_stale_days
+from daylake.maintenance.upsert import merge_corrections
+from daylake.plans.append_load import appended_days, run_date_blocks
+from daylake.plans.daily_run import preview_daily, run_daily
+from daylake.plans.materialize import materialize_days
+from daylake.plans.month_split import require_complete, split_month, split_report
+from daylake.plans.publish import publish_history
+from daylake.plans.retention import expire_all_older, sweep
+from daylake.sources.feeds import Sources, database_sources, folder_sources
+from daylake.sources.folders import publish_folder, register_folder
+from daylake.sources.tables import read_tables
+from daylake.sources.text import TextFormat
+from daylake.store import Store
+from daylake.streaming.day_tables import load_continuously
+from daylake.streaming.runner import parquet_stream
+
+
+def _store(spark: SparkSession, options: Namespace) -> Store:
+    return Store(spark, options.store, options.store_name)
+
+
+def _feeds(spark: SparkSession, options: Namespace) -> list[Feed]:
+    path = options.config
+    return feeds_from_file(path) if path.endswith(".json") else feeds_from_table(spark.read.parquet(path))
+
+
+def _feed(spark: SparkSession, options: Namespace) -> Feed:
+    return find_feed(_feeds(spark, options), options.feed)
+
+
+def _sources(store: Store, options: Namespace) -> Sources:
+    if options.source_db:
+        return database_sources(store.spark, options.source_db)
+    return folder_sources(store, options.source_dir)
+
+
+def daily(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Load the days that are due, expire old ones and publish the feeds."""
+    store, feeds = _store(spark, options), _feeds(spark, options)
+    request = options.at, options.days, options.feeds, options.force
+    if options.plan:
+        return preview_daily(store, feeds, *request)
+    run_daily(store, feeds, _sources(store, options), *request, options.days_per_pass)
+    return None
+
+
+def append(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append the days and ranges of date blocks to one growing table per feed."""
+    store, path = _store(spark, options), options.blocks
+    blocks = blocks_from_file(path) if path.endswith(".json") else blocks_from_table(spark.read.parquet(path))
+    return appended_days(store, run_date_blocks(store, blocks, _feeds(spark, options), _sources(store, options)))
+
+
+def materialize(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the copies that a month's catalogued day views lack."""
+    store, days = _store(spark, options), month_days(options.month)
+    metadata = read_tables(spark, options.metadata, ["catalog_objects", "reflection_registry"])
+    return materialize_days(store, _feeds(spark, options), _sources(store, options), days, *metadata.values())
+
+
+def split(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Split a month of trips into day tables, or finish a split that stopped."""
+    store = _store(spark, options)
+    outcomes = split_month(store, spark.read.parquet(options.trips), options.month, options.prefix)
+    require_complete(outcomes)
+    return split_report(store, outcomes, options.prefix)
+
+
+def folder(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Register or refresh a folder of Parquet or text files and put a view over it."""
+    store = _store(spark, options)
+    text = TextFormat(options.delimiter, header=not options.no_header, split_files=options.split_files)
+    if options.register_only:
+        register_folder(store, options.path, options.format, text, confirm=options.confirm)
+        return None
+    return store.presentation(publish_folder(store, options.path, options.format, text))
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Add the Parquet files that arrive in a folder to a feed's day tables."""
+    store, feed = _store(spark, options), _feed(spark, options)
+    rows = parquet_stream(spark, options.landing, _sources(store, options)(feed).schema, options.files_per_batch)
+    load_continuously(store, feed, rows, options.every).awaitTermination()
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Replace a feed's views and report the days whose columns differ from its column list."""
+    republish(_store(spark, options), _feed(spark, options))
+
+
+def history(spark: SparkSession, options: Namespace) -> None:
+    """Publish FEED_history: the stored days, and all older ones straight from the source."""
+    store, feed = _store(spark, options), _feed(spark, options)
+    publish_history(store, feed, _sources(store, options)(feed))
+
+
+def expire(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Apply a feed's retention as of a day."""
+    store, feed, as_of = _store(spark, options), _feed(spark, options), parse_day(options.as_of)
+    if options.all_older:
+        return expire_all_older(store, feed, as_of)
+    sweep(store, feed, as_of)
+    return None
+
+
+def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compare a feed's stored days with the source, row for row."""
+    store, feed = _store(spark, options), _feed(spark, options)
+    return reconcile_feed(store, feed, _sources(store, options)(feed))
+
+
+def repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Reload the days of a feed that have fallen behind the source."""
+    store, feed = _store(spark, options), _feed(spark, options)
+    return repair_stale_days(store, feed, _sources(store, options)(feed), parse_day(options.since))
+
+
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge a batch of late and corrected messages into a feed's day tables."""
+    merge_corrections(_store(spark, options), _feed(spark, options), spark.read.parquet(options.batch))
+
+
+def compact_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite a feed's scattered days into few, even files."""
+    return compact(_store(spark, options).day_tables(_feed(spark, options).table_prefix), options.rows_per_file)
+
+
+def erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Remove the subscribers that the adjustment feed reports as deleted from every feed."""
+    store = _store(spark, options)
+    adjustments = _sources(store, options)(_feed(spark, options)).read()
+    return erase_subscribers(store, _feeds(spark, options), deleted_subscribers(adjustments))
+
+
+def leftovers(spark: SparkSession, options: Namespace) -> None:
+    """Print the store's folders that nothing uses any more, one per line."""
+    for path in _store(spark, options).leftovers():
+        print(path)
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write the store's objects, copy registry and job history as tables for the catalog reports."""
+    export_metadata(_store(spark, options), options.to)
+
+
+def report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a report over the tables of a data folder."""
+    chosen = REPORTS[options.name]
+    known = list(inspect.signature(chosen).parameters)[2:]
+    settings = {}
+    for name, _, value in (setting.partition("=") for setting in options.settings):
+        if name not in known:
+            raise SettingsError(f"{options.name} has no setting {name!r}; it has {', '.join(known) or 'none'}")
+        settings[name] = int(value) if value.isdecimal() else value
+    return chosen(spark, options.data, **settings)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from daylake.days import age
+from daylake.days import DAY, age
 from daylake.errors import SettingsError
 
 # The spellings of "yes" that a flag may have, after trimming and lower-casing.
@@ -29,6 +29,10 @@ class Layout:
     distribute_by: tuple[str, ...] = ()
     local_sort: tuple[str, ...] = ()
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Layout:
+        return cls(*(tuple(settings.get(field.name) or ()) for field in fields(cls)))
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -78,9 +82,13 @@ class Feed:
     view_schema: str = ""
 
     def published(self, source_columns: Sequence[str]) -> tuple[str, ...]:
-        """The columns of the feed's day tables and presentation view."""
+        """The columns of the feed's presentation view."""
         return tuple(source_columns) if self.all_columns else tuple(self.display or ())
 
+    def stored(self, source_columns: Sequence[str]) -> tuple[str, ...]:
+        """The columns of the feed's tables: the published ones, and the day even if it isn't."""
+        return tuple(dict.fromkeys([*self.published(source_columns), DAY]))
+
 
 @dataclass(frozen=True)
 class DateBlock:
@@ -107,12 +115,7 @@ def parse_columns(text: str, feed: str) -> tuple[tuple[str, ...], Layout]:
         raise SettingsError(f"the column list of {feed} is neither a list nor an object")
     section = document[feed] if isinstance(document.get(feed), dict) else document
     names = (_shown_name(entry) for entry in section.get("columns") or ())
-    layout = Layout(
-        partition_by=tuple(section.get("partition_by") or ()),
-        distribute_by=tuple(section.get("distribute_by") or ()),
-        local_sort=tuple(section.get("local_sort") or ()),
-    )
-    return tuple(dict.fromkeys(name for name in names if name)), layout
+    return tuple(dict.fromkeys(name for name in names if name)), Layout.from_settings(section)
 
 
 def _shown_name(entry: object) -> str | None:

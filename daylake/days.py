@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from calendar import monthrange
 from datetime import date, timedelta
 
 from daylake.errors import SettingsError
@@ -25,6 +24,14 @@ def to_date(key: int) -> date:
     return date(key // 10000, key // 100 % 100, key % 100)
 
 
+def is_real(key: int) -> bool:
+    try:
+        to_date(key)
+    except ValueError:
+        return False
+    return True
+
+
 def shift(key: int, days: int) -> int:
     return to_key(to_date(key) + timedelta(days=days))
 
@@ -39,27 +46,19 @@ def span(first: int, last: int) -> list[int]:
     return [shift(first, offset) for offset in range(age(first, last) + 1)]
 
 
-def month_start(key: int) -> int:
-    return key // 100 * 100 + 1
-
-
 def month_days(month: int) -> list[int]:
     """Every day of a yyyyMM month."""
-    year, number = divmod(month, 100)
-    if not (1 <= year <= 9999 and 1 <= number <= 12):
+    if not is_real(month * 100 + 1):
         raise SettingsError(f"{month} is not a month written as yyyyMM")
-    return [month * 100 + day for day in range(1, monthrange(year, number)[1] + 1)]
+    return list(filter(is_real, range(month * 100 + 1, month * 100 + 32)))
 
 
 def parse_day(text: str) -> int:
     """The key of a real day written as yyyyMMdd or yyyy-MM-dd."""
-    problem = SettingsError(f"{text!r} is not a real day written as yyyyMMdd or yyyy-MM-dd")
-    if not re.fullmatch(r"[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}", text.strip()):
-        raise problem
-    try:
-        return to_key(date.fromisoformat(text.strip()))
-    except ValueError:
-        raise problem from None
+    spelled_out = re.fullmatch(r"[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}", text.strip())
+    if not (spelled_out and is_real(parse_bound(text))):
+        raise SettingsError(f"{text!r} is not a real day written as yyyyMMdd or yyyy-MM-dd")
+    return parse_bound(text)
 
 
 def parse_bound(text: str) -> int:

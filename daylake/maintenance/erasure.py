@@ -15,10 +15,11 @@ from daylake.feeds import SUBSCRIBER
 from daylake.functions.measures import or_zero
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.inline import inline_table
+from daylake.operators.projection import project
 from daylake.operators.union import union_all
 from daylake.plans.month_copy import publish_newest
-from daylake.quoting import identifier
-from daylake.store import Store
+from daylake.store import Copies, Store, StoredTable
+from daylake.store.table import Key
 
 log = logging.getLogger(__name__)
 
@@ -29,62 +30,59 @@ def deleted_subscribers(adjustments: DataFrame) -> DataFrame:
 
 
 def erase_subscribers(store: Store, feeds: Sequence[Feed], subscribers: DataFrame) -> DataFrame:
-    """Remove all rows of `subscribers` from the feeds' day tables and copies. Sources aren't touched.
+    """Remove the rows of `subscribers` from every table and copy of the store that has their key.
 
-    A scan of the key column finds the days and copies that lose rows, and only those are rewritten.
-    Their old files go at once, without waiting for readers; any that an earlier run wrote are logged
-    for removal. Returns per feed and stored day `rows_before`, `rows_erased` and `rows_after`.
+    A scan of the key column finds the partitions and copies that lose rows, and only those are
+    rewritten. Their old files go at once, without waiting for readers; any that an earlier run wrote
+    are logged for removal. Sources aren't touched.
+
+    Returns `rows_before`, `rows_erased` and `rows_after` for each day table of `feeds`.
     """
-    steps = Checkpoints(store.spark)
+    spark, tables, all_copies = store.spark, store.all_tables(), store.all_copies()
+    steps = Checkpoints(spark)
     erased = steps.save(subscribers.select(SUBSCRIBER).dropna().distinct())
-
-    def erase(feed: Feed) -> list[tuple]:
-        account = _erase_from_tables(store, feed, erased)
-        _erase_from_copies(store, feed, erased)
-        for holder in (store.day_tables(feed.table_prefix), store.copies(feed.view_prefix)):
-            holder.discard_unused(wait_for_readers=False)
-            if leftovers := holder.leftovers():
-                log.warning("erasure from %s is complete once these folders are removed: %s", feed.name, leftovers)
-        return account
-
-    accounts = [row for account in side_by_side(store.spark, erase, feeds) for row in account]
+    counts = dict(zip(tables, side_by_side(spark, lambda table: _erase_from_table(table, erased), tables), strict=True))
+    side_by_side(spark, lambda copies: _erase_from_copies(copies, erased), all_copies)
     steps.release()
 
-    before = inline_table(store.spark, accounts, f"feed string, {DAY} int, rows_before bigint, rows_erased bigint")
-    remaining = [
-        tables.read().select(F.lit(feed.name).alias("feed"), DAY)
-        for feed in feeds
-        if (tables := store.day_tables(feed.table_prefix)).columns
-    ]
+    for feed in feeds:
+        if feed.month_copy and store.copies(feed.view_prefix).ready_days():
+            publish_newest(store, feed)
+            store.copies(feed.view_prefix).unregister_old_builds()
+    for holder in (*tables, *all_copies):
+        holder.discard_unused(wait_for_readers=False)
+    if leftovers := store.leftovers():
+        log.warning("the erasure is complete once these folders of earlier runs are removed: %s", leftovers)
+
+    day_tables = {feed.name: store.day_tables(feed.table_prefix) for feed in feeds}
+    affected = {name: table for name, table in day_tables.items() if counts.get(table)}
+    before = inline_table(
+        spark,
+        [(name, day, *rows) for name, table in affected.items() for day, rows in counts[table].items()],
+        f"feed string, {DAY} int, rows_before bigint, rows_erased bigint",
+    )
+    remaining = [table.read().select(F.lit(name).alias("feed"), DAY) for name, table in affected.items()]
     after = union_all([before.select("feed", DAY).limit(0), *remaining]).groupBy("feed", DAY).count()
     return before.join(after, ["feed", DAY], "left").select(*before.columns, or_zero("count").alias("rows_after"))
 
 
 def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
-    return rows.join(erased, SUBSCRIBER, "left_anti").selectExpr(*map(identifier, rows.columns))
-
-
-def _erase_from_tables(store: Store, feed: Feed, erased: DataFrame) -> list[tuple]:
-    tables = store.day_tables(feed.table_prefix)
-    if SUBSCRIBER not in tables.columns:
-        return []
-    marked = tables.read().join(erased.withColumn("_erased", F.lit(True)), SUBSCRIBER, "left")
-    counted = marked.groupBy(DAY).agg(F.count("*"), F.count("_erased")).collect()
-    counts = {day: (rows, lost) for day, rows, lost in counted}
-    if days := [day for day, (_, lost) in counts.items() if lost]:
-        tables.replace(_without(tables.read(days), erased), days)
-    return [(feed.name, day, *counts.get(day, (0, 0))) for day in tables.partitions()]
-
-
-def _erase_from_copies(store: Store, feed: Feed, erased: DataFrame) -> None:
-    copies = store.copies(feed.view_prefix)
-    earlier = copies.entries()
-    for entry in earlier:
-        if entry.view not in copies.ready() or SUBSCRIBER not in copies.columns(entry.view):
-            continue
-        rows = copies.read([entry.view])
-        if not rows.join(erased, SUBSCRIBER, "left_semi").isEmpty():
-            copies.build(entry.view, _without(rows, erased), feed.layout, entry.dataset.rpartition(".")[2])
-    if feed.month_copy and copies.entries() != earlier:
-        publish_newest(store, feed)
-        copies.unregister(set(earlier) - set(copies.entries()))
+    return project(rows.join(erased, SUBSCRIBER, "left_anti"), rows.columns)
+
+
+def _erase_from_table(table: StoredTable, erased: DataFrame) -> dict[Key, tuple[int, int]]:
+    """Returns the rows that each partition had and lost."""
+    if SUBSCRIBER not in table.columns:
+        return {}
+    marked = table.read().join(erased.withColumn("_erased", F.lit(True)), SUBSCRIBER, "left")
+    counted = marked.groupBy(table.key).agg(F.count("*"), F.count("_erased")).collect()
+    if losing := [key for key, _, lost in counted if lost]:
+        table.replace(_without(table.read(losing), erased), losing)
+    return dict.fromkeys(table.partitions(), (0, 0)) | {key: (rows, lost) for key, rows, lost in counted}
+
+
+def _erase_from_copies(copies: Copies, erased: DataFrame) -> None:
+    for view in copies.ready():
+        rows = copies.read([view])
+        if SUBSCRIBER in rows.columns and not rows.join(erased, SUBSCRIBER, "left_semi").isEmpty():
+            copies.rebuild(view, _without(rows, erased))

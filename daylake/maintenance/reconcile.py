@@ -13,6 +13,7 @@ from daylake.days import DAY
 from daylake.functions.measures import at_least_zero
 from daylake.operators.daily import rows_per_day
 from daylake.operators.inline import inline_table
+from daylake.operators.projection import project
 from daylake.plans.day_load import DayLoad
 from daylake.plans.publish import publish
 from daylake.quoting import identifier
@@ -41,6 +42,13 @@ def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_feed(store: Store, feed: Feed, source: Source) -> DataFrame:
+    """Reconcile a feed from its oldest stored day on. Older days have expired and aren't missed."""
+    tables = store.day_tables(feed.table_prefix)
+    stored = project(tables.read(), feed.stored(source.columns))
+    return reconcile(source.read().where(F.col(DAY) >= min(tables.partitions(), default=0)), stored)
+
+
 def repair_stale_days(
     store: Store, feed: Feed, source: Source, since: int = 0, totals: Sequence[Column] = ()
 ) -> DataFrame:
@@ -51,19 +59,18 @@ def repair_stale_days(
     or 'created'), `rows_before`, and from the repaired store `rows_after` and any control `totals`.
     """
     load = DayLoad(store, feed, source)
+    load.declare_tables()
 
-    def counts(rows: DataFrame | None) -> dict[int, int]:
-        return {} if rows is None else dict(rows.where(F.col(DAY) >= since).groupBy(DAY).count().collect())
+    def counts(rows: DataFrame) -> dict[int, int]:
+        return dict(rows.where(F.col(DAY) >= since).groupBy(DAY).count().collect())
 
-    stored = load.tables.read() if load.tables.columns else None
-    offered, held = side_by_side(store.spark, counts, [source.read(), stored])
+    offered, held = side_by_side(store.spark, counts, [source.read(), load.tables.read()])
     stale = {day for day, rows in offered.items() if held.get(day) != min(rows, feed.limit or rows)}
 
     stale_copies = stale & load.copies.ready_days()
     load.build_copies(stale_copies)
     load.write_tables(stale, from_copies=stale_copies)
-    if load.tables.columns:
-        publish(store, feed)
+    publish(store, feed)
 
     def action(day: int) -> str:
         return "kept" if day not in stale else "rebuilt" if day in held else "created"

@@ -12,8 +12,8 @@ from daylake.days import DAY
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.daily import days_in
 from daylake.operators.latest import keep_greatest
+from daylake.operators.projection import project
 from daylake.plans.publish import publish
-from daylake.quoting import identifier
 from daylake.store import Layer, Store, StoredTable
 
 MESSAGE = "msg_unique_id_enrich"
@@ -30,7 +30,7 @@ def merge_corrections(
     Batches may come in any order and more than once. Rows without a key go to the feed's quarantine.
     """
     tables = store.day_tables(feed.table_prefix)
-    rows = batch.selectExpr(*map(identifier, dict.fromkeys([*feed.published(batch.columns), DAY])))
+    rows = project(batch, feed.stored(batch.columns))
     keyed = rows.where(F.col(key).isNotNull())
     _quarantine(store.table(Layer.QUARANTINE, f"{feed.table_prefix}_keyless"), rows.where(F.col(key).isNull()))
 
@@ -52,5 +52,5 @@ def merge_corrections(
 def _quarantine(quarantine: StoredTable, rows: DataFrame) -> None:
     """Add the rows that the quarantine doesn't have yet, so a repeated batch adds none."""
     if quarantine.partitions() and set(rows.columns) <= set(quarantine.columns):
-        rows = rows.exceptAll(quarantine.read().selectExpr(*map(identifier, rows.columns)))
+        rows = rows.exceptAll(project(quarantine.read(), rows.columns))
     quarantine.append(rows)

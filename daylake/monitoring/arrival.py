@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.days import DAY, LOOKBACK_DAYS
-from daylake.feeds import ADJUSTMENTS, CHARGING, FEED_TABLES, SUBSCRIPTIONS, SWITCH_CALLS
-from daylake.functions.days import load_moment, seconds_between
+from daylake.feeds import ADJUSTMENTS, CHARGING, DATA_USAGE, FEED_TABLES, SUBSCRIPTIONS, SWITCH_CALLS
+from daylake.functions.days import key_to_date, load_moment, seconds_between, text_to_date
 from daylake.functions.measures import or_zero, total
 from daylake.operators.union import union_labelled
 from daylake.sources.tables import read_tables
@@ -74,6 +74,26 @@ def file_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def filing_offsets(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, the rows by how many days after their event's day they are filed.
+
+    A query about one day's events has to read that many day tables more; `share_so_far` is the part of
+    all rows with a known event day that it finds by then. `days_after` is null for the other rows.
+    """
+    days_after = F.datediff(key_to_date(F.col(DAY)), text_to_date(F.col("date_key").cast("string")))
+    counted = (
+        union_labelled(feeds, lambda rows: rows.select(DAY, "date_key"))
+        .groupBy("source_table", DAY, "date_key")
+        .count()
+        .groupBy("source_table", days_after.alias("days_after"))
+        .agg(F.sum("count").alias("row_count"))
+    )
+    is_dated, feed = F.col("days_after").isNotNull(), Window.partitionBy("source_table")
+    dated_rows = F.sum(F.when(is_dated, F.col("row_count")))
+    share = dated_rows.over(feed.orderBy("days_after")) / dated_rows.over(feed)
+    return counted.withColumn("share_so_far", F.when(is_dated, share))
+
+
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of every feed the load schedule catches."""
     return load_coverage(read_tables(spark, data_dir, FEED_TABLES))
@@ -87,3 +107,8 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the collector files of the feeds that number their lines."""
     return file_audit(read_tables(spark, data_dir, [SUBSCRIPTIONS, ADJUSTMENTS, SWITCH_CALLS]))
+
+
+def filing_day_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far from their event's day the rows of the feeds that report it are filed."""
+    return filing_offsets(read_tables(spark, data_dir, [SUBSCRIPTIONS, ADJUSTMENTS, SWITCH_CALLS, DATA_USAGE]))

@@ -16,7 +16,7 @@ from daylake.functions.measures import filled_cells
 from daylake.operators.daily import rows_per_day
 from daylake.operators.inline import inline_table
 from daylake.operators.union import union_all
-from daylake.plans.day_load import DayLoad, check_feed
+from daylake.plans.day_load import DayLoad, check_feed, plan_feed
 from daylake.plans.month_copy import rotate
 from daylake.plans.schedule import base_day, lookback_days, parse_days, split_list
 from daylake.sources.feeds import Source, Sources, folder_sources
@@ -61,6 +61,7 @@ def run_daily(
     days: str | None = None,
     feeds: str | None = None,
     force: bool = False,
+    days_per_pass: int | None = None,
 ) -> list[Feed]:
     """Load, clean up and publish feeds, and return those that ran.
 
@@ -72,7 +73,7 @@ def run_daily(
     day_keys, chosen = choose_days(run_time, days), choose_feeds(configured, feeds)
 
     def checked_source(feed: Feed) -> tuple[Feed, Source]:
-        source = sources(feed.source)
+        source = sources(feed)
         check_feed(feed, source)
         return feed, source
 
@@ -82,10 +83,30 @@ def run_daily(
             rotate(store, feed, source, base_day(run_time), force)
         else:
             loads.append(DayLoad(store, feed, source))
-    side_by_side(store.spark, lambda load: load.run(day_keys, force), loads)
+    side_by_side(store.spark, lambda load: load.run(day_keys, force, days_per_pass), loads)
     return chosen
 
 
+def preview_daily(
+    store: Store,
+    configured: Sequence[Feed],
+    run_time: datetime | None = None,
+    days: str | None = None,
+    feeds: str | None = None,
+    force: bool = False,
+) -> DataFrame:
+    """What `run_daily` would do, as one row per feed, step and day. No source is read."""
+    run_time = run_time or datetime.now()
+    day_keys, steps = choose_days(run_time, days), []
+    for feed in choose_feeds(configured, feeds):
+        if not feed.month_copy:
+            plan = plan_feed(store, feed, day_keys, force)
+            steps += [(feed.name, step, day) for step, affected in vars(plan).items() for day in sorted(affected)]
+        elif force or base_day(run_time) not in store.copies(feed.view_prefix).ready_days():
+            steps.append((feed.name, "rotate_month_copy", base_day(run_time)))
+    return inline_table(store.spark, steps, f"feed string, step string, {DAY} int")
+
+
 def published_days(store: Store, feeds: Sequence[Feed]) -> DataFrame:
     """Per feed and day with published rows: the rows, the columns and the non-null values."""
     schema = f"feed string, {DAY} int, row_count bigint, column_count int, filled_cells bigint"

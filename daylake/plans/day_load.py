@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,16 @@ from daylake.errors import SettingsError
 from daylake.feeds import DATA_USAGE, usual_feed
 from daylake.operators.daily import limit_per_day
 from daylake.operators.inline import inline_table
+from daylake.operators.projection import project
 from daylake.operators.union import union_all
 from daylake.plans.publish import publish
 from daylake.plans.retention import copied_days, drop_days
 from daylake.plans.schedule import LoadPlan, plan_load
 from daylake.plans.slices import Slice
-from daylake.quoting import identifier
 from daylake.sources.feeds import Source
 from daylake.sources.tables import read_table
 from daylake.store import Layer, Store, StoredTable
+from daylake.store.catalog import day_table_path
 from daylake.store.job_log import LOAD_JOB
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,12 @@ def check_feed(feed: Feed, source: Source) -> None:
     source.require([*feed.display, DAY])
 
 
+def plan_feed(store: Store, feed: Feed, days: Sequence[int], force: bool = False) -> LoadPlan:
+    """What loading `days` would write and drop, given what the store holds. This changes nothing."""
+    stored = store.day_tables(feed.table_prefix).partitions()
+    return plan_load(days, stored, copied_days(store, feed), feed.retention, force)
+
+
 class DayLoad:
     """The steps of one feed's load. `run` does them all; each is safe to repeat after a crash."""
 
@@ -45,34 +53,37 @@ class DayLoad:
         self.copies = store.copies(feed.view_prefix)
         self._published = feed.published(source.columns)
 
-    def plan(self, days: Sequence[int], force: bool = False) -> LoadPlan:
-        """What `run` would write and drop. This changes nothing."""
-        copied = copied_days(self.store, self.feed)
-        return plan_load(days, self.tables.partitions(), copied, self.feed.retention, force)
-
-    def run(self, days: Sequence[int], force: bool = False) -> LoadPlan:
+    def run(self, days: Sequence[int], force: bool = False, days_per_pass: int | None = None) -> LoadPlan:
         """Load `days` in this order, expire what they push out and publish the feed.
 
         A stored day is skipped unless `force` is set. A forced day stays readable as it was until its
-        replacement is complete.
+        replacement is complete. The days of one pass are stored together or not at all, so
+        `days_per_pass` bounds what a crash in a long backfill can cost.
         """
-        plan = self.plan(days, force)
+        plan = plan_feed(self.store, self.feed, days, force)
+        self.declare_tables()
         self.tables.discard_unused()
         self.copies.discard_unused()
-        with_copy = plan.write_copies | plan.reuse_copies
-        if self.feed.source_folders:
-            self.source.reveal(plan.write_tables | with_copy, self.feed.source_folders)
-        self.create_views(with_copy, replace=force)
-        self.build_copies(plan.write_copies | (plan.reuse_copies - self.copies.ready_days()))
-        self.write_tables(plan.write_tables, from_copies=with_copy)
+        due = [day for day in dict.fromkeys(days) if day in plan.write_tables | plan.write_copies]
+        for some in batched(due, days_per_pass or len(due) or 1):
+            self._load(frozenset(some), plan, force)
         drop_days(self.store, self.feed, plan.drop_copies, plan.drop_tables)
-        if self.tables.columns:
-            publish(self.store, self.feed)
-        log.info(
-            "%s: stored %s, expired %s", self.feed.name, sorted(plan.write_tables), sorted(plan.drop_tables)
-        )
+        publish(self.store, self.feed)
+        log.info("%s: stored %s, expired %s", self.feed.name, sorted(plan.write_tables), sorted(plan.drop_tables))
         return plan
 
+    def _load(self, days: frozenset[int], plan: LoadPlan, force: bool) -> None:
+        copied = days & (plan.write_copies | plan.reuse_copies)
+        finished = plan.reuse_copies & self.copies.ready_days()
+        if self.feed.source_folders:
+            self.source.reveal(days, self.feed.source_folders)
+        self.create_views(copied - plan.drop_copies, replace=force)
+        self.build_copies(copied - plan.drop_copies - finished)
+        self.write_tables(days & plan.write_tables, from_copies=copied)
+
+    def declare_tables(self) -> None:
+        self.tables.declare(self.source.read_days([], self._published).schema)
+
     def create_views(self, days: Collection[int], replace: bool = False) -> None:
         catalog = self.store.catalog
         create = catalog.put_view if replace else catalog.add_view
@@ -84,7 +95,10 @@ class DayLoad:
         side_by_side(self.store.spark, create_view, map(Slice.day, days))
 
     def build_copies(self, days: Collection[int]) -> None:
-        """A copy only speeds reads up, so the load goes on from the source if it can't be built."""
+        """Build or rebuild copies. A copy only speeds reads up, so the load goes on if that fails.
+
+        The copies that were to be replaced are out of date then, and are dropped.
+        """
         if not days:
             return
         try:
@@ -92,6 +106,7 @@ class DayLoad:
             self.copies.build_days(days, rows, self.feed.layout, clustered=self.source.filed_by_day)
         except JOB_FAILURES as error:
             log.warning("no copies of %s for %s: %s", self.feed.name, sorted(days), error)
+            self.copies.drop(map(self.copies.day_view, self.copies.ready_days().intersection(days)))
 
     def write_tables(self, days: Collection[int], from_copies: Collection[int] = ()) -> None:
         """Write day tables in one pass, reading a day's copy where that spares a source scan."""
@@ -103,10 +118,8 @@ class DayLoad:
         if uncopied:
             parts.append(self._source_rows(uncopied, self._published))
         if copied:
-            columns = map(identifier, dict.fromkeys([*self._published, DAY]))
-            parts.append(self.copies.read_days(copied).selectExpr(*columns))
-        names = [self.store.catalog.path(Layer.DAYS, f"{self.feed.table_prefix}_{day}") for day in days]
-        with self.store.job_log.job(LOAD_JOB, names):
+            parts.append(project(self.copies.read_days(copied), self.feed.stored(self.source.columns)))
+        with self.store.job_log.job(LOAD_JOB, [day_table_path(self.feed.table_prefix, day) for day in days]):
             self.tables.replace(union_all(parts), days, clustered=self.source.filed_by_day or not uncopied)
 
     def _source_rows(self, days: Collection[int], columns: Sequence[str]) -> DataFrame:
@@ -118,8 +131,7 @@ def store_rows(store: Store, feed: Feed, rows: DataFrame, days: Collection[int]
 
     This replaces `days`, by default all days that occur in `rows`.
     """
-    columns = dict.fromkeys([*feed.published(rows.columns), DAY])
-    limited = limit_per_day(rows.selectExpr(*map(identifier, columns)), feed.limit)
+    limited = limit_per_day(project(rows, feed.stored(rows.columns)), feed.limit)
     store.day_tables(feed.table_prefix).replace(limited, days)
     publish(store, feed)
 

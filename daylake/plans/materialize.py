@@ -18,7 +18,7 @@ from daylake.operators.layout import with_file_position
 from daylake.operators.union import union_all
 from daylake.plans.day_load import check_feed
 from daylake.quoting import column_list
-from daylake.sources.feeds import Source, Sources, folder_sources
+from daylake.sources.feeds import Source, Sources, folder_source, folder_sources
 from daylake.sources.tables import read_tables
 from daylake.store import Layer, Store
 from daylake.store.copies import COPY_PREFIX, copy_name
@@ -99,7 +99,7 @@ def _build_days(store: Store, feed: Feed, sources: Sources, days: Sequence[int])
     """Build a feed's day copies and return the days that failed."""
     copies = store.copies(feed.name)
     try:
-        source = sources(feed.source)
+        source = sources(feed)
         check_feed(feed, source)
     except JOB_FAILURES as error:
         log.error("no copy of %s can be built: %s", feed.name, error)
@@ -146,6 +146,6 @@ def materialize_with_layout(
 ) -> DataFrame:
     """Copy data usage in a layout for subscriber lookups; return each row with its file and place."""
     store = Store.scratch(spark)
-    source = folder_sources(store, data_dir)(DATA_USAGE)
+    source = folder_source(store, data_dir, DATA_USAGE)
     feed = usual_feed(DATA_USAGE, source.columns, layout=layout)
     return with_file_position(materialize(store, feed, source))

@@ -16,7 +16,7 @@ from daylake.operators.union import union_labelled
 from daylake.plans.day_load import check_feed
 from daylake.plans.publish import publish_table
 from daylake.plans.slices import Slice
-from daylake.sources.feeds import Source, folder_sources
+from daylake.sources.feeds import Source, folder_source
 from daylake.store import Layer, Store
 from daylake.store.copies import copy_name
 
@@ -34,20 +34,19 @@ def rotate(store: Store, feed: Feed, source: Source, day: int, force: bool = Fal
     """
     check_feed(feed, source)
     copies, catalog = store.copies(feed.view_prefix), store.catalog
-    month, published = Slice.month(day // 100), feed.published(source.columns)
-    month_view, columns = month.view(feed.view_prefix), list(dict.fromkeys([*published, DAY]))
+    month, columns = Slice.month(day // 100), feed.stored(source.columns)
+    month_view = month.view(feed.view_prefix)
     catalog.put_view(Layer.SLICES, month_view, month.query(source, columns))
 
-    earlier = copies.entries()
-    if force or day not in copies.days_with(published):
+    if force or day not in copies.ready_days():
         to_date = catalog.read(Layer.SLICES, month_view).where(F.col(DAY) <= day)
-        copies.build(copies.day_view(day), to_date, feed.layout, dataset=month_view)
+        copies.build(copies.day_view(day), to_date, feed.layout, taken_from=month_view)
     publish_newest(store, feed)
 
     replaced = [copies.day_view(shift(day, -back)) for back in range(1, REPLACED_VERSIONS + 1)]
     try:
         copies.drop(replaced)
-        copies.unregister(set(earlier) - set(copies.entries()))
+        copies.unregister_old_builds()
     except JOB_FAILURES as error:
         log.warning("older versions of %s stay for now: %s", feed.name, error)
 
@@ -66,7 +65,7 @@ def monthly_copy_rotation(
 ) -> DataFrame:
     """Rotate the subscription feed's copy on each of `days`; return the rows of the copies left."""
     store = Store.scratch(spark)
-    source = folder_sources(store, data_dir)(SUBSCRIPTIONS)
+    source = folder_source(store, data_dir, SUBSCRIPTIONS)
     feed = usual_feed(SUBSCRIPTIONS, source.columns)
     for day in days:
         rotate(store, feed, source, day)

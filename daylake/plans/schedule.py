@@ -31,7 +31,10 @@ def parse_days(text: str) -> list[int]:
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """The net effect of a run on one feed. A copy comes and goes together with its day view."""
+    """The net effect of a run on one feed. A copy comes and goes together with its day view.
+
+    `reuse_copies` are those that a stopped run left for days whose table is still to be written.
+    """
 
     write_tables: frozenset[int]
     write_copies: frozenset[int]
@@ -54,20 +57,23 @@ def plan_load(
     write all its days in one pass, and never write a day that it would expire a moment later.
     """
     old_tables, old_copies = frozenset(tables), frozenset(copies)
-    tables, copies, loaded = set(old_tables), set(old_copies), set()
-    untouched_copies = set() if force else set(old_copies)
+    tables, copies = set(old_tables), set(old_copies)
+    reusable = set() if force else set(old_copies)
+    reuses_copy: dict[int, bool] = {}
     for day in days:
         if day in tables and not force:
             continue
-        for present in (loaded, tables, copies):
-            present.add(day)
+        reuses_copy[day] = day in reusable
+        tables.add(day)
+        copies.add(day)
         tables -= retention.expired_tables(tables, day)
         copies -= retention.expired_copies(copies, day)
-        untouched_copies &= copies
+        reusable &= copies
+    reused = frozenset(day for day, reuses in reuses_copy.items() if reuses)
     return LoadPlan(
-        write_tables=frozenset(loaded & tables),
-        write_copies=frozenset((loaded & copies) - untouched_copies),
-        reuse_copies=frozenset(loaded & untouched_copies),
+        write_tables=frozenset(tables.intersection(reuses_copy)),
+        write_copies=frozenset(copies.intersection(reuses_copy) - reused),
+        reuse_copies=reused,
         drop_tables=old_tables - tables,
         drop_copies=old_copies - copies,
     )

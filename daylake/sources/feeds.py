@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daylake.concurrency import side_by_side
+from daylake.config import Feed
 from daylake.days import DAY
 from daylake.errors import MissingSourceError, SettingsError
 from daylake.files import Files
+from daylake.operators.projection import project
 from daylake.quoting import identifier, string
-from daylake.sources.folders import describe, register_folder
+from daylake.sources.folders import register_folder
 from daylake.sources.tables import table_path
 from daylake.store import Layer, Store
+from daylake.store.catalog import describe
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,7 @@ class Source:
 
     def read_days(self, days: Iterable[int], columns: Iterable[str]) -> DataFrame:
         """The rows of some days, with `columns` and the day. Other days and columns aren't read."""
-        projection = map(identifier, dict.fromkeys([*columns, DAY]))
-        return self.read().where(F.col(DAY).isin(sorted(days))).selectExpr(*projection)
+        return project(self.read().where(F.col(DAY).isin(sorted(days))), dict.fromkeys([*columns, DAY]))
 
     def reveal(self, days: Iterable[int], folders: Collection[str]) -> None:
         """Make the named second-level folders of some days known to the table.
@@ -84,22 +86,27 @@ class Source:
         self.spark.catalog.refreshTable(self.table)
 
 
-# Finds a source by its name, or raises MissingSourceError.
-Sources = Callable[[str], Source]
+# Finds a feed's source, or raises MissingSourceError.
+Sources = Callable[[Feed], Source]
 
 
 def database_sources(spark: SparkSession, database: str) -> Sources:
     """The tables of a catalog database."""
-    return lambda name: Source.of(spark, identifier(*database.split("."), name))
+    return lambda feed: Source.of(spark, identifier(*database.split("."), feed.source))
 
 
 def folder_sources(store: Store, data_dir: str) -> Sources:
-    """The tables of a data folder, which are registered in place when they are first needed."""
+    """The tables of a data folder, each registered when a feed first needs it."""
     locks: dict[str, threading.Lock] = {}
 
-    def source(name: str) -> Source:
-        with locks.setdefault(name, threading.Lock()):
-            register_folder(store, table_path(data_dir, name), name=name)
-        return Source.of(store.spark, store.catalog.name(Layer.SOURCE, name))
+    def source(feed: Feed) -> Source:
+        with locks.setdefault(feed.source, threading.Lock()):
+            return folder_source(store, data_dir, feed.source, find_partitions=not feed.source_folders)
 
     return source
+
+
+def folder_source(store: Store, data_dir: str, name: str, find_partitions: bool = True) -> Source:
+    """One table of a data folder, registered in place."""
+    register_folder(store, table_path(data_dir, name), name=name, find_partitions=find_partitions)
+    return Source.of(store.spark, store.catalog.name(Layer.SOURCE, name))

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 from enum import StrEnum
-from typing import Any
-
-from pyspark.sql import SparkSession
 
 from daylake.errors import MissingSourceError, SettingsError
 from daylake.sources.text import TextFormat
 from daylake.store import Layer, Store
+from daylake.store.catalog import add_missing_columns, describe
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +22,6 @@ class Registration(StrEnum):
     UNCONFIRMED = "unconfirmed"
 
 
-def describe(spark: SparkSession, table: str) -> dict[str, Any]:
-    """What the catalog knows of a table or view."""
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
-
-
 def table_name(folder: str) -> str:
     """The folder's own name, with an underscore for anything that a table name can't hold."""
     return re.sub(r"[^A-Za-z0-9_]", "_", folder.rstrip("/").rpartition("/")[2])
@@ -42,10 +34,12 @@ def register_folder(
     text: TextFormat = TextFormat(),
     name: str | None = None,
     confirm: bool = True,
+    find_partitions: bool = True,
 ) -> Registration:
     """Register a folder as a source table without copying it, or refresh it so new files show.
 
-    Without `confirm` everything is checked but nothing changes.
+    Without `confirm` everything is checked but nothing changes. Without `find_partitions`, the
+    partitions of a partitioned folder stay unknown until they are added one by one.
     """
     if file_format.lower() not in FORMATS:
         raise SettingsError(f"the format {file_format!r} is none of {', '.join(FORMATS)}")
@@ -68,7 +62,7 @@ def register_folder(
     details = describe(spark, table)
     if store.files.qualify(details["location"]) != folder:
         raise SettingsError(f"{table} already stands for {details['location']}; choose another name")
-    if details.get("partition_columns"):
+    if find_partitions and details.get("partition_columns"):
         spark.catalog.recoverPartitions(table)
     return Registration.REFRESHED if known else Registration.REGISTERED
 
@@ -77,9 +71,11 @@ def publish_folder(
     store: Store, folder: str, file_format: str = "parquet", text: TextFormat = TextFormat()
 ) -> str:
     """Register or refresh a folder, put a view over all its columns and return the view's name."""
-    name = table_name(folder)
     outcome = register_folder(store, folder, file_format, text)
-    view = f"vw_{name}"
-    store.catalog.put_view(Layer.PRESENT, view, f"SELECT * FROM {store.catalog.name(Layer.SOURCE, name)}")
+    table, view = store.catalog.name(Layer.SOURCE, table_name(folder)), f"vw_{table_name(folder)}"
+    if file_format.lower() == "parquet":
+        # Registering takes the columns from one file, and a refresh never looks at them again.
+        add_missing_columns(store.spark, table, store.spark.read.parquet(folder, mergeSchema=True).schema)
+    store.catalog.put_view(Layer.PRESENT, view, f"SELECT * FROM {table}")
     log.info("%s %s and published as %s", folder, outcome, view)
     return view

@@ -41,22 +41,19 @@ class TextFormat:
         }
 
     def schema(self, spark: SparkSession, folder: str) -> StructType:
-        names = self.columns or (self._header(spark, folder) if self.header else self._made_up(spark, folder))
-        if not names:
-            raise MissingSourceError(f"{folder} has no line to take the columns from")
-        return StructType([StructField(name, StringType()) for name in names])
-
-    def _header(self, spark: SparkSession, folder: str) -> tuple[str, ...]:
-        reader = spark.read.options(**self.options() | {"multiLine": "false"})
-        return tuple(name.strip(" ") for name in reader.csv(folder).columns)
+        return StructType([StructField(name, StringType()) for name in self.columns or self._names(spark, folder)])
 
-    def _made_up(self, spark: SparkSession, folder: str) -> tuple[str, ...]:
-        """Spark would count the fields of the first line, which may be short or overlong."""
+    def _names(self, spark: SparkSession, folder: str) -> tuple[str, ...]:
         line = F.col("value")
         lines = spark.read.text(folder, lineSep="\n").where((line != "") & ~line.startswith("#"))
-        unquoted = F.regexp_replace(line, '"[^"]*"', "")
-        fields = F.regexp_count(unquoted, F.lit(rf"\Q{self.delimiter}\E")) + 1
-        return numbered_columns(lines.agg(F.mode(fields, deterministic=True)).first()[0] or 0)
+        if lines.isEmpty():
+            raise MissingSourceError(f"{folder} has no line to take the columns from")
+        if self.header:
+            reader = spark.read.options(**self.options() | {"multiLine": "false"})
+            return tuple(name.strip(" ") for name in reader.csv(folder).columns)
+        # Spark would count the fields of the first line, which may be short or overlong.
+        fields = F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(rf"\Q{self.delimiter}\E")) + 1
+        return numbered_columns(lines.agg(F.mode(fields, deterministic=True)).first()[0])
 
 
 def numbered_columns(count: int) -> tuple[str, ...]:

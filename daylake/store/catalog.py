@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Sequence
 from enum import StrEnum
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from daylake.errors import SettingsError
-from daylake.quoting import identifier, string
+from daylake.quoting import column_list, identifier, string
 
 
 def checked_name(name: str) -> str:
@@ -32,6 +36,50 @@ class Layer(StrEnum):
     PRESENT = "present"
 
 
+# The schema under which metadata tables list the objects of a layer, whatever the store is called.
+LISTED_SCHEMAS = {
+    Layer.SOURCE: "hive.core",
+    Layer.SLICES: "refs.core",
+    Layer.DAYS: "store.core",
+    Layer.SEMANTIC: "semantic.core",
+    Layer.PRESENT: "present.core",
+}
+
+
+def listed_schema(layer: Layer) -> str:
+    return LISTED_SCHEMAS.get(layer, f"store.{layer}")
+
+
+def listed_path(layer: Layer, name: str) -> str:
+    """An object's path in the registry, the job log and the list of objects."""
+    return f"{listed_schema(layer)}.{name}"
+
+
+def day_table_path(prefix: str, day: int) -> str:
+    return listed_path(Layer.DAYS, f"{prefix}_days.{prefix}_{day}")
+
+
+def describe(spark: SparkSession, table: str) -> dict[str, Any]:
+    """What the catalog knows of a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
+
+
+def create_parquet_table(
+    spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str], folder: str
+) -> None:
+    """Create an external table unless it exists. Its partitions are unknown until they are added."""
+    partitioning = f"PARTITIONED BY ({column_list(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {string(folder)}"
+    )
+
+
+def add_missing_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    known = {name.lower() for name in spark.table(table).columns}
+    if added := [column for column in schema if column.name.lower() not in known]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+
+
 class Catalog:
     """Names and views. Every table in these databases is external, so no DDL ever deletes data."""
 
@@ -54,10 +102,6 @@ class Catalog:
         """The object's quoted name, for use in SQL."""
         return identifier(self.database(layer), name)
 
-    def path(self, layer: Layer, name: str) -> str:
-        """The object's plain dotted name, as the registry and the job log record it."""
-        return f"{self.database(layer)}.{name}"
-
     def exists(self, layer: Layer, name: str) -> bool:
         return self._spark.catalog.tableExists(self.name(layer, name))
 
@@ -68,6 +112,16 @@ class Catalog:
         rows = self._spark.sql(f"SHOW VIEWS IN {identifier(self.database(layer))}").collect()
         return sorted(row.viewName for row in rows if not row.isTemporary)
 
+    def tables(self, layer: Layer) -> list[str]:
+        rows = self._spark.sql(f"SHOW TABLES IN {identifier(self.database(layer))}").collect()
+        return sorted({row.tableName for row in rows if not row.isTemporary}.difference(self.views(layer)))
+
+    def read_by(self, layer: Layer, view: str) -> list[tuple[Layer, str]]:
+        """The store's own objects that one of its views names."""
+        text = describe(self._spark, self.name(layer, view))["view_text"]
+        named = re.findall(rf"`{self._prefix}_({'|'.join(Layer)})`\.`(\w+)`", text)
+        return [(Layer(layer), name) for layer, name in named]
+
     def add_view(self, layer: Layer, name: str, query: str) -> None:
         """Create a view unless one of that name exists."""
         self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(layer, name)} AS {query}")

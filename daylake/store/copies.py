@@ -5,21 +5,22 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daylake.config import Layout
-from daylake.days import DAY
+from daylake.days import DAY, is_real
 from daylake.errors import StoreError
 from daylake.files import Files
 from daylake.operators.layout import write_with_layout
+from daylake.operators.projection import project
 from daylake.operators.union import union_all
-from daylake.quoting import column_list, identifier, string
-from daylake.store.catalog import Catalog, Layer
-from daylake.store.folder import IndexedFolder
+from daylake.store.catalog import Catalog, Layer, create_parquet_table, listed_path
+from daylake.store.folder import IndexedFolder, write_of
 from daylake.store.job_log import BUILD_JOB, DROP_JOB, JobLog, now
 
 COPY_PREFIX = "rfl_"
@@ -35,35 +36,50 @@ def copy_name(view: str) -> str:
 
 @dataclass(frozen=True)
 class Copy:
-    """A registry entry. `part` is the copy's folder, relative to those of its feed."""
+    """A registry entry. A copy is named after the view that it is `taken_from`, unless it is one of
+    several versions of that view. `part` is its folder, relative to that of the feed's copies."""
 
     id: str
     view: str
-    dataset: str
+    taken_from: str
     status: str
     created: str
     part: str
 
+    @classmethod
+    def begin(cls, view: str, part: str, taken_from: str | None = None) -> Copy:
+        """An entry counts as failed until its build has succeeded."""
+        return cls(str(uuid.uuid4()), view, taken_from or view, FAILED, now(), part)
+
     @property
-    def write(self) -> str:
-        return self.part.partition("/")[0]
+    def dataset(self) -> str:
+        return listed_path(Layer.SLICES, self.taken_from)
 
     @property
     def table(self) -> str:
-        return f"{copy_name(self.view)}_{self.id[:8]}"
+        return f"{copy_name(self.view)}_build_{self.id[:8]}".lower()
+
+
+@dataclass(frozen=True)
+class _Shape:
+    """The columns and the layout of one write."""
+
+    schema: StructType
+    layout: Layout
+
+    @classmethod
+    def from_index(cls, index: dict[str, Any]) -> _Shape:
+        return cls(StructType.fromJson(index["schema"]), Layout.from_settings(index))
+
+    def to_index(self) -> dict[str, Any]:
+        return asdict(self.layout) | {"schema": self.schema.jsonValue()}
 
 
 class Copies:
     """The copies of the views that start with one prefix, addressed by the name of the view."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        files: Files,
-        folder: IndexedFolder,
-        catalog: Catalog,
-        job_log: JobLog,
-        prefix: str,
+        self, spark: SparkSession, files: Files, folder: IndexedFolder, catalog: Catalog, job_log: JobLog, prefix: str
     ) -> None:
         self._spark = spark
         self._files = files
@@ -73,15 +89,15 @@ class Copies:
         self._prefix = prefix
         index = folder.read_index()
         self._entries = {entry["view"]: Copy(**entry) for entry in index.get("copies", ())}
-        self._writes: dict[str, dict] = index.get("writes", {})
+        self._shapes = {write: _Shape.from_index(shape) for write, shape in index.get("writes", {}).items()}
 
     def day_view(self, day: int) -> str:
         return f"{self._prefix}_{day}"
 
     def days_among(self, views: Iterable[str]) -> set[int]:
         """The days of those names that are day views of this feed."""
-        pattern = re.compile(rf"{re.escape(self._prefix)}_([0-9]{{8}})", re.IGNORECASE)
-        return {int(match[1]) for match in map(pattern.fullmatch, views) if match}
+        pattern = re.compile(rf"{self._prefix}_([0-9]{{8}})", re.IGNORECASE)
+        return {int(match[1]) for match in map(pattern.fullmatch, views) if match and is_real(int(match[1]))}
 
     def entries(self) -> list[Copy]:
         return [self._entries[view] for view in sorted(self._entries)]
@@ -93,89 +109,79 @@ class Copies:
     def ready_days(self) -> set[int]:
         return self.days_among(self.ready())
 
-    def days_with(self, columns: Iterable[str]) -> set[int]:
-        """The days whose copy is complete and has all of `columns`."""
-        wanted = set(columns)
-        fitting = {write for write in self._writes if wanted <= set(self._schema(write).names)}
-        return self.days_among(view for view in self.ready() if self._entries[view].write in fitting)
+    def can_replace(self, view: str, columns: Iterable[str]) -> bool:
+        """Whether reading the copy of that name gives what reading `columns` from the view would."""
+        entry = self._entries.get(view)
+        if entry is None or entry.status != READY or entry.taken_from != view:
+            return False
+        return set(columns) <= set(self.columns(view))
 
-    def mirrors(self, view: str) -> bool:
-        """Whether the copy of this name holds that very view, rather than a version of another."""
-        return self._ready_entry(view).dataset.rpartition(".")[2] == view
+    def days_with(self, columns: Collection[str]) -> set[int]:
+        """The days whose view can be replaced by its copy for `columns`."""
+        return self.days_among(view for view in self._entries if self.can_replace(view, columns))
 
     def location(self, view: str) -> str:
         return f"{self._folder.path}/{self._ready_entry(view).part}"
 
     def columns(self, view: str) -> list[str]:
-        return self._schema(self._ready_entry(view).write).names
+        return self._shape(view).schema.names
 
     def read(self, views: Iterable[str]) -> DataFrame:
         """The rows of these views' copies. Copies that were written together are one scan."""
         by_write = defaultdict(list)
         for view in views:
-            by_write[self._ready_entry(view).write].append(self.location(view))
+            by_write[write_of(self._ready_entry(view).part)].append(self.location(view))
         return union_all((self._scan(*item) for item in by_write.items()), fill_missing=True)
 
     def read_days(self, days: Iterable[int]) -> DataFrame:
         return self.read(map(self.day_view, days))
 
-    def build(self, view: str, rows: DataFrame, layout: Layout, dataset: str | None = None) -> None:
-        """Store `rows` as the copy of a view, in place of any earlier one.
-
-        For one of several versions, `view` names the version and `dataset` the view that it copies.
-        """
+    def build(self, view: str, rows: DataFrame, layout: Layout, taken_from: str | None = None) -> None:
+        """Store `rows` as the copy of a view. An earlier copy is replaced only if that succeeds."""
         write = self._folder.new_write()
-        self._build(write, [self._new_entry(view, dataset or view, write)], rows, layout, False)
+        self._build(write, [Copy.begin(view, write, taken_from)], rows, layout, clustered=False)
 
-    def build_days(
-        self, days: Collection[int], rows: DataFrame, layout: Layout, clustered: bool = False
-    ) -> None:
+    def rebuild(self, view: str, rows: DataFrame) -> None:
+        """Replace a copy's rows and keep its layout."""
+        self.build(view, rows, self._shape(view).layout, self._entries[view].taken_from)
+
+    def build_days(self, days: Collection[int], rows: DataFrame, layout: Layout, clustered: bool = False) -> None:
         """Store the copies of several day views in one pass. `rows` holds only these days."""
-        if not days:
-            return
         write = self._folder.new_write()
-        views = {day: self.day_view(day) for day in days}
-        entries = [self._new_entry(view, view, f"{write}/{DAY}={day}") for day, view in views.items()]
+        entries = [Copy.begin(self.day_view(day), f"{write}/{DAY}={day}") for day in days]
         others = tuple(column for column in layout.partition_by if column != DAY)
-        by_day = replace(layout, partition_by=(DAY, *others))
-        self._build(write, entries, rows, by_day, clustered and not others)
+        self._build(write, entries, rows, replace(layout, partition_by=(DAY, *others)), clustered and not others)
 
     def record_failure(self, views: Iterable[str]) -> None:
         """Enter builds that failed before they could start."""
-        entries = {view: self._new_entry(view, view, part="") for view in views}
-        self._job_log.record(BUILD_JOB, [entry.dataset for entry in entries.values()], now(), "FAILED")
-        self._commit(self._entries | entries)
+        entries = [Copy.begin(view, part="") for view in views]
+        self._job_log.record(BUILD_JOB, [entry.dataset for entry in entries], now(), "FAILED")
+        self._enter_failed(entries)
+
+    def drop(self, views: Iterable[str]) -> None:
+        """Remove copies and their entries. A view without a copy is no error."""
+        if known := self._entries.keys() & set(views):
+            with self._job_log.job(DROP_JOB, [self._entries[view].dataset for view in known]):
+                self._commit({view: entry for view, entry in self._entries.items() if view not in known})
 
     def register(self, view: str) -> str:
-        """Make a copy a table that SQL can read, and return its quoted name.
+        """Make a copy from `build` a table that SQL can read, and return its quoted name.
 
         Each build has a table of its own, so a view can move from one build to the next in one step.
         """
-        entry = self._ready_entry(view)
-        name = self._catalog.name(Layer.COPIES, entry.table)
-        if not self._spark.catalog.tableExists(name):
-            partition_by = self._writes[entry.write]["partition_by"]
-            partitioning = f"PARTITIONED BY ({column_list(partition_by)})" if partition_by else ""
-            self._spark.sql(
-                f"CREATE TABLE {name} ({self._schema(entry.write).toDDL()}) USING parquet "
-                f"{partitioning} LOCATION {string(self.location(view))}"
-            )
-        if self._writes[entry.write]["partition_by"]:
+        name, shape = self._catalog.name(Layer.COPIES, self._ready_entry(view).table), self._shape(view)
+        create_parquet_table(self._spark, name, shape.schema, shape.layout.partition_by, self.location(view))
+        if shape.layout.partition_by:
             self._spark.catalog.recoverPartitions(name)
         return name
 
-    def unregister(self, entries: Iterable[Copy]) -> None:
-        """Remove the tables of builds that have been replaced or dropped."""
-        for entry in entries:
-            self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog.name(Layer.COPIES, entry.table)}")
-
-    def drop(self, views: Iterable[str]) -> None:
-        """Remove copies and their entries. A view without a copy is no error."""
-        known = [view for view in views if view in self._entries]
-        if not known:
-            return
-        with self._job_log.job(DROP_JOB, [self._entries[view].dataset for view in known]):
-            self._commit({view: entry for view, entry in self._entries.items() if view not in known})
+    def unregister_old_builds(self) -> None:
+        """Remove the tables of builds that have since been replaced or dropped."""
+        pattern = re.compile(rf"{copy_name(self._prefix)}_[0-9]{{8}}_build_\w{{8}}", re.IGNORECASE)
+        current = {entry.table for entry in self.entries()}
+        for table in self._catalog.tables(Layer.COPIES):
+            if pattern.fullmatch(table) and table not in current:
+                self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog.name(Layer.COPIES, table)}")
 
     def discard_unused(self, wait_for_readers: bool = True) -> None:
         self._folder.clear(self._parts(), wait_for_readers)
@@ -183,32 +189,34 @@ class Copies:
     def leftovers(self) -> list[str]:
         return [f"{self._folder.path}/{part}" for part in self._folder.unused(self._parts())]
 
-    def _new_entry(self, view: str, dataset: str, part: str) -> Copy:
-        """An entry counts as failed until its build has succeeded."""
-        return Copy(str(uuid.uuid4()), view, self._catalog.path(Layer.SLICES, dataset), FAILED, now(), part)
-
-    def _build(
-        self, write: str, entries: list[Copy], rows: DataFrame, layout: Layout, clustered: bool
-    ) -> None:
+    def _build(self, write: str, entries: list[Copy], rows: DataFrame, layout: Layout, clustered: bool) -> None:
         try:
             with self._job_log.job(BUILD_JOB, [entry.dataset for entry in entries]):
                 write_with_layout(rows, f"{self._folder.path}/{write}", layout, clustered)
                 for entry in entries:
                     self._files.ensure_folder(f"{self._folder.path}/{entry.part}")
-            schema = rows.schema.toNullable().jsonValue()
-            self._writes[write] = {"schema": schema, "partition_by": list(layout.partition_by)}
-            entries = [replace(entry, status=READY) for entry in entries]
         except Exception:
             self._folder.abandon(write)
+            self._enter_failed(entries)
             raise
-        finally:
-            self._commit(self._entries | {entry.view: entry for entry in entries})
+        self._shapes[write] = _Shape(rows.schema.toNullable(), layout)
+        self._commit(self._entries | {entry.view: replace(entry, status=READY) for entry in entries})
+
+    def _enter_failed(self, entries: Iterable[Copy]) -> None:
+        ready = self.ready()
+        self._commit(self._entries | {entry.view: entry for entry in entries if entry.view not in ready})
 
     def _commit(self, entries: dict[str, Copy]) -> None:
         before = self._parts()
-        writes = {e.write: self._writes[e.write] for e in entries.values() if e.status == READY}
-        self._folder.commit({"copies": [asdict(entry) for entry in entries.values()], "writes": writes})
-        self._entries, self._writes = entries, writes
+        writes = {write_of(entry.part) for entry in entries.values() if entry.status == READY}
+        shapes = {write: self._shapes[write] for write in writes}
+        self._folder.commit(
+            {
+                "copies": [asdict(entry) for entry in entries.values()],
+                "writes": {write: shape.to_index() for write, shape in shapes.items()},
+            }
+        )
+        self._entries, self._shapes = entries, shapes
         self._folder.retire(before - self._parts(), self._parts())
 
     def _parts(self) -> set[str]:
@@ -220,10 +228,10 @@ class Copies:
             raise StoreError(f"{view} has no complete copy")
         return entry
 
-    def _schema(self, write: str) -> StructType:
-        return StructType.fromJson(self._writes[write]["schema"])
+    def _shape(self, view: str) -> _Shape:
+        return self._shapes[write_of(self._ready_entry(view).part)]
 
     def _scan(self, write: str, folders: list[str]) -> DataFrame:
-        schema = self._schema(write)
+        schema = self._shapes[write].schema
         reader = self._spark.read.schema(schema).option("basePath", f"{self._folder.path}/{write}")
-        return reader.parquet(*folders).selectExpr(*map(identifier, schema.names))
+        return project(reader.parquet(*folders), schema.names)

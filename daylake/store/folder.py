@@ -60,12 +60,12 @@ class IndexedFolder:
         parts_due = [part for part, since in self._retired.items() if since <= due]
         for part in parts_due:
             del self._retired[part]
-        needed = {_write_of(part) for part in (*in_use, *self._retired)}
-        self._remove({part if _write_of(part) in needed else _write_of(part) for part in parts_due})
+        needed = {write_of(part) for part in (*in_use, *self._retired)}
+        self._remove({part if write_of(part) in needed else write_of(part) for part in parts_due})
 
     def unused(self, in_use: Collection[str]) -> list[str]:
         """The parts on disk besides `in_use`: replaced, expired or never finished."""
-        needed = {_write_of(part) for part in in_use}
+        needed = {write_of(part) for part in in_use}
         found = []
         for write in self._files.names(self.path):
             if not write.startswith(WRITE) or write in in_use:
@@ -96,5 +96,5 @@ class IndexedFolder:
         return max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
 
 
-def _write_of(part: str) -> str:
+def write_of(part: str) -> str:
     return part.partition("/")[0]

@@ -78,6 +78,13 @@ class Store:
                 )
             return self._copies[view_prefix]
 
+    def all_tables(self) -> list[StoredTable]:
+        layers = Layer.DAYS, Layer.APPENDED, Layer.QUARANTINE, Layer.SUMMARIES
+        return [self.table(layer, name) for layer in layers for name in self.names(layer)]
+
+    def all_copies(self) -> list[Copies]:
+        return [self.copies(prefix) for prefix in self.names(Layer.COPIES)]
+
     def presentation(self, feed: str) -> DataFrame:
         """What analysts see of a feed."""
         return self.catalog.read(Layer.PRESENT, feed)
@@ -100,19 +107,14 @@ class Store:
                 datetime.fromisoformat(entry.created),
                 self.files.size(copies.location(entry.view)) if entry.status == READY else None,
             )
-            for copies in map(self.copies, self.names(Layer.COPIES))
+            for copies in self.all_copies()
             for entry in copies.entries()
         ]
         return inline_table(self.spark, rows, REGISTRY_SCHEMA)
 
     def leftovers(self) -> list[str]:
         """Folders that no table or copy uses. While a job is writing, its folder is among them."""
-        holders = [self.copies(prefix) for prefix in self.names(Layer.COPIES)] + [
-            self.table(layer, name)
-            for layer in (Layer.DAYS, Layer.QUARANTINE, Layer.SUMMARIES)
-            for name in self.names(layer)
-        ]
-        return sorted(folder for holder in holders for folder in holder.leftovers())
+        return sorted(folder for holder in (*self.all_tables(), *self.all_copies()) for folder in holder.leftovers())
 
     def _folder(self, layer: Layer, name: str) -> IndexedFolder:
         return IndexedFolder(self.files, self.location(layer, name), self._reader_grace)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,19 @@ from pyspark.sql.types import StructType
 from daylake.concurrency import side_by_side
 from daylake.errors import StoreError
 from daylake.files import Files
+from daylake.operators.projection import project
 from daylake.quoting import identifier, string
+from daylake.store.catalog import add_missing_columns, create_parquet_table
 from daylake.store.folder import IndexedFolder
 
+Key = int | date
+
+
+def _parse_key(text: str) -> Key:
+    """A partition's key from its value, or from `column=value`."""
+    value = text.rpartition("=")[2]
+    return date.fromisoformat(value) if value.count("-") == 2 else int(value)
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -36,7 +47,7 @@ class Staged:
 
     write: str
     schema: StructType
-    keys: frozenset[int]
+    keys: frozenset[Key]
 
 
 @dataclass(frozen=True)
@@ -51,23 +62,23 @@ class Batch:
 class _State:
     key: str
     schema: StructType = field(default_factory=StructType)
-    partitions: dict[int, Partition] = field(default_factory=dict)
+    partitions: dict[Key, Partition] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     last_write: str | None = None
     last_append: str | None = None
 
     @classmethod
     def from_index(cls, index: dict[str, Any]) -> _State:
-        partitions = {int(key): Partition(**entry) for key, entry in index["partitions"].items()}
+        partitions = {_parse_key(key): Partition(**entry) for key, entry in index["partitions"].items()}
         return cls(**index | {"schema": StructType.fromJson(index["schema"]), "partitions": partitions})
 
     def to_index(self) -> dict[str, Any]:
-        partitions = {key: asdict(entry) for key, entry in self.partitions.items()}
+        partitions = {str(key): asdict(entry) for key, entry in self.partitions.items()}
         return vars(self) | {"schema": self.schema.jsonValue(), "partitions": partitions}
 
 
 class StoredTable:
-    """A table partitioned by one integer column, `key`. It has one writer at a time."""
+    """A table partitioned by one integer or date column, `key`. It has one writer at a time."""
 
     def __init__(
         self, spark: SparkSession, files: Files, folder: IndexedFolder, name: str, key: str, run: str
@@ -88,31 +99,31 @@ class StoredTable:
         """Every column that was ever written, in the order of first appearance."""
         return self._state.schema.names
 
-    def partitions(self) -> list[int]:
+    def partitions(self) -> list[Key]:
         """The stored partitions, empty ones included."""
         return sorted(self._state.partitions)
 
-    def location(self, key: int) -> str:
+    def location(self, key: Key) -> str:
         """A plain Parquet folder with the partition's rows, without the key column."""
         return f"{self._folder.path}/{self._part(key)}"
 
-    def stored_by(self, key: int) -> str:
+    def stored_by(self, key: Key) -> str:
         """The run that stored a partition. Run names sort by their start."""
         return self._state.partitions[key].run
 
     def has_taken(self, batch: Batch) -> bool:
         return self._state.last_batches.get(batch.stream, -1) >= batch.number
 
-    def read(self, keys: Iterable[int] | None = None) -> DataFrame:
+    def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
         if not self.columns:
             raise StoreError(f"nothing is stored in {self.name} yet")
-        rows = self.spark.table(self.name).selectExpr(*map(identifier, self.columns))
+        rows = project(self.spark.table(self.name), self.columns)
         return rows if keys is None else rows.where(F.col(self.key).isin(list(keys)))
 
-    def written_columns(self) -> dict[int, list[str]]:
+    def written_columns(self) -> dict[Key, list[str]]:
         """The columns in the files of each partition that has any, as their footers list them."""
 
-        def footer_columns(key: int) -> list[str]:
+        def footer_columns(key: Key) -> list[str]:
             if not self._files.names(self.location(key)):
                 return []
             return self.spark.read.parquet(self.location(key), mergeSchema=True).columns
@@ -121,6 +132,13 @@ class StoredTable:
         found = zip(keys, side_by_side(self.spark, footer_columns, keys), strict=True)
         return {key: columns for key, columns in found if columns}
 
+    def declare(self, schema: StructType) -> None:
+        """Create the table, or add the columns it lacks, so that it can be read before any row is written."""
+        self._finish_append()
+        widened = self._widened(schema)
+        if widened != self._state.schema:
+            self._commit(replace(self._state, schema=widened))
+
     def stage(self, rows: DataFrame, clustered: bool = False) -> Staged:
         """Write rows without showing them.
 
@@ -139,7 +157,7 @@ class StoredTable:
             raise
 
     def replace(
-        self, rows: DataFrame, keys: Collection[int] | None = None, clustered: bool = False
+        self, rows: DataFrame, keys: Collection[Key] | None = None, clustered: bool = False
     ) -> None:
         """Make `rows` the whole content of the partitions `keys`, by default of those they fall in.
 
@@ -170,7 +188,7 @@ class StoredTable:
         self._commit(replace(state, last_append=staged.write, last_batches=state.last_batches | taken))
         self._finish_append()
 
-    def drop(self, keys: Collection[int]) -> None:
+    def drop(self, keys: Collection[Key]) -> None:
         """Remove partitions. One that isn't stored is no error."""
         self._finish_append()
         kept = {key: entry for key, entry in self._state.partitions.items() if key not in keys}
@@ -184,19 +202,19 @@ class StoredTable:
     def leftovers(self) -> list[str]:
         return [f"{self._folder.path}/{part}" for part in self._folder.unused(self._parts())]
 
-    def _part(self, key: int) -> str:
+    def _part(self, key: Key) -> str:
         return f"{self._state.partitions[key].write}/{self.key}={key}"
 
     def _parts(self) -> set[str]:
         pending = {self._state.last_append} if self._state.last_append else set()
         return {self._part(key) for key in self._state.partitions} | pending
 
-    def _keys_in(self, write: str) -> list[int]:
+    def _keys_in(self, write: str) -> list[Key]:
         names = self._files.names(f"{self._folder.path}/{write}")
         try:
-            return [int(name.partition("=")[2]) for name in names if "=" in name]
+            return [_parse_key(name) for name in names if "=" in name]
         except ValueError:
-            raise StoreError(f"every row of {self.name} needs an integer {self.key}") from None
+            raise StoreError(f"every row of {self.name} needs an integer or a date in {self.key}") from None
 
     def _widened(self, incoming: StructType) -> StructType:
         """The table's schema followed by the columns that are new in `incoming`."""
@@ -210,7 +228,7 @@ class StoredTable:
                 )
         return StructType(list(fields.values()))
 
-    def _with(self, staged: Staged, keys: Iterable[int]) -> _State:
+    def _with(self, staged: Staged, keys: Iterable[Key]) -> _State:
         pointed = dict.fromkeys(keys, Partition(staged.write, self._run))
         return replace(
             self._state,
@@ -233,29 +251,20 @@ class StoredTable:
         """Bring the catalog, which may be new or a commit behind, in line with the index."""
         self._register_columns()
         shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        known = {int(row.partition.partition("=")[2]) for row in shown}
+        known = {_parse_key(row.partition) for row in shown}
         newest = {k for k, entry in self._state.partitions.items() if entry.write == self._state.last_write}
         self._register_partitions(known, known & newest)
         self._finish_append()
 
     def _register_columns(self) -> None:
-        schema = self._state.schema
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({identifier(self.key)}) LOCATION {string(self._folder.path)}"
-            )
-            return
-        known = self.spark.table(self.name).columns
-        added = StructType([column for column in schema if column.name not in known])
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        create_parquet_table(self.spark, self.name, self._state.schema, [self.key], self._folder.path)
+        add_missing_columns(self.spark, self.name, self._state.schema)
 
-    def _register_partitions(self, known: set[int], moved: Iterable[int]) -> None:
-        def spec(key: int) -> str:
-            return f"PARTITION ({identifier(self.key)} = {key})"
+    def _register_partitions(self, known: set[Key], moved: Iterable[Key]) -> None:
+        def spec(key: Key) -> str:
+            return f"PARTITION ({identifier(self.key)} = '{key}')"
 
-        def repoint(key: int) -> None:
+        def repoint(key: Key) -> None:
             self.spark.sql(f"ALTER TABLE {self.name} {spec(key)} SET LOCATION {string(self.location(key))}")
 
         if added := self._state.partitions.keys() - known:
@@ -270,7 +279,7 @@ class StoredTable:
         if write is None:
             return
 
-        def move_in(key: int) -> None:
+        def move_in(key: Key) -> None:
             waiting = f"{self._folder.path}/{write}/{self.key}={key}"
             for name in self._files.names(waiting):
                 self._files.move(f"{waiting}/{name}", f"{self.location(key)}/{name}")

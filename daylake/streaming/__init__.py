@@ -1,5 +1,6 @@
 """Continuous loads. None uses a watermark: feeds bring rows days late and event times decades off.
 
 Each function takes a streaming DataFrame and returns the started query. Its checkpoint lies in the
-store, so calling the function again resumes where the query stopped.
+store, so calling the function again resumes where the query stopped. It looks for input `every`
+interval, such as '1 minute'; without one it works off what has arrived and stops.
 """

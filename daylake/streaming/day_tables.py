@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daylake.concurrency import side_by_side
 from daylake.config import Feed
 from daylake.days import DAY, month_days
 from daylake.functions.days import within_days
 from daylake.maintenance.upsert import MESSAGE
+from daylake.operators.projection import project
 from daylake.plans.month_split import PICKUP, TRIPS, with_pickup_day
 from daylake.plans.publish import name_day_tables, publish
-from daylake.quoting import identifier
 from daylake.store import Layer, Store, StoredTable
-from daylake.store.table import Batch
-from daylake.streaming.runner import start
+from daylake.streaming.runner import append_stream
 
 # What makes two switch records the same message in the same version.
 SWITCH_MESSAGE = (
@@ -36,15 +34,11 @@ SWITCH_MESSAGE = (
 
 
 def load_continuously(store: Store, feed: Feed, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add each row to the feed's day table for its day, exactly once, and keep the views current."""
-    tables = store.day_tables(feed.table_prefix)
-
-    def take(new_rows: DataFrame, batch: Batch) -> None:
-        tables.append(new_rows, batch)
-        publish(store, feed)
-
-    columns = dict.fromkeys([*feed.published(rows.columns), DAY])
-    return start(store, f"{feed.name}_load", rows.selectExpr(*map(identifier, columns)), take, every)
+    """Add each row to the feed's day table for its day, exactly once. New days show in its views."""
+    tables, stored = store.day_tables(feed.table_prefix), project(rows, feed.stored(rows.columns))
+    tables.declare(stored.schema)
+    publish(store, feed)
+    return append_stream(store, f"{feed.name}_load", stored, {tables: lambda batch: batch}, every)
 
 
 def load_without_repeats(
@@ -58,12 +52,11 @@ def load_without_repeats(
     """
     tables = store.day_tables(name)
 
-    def take(new_rows: DataFrame, batch: Batch) -> None:
-        if not tables.has_taken(batch):
-            unseen = _unseen(tables, new_rows.where(F.col(MESSAGE).isNotNull()))
-            tables.append(unseen.unionByName(new_rows.where(F.col(MESSAGE).isNull())), batch)
+    def passed_on(batch: DataFrame) -> DataFrame:
+        anonymous = F.col(MESSAGE).isNull()
+        return _unseen(tables, batch.where(~anonymous)).unionByName(batch.where(anonymous))
 
-    return start(store, f"{name}_without_repeats", rows.select(*columns), take, every)
+    return append_stream(store, f"{name}_without_repeats", project(rows, columns), {tables: passed_on}, every)
 
 
 def _unseen(tables: StoredTable, messages: DataFrame) -> DataFrame:
@@ -83,14 +76,13 @@ def split_trips(
     tables, quarantine = store.day_tables(prefix), store.table(Layer.QUARANTINE, prefix, key="split_month")
     days = month_days(month)
     in_month = within_days(F.col(PICKUP), days[0], days[-1])
-
-    def take(new_trips: DataFrame, batch: Batch) -> None:
-        strays = new_trips.where(F.col(PICKUP).isNull() | ~in_month).withColumn(quarantine.key, F.lit(month))
-        writes = {tables: with_pickup_day(new_trips.where(in_month)), quarantine: strays}
-        side_by_side(store.spark, lambda table: table.append(writes[table], batch), writes)
-        name_day_tables(store, prefix, ["pickup_day", *trips.columns])
-
-    return start(store, f"{prefix}_{month}_split", trips, take, every)
+    is_stray = F.col(PICKUP).isNull() | ~in_month
+    routes = {
+        tables: lambda batch: with_pickup_day(batch.where(in_month)),
+        quarantine: lambda batch: batch.where(is_stray).withColumn(quarantine.key, F.lit(month)),
+    }
+    name_new_days = partial(name_day_tables, store, prefix, ["pickup_day", *trips.columns])
+    return append_stream(store, f"{prefix}_{month}_split", trips, routes, every, after_batch=name_new_days)
 
 
 def trip_destinations(store: Store, prefix: str = TRIPS) -> DataFrame:

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from daylake.concurrency import side_by_side
 from daylake.operators.latest import keep_greatest
 from daylake.store import Store, StoredTable
 from daylake.store.table import Batch
 
-# Running totals are combined in each task and have few groups, so they need few state partitions.
-TOTALS_PARTITIONS = 4
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+_changing_settings = threading.Lock()
 
 
 def parquet_stream(
@@ -28,53 +27,78 @@ def parquet_stream(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def start(
+def append_stream(
     store: Store,
     name: str,
     rows: DataFrame,
-    take: Callable[[DataFrame, Batch], None],
+    routes: Mapping[StoredTable, Callable[[DataFrame], DataFrame]],
     every: str | None = None,
-    state_partitions: int | None = None,
+    after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to `take`.
+    """Append to each table what its route makes of every batch, exactly once.
 
-    The query looks for input `every` interval, such as '1 minute'; without one it works off what has
-    arrived and stops. After a crash `take` may get its last batch again.
+    A table records the batch together with the rows, so a batch that is replayed after a crash adds
+    to those tables only that it hadn't reached. The tables exist from the start.
     """
+    for table, route in routes.items():
+        table.declare(route(store.spark.createDataFrame([], rows.schema).limit(0)).schema)
 
-    def take_batch(batch: DataFrame, number: int) -> None:
+    def take(new_rows: DataFrame, number: int) -> None:
         # A new checkpoint numbers its batches from 0 again, but under another query id.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        take(batch, Batch(f"{name}/{query_id}", number))
+        batch = Batch(f"{name}/{query_id}", number)
+        due = [table for table in routes if not table.has_taken(batch)]
+        side_by_side(store.spark, lambda table: table.append(routes[table](new_rows), batch), due)
+        after_batch()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        rows.writeStream.queryName(f"{store.name}_{name}")
-        .outputMode("update")
-        .option("checkpointLocation", store.location("streams", name))
-        .trigger(**trigger)
-        .foreachBatch(take_batch)
-    )
-    # A query copies the session's settings as it starts, and there is no option to set this one by.
-    settings = rows.sparkSession.conf
-    with _starting:
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    return _writer(store, name, rows, every).foreachBatch(take).start()
+
+
+def upsert_stream(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    table: StoredTable,
+    keys: Sequence[str],
+    order: Sequence[str],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep in the table each key's greatest row by `order`, rewriting only the partitions that a batch touches.
+
+    A key must always fall in the same partition. A batch that is replayed changes nothing.
+    """
+    table.declare(rows.schema)
+
+    def take(changes: DataFrame, _: int) -> None:
+        changes.persist()
         try:
-            return writer.start()
+            touched = [key for (key,) in changes.select(table.key).distinct().collect()]
+            versions = table.read(touched).unionByName(changes)
+            table.replace(keep_greatest(versions, [table.key, *keys], order), touched)
         finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+            changes.unpersist()
 
+    return _writer(store, name, rows, every).outputMode("update").foreachBatch(take).start()
 
-def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep per key the greatest row by `order`, stored or new, rewriting only the partitions touched.
 
-    A key must always fall in the same partition. Applying changes twice equals applying them once.
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the queries started inside this many partitions of state.
+
+    A query copies the session's settings as it starts, and there is no option to set this one by.
     """
-    changes = changes.persist()
-    try:
-        touched = [key for (key,) in changes.select(table.key).distinct().collect()]
-        versions = table.read(touched).unionByName(changes) if table.columns else changes
-        table.replace(keep_greatest(versions, [table.key, *keys], order), touched)
-    finally:
-        changes.unpersist()
+    with _changing_settings:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def _writer(store: Store, name: str, rows: DataFrame, every: str | None) -> DataStreamWriter:
+    return (
+        rows.writeStream.queryName(f"{store.name}_{name}")
+        .option("checkpointLocation", store.location("streams", name))
+        .trigger(**{"processingTime": every} if every else {"availableNow": True})
+    )

@@ -14,12 +14,15 @@ from daylake.functions.days import hour_start, is_late, key_to_date, month_key
 from daylake.functions.measures import money_total
 from daylake.operators.union import union_labelled
 from daylake.store import Layer, Store
-from daylake.streaming.runner import TOTALS_PARTITIONS, start, upsert
+from daylake.streaming.runner import state_partitions, upsert_stream
 
 HOURLY_CHARGES = "hourly_charges"
 BALANCES = "balances"
 DAY_STATUS = "day_status"
 
+# Running totals are combined in each task and have few groups, so they need few partitions of state.
+TOTALS_PARTITIONS = 4
+
 
 def current(store: Store, summary: str) -> DataFrame:
     """A summary as it stands, without the column that only files its rows."""
@@ -39,11 +42,9 @@ def track_hourly_charges(store: Store, charges: DataFrame, every: str | None = N
         .agg(F.count("*").alias("events"), money_total("totalcharge_money").alias("total_charge"))
         .withColumn("month", month_key(F.col("hour_start").cast("date")))
     )
-
-    def take(changed: DataFrame, _: object) -> None:
-        upsert(table, changed, ["hour_start", "servicetypeenrich"], order=["events"])
-
-    return start(store, HOURLY_CHARGES, hours, take, every, TOTALS_PARTITIONS)
+    with state_partitions(hours.sparkSession, TOTALS_PARTITIONS):
+        keys = ["hour_start", "servicetypeenrich"]
+        return upsert_stream(store, HOURLY_CHARGES, hours, table, keys, order=["events"], every=every)
 
 
 def track_stale_days(store: Store, feeds: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
@@ -60,11 +61,8 @@ def track_stale_days(store: Store, feeds: Mapping[str, DataFrame], every: str |
         .withColumn("needs_rebuild", 10 * F.col("late_rows") > F.col("row_count"))
         .withColumn("month", month_key(key_to_date(F.col(DAY))))
     )
-
-    def take(changed: DataFrame, _: object) -> None:
-        upsert(table, changed, ["source_table", DAY], order=["row_count"])
-
-    return start(store, DAY_STATUS, days, take, every, TOTALS_PARTITIONS)
+    with state_partitions(days.sparkSession, TOTALS_PARTITIONS):
+        return upsert_stream(store, DAY_STATUS, days, table, ["source_table", DAY], order=["row_count"], every=every)
 
 
 def track_balances(
@@ -84,8 +82,5 @@ def track_balances(
         "processed_timestamp",
         F.pmod(F.xxhash64(SUBSCRIBER), F.lit(buckets)).cast("int").alias("bucket"),
     ).dropna(subset=[SUBSCRIBER, "balance_ts", "balance"])
-
-    def take(new_events: DataFrame, _: object) -> None:
-        upsert(table, new_events, [SUBSCRIBER], order=["balance_ts", "msg_unique_id_enrich", "processed_timestamp"])
-
-    return start(store, BALANCES, events, take, every)
+    latest = ["balance_ts", "msg_unique_id_enrich", "processed_timestamp", "balance"]
+    return upsert_stream(store, BALANCES, events, table, [SUBSCRIBER], order=latest, every=every)

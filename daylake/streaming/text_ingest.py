@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daylake.concurrency import side_by_side
 from daylake.days import DAY
 from daylake.functions.days import date_to_key
 from daylake.functions.measures import money_total
 from daylake.functions.text import to_amount, to_timestamp
 from daylake.sources.text import TextFormat
 from daylake.store import Layer, Store
-from daylake.store.table import Batch
-from daylake.streaming.runner import start
+from daylake.streaming.runner import append_stream
 
 TRIP_TEXT = TextFormat(columns=("pickup_time", "pickup_zone", "total_amount", "payment_type", "remark"))
 LANDED_TRIPS = "landed_trips"
@@ -43,20 +41,12 @@ def ingest_trip_lines(store: Store, lines: DataFrame, every: str | None = None)
     rejected = store.table(Layer.QUARANTINE, LANDED_TRIPS, key="landed_on")
     time, amount = to_timestamp(F.col("pickup_time")), to_amount(F.col("total_amount"), signed=True)
     reason = F.when(time.isNull(), "bad_time").when(amount.isNull(), "bad_amount")
-
-    def take(new_lines: DataFrame, batch: Batch) -> None:
-        typed = {"pickup_time": time, "total_amount": amount, DAY: date_to_key(time.cast("date"))}
-        writes = {
-            accepted: new_lines.where(reason.isNull()).withColumns(typed),
-            rejected: new_lines.where(reason.isNotNull()).withColumn("reject_reason", reason),
-        }
-        new_lines.persist()
-        try:
-            side_by_side(store.spark, lambda table: table.append(writes[table], batch), writes)
-        finally:
-            new_lines.unpersist()
-
-    return start(store, LANDED_TRIPS, lines, take, every)
+    typed = {"pickup_time": time, "total_amount": amount, DAY: date_to_key(time.cast("date"))}
+    routes = {
+        accepted: lambda batch: batch.where(reason.isNull()).withColumns(typed),
+        rejected: lambda batch: batch.where(reason.isNotNull()).withColumn("reject_reason", reason),
+    }
+    return append_stream(store, LANDED_TRIPS, lines, routes, every)
 
 
 def file_account(store: Store) -> DataFrame:
