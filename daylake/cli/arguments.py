@@ -33,6 +33,11 @@ def _sources(parser: ArgumentParser) -> None:
     either.add_argument("--source-dir", help="folder with the source tables as NAME.parquet")
 
 
+def _days(parser: ArgumentParser) -> None:
+    parser.add_argument("--at", type=datetime.fromisoformat, help="the run's time, as 'yyyy-MM-dd HH:mm'; default now")
+    parser.add_argument("--days", help="comma-separated days to take in this order, instead of those that are due")
+
+
 def build_parser() -> ArgumentParser:
     root = ArgumentParser(prog="daylake", description=daylake.__doc__)
     choices = root.add_subparsers(required=True, metavar="COMMAND")
@@ -48,9 +53,7 @@ def build_parser() -> ArgumentParser:
         general.add_argument("--rows", type=int, default=50, help="rows of the result to show")
         return parser
 
-    daily = add("daily", commands.daily, _store, _config, _sources)
-    daily.add_argument("--at", type=datetime.fromisoformat, help="the run's time, as 'yyyy-MM-dd HH:mm'; default now")
-    daily.add_argument("--days", help="comma-separated days to load in this order, instead of those that are due")
+    daily = add("daily", commands.daily, _store, _config, _sources, _days)
     daily.add_argument("--feeds", help="comma-separated feeds, instead of the scheduled ones")
     daily.add_argument("--force", action="store_true", help="reload days that are stored already")
     daily.add_argument("--days-per-pass", type=int, help="store at most this many days at a time")
@@ -103,6 +106,9 @@ def build_parser() -> ArgumentParser:
     erase = add("erase", commands.erase, _store, _config, _sources)
     erase.add_argument("--feed", default=ADJUSTMENTS, help="the feed that reports deletions")
 
+    summarize = add("summarize", commands.summarize, _store, _days)
+    summarize.add_argument("--data", required=True, help="folder with the five feeds as NAME.parquet")
+
     add("leftovers", commands.leftovers, _store)
 
     export = add("export", commands.export, _store)

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daylake.catalog.export import export_metadata
 from daylake.cli.reports import REPORTS
 from daylake.config import Feed, blocks_from_file, blocks_from_table, feeds_from_file, feeds_from_table, find_feed
-from daylake.days import month_days, parse_day
+from daylake.days import DAY, month_days, parse_day
 from daylake.errors import SettingsError
+from daylake.feeds import CHARGING, FEED_TABLES
 from daylake.maintenance.compaction import compact
 from daylake.maintenance.drift import republish
 from daylake.maintenance.erasure import deleted_subscribers, erase_subscribers
 from daylake.maintenance.reconcile import reconcile_feed, repair_stale_days
 from daylake.maintenance.upsert import merge_corrections
 from daylake.plans.append_load import appended_days, run_date_blocks
-from daylake.plans.daily_run import preview_daily, run_daily
+from daylake.plans.daily_run import choose_days, preview_daily, run_daily
 from daylake.plans.materialize import materialize_days
 from daylake.plans.month_split import require_complete, split_month, split_report
 from daylake.plans.publish import publish_history
 from daylake.plans.retention import expire_all_older, sweep
+from daylake.reports.revenue import store_shortcode_summary
+from daylake.reports.subscribers import active_counts, store_daily_activity, store_daily_sketches
 from daylake.sources.feeds import Sources, database_sources, folder_sources
 from daylake.sources.folders import publish_folder, register_folder
 from daylake.sources.tables import read_tables
@@ -149,6 +153,16 @@ def erase(spark: SparkSession, options: Namespace) -> DataFrame:
     return erase_subscribers(store, _feeds(spark, options), deleted_subscribers(adjustments))
 
 
+def summarize(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring the stored short-code and subscriber summaries up to date, and show active subscribers."""
+    store, days = _store(spark, options), choose_days(options.at or datetime.now(), options.days)
+    tables = read_tables(spark, options.data, FEED_TABLES)
+    feeds = {name: rows.where(rows[DAY].isin(days)) for name, rows in tables.items()}
+    store_shortcode_summary(store, feeds[CHARGING])
+    store_daily_activity(store, feeds)
+    return active_counts(store_daily_sketches(store, feeds)).orderBy(DAY, ascending=False)
+
+
 def leftovers(spark: SparkSession, options: Namespace) -> None:
     """Print the store's folders that nothing uses any more, one per line."""
     for path in _store(spark, options).leftovers():

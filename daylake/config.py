@@ -79,7 +79,7 @@ class Feed:
     layout: Layout = Layout()
     source_folders: tuple[str, ...] = ()
     limit: int = 0
-    view_schema: str = ""
+    view_schema: str = "refs.core"
 
     def published(self, source_columns: Sequence[str]) -> tuple[str, ...]:
         """The columns of the feed's presentation view."""
@@ -149,7 +149,7 @@ def feed_from_settings(settings: Mapping[str, Any]) -> Feed:
         layout=layout,
         source_folders=tuple(settings.get("source_folders") or ()),
         limit=int(settings.get("limit") or 0),
-        view_schema=settings.get("ref_schema_name", ""),
+        view_schema=settings.get("ref_schema_name", Feed.view_schema),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from daylake.errors import SettingsError
@@ -67,3 +68,9 @@ def parse_bound(text: str) -> int:
     if not re.fullmatch(r"[0-9]{8}", digits):
         raise SettingsError(f"{text!r} is not eight digits with optional dashes")
     return int(digits)
+
+
+def days_named(prefix: str, names: Iterable[str]) -> set[int]:
+    """The real days of those names that are PREFIX_yyyyMMdd, in any case."""
+    matches = map(re.compile(rf"{re.escape(prefix)}_([0-9]{{8}})", re.IGNORECASE).fullmatch, names)
+    return set(filter(is_real, (int(match[1]) for match in matches if match)))

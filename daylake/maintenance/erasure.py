@@ -23,6 +23,9 @@ from daylake.store.table import Key
 
 log = logging.getLogger(__name__)
 
+# Up to this many keys, 40 MB, are sent to every executor, and then no stored row is shuffled.
+BROADCAST_KEYS = 5_000_000
+
 
 def deleted_subscribers(adjustments: DataFrame) -> DataFrame:
     """The subscribers for whom the account system has sent a deletion."""
@@ -40,8 +43,12 @@ def erase_subscribers(store: Store, feeds: Sequence[Feed], subscribers: DataFram
     """
     spark, tables, all_copies = store.spark, store.all_tables(), store.all_copies()
     steps = Checkpoints(spark)
-    erased = steps.save(subscribers.select(SUBSCRIBER).dropna().distinct())
-    counts = dict(zip(tables, side_by_side(spark, lambda table: _erase_from_table(table, erased), tables), strict=True))
+    erased, size = steps.save_measured(subscribers.select(SUBSCRIBER).dropna().distinct(), F.count("*"))
+    in_place = size <= BROADCAST_KEYS
+    if in_place:
+        erased = F.broadcast(erased)
+    losses = side_by_side(spark, lambda table: _erase_from_table(table, erased, in_place), tables)
+    counts = dict(zip(tables, losses, strict=True))
     side_by_side(spark, lambda copies: _erase_from_copies(copies, erased), all_copies)
     steps.release()
 
@@ -70,14 +77,14 @@ def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     return project(rows.join(erased, SUBSCRIBER, "left_anti"), rows.columns)
 
 
-def _erase_from_table(table: StoredTable, erased: DataFrame) -> dict[Key, tuple[int, int]]:
+def _erase_from_table(table: StoredTable, erased: DataFrame, in_place: bool) -> dict[Key, tuple[int, int]]:
     """Returns the rows that each partition had and lost."""
     if SUBSCRIBER not in table.columns:
         return {}
     marked = table.read().join(erased.withColumn("_erased", F.lit(True)), SUBSCRIBER, "left")
     counted = marked.groupBy(table.key).agg(F.count("*"), F.count("_erased")).collect()
     if losing := [key for key, _, lost in counted if lost]:
-        table.replace(_without(table.read(losing), erased), losing)
+        table.replace(_without(table.read(losing), erased), losing, clustered=in_place)
     return dict.fromkeys(table.partitions(), (0, 0)) | {key: (rows, lost) for key, rows, lost in counted}
 
 

@@ -52,5 +52,5 @@ def merge_corrections(
 def _quarantine(quarantine: StoredTable, rows: DataFrame) -> None:
     """Add the rows that the quarantine doesn't have yet, so a repeated batch adds none."""
     if quarantine.partitions() and set(rows.columns) <= set(quarantine.columns):
-        rows = rows.exceptAll(project(quarantine.read(), rows.columns))
+        rows = rows.exceptAll(project(quarantine.read(days_in(rows)), rows.columns))
     quarantine.append(rows)

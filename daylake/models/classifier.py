@@ -22,7 +22,9 @@ def train_classifier(examples: DataFrame, encoder: Transformer, folder: str, pen
     blank = [F.lit(0).cast(field.dataType).alias(field.name) for field in examples.drop("label", "weight").schema]
     both_classes = spark.range(0, 2, 1, 1).select(*blank, (F.col("id") == 1).alias("label"), F.lit(1).alias("weight"))
     steps = Checkpoints(spark)
-    training = steps.save(examples.unionByName(both_classes).withColumn("label", F.col("label").cast("double")))
+    labelled = examples.unionByName(both_classes).withColumn("label", F.col("label").cast("double"))
+    # In a fixed order floating-point sums come out alike, so the same examples give the same model.
+    training = steps.save(labelled.sortWithinPartitions(*labelled.columns))
     regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4, family="binomial")
     Pipeline(stages=[encoder, regression]).fit(training).save(folder)
     steps.release()

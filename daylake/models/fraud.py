@@ -17,19 +17,20 @@ from daylake.reports.calls import VOICE_SERVICES, is_outgoing, piece_number
 from daylake.reports.subscribers import handset
 from daylake.sources.tables import read_tables
 
+# Equipment weighs most: a box rotates its SIMs to keep each one's calls few, and a busy office shares none.
 WEIGHTS = {
-    "one_way_calling": 0.25,
-    "shared_equipment": 0.25,
-    "scattered_targets": 0.15,
-    "voice_only_charges": 0.15,
-    "no_texting": 0.10,
-    "stationary": 0.10,
+    "shared_equipment": 0.4,
+    "one_way_calling": 0.2,
+    "scattered_targets": 0.1,
+    "voice_only_charges": 0.1,
+    "no_texting": 0.1,
+    "stationary": 0.1,
 }
 
 # Every share is computed as if this many ordinary events came on top, so a few calls prove little.
 ORDINARY_EVENTS = 5
 
-SUSPECT_SCORE = 0.6
+SUSPECT_SCORE = 0.5
 
 
 def _calling(records: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     def cells(first: int, names: Sequence[str]) -> DataFrame:
         values = ", ".join(f"string({identifier(name)})" for name in names)
         exploded = rows.selectExpr(f"posexplode(array({values})) AS (position, value)")
-        return exploded.withColumn("position", F.col("position") + first + 1)
+        return exploded.where("value IS NOT NULL").withColumn("position", F.col("position") + first + 1)
 
     starts = range(0, len(rows.columns), COLUMNS_PER_SCAN)
     all_cells = union_all(cells(first, rows.columns[first : first + COLUMNS_PER_SCAN]) for first in starts)
@@ -40,7 +40,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .count()
         .groupBy("position")
         .agg(
-            F.sum(F.when(value.isNull(), count)).alias("nulls"),
+            F.sum(count).alias("filled"),
             F.count(value).alias("values"),
             F.sum(F.when(F.trim(value) == "", count)).alias("blanks"),
             F.max(F.length(value)).alias("longest"),
@@ -54,7 +54,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return columns.join(measured, "position", "left").select(
         "column_name",
         "position",
-        or_zero("nulls").alias("null_count"),
+        (rows.count() - or_zero("filled")).alias("null_count"),
         or_zero("values").alias("distinct_count"),
         F.when(F.col("is_text"), or_zero("blanks")).alias("blank_count"),
         F.when(F.col("is_text"), F.col("longest")).alias("max_length"),

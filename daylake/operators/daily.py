@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylake.days import DAY
@@ -24,6 +24,18 @@ def rows_per_day(rows: DataFrame, days: Iterable[int], *measures: Column) -> Dat
     return calendar.join(found, DAY, "left").fillna(0)
 
 
+def first_files_per_day(rows: DataFrame, limit: int) -> DataFrame:
+    """Narrow rows read from files to as few files as give each day `limit` rows, or all that it has.
+
+    Files are counted on the day column alone, and the others are then never opened.
+    """
+    file = F.col("_metadata.file_path")
+    rows_before = F.sum("count").over(Window.partitionBy(DAY).orderBy(F.desc("count"), "file")) - F.col("count")
+    counted = rows.groupBy(DAY, file.alias("file")).count().withColumn("rows_before", rows_before)
+    needed = counted.where(F.col("rows_before") < limit).select("file").distinct().collect()
+    return rows.where(file.isin([row.file for row in needed]))
+
+
 def limit_per_day(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows of each day; all of them if `limit` is 0.
 

@@ -11,13 +11,15 @@ from daylake.config import Layout
 def arrange(rows: DataFrame, layout: Layout, clustered: bool = False) -> DataFrame:
     """Put rows into the tasks and the order in which they will be written, with at most one shuffle.
 
-    Distribution hashes the partition columns too, so a hot distribution key is spread over as many
-    tasks as it has partitions. Without distribution, partitions are rebalanced by size, unless each
-    task holds few of them already (`clustered`). The sort leads with the partition columns, which
-    spares the writer a sort of its own.
+    Distribution cuts the partition and distribution columns into ranges of equal size. A hot key is then
+    spread over as many tasks as it has partitions, a task writes one or two large files rather than a
+    small one per partition, and a lookup can skip files by their key range. Without distribution,
+    partitions are rebalanced by size, unless each task holds few of them already (`clustered`).
+
+    The sort leads with the partition columns, which spares the writer a sort of its own.
     """
     if layout.distribute_by:
-        rows = rows.repartition(*dict.fromkeys(layout.partition_by + layout.distribute_by))
+        rows = rows.repartitionByRange(*dict.fromkeys(layout.partition_by + layout.distribute_by))
     elif layout.partition_by and not clustered:
         rows = rows.hint("rebalance", *layout.partition_by)
     if layout.local_sort:

@@ -13,7 +13,7 @@ from daylake.config import Feed
 from daylake.days import DAY
 from daylake.errors import SettingsError
 from daylake.feeds import DATA_USAGE, usual_feed
-from daylake.operators.daily import limit_per_day
+from daylake.operators.daily import days_in, first_files_per_day, limit_per_day
 from daylake.operators.inline import inline_table
 from daylake.operators.projection import project
 from daylake.operators.union import union_all
@@ -21,8 +21,7 @@ from daylake.plans.publish import publish
 from daylake.plans.retention import copied_days, drop_days
 from daylake.plans.schedule import LoadPlan, plan_load
 from daylake.plans.slices import Slice
-from daylake.sources.feeds import Source
-from daylake.sources.tables import read_table
+from daylake.sources.feeds import Source, folder_source
 from daylake.store import Layer, Store, StoredTable
 from daylake.store.catalog import day_table_path
 from daylake.store.job_log import LOAD_JOB
@@ -123,7 +122,10 @@ class DayLoad:
             self.tables.replace(union_all(parts), days, clustered=self.source.filed_by_day or not uncopied)
 
     def _source_rows(self, days: Collection[int], columns: Sequence[str]) -> DataFrame:
-        return limit_per_day(self.source.read_days(days, columns), self.feed.limit)
+        rows = self.source.read_days(days, columns)
+        if self.feed.limit and self.source.file_based:
+            rows = first_files_per_day(rows, self.feed.limit)
+        return limit_per_day(rows, self.feed.limit)
 
 
 def store_rows(store: Store, feed: Feed, rows: DataFrame, days: Collection[int] | None = None) -> None:
@@ -146,7 +148,10 @@ def loading_runs(tables: StoredTable) -> DataFrame:
 
 def limited_day_sample(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Load every day of data usage with at most `limit` rows, as a trial of the full load."""
-    store, usage = Store.scratch(spark), read_table(spark, data_dir, DATA_USAGE)
-    feed = usual_feed(DATA_USAGE, usage.columns, limit=limit)
-    store_rows(store, feed, usage)
-    return store.presentation(feed.name)
+    store = Store.scratch(spark)
+    source = folder_source(store, data_dir, DATA_USAGE)
+    load = DayLoad(store, usual_feed(DATA_USAGE, source.columns, limit=limit), source)
+    load.declare_tables()
+    load.write_tables(days_in(source.read()))
+    publish(store, load.feed)
+    return store.presentation(load.feed.name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daylake.catalog.registry import copy_states
 from daylake.concurrency import side_by_side
 from daylake.config import Feed
-from daylake.days import DAY
+from daylake.days import DAY, days_named
 from daylake.errors import StoreError
 from daylake.functions.days import name_suffix
 from daylake.quoting import column_list, identifier
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def publish(store: Store, feed: Feed) -> None:
-    """Replace the feed's union view, over all its day tables, and its presentation view.
+    """Replace the feed's union view, over all its day tables, and its presentation view, and name its days.
 
     The day tables are partitions of one table, so the union is one scan however many days there are,
     and a filter on the day prunes it.
@@ -32,6 +32,7 @@ def publish(store: Store, feed: Feed) -> None:
     if not tables.columns:
         raise StoreError(f"{feed.name} has no day table to publish")
     publish_table(store, feed, tables.name, tables.columns)
+    name_day_tables(store, feed.table_prefix, tables.columns)
 
 
 def publish_table(store: Store, feed: Feed, table: str, columns: Sequence[str]) -> None:
@@ -66,16 +67,20 @@ def publish_history(store: Store, feed: Feed, source: Source) -> str:
 
 
 def name_day_tables(store: Store, prefix: str, columns: Sequence[str]) -> None:
-    """Let SQL read each stored day alone as PREFIX_yyyyMMdd, next to the table of all days."""
-    tables = store.day_tables(prefix)
-    named = set(store.catalog.views(Layer.DAYS))
-
-    def add(day: int) -> None:
-        query = f"SELECT {column_list(columns)} FROM {tables.name} WHERE {DAY} = {day}"
-        store.catalog.add_view(Layer.DAYS, f"{prefix}_{day}", query)
-
-    unnamed = [day for day in tables.partitions() if f"{prefix}_{day}".lower() not in named]
-    side_by_side(store.spark, add, unnamed)
+    """Let SQL read each stored day alone as PREFIX_yyyyMMdd, and withdraw the names of dropped days."""
+    tables, catalog = store.day_tables(prefix), store.catalog
+    stored, named = set(tables.partitions()), days_named(prefix, catalog.views(Layer.DAYS))
+    # A view keeps the columns that it was made with, so all are made again once there are others.
+    current = bool(named) and catalog.read(Layer.DAYS, f"{prefix}_{min(named)}").columns == list(columns)
+
+    def update(day: int) -> None:
+        if day in stored:
+            query = f"SELECT {column_list(columns)} FROM {tables.name} WHERE {DAY} = {day}"
+            catalog.put_view(Layer.DAYS, f"{prefix}_{day}", query)
+        else:
+            catalog.drop_view(Layer.DAYS, f"{prefix}_{day}")
+
+    side_by_side(store.spark, update, stored ^ named if current else stored | named)
 
 
 def day_copy_states(registry: DataFrame, view_prefix: str) -> dict[int, str]:

@@ -71,13 +71,18 @@ def shortcode_summary(charges: DataFrame, created: date) -> DataFrame:
     )
 
 
+def store_shortcode_summary(store: Store, charges: DataFrame) -> DataFrame:
+    """Replace the days of `charges` in the summary cs18_vas_shortcode, and return all of it."""
+    table = store.table(Layer.SUMMARIES, "cs18_vas_shortcode")
+    table.replace(shortcode_summary(charges, date.today()))
+    return table.read()
+
+
 def charging_revenue_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily and month-to-date revenue of every service."""
     return revenue_by_service(read_table(spark, data_dir, CHARGING))
 
 
 def vas_shortcode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the short-code summary by day as cs18_vas_shortcode in a new store, and return it."""
-    table = Store.scratch(spark).table(Layer.SUMMARIES, "cs18_vas_shortcode")
-    table.replace(shortcode_summary(read_table(spark, data_dir, CHARGING), date.today()))
-    return table.read()
+    """Build the daily short-code summary of all charges in a new store."""
+    return store_shortcode_summary(Store.scratch(spark), read_table(spark, data_dir, CHARGING))

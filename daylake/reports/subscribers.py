@@ -94,18 +94,28 @@ def device_groups(records: DataFrame) -> DataFrame:
     return look_up(members, groups, "group_id").select(SUBSCRIBER, *groups.columns)
 
 
-def subscriber_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every subscriber's daily activity by day in a new store, and return it."""
-    table = Store.scratch(spark).table(Layer.SUMMARIES, "subscriber_days")
-    table.replace(daily_activity(read_tables(spark, data_dir, FEED_TABLES)))
+def store_daily_activity(store: Store, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the days of `feeds` in the summary subscriber_days, and return all of it."""
+    table = store.table(Layer.SUMMARIES, "subscriber_days")
+    table.replace(daily_activity(feeds))
+    return table.read()
+
+
+def store_daily_sketches(store: Store, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the days of `feeds` among the stored sketches, which outlive day tables, and return them all."""
+    table = store.table(Layer.SUMMARIES, "subscriber_sketches")
+    table.replace(daily_sketches(feeds), clustered=True)
     return table.read()
 
 
+def subscriber_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every subscriber's daily activity in a new store."""
+    return store_daily_activity(Store.scratch(spark), read_tables(spark, data_dir, FEED_TABLES))
+
+
 def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches, which outlive the day tables, and count active subscribers from them alone."""
-    table = Store.scratch(spark).table(Layer.SUMMARIES, "subscriber_sketches")
-    table.replace(daily_sketches(read_tables(spark, data_dir, FEED_TABLES)), clustered=True)
-    return active_counts(table.read())
+    """Sketch each day in a new store, and count active subscribers from the sketches alone."""
+    return active_counts(store_daily_sketches(Store.scratch(spark), read_tables(spark, data_dir, FEED_TABLES)))
 
 
 def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,21 @@ class Source:
     schema: StructType
     partitioned_by: tuple[str, ...]
     location: str | None
+    file_based: bool
 
     @classmethod
     def of(cls, spark: SparkSession, table: str) -> Source:
         if not spark.catalog.tableExists(table):
             raise MissingSourceError(f"the source table {table} doesn't exist")
         details = describe(spark, table)
-        partitioned_by = tuple(details.get("partition_columns", ()))
-        return cls(spark, table, spark.table(table).schema, partitioned_by, details.get("location"))
+        return cls(
+            spark,
+            table,
+            schema=spark.table(table).schema,
+            partitioned_by=tuple(details.get("partition_columns", ())),
+            location=details.get("location"),
+            file_based=details.get("provider", "").lower() in ("parquet", "orc"),
+        )
 
     @property
     def columns(self) -> list[str]:

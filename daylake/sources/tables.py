@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from daylake.concurrency import side_by_side
+from daylake.errors import MissingSourceError
+from daylake.files import Files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +16,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not Files(spark).exists(path):
+        raise MissingSourceError(f"{path} doesn't exist")
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -46,11 +47,13 @@ class TextFormat:
     def _names(self, spark: SparkSession, folder: str) -> tuple[str, ...]:
         line = F.col("value")
         lines = spark.read.text(folder, lineSep="\n").where((line != "") & ~line.startswith("#"))
-        if lines.isEmpty():
+        # A large file is read in blocks, and only its first block begins with the header.
+        first = lines.where(F.col("_metadata.file_block_start") == 0).first()
+        if first is None:
             raise MissingSourceError(f"{folder} has no line to take the columns from")
         if self.header:
-            reader = spark.read.options(**self.options() | {"multiLine": "false"})
-            return tuple(name.strip(" ") for name in reader.csv(folder).columns)
+            (names,) = csv.reader([first.value], delimiter=self.delimiter)
+            return tuple(name.strip(" ") for name in names)
         # Spark would count the fields of the first line, which may be short or overlong.
         fields = F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(rf"\Q{self.delimiter}\E")) + 1
         return numbered_columns(lines.agg(F.mode(fields, deterministic=True)).first()[0])

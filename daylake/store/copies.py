@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daylake.config import Layout
-from daylake.days import DAY, is_real
+from daylake.days import DAY, days_named
 from daylake.errors import StoreError
 from daylake.files import Files
 from daylake.operators.layout import write_with_layout
@@ -96,8 +96,7 @@ class Copies:
 
     def days_among(self, views: Iterable[str]) -> set[int]:
         """The days of those names that are day views of this feed."""
-        pattern = re.compile(rf"{self._prefix}_([0-9]{{8}})", re.IGNORECASE)
-        return {int(match[1]) for match in map(pattern.fullmatch, views) if match and is_real(int(match[1]))}
+        return days_named(self._prefix, views)
 
     def entries(self) -> list[Copy]:
         return [self._entries[view] for view in sorted(self._entries)]

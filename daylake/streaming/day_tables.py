@@ -38,7 +38,8 @@ def load_continuously(store: Store, feed: Feed, rows: DataFrame, every: str | No
     tables, stored = store.day_tables(feed.table_prefix), project(rows, feed.stored(rows.columns))
     tables.declare(stored.schema)
     publish(store, feed)
-    return append_stream(store, f"{feed.name}_load", stored, {tables: lambda batch: batch}, every)
+    name_new_days = partial(name_day_tables, store, feed.table_prefix, tables.columns)
+    return append_stream(store, f"{feed.name}_load", stored, {tables: lambda batch: batch}, every, name_new_days)
 
 
 def load_without_repeats(

@@ -72,6 +72,12 @@ def test_the_other_loads(run, spark, sample_dir, tmp_path):
     )
 
 
+def test_summaries_grow_day_by_day(run, sample_dir):
+    run(f"summarize STORE --data {sample_dir} --days 20251110")
+    second = run(f"summarize STORE --data {sample_dir} --days 20251111").orderBy("tbl_dt").collect()
+    assert [day.tbl_dt for day in second] == [20251110, 20251111] and second[1].active_7d > second[1].active_1d
+
+
 def test_reports_take_settings(run, sample_dir):
     page = run(f"report result_page offset=3 limit=2 --data {sample_dir}")
     assert sorted(row.position for row in page.collect()) == [4, 5]
@@ -83,6 +89,7 @@ def test_reports_take_settings(run, sample_dir):
         ("daily STORE CONFIG SOURCE --feeds roaming", "unknown feed"),
         ("daily STORE CONFIG SOURCE --days 20251131", "not a real day"),
         ("folder /no/such/folder STORE", "doesn't exist"),
+        ("report unbilled_calls --data /no/such/folder", "doesn't exist"),
         ("publish dpi_cdr STORE CONFIG", "no day table"),
         ("report result_page page=2 --data anywhere", "has no setting 'page'"),
     ],

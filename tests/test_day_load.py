@@ -9,6 +9,7 @@ from daylake.concurrency import JOB_FAILURES
 from daylake.config import KEEP_EVERYTHING
 from daylake.days import span
 from daylake.errors import MissingSourceError, SettingsError, StoreError
+from daylake.operators.daily import first_files_per_day
 from daylake.operators.inline import inline_table
 from daylake.plans.daily_run import preview_daily, run_daily
 from daylake.plans.day_load import DayLoad, limited_day_sample, loading_runs
@@ -47,6 +48,23 @@ def test_a_load_makes_a_view_a_copy_and_a_table_per_day(store, source):
         assert bag(rows) == bag(load.copies.read_days([20251102])) == bag([(20251102, "first")])
 
 
+def test_each_day_table_has_its_own_name_until_it_expires(store, source):
+    feed = replace(FEED, table_prefix="events_cst")
+    DayLoad(store, feed, source).run([20251101, 20251102])
+    assert store.catalog.read(Layer.DAYS, "events_cst_20251101").isEmpty()
+
+    DayLoad(store, replace(feed, all_columns=True, retention=Retention(1, 1, 5)), source).run([20251102], force=True)
+
+    assert store.catalog.views(Layer.DAYS) == ["events_cst_20251102"]
+    assert [row.secret for row in store.catalog.read(Layer.DAYS, "events_cst_20251102").collect()] == ["hidden"]
+
+
+def test_a_limited_load_opens_only_the_files_it_needs(store):
+    for note, rows in (("small", 1), ("large", 3), ("medium", 2)):
+        source = events_source(store, [(key, note, DAYS[0]) for key in range(rows)])
+    assert bag(first_files_per_day(source.read(), 4).select("note")) == {("large",): 3, ("medium",): 2}
+
+
 def test_all_columns_widens_the_tables_but_not_the_copies(store, source):
     load = DayLoad(store, replace(FEED, all_columns=True), source)
     load.run([20251102])

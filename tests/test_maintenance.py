@@ -128,7 +128,9 @@ def test_compaction_fills_files_evenly_even_with_equal_rows(spark, store):
     assert data_files(tables.location(THREE)) == tidy and len(data_files(store.root)) == 7
 
 
-def test_erasure_leaves_no_row_in_any_file_of_the_store(spark, store):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_erasure_leaves_no_row_in_any_file_of_the_store(spark, store, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("daylake.maintenance.erasure.BROADCAST_KEYS", broadcast_keys)
     source = events_source(store, [(1, "a", ONE), (1, "a", ONE), (None, "b", TWO), (1, "c", TWO), (2, "d", THREE)])
     monthly = events_feed("monthly", month_copy=True)
     DayLoad(store, FEED, source).run([ONE, TWO, THREE])
