@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from daylake.concurrency import side_by_side
+from daylake.config import Feed
 from daylake.operators.inline import inline_table
 from daylake.sources.tables import table_path
 from daylake.store import Layer, Store
-from daylake.store.catalog import day_table_path, listed_path
+from daylake.store.catalog import day_table_path, day_table_schema, listed_path, listed_schema
 
-SCHEMA = "table_schema string, table_name string, table_type string, reads_from array<string>"
+OBJECTS_SCHEMA = "table_schema string, table_name string, table_type string, reads_from array<string>"
+FEEDS_SCHEMA = (
+    "table_name string, ref_schema_name string, ref_view_name string, s3_folder_name string, s3_table_name string, "
+    "ref_keep_days int, s3_keep_days int, days_back_lookup int"
+)
+UNLIMITED_DAYS = 2**31 - 1
 
 
 def store_objects(store: Store) -> DataFrame:
@@ -34,12 +42,32 @@ def store_objects(store: Store) -> DataFrame:
         (listed_path(*view), "VIEW", read)
         for view, read in zip(views, side_by_side(store.spark, reads, views), strict=True)
     ]
-    return inline_table(store.spark, [(*path.rsplit(".", 1), kind, read) for path, kind, read in objects], SCHEMA)
+    rows = [(*path.rsplit(".", 1), kind, read) for path, kind, read in objects]
+    return inline_table(store.spark, rows, OBJECTS_SCHEMA)
+
+
+def feed_settings(store: Store, feeds: Sequence[Feed]) -> DataFrame:
+    """Where each feed's objects are listed, and for how long they are kept."""
+    rows = [
+        (
+            feed.name,
+            listed_schema(Layer.SLICES),
+            feed.view_prefix,
+            day_table_schema(feed.table_prefix),
+            feed.table_prefix,
+            feed.retention.copy_days,
+            feed.retention.table_days,
+            UNLIMITED_DAYS if feed.retention.lookback is None else feed.retention.lookback,
+        )
+        for feed in feeds
+    ]
+    return inline_table(store.spark, rows, FEEDS_SCHEMA)
 
 
-def export_metadata(store: Store, data_dir: str) -> None:
-    """Write the store's objects, registry and job history into a data folder that doesn't have them."""
+def export_metadata(store: Store, feeds: Sequence[Feed], data_dir: str) -> None:
+    """Write the store's objects, registry, job history and feeds into a data folder that doesn't have them."""
     tables = {
+        "feed_config": feed_settings(store, feeds),
         "catalog_objects": store_objects(store),
         "reflection_registry": store.registry(),
         "jobs_recent": store.job_log.read(),

@@ -7,28 +7,39 @@ from pyspark.sql import functions as F
 
 from daylake.catalog.objects import cleanup_outlook, is_view, object_path
 from daylake.feeds import LAST_DAY
+from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.graph import heights, shortest_paths
 from daylake.sources.tables import read_table, read_tables
 from daylake.store.catalog import Layer, listed_schema
 
 
 def _direct_reads(catalog: DataFrame) -> DataFrame:
-    """(src, dst) for each path that a view reads; `dst` is null for a view that reads nothing."""
-    return catalog.where(is_view()).select(object_path().alias("src"), F.explode_outer("reads_from").alias("dst"))
-
-
-def _with_type_of_dst(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    return pairs.join(catalog.select(object_path().alias("dst"), "table_type"), "dst", "left")
+    """(src, dst, table_type of dst) for each path that a view reads; `dst` is null if it reads nothing."""
+    reads = catalog.where(is_view()).select(object_path().alias("src"), F.explode_outer("reads_from").alias("dst"))
+    return reads.join(catalog.select(object_path().alias("dst"), "table_type"), "dst", "left")
 
 
 def upstream_objects(catalog: DataFrame) -> DataFrame:
-    """Everything each view reads at any depth, with the fewest steps and the type, or 'MISSING'."""
-    paths = shortest_paths(_direct_reads(catalog).dropna())
-    return _with_type_of_dst(paths, catalog).select(
-        F.col("src").alias("view_path"),
-        F.col("dst").alias("upstream_path"),
-        "depth",
-        F.coalesce("table_type", F.lit("MISSING")).alias("upstream_type"),
+    """Everything each view reads at any depth, with the fewest steps and the type, or 'MISSING'.
+
+    Most of the result is tables, where paths end. So the search runs among the views alone, and the
+    last step to a table is taken once, afterwards.
+    """
+    kind = F.coalesce("table_type", F.lit("MISSING")).alias("table_type")
+    direct = _direct_reads(catalog).where(F.col("dst").isNotNull()).select("src", "dst", kind)
+    direct = Checkpoints(catalog.sparkSession).save(direct)
+    to_views, last_steps = shortest_paths(direct.where(is_view())), direct.where(~is_view())
+    through_views = to_views.selectExpr("src", "dst AS via", "depth + 1 AS depth").join(
+        last_steps.withColumnRenamed("src", "via"), "via"
+    )
+    to_ends = (
+        through_views.drop("via")
+        .unionByName(last_steps.withColumn("depth", F.lit(1)))
+        .groupBy("src", "dst", "table_type")
+        .agg(F.min("depth").alias("depth"))
+    )
+    return to_ends.unionByName(to_views.withColumn("table_type", F.lit("VIEW"))).selectExpr(
+        "src AS view_path", "dst AS upstream_path", "depth", "table_type AS upstream_type"
     )
 
 
@@ -37,7 +48,7 @@ def rebuild_levels(catalog: DataFrame) -> DataFrame:
 
     A view has no level if it leads to a cycle ('cyclic') or to a path that is gone ('broken').
     """
-    links = _with_type_of_dst(_direct_reads(catalog), catalog).select(
+    links = _direct_reads(catalog).select(
         F.col("src").alias("node"),
         F.when(is_view(), F.col("dst")).alias("next"),
         (F.col("dst").isNotNull() & F.col("table_type").isNull()).alias("flagged"),
@@ -55,14 +66,19 @@ def views_at_risk(catalog: DataFrame, config: DataFrame, as_of: int) -> DataFram
     that name a day table or a day view, themselves or through other views, are not.
     """
     outlook = cleanup_outlook(catalog, config, as_of)
-    dropped = outlook.where(F.col("action") == "drop").select(object_path().alias("dst"))
-    kept_as_they_are = catalog.where(F.lower("table_schema") != listed_schema(Layer.SEMANTIC))
-    losses = shortest_paths(_direct_reads(kept_as_they_are).dropna()).join(dropped, "dst", "left_semi")
-    nearest = F.min(F.struct("depth", "dst"))
+    dropped = outlook.where(F.col("action") == "drop").select(object_path())
+    is_replaced = F.lower("table_schema") == listed_schema(Layer.SEMANTIC)
+    lineage = upstream_objects(catalog.withColumn("reads_from", F.when(~is_replaced, F.col("reads_from"))))
+    nearest = F.min(F.struct("depth", "upstream_path"))
     return (
-        losses.join(dropped.withColumnRenamed("dst", "src"), "src", "left_anti")
-        .groupBy(F.col("src").alias("view_path"))
-        .agg(F.count("*").alias("lost_objects"), nearest["dst"].alias("nearest_loss"), nearest["depth"].alias("depth"))
+        lineage.join(dropped.toDF("upstream_path"), "upstream_path", "left_semi")
+        .groupBy("view_path")
+        .agg(
+            F.count("*").alias("lost_objects"),
+            nearest["upstream_path"].alias("nearest_loss"),
+            nearest["depth"].alias("depth"),
+        )
+        .join(dropped.toDF("view_path"), "view_path", "left_anti")
     )
 
 

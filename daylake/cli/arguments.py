@@ -80,6 +80,10 @@ def build_parser() -> ArgumentParser:
     folder.add_argument("--register-only", action="store_true", help="create no view; takes effect with --confirm")
     folder.add_argument("--confirm", action="store_true", help="really register in --register-only mode")
 
+    files = add("files", commands.files)
+    files.add_argument("path", help="the folder")
+    files.add_argument("--pattern", default="*.parquet", help="names to list")
+
     stream = add("stream", commands.stream, _feed, _store, _config, _sources)
     stream.add_argument("--landing", required=True, help="folder that files with the source's schema arrive in")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -111,7 +115,7 @@ def build_parser() -> ArgumentParser:
 
     add("leftovers", commands.leftovers, _store)
 
-    export = add("export", commands.export, _store)
+    export = add("export", commands.export, _store, _config)
     export.add_argument("--to", required=True, help="data folder to write the tables to")
 
     report = add("report", commands.report)

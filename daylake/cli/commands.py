@@ -28,7 +28,7 @@ from daylake.plans.retention import expire_all_older, sweep
 from daylake.reports.revenue import store_shortcode_summary
 from daylake.reports.subscribers import active_counts, store_daily_activity, store_daily_sketches
 from daylake.sources.feeds import Sources, database_sources, folder_sources
-from daylake.sources.folders import publish_folder, register_folder
+from daylake.sources.folders import list_files, publish_folder, register_folder
 from daylake.sources.tables import read_tables
 from daylake.sources.text import TextFormat
 from daylake.store import Store
@@ -97,6 +97,11 @@ def folder(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return store.presentation(publish_folder(store, options.path, options.format, text))
 
 
+def files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the Parquet files below a folder."""
+    return list_files(spark, options.path, options.pattern).orderBy("path")
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Add the Parquet files that arrive in a folder to a feed's day tables."""
     store, feed = _store(spark, options), _feed(spark, options)
@@ -170,8 +175,8 @@ def leftovers(spark: SparkSession, options: Namespace) -> None:
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
-    """Write the store's objects, copy registry and job history as tables for the catalog reports."""
-    export_metadata(_store(spark, options), options.to)
+    """Write the store's objects, copy registry, job history and feeds as tables for the catalog reports."""
+    export_metadata(_store(spark, options), _feeds(spark, options), options.to)
 
 
 def report(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.inline import inline_table
-from daylake.operators.layout import with_file_position
 from daylake.quoting import identifier
 from daylake.store import StoredTable
 
@@ -18,7 +17,8 @@ ROWS_PER_FILE = 1_000_000
 
 def data_files(table: StoredTable) -> DataFrame:
     """Each file that holds rows of the table, with its partition and its `file_rows`."""
-    return with_file_position(table.read()).groupBy(table.key, "data_file").agg(F.count("*").alias("file_rows"))
+    file = F.col("_metadata.file_name").alias("data_file")
+    return table.read().groupBy(table.key, file).agg(F.count("*").alias("file_rows"))
 
 
 def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -61,10 +61,10 @@ def _in_even_files(table: StoredTable, files: DataFrame, due: dict[int, tuple[in
         f"{identifier(table.key)} int, _rows bigint, _files int, _first_task int",
     )
     placed = (
-        with_file_position(table.read(due))
-        .join(files.select("data_file", "_first_row"), "data_file")
+        table.read(due)
+        .selectExpr("*", "_metadata.file_name AS data_file", "_metadata.row_index AS _row")
+        .join(files, [table.key, "data_file"])
         .join(targets, table.key)
     )
-    task = F.expr("int(_first_task + (_first_row + row_in_file) * _files div _rows)")
-    columns = [identifier(name) for name in table.columns]
-    return placed.select(*columns, task.alias("_task")).repartitionById(first_tasks[-1], "_task").drop("_task")
+    task = F.expr("int(_first_task + (_first_row + _row) * _files div _rows)").alias("_task")
+    return placed.select(*map(identifier, table.columns), task).repartitionById(first_tasks[-1], "_task").drop("_task")

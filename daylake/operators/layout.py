@@ -28,7 +28,15 @@ def arrange(rows: DataFrame, layout: Layout, clustered: bool = False) -> DataFra
 
 
 def write_with_layout(rows: DataFrame, folder: str, layout: Layout, clustered: bool = False) -> None:
-    """Write rows to a new folder. Rows equal in partition and distribution columns share a file."""
+    """Write rows to a new folder. Rows equal in partition and distribution columns share a file.
+
+    A folder name can't tell empty text from null, so empty text in a partition column fails the write
+    rather than coming back changed.
+    """
+    for name, kind in rows.dtypes:
+        if kind == "string" and name in layout.partition_by:
+            refusal = F.raise_error(f"can't partition by {name}: it holds empty text")
+            rows = rows.withColumn(name, F.when(F.col(name) == "", refusal).otherwise(F.col(name)))
     writer = arrange(rows, layout, clustered).write
     if layout.distribute_by:
         # A row limit per file set on the session would cut a key's rows in two.

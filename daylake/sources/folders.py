@@ -6,7 +6,10 @@ import logging
 import re
 from enum import StrEnum
 
+from pyspark.sql import DataFrame, SparkSession
+
 from daylake.errors import MissingSourceError, SettingsError
+from daylake.files import Files
 from daylake.sources.text import TextFormat
 from daylake.store import Layer, Store
 from daylake.store.catalog import add_missing_columns, describe
@@ -27,6 +30,14 @@ def table_name(folder: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", "_", folder.rstrip("/").rpartition("/")[2])
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
+    """The path, modification time and length of every matching file below a folder. None is opened."""
+    if not Files(spark).exists(folder):
+        raise MissingSourceError(f"{folder} doesn't exist")
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(folder).drop("content")
+
+
 def register_folder(
     store: Store,
     folder: str,

@@ -7,11 +7,13 @@ import re
 from collections.abc import Sequence
 from enum import StrEnum
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daylake.errors import SettingsError
+from daylake.files import Files
 from daylake.quoting import column_list, identifier, string
 
 
@@ -55,8 +57,12 @@ def listed_path(layer: Layer, name: str) -> str:
     return f"{listed_schema(layer)}.{name}"
 
 
+def day_table_schema(prefix: str) -> str:
+    return listed_path(Layer.DAYS, f"{prefix}_days")
+
+
 def day_table_path(prefix: str, day: int) -> str:
-    return listed_path(Layer.DAYS, f"{prefix}_days.{prefix}_{day}")
+    return f"{day_table_schema(prefix)}.{prefix}_{day}"
 
 
 def describe(spark: SparkSession, table: str) -> dict[str, Any]:
@@ -83,9 +89,10 @@ def add_missing_columns(spark: SparkSession, table: str, schema: StructType) ->
 class Catalog:
     """Names and views. Every table in these databases is external, so no DDL ever deletes data."""
 
-    def __init__(self, spark: SparkSession, prefix: str, root: str) -> None:
+    def __init__(self, spark: SparkSession, files: Files, prefix: str, root: str) -> None:
         self._spark = spark
-        self._prefix = prefix
+        self._files = files
+        self._prefix = prefix.lower()
         self._root = root
         self._created: set[Layer] = set()
 
@@ -93,8 +100,11 @@ class Catalog:
         """The layer's database, which is created on first use."""
         name = f"{self._prefix}_{layer}"
         if layer not in self._created:
-            location = string(f"{self._root}/{layer}")
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {location}")
+            folder = f"{self._root}/{layer}"
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {string(folder)}")
+            found = self._files.qualify(unquote(self._spark.catalog.getDatabase(name).locationUri))
+            if found != folder:
+                raise SettingsError(f"the database {name} belongs to {found}; give this store another name")
             self._created.add(layer)
         return name
 

@@ -31,19 +31,19 @@ class IndexedFolder:
         self.path = path
         self._files = files
         self._reader_grace = reader_grace
-        self._version = self._newest_version()
+        self.version = self._newest_version()
         self._retired: dict[str, float] = {}
 
     def read_index(self) -> dict[str, Any]:
-        return json.loads(self._files.read_text(self._index(self._version))) if self._version else {}
+        return json.loads(self._files.read_text(self._index(self.version))) if self.version else {}
 
     def commit(self, index: dict[str, Any]) -> None:
         """Make `index` the current one, unless another run has committed in the meantime."""
-        if self._newest_version() != self._version:
+        if self._newest_version() != self.version:
             raise StoreError(f"another run has changed {self.path}; start this one again")
-        self._files.write_text(self._index(self._version + 1), json.dumps(index))
-        self._version += 1
-        self._files.remove_own(self._index(self._version - 1))
+        self._files.write_text(self._index(self.version + 1), json.dumps(index))
+        self.version += 1
+        self._files.remove_own(self._index(self.version - 1))
 
     def new_write(self) -> str:
         """Reserve a subfolder for a write and return its name."""

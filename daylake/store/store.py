@@ -44,7 +44,7 @@ class Store:
         self.files = files or Files(spark)
         self.root = self.files.qualify(root)
         self.run = unique_name("run")
-        self.catalog = Catalog(spark, name, self.root)
+        self.catalog = Catalog(spark, self.files, name, self.root)
         self.job_log = JobLog(spark, self.files, f"{self.root}/jobs")
         self._reader_grace = reader_grace
         self._tables: dict[tuple[Layer, str], StoredTable] = {}

@@ -2,7 +2,7 @@
 
 A feed's day tables are the partitions of one such table. Any number of days are written by a single
 Spark job into a new folder; then each partition of the external catalog table is pointed at its new
-files. A reader sees a day as it was or as it is, never half of it, and no file is renamed.
+files. A reader sees a replaced day as it was or as it is, never half of it.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ from daylake.errors import StoreError
 from daylake.files import Files
 from daylake.operators.projection import project
 from daylake.quoting import identifier, string
-from daylake.store.catalog import add_missing_columns, create_parquet_table
+from daylake.store.catalog import add_missing_columns, create_parquet_table, describe
 from daylake.store.folder import IndexedFolder
 
 Key = int | date
 
+# The table property that says which version of the index the catalog's partitions reflect.
+INDEX_VERSION = "daylake.index_version"
+
 
 def _parse_key(text: str) -> Key:
     """A partition's key from its value, or from `column=value`."""
@@ -64,7 +67,6 @@ class _State:
     schema: StructType = field(default_factory=StructType)
     partitions: dict[Key, Partition] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
-    last_write: str | None = None
     last_append: str | None = None
 
     @classmethod
@@ -80,9 +82,7 @@ class _State:
 class StoredTable:
     """A table partitioned by one integer or date column, `key`. It has one writer at a time."""
 
-    def __init__(
-        self, spark: SparkSession, files: Files, folder: IndexedFolder, name: str, key: str, run: str
-    ) -> None:
+    def __init__(self, spark: SparkSession, files: Files, folder: IndexedFolder, name: str, key: str, run: str) -> None:
         index = folder.read_index()
         self._state = _State.from_index(index) if index else _State(key)
         self.name = name
@@ -156,9 +156,7 @@ class StoredTable:
             self._folder.abandon(write)
             raise
 
-    def replace(
-        self, rows: DataFrame, keys: Collection[Key] | None = None, clustered: bool = False
-    ) -> None:
+    def replace(self, rows: DataFrame, keys: Collection[Key] | None = None, clustered: bool = False) -> None:
         """Make `rows` the whole content of the partitions `keys`, by default of those they fall in.
 
         A partition among `keys` that gets no rows is stored empty. Others aren't touched.
@@ -217,7 +215,7 @@ class StoredTable:
             raise StoreError(f"every row of {self.name} needs an integer or a date in {self.key}") from None
 
     def _widened(self, incoming: StructType) -> StructType:
-        """The table's schema followed by the columns that are new in `incoming`."""
+        """The table's schema followed by the columns that are new in `incoming`. A changed type is refused."""
         fields = {column.name.lower(): column for column in self._state.schema}
         for column in incoming.toNullable():
             known = fields.setdefault(column.name.lower(), column)
@@ -230,30 +228,24 @@ class StoredTable:
 
     def _with(self, staged: Staged, keys: Iterable[Key]) -> _State:
         pointed = dict.fromkeys(keys, Partition(staged.write, self._run))
-        return replace(
-            self._state,
-            schema=self._widened(staged.schema),
-            partitions=self._state.partitions | pointed,
-            last_write=staged.write,
-        )
+        return replace(self._state, schema=self._widened(staged.schema), partitions=self._state.partitions | pointed)
 
     def _commit(self, state: _State) -> None:
-        before, parts_before = self._state.partitions, self._parts()
+        before, parts_before = self._state, self._parts()
         self._folder.commit(state.to_index())
-        widened, self._state = state.schema != self._state.schema, state
-        if widened:
+        self._state = state
+        if state.schema != before.schema:
             self._register_columns()
-        moved = [key for key, entry in state.partitions.items() if before.get(key, entry) != entry]
-        self._register_partitions(set(before), moved)
+        moved = [key for key, entry in state.partitions.items() if before.partitions.get(key, entry) != entry]
+        self._register_partitions(set(before.partitions), moved)
         self._folder.retire(parts_before - self._parts(), self._parts())
 
     def _resume(self) -> None:
-        """Bring the catalog, which may be new or a commit behind, in line with the index."""
+        """Bring the catalog in line with the index. It may be new, or have missed any number of commits."""
         self._register_columns()
-        shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        known = {_parse_key(row.partition) for row in shown}
-        newest = {k for k, entry in self._state.partitions.items() if entry.write == self._state.last_write}
-        self._register_partitions(known, known & newest)
+        if describe(self.spark, self.name).get("table_properties", {}).get(INDEX_VERSION) != str(self._folder.version):
+            known = {_parse_key(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            self._register_partitions(known, moved=known & self._state.partitions.keys())
         self._finish_append()
 
     def _register_columns(self) -> None:
@@ -273,6 +265,7 @@ class StoredTable:
         side_by_side(self.spark, repoint, moved)
         if dropped := known - self._state.partitions.keys():
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(spec, dropped))}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{INDEX_VERSION}' = '{self._folder.version}')")
 
     def _finish_append(self) -> None:
         write = self._state.last_append
@@ -283,9 +276,12 @@ class StoredTable:
             waiting = f"{self._folder.path}/{write}/{self.key}={key}"
             for name in self._files.names(waiting):
                 self._files.move(f"{waiting}/{name}", f"{self.location(key)}/{name}")
+            self._files.remove_own(waiting)
 
-        joining = [key for key in self._keys_in(write) if self._state.partitions[key].write != write]
+        written = self._keys_in(write)
+        joining = [key for key in written if self._state.partitions[key].write != write]
         side_by_side(self.spark, move_in, joining)
         self.spark.catalog.refreshTable(self.name)
         self._state = replace(self._state, last_append=None)
-        self._folder.retire([f"{write}/{self.key}={key}" for key in joining], self._parts())
+        if joining == written:
+            self._folder.abandon(write)

@@ -50,7 +50,7 @@ def test_a_week_in_the_life_of_a_store(run, tmp_path, capsys):
     leftovers = capsys.readouterr().out.splitlines()
     assert leftovers and all(line.startswith(f"file:{tmp_path}/store/") for line in leftovers)
 
-    run(f"export STORE --to {tmp_path}/metadata")
+    run(f"export STORE CONFIG --to {tmp_path}/metadata")
     listed = run(f"report list_day_tables --data {tmp_path}/metadata").where("table_schema LIKE '%dpi_cdr_days'")
     assert sorted(row.table_name for row in listed.collect()) == ["dpi_cdr_20251201", "dpi_cdr_20251202"]
     assert bag(run(f"report copy_status_lookup --data {tmp_path}/metadata").select("state")).keys() == {("ready",)}
@@ -65,6 +65,7 @@ def test_the_other_loads(run, spark, sample_dir, tmp_path):
     run(f"merge msc_cdrs STORE CONFIG --batch {sample_dir}/msc_daas.parquet")
 
     spark.read.parquet(f"{sample_dir}/dpi_cdr.parquet").repartition(2).write.parquet(f"{tmp_path}/landing")
+    assert run(f"files {tmp_path}/landing").count() == 2
     run(f"stream dpi_cdr STORE CONFIG SOURCE --landing {tmp_path}/landing --files-per-batch 1")
     assert bag(run("reconcile dpi_cdr STORE CONFIG SOURCE").select("matches")).keys() == {(True,)}
     assert [(run(f"folder {tmp_path}/landing STORE").count(),)] == (

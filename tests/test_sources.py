@@ -11,8 +11,9 @@ from tests.support import bag, data_files, events_feed, events_source
 
 @pytest.fixture
 def folder(tmp_path):
-    (tmp_path / "2026-01").mkdir()
-    return tmp_path / "2026-01"
+    path = tmp_path / "it's 100% odd" / "2026-01"
+    path.mkdir(parents=True)
+    return path
 
 
 def test_new_files_show_once_the_folder_is_published_again(spark, store, folder):
@@ -80,19 +81,19 @@ def test_headerless_files_get_as_many_columns_as_most_lines_have(store, folder):
     assert bag(rows) == bag([("short", None, None), ("1", "a|b", "c,d"), ("2", None, None), ("3", "4", "5")])
 
 
-def test_only_the_named_folders_of_the_named_days_are_revealed(spark, store, tmp_path):
+def test_only_the_named_folders_of_the_named_days_are_revealed(spark, store, folder):
     rows = [(1, day, service) for day in (20251101, 20251102) for service in ("SMS", "sms", "a/b", "USSD", None)]
     table = inline_table(spark, rows, "id int, tbl_dt int, service string")
-    table.write.partitionBy("tbl_dt", "service").parquet(str(tmp_path / "events.parquet"))
-    listing = sorted(tmp_path.rglob("*"))
+    table.write.partitionBy("tbl_dt", "service").parquet(str(folder / "events.parquet"))
+    listing = sorted(folder.rglob("*"))
     feed = events_feed(source_folders=("SMS", "a/b", "VOICE"))
-    source = folder_sources(store, str(tmp_path))(feed)
+    source = folder_sources(store, str(folder))(feed)
     assert source.read().count() == 0
 
     source.reveal([20251101, 20251103], feed.source_folders)
 
     assert bag(source.read()) == bag([(1, 20251101, "SMS"), (1, 20251101, "a/b")])
-    assert sorted(tmp_path.rglob("*")) == listing
+    assert sorted(folder.rglob("*")) == listing
 
 
 def test_sources_can_be_tables_of_a_database(spark, store):

@@ -129,6 +129,30 @@ def test_the_catalog_catches_up_after_a_crash_between_index_and_ddl(spark, store
     assert bag(same_catalog.day_tables("events").read()) == bag([("new", 1), ("added", 2)])
 
 
+def test_the_catalog_catches_up_with_runs_that_used_another_one(spark, store, rows):
+    store.day_tables("events").replace(rows(("old", 1), ("old", 2), ("old", 3)))
+    elsewhere = next_run(store).day_tables("events")
+    elsewhere.replace(rows(("new", 1)))
+    elsewhere.replace(rows(("new", 2)))
+    elsewhere.drop([3])
+
+    assert bag(Store(spark, store.root, store.name).day_tables("events").read()) == bag([("new", 1), ("new", 2)])
+
+
+def test_two_stores_cannot_share_a_name(spark, store, tmp_path):
+    store.day_tables("events")
+    with pytest.raises(SettingsError, match="another name"):
+        Store(spark, str(tmp_path), store.name).day_tables("events")
+
+
+def test_a_copy_never_turns_empty_text_into_null(store, rows):
+    copies, by_note = store.copies("events"), Layout(partition_by=("note",))
+    copies.build("events_all", rows(("007", 1), ("a/b", 1), (None, 1)), by_note)
+    with pytest.raises(JOB_FAILURES, match="empty text"):
+        copies.build("events_all", rows(("", 1)), by_note)
+    assert bag(copies.read(["events_all"])) == bag([("007", 1), ("a/b", 1), (None, 1)])
+
+
 def test_a_second_writer_is_refused(store, rows):
     first, second = store.day_tables("events"), next_run(store).day_tables("events")
     first.replace(rows(("first", 1)))
@@ -144,6 +168,7 @@ def test_each_batch_is_appended_once(store, rows):
     for _ in range(2):
         table.append(rows(("a", 1), ("b", 2)), Batch("stream", 1))
     table.append(rows(("c", 2)), Batch("other", 0))
+    table.append(rows(), Batch("other", 1))
 
     assert bag(table.read()) == bag([("a", 1), ("a", 1), ("b", 2), ("c", 2)])
     assert store.leftovers() == []
