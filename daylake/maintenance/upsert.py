@@ -12,6 +12,7 @@ from daylake.days import DAY
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.daily import days_in
 from daylake.operators.latest import keep_greatest
+from daylake.operators.lookup import not_among
 from daylake.operators.projection import project
 from daylake.plans.publish import publish
 from daylake.store import Layer, Store, StoredTable
@@ -52,5 +53,5 @@ def merge_corrections(
 def _quarantine(quarantine: StoredTable, rows: DataFrame) -> None:
     """Add the rows that the quarantine doesn't have yet, so a repeated batch adds none."""
     if quarantine.partitions() and set(rows.columns) <= set(quarantine.columns):
-        rows = rows.exceptAll(project(quarantine.read(days_in(rows)), rows.columns))
+        rows = not_among(rows, quarantine.read(days_in(rows)))
     quarantine.append(rows)

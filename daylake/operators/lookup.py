@@ -1,4 +1,4 @@
-"""Joining skewed rows to a table that has one row per key."""
+"""Joins whose left side may have hot keys."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from daylake.quoting import column_list
+
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, which may have hot keys, to an aggregate over the join key.
@@ -16,3 +18,9 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: s
     if its measured size turns out small.
     """
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows, with their repeats, that equal no row of `known` in all their columns. Null equals null."""
+    whole_row = f"struct({column_list(rows.columns)}) AS _row"
+    return rows.selectExpr(whole_row).join(known.selectExpr(whole_row), "_row", "left_anti").select("_row.*")

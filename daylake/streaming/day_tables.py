@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from daylake.config import Feed
 from daylake.days import DAY, month_days
 from daylake.functions.days import within_days
 from daylake.maintenance.upsert import MESSAGE
+from daylake.operators.lookup import not_among
 from daylake.operators.projection import project
 from daylake.plans.month_split import PICKUP, TRIPS, with_pickup_day
 from daylake.plans.publish import name_day_tables, publish
@@ -65,9 +65,7 @@ def _unseen(tables: StoredTable, messages: DataFrame) -> DataFrame:
     if not tables.partitions():
         return messages.distinct()
     days, least, greatest = messages.agg(F.collect_set(DAY), F.min(MESSAGE), F.max(MESSAGE)).first()
-    stored = tables.read(days).where(F.col(MESSAGE).between(least, greatest))
-    same = reduce(and_, (messages[name].eqNullSafe(stored[name]) for name in messages.columns))
-    return messages.distinct().join(stored, same, "left_anti")
+    return not_among(messages.distinct(), tables.read(days).where(F.col(MESSAGE).between(least, greatest)))
 
 
 def split_trips(
