@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.catalog.objects import cleanup_outlook, is_view, object_path
+from daylake.days import DAY
 from daylake.feeds import LAST_DAY
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.graph import heights, shortest_paths
@@ -59,26 +60,33 @@ def rebuild_levels(catalog: DataFrame) -> DataFrame:
     )
 
 
-def views_at_risk(catalog: DataFrame, config: DataFrame, as_of: int) -> DataFrame:
-    """The views that a cleanup on `as_of` would break, with the dropped objects that they rest on.
+def affected_views(catalog: DataFrame, config: DataFrame, as_of: int) -> DataFrame:
+    """The remaining views that rest, at any depth, on objects that a cleanup on `as_of` drops.
 
-    Cleanup replaces the union views, so whatever reads day tables only through those is safe. Views
-    that name a day table or a day view, themselves or through other views, are not.
+    Cleanup replaces the union views, so a view that reads day tables only through those merely
+    'shrinks'. One that names a dropped object, itself or through other views, 'breaks'.
     """
     outlook = cleanup_outlook(catalog, config, as_of)
-    dropped = outlook.where(F.col("action") == "drop").select(object_path())
-    is_replaced = F.lower("table_schema") == listed_schema(Layer.SEMANTIC)
-    lineage = upstream_objects(catalog.withColumn("reads_from", F.when(~is_replaced, F.col("reads_from"))))
-    nearest = F.min(F.struct("depth", "upstream_path"))
+    dropped = outlook.where(F.col("action") == "drop").select(object_path().alias("path"), DAY)
+    not_replaced = catalog.where(is_view() & (F.lower("table_schema") != listed_schema(Layer.SEMANTIC)))
+    naming_dropped = (
+        not_replaced.select(object_path().alias("view"), F.explode("reads_from").alias("path"))
+        .join(dropped, "path", "left_semi")
+        .selectExpr("view AS path", "true AS breaks")
+        .distinct()
+    )
+    upstream = upstream_objects(catalog).selectExpr("view_path", "upstream_path AS path")
+    causes = upstream.join(dropped.unionByName(naming_dropped, allowMissingColumns=True), "path")
     return (
-        lineage.join(dropped.toDF("upstream_path"), "upstream_path", "left_semi")
+        causes.unionByName(naming_dropped.withColumnRenamed("path", "view_path"), allowMissingColumns=True)
         .groupBy("view_path")
         .agg(
-            F.count("*").alias("lost_objects"),
-            nearest["upstream_path"].alias("nearest_loss"),
-            nearest["depth"].alias("depth"),
+            F.when(F.max("breaks"), "breaks").otherwise("shrinks").alias("effect"),
+            F.count(DAY).alias("lost_objects"),
+            F.min(DAY).alias("first_lost_day"),
+            F.max(DAY).alias("last_lost_day"),
         )
-        .join(dropped.toDF("view_path"), "view_path", "left_anti")
+        .join(dropped.withColumnRenamed("path", "view_path"), "view_path", "left_anti")
     )
 
 
@@ -93,5 +101,5 @@ def view_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleanup_impact(spark: SparkSession, data_dir: str, as_of: int = LAST_DAY) -> DataFrame:
-    """Warn of the views that the next cleanup would break."""
-    return views_at_risk(*read_tables(spark, data_dir, ["catalog_objects", "feed_config"]).values(), as_of)
+    """Warn of the views that the next cleanup would shrink or break."""
+    return affected_views(*read_tables(spark, data_dir, ["catalog_objects", "feed_config"]).values(), as_of)

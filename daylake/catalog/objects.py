@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.config import Retention
-from daylake.days import DAY, span, to_date
+from daylake.days import DAY, LOOKBACK_DAYS, span, to_date
 from daylake.feeds import FIRST_DAY, LAST_DAY
 from daylake.functions.days import date_to_key, name_suffix, text_to_date
 from daylake.operators.lookup import look_up
@@ -44,6 +44,11 @@ def _day_tables(catalog: DataFrame) -> DataFrame:
     return stored.select("table_schema", "table_name")
 
 
+def _stored_days(catalog: DataFrame) -> DataFrame:
+    day = text_to_date(name_suffix(F.col("table_name")))
+    return _day_tables(catalog).select("table_schema", day.alias("day")).dropna().distinct()
+
+
 def day_table_listing(catalog: DataFrame) -> DataFrame:
     """Each feed's day tables in name order, with the day in the name and the feed's oldest day."""
     tables = _day_tables(catalog).withColumn(DAY, name_suffix(F.col("table_name")).cast("int"))
@@ -64,10 +69,8 @@ def parquet_files(catalog: DataFrame) -> DataFrame:
 
 def day_gaps(catalog: DataFrame) -> DataFrame:
     """The runs of days without a table between a feed's stored days: the ranges to backfill."""
-    day = text_to_date(name_suffix(F.col("table_name")))
-    stored = _day_tables(catalog).select("table_schema", day.alias("day")).dropna().distinct()
     previous = F.lag("day").over(Window.partitionBy("table_schema").orderBy("day"))
-    return stored.select(
+    return _stored_days(catalog).select(
         "table_schema",
         date_to_key(F.date_add(previous, 1)).alias("gap_start"),
         date_to_key(F.date_sub("day", 1)).alias("gap_end"),
@@ -75,9 +78,27 @@ def day_gaps(catalog: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
-def existing_objects(
-    config: DataFrame, catalog: DataFrame, registry: DataFrame, days: Sequence[int]
-) -> DataFrame:
+def freshness(catalog: DataFrame, newest_due: int) -> DataFrame:
+    """How far each feed is behind when `newest_due` is the newest day that a run would load.
+
+    `due_days` are the lookback days that such a run still has to store. `unreachable_days` lie between
+    the feed's newest day and the lookback, and only a backfill will bring them.
+    """
+    days_behind = F.greatest(F.datediff(F.lit(to_date(newest_due)), F.max("day")), F.lit(0))
+    in_lookback = F.datediff(F.lit(to_date(newest_due)), "day").between(0, LOOKBACK_DAYS - 1)
+    return (
+        _stored_days(catalog)
+        .groupBy("table_schema")
+        .agg(
+            date_to_key(F.max("day")).alias("newest_day"),
+            days_behind.alias("days_behind"),
+            (LOOKBACK_DAYS - F.count_if(in_lookback)).cast("int").alias("due_days"),
+            F.greatest(days_behind - LOOKBACK_DAYS, F.lit(0)).alias("unreachable_days"),
+        )
+    )
+
+
+def existing_objects(config: DataFrame, catalog: DataFrame, registry: DataFrame, days: Sequence[int]) -> DataFrame:
     """For every configured feed and each of `days`, whether its view, day table and copy exist."""
     wanted = config.select("*", F.explode(F.lit(list(days))).alias(DAY)).select(
         F.col("table_name").alias("feed"),
@@ -160,9 +181,12 @@ def missing_day_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_gaps(read_table(spark, data_dir, "catalog_objects"))
 
 
-def object_exists_check(
-    spark: SparkSession, data_dir: str, first: int = FIRST_DAY, last: int = LAST_DAY
-) -> DataFrame:
+def feed_freshness(spark: SparkSession, data_dir: str, newest_due: int = LAST_DAY) -> DataFrame:
+    """Show which catalogued feeds are behind, and whether the next run can catch them up."""
+    return freshness(read_table(spark, data_dir, "catalog_objects"), newest_due)
+
+
+def object_exists_check(spark: SparkSession, data_dir: str, first: int = FIRST_DAY, last: int = LAST_DAY) -> DataFrame:
     """Check which objects of the configured feeds exist from day `first` through `last`."""
     tables = read_tables(spark, data_dir, ["feed_config", "catalog_objects", "reflection_registry"])
     return existing_objects(*tables.values(), span(first, last))

@@ -11,6 +11,7 @@ REPORTS = {
         objects.list_day_tables,
         objects.list_parquet_files,
         objects.missing_day_tables,
+        objects.feed_freshness,
         objects.object_exists_check,
         objects.retention_plan,
         registry.copy_status_lookup,

@@ -25,9 +25,7 @@ MAX_THREADS = 8
 JOB_FAILURES = (PySparkException, Py4JJavaError, DaylakeError)
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to all items at once, so one job's last tasks don't idle the cluster.
 
     Every item runs to its end; the first failure is raised after that.

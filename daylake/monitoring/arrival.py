@@ -15,7 +15,7 @@ from daylake.operators.union import union_labelled
 from daylake.sources.tables import read_tables
 
 # An estimated quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 
 
 def load_coverage(feeds: Mapping[str, DataFrame], lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -14,6 +14,7 @@ from daylake.operators.union import union_labelled
 from daylake.sources.tables import read_tables
 
 BASELINE_DAYS = 7
+SKETCH_MERGERS = 512
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,19 +57,22 @@ def volume_alerts(feeds: Mapping[str, DataFrame], first: int, last: int) -> Data
 def heavy_keys(feeds: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
     """The subscribers who hold `share` or more of a feed's rows; none holds under half of that.
 
-    Each task fills a frequent-items sketch of fixed size, so no keys are shuffled. The sketch is
-    large enough for counts to be off by less than a tenth of `share`.
+    Each task fills a frequent-items sketch of fixed size, so no keys are shuffled. The sketch is large
+    enough for counts to be off by less than a tenth of `share`. Sketches are merged in two steps, so
+    that no task receives those of all the others.
     """
     candidates, tracked = int(2 / share), int(50 / share)
-
-    def heaviest(rows: DataFrame) -> DataFrame:
-        sketched = rows.where(F.col(SUBSCRIBER).isNotNull()).agg(
-            F.expr(f"approx_top_k({SUBSCRIBER}, {candidates}, {tracked})").alias("top"),
-            F.count("*").alias("keyed_rows"),
-        )
-        return sketched.select(F.inline("top").alias(SUBSCRIBER, "estimated_rows"), "keyed_rows")
-
-    return union_labelled(feeds, heaviest).where(F.col("estimated_rows") >= 0.75 * share * F.col("keyed_rows"))
+    merged = (
+        union_labelled(feeds, lambda rows: rows.select(SUBSCRIBER).where(F.col(SUBSCRIBER).isNotNull()))
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("source_table", "merger")
+        .agg(F.expr(f"approx_top_k_accumulate({SUBSCRIBER}, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .groupBy("source_table")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("keyed_rows"))
+    )
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias(SUBSCRIBER, "estimated_rows")
+    is_heavy = F.col("estimated_rows") >= 0.75 * share * F.col("keyed_rows")
+    return merged.select("source_table", top, "keyed_rows").where(is_heavy)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +80,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(read_tables(spark, data_dir, [*FEED_TABLES, "reflection_registry"]))
 
 
-def feed_volume_alerts(
-    spark: SparkSession, data_dir: str, first: int = FIRST_DAY, last: int = LAST_DAY
-) -> DataFrame:
+def feed_volume_alerts(spark: SparkSession, data_dir: str, first: int = FIRST_DAY, last: int = LAST_DAY) -> DataFrame:
     """Flag the empty, thin and swollen days of all feeds."""
     return volume_alerts(read_tables(spark, data_dir, FEED_TABLES), first, last)
 

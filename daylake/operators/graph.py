@@ -1,4 +1,4 @@
-"""Graph algorithms as joins. Each needs a number of passes logarithmic in the length of its paths.
+"""Graph algorithms as joins. Long paths are doubled or contracted, not walked one step per pass.
 
 Every pass is written to the shared folder. Joins are between written tables, so Spark broadcasts a
 side by its real size and otherwise splits the partitions of much-linked nodes adaptively.
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.lookup import look_up
 
+# A walk doesn't pass through a node from which it could go on in more ways than this.
+MAX_BRANCHES = 16
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For edges (src, dst), every pair joined by a path, with the fewest steps as `depth`.
@@ -41,34 +44,40 @@ def heights(links: DataFrame) -> DataFrame:
     `next` must be a node too. Returns (node, height, flagged). The height is null, and the flag
     incomplete, for a node that lies on a cycle or leads to one.
 
-    Each pass doubles the length of all unfinished walks and keeps only where they stand, not the
-    way there. Heights have no gaps, so a pass that finishes no node leaves only the endless ones.
+    Each pass extends every walk by the walks of the node where it stands, which doubles its length.
+    At a node with many branches, walks wait until that node has finished and then take its result, so
+    a hub's readers are never paired with all that it reads. The lowest unfinished node finishes in
+    every pass; a pass that finishes none leaves only the endless ones.
     """
     steps = Checkpoints(links.sparkSession)
     walks, unfinished = links.withColumn("height", F.lit(1)), None
     while True:
-        merged = walks.groupBy("node", "next").agg(
-            F.max("height").alias("height"), F.max("flagged").alias("flagged")
-        )
+        merged = walks.groupBy("node", "next").agg(F.max("height").alias("height"), F.max("flagged").alias("flagged"))
         walks = steps.save(merged)
         steps.release(keep_last=1)
-        going = walks.where(F.col("next").isNotNull())
-        before, unfinished = unfinished, going.select("node").distinct().count()
-        if unfinished in (0, before):
+        branches = walks.where(F.col("next").isNotNull()).groupBy("node").count()
+        still_unfinished, most_branches = branches.agg(F.count("*"), F.max("count")).first()
+        if still_unfinished in (0, unfinished):
             break
-        joined = going.alias("head").join(walks.alias("tail"), F.col("head.next") == F.col("tail.node"))
-        doubled = joined.select(
-            "head.node",
-            "tail.next",
-            (F.col("head.height") + F.col("tail.height")).alias("height"),
-            (F.col("head.flagged") | F.col("tail.flagged")).alias("flagged"),
-        )
-        walks = walks.where(F.col("next").isNull()).unionByName(doubled)
+        unfinished, onward = still_unfinished, walks
+        if most_branches > MAX_BRANCHES:
+            hubs = steps.save(branches.where(F.col("count") > MAX_BRANCHES))
+            waiting = hubs.selectExpr("node", "node AS next", "0 AS height", "false AS flagged")
+            onward = walks.join(hubs, "node", "left_anti").unionByName(waiting)
+        walks = _extend(walks, onward)
     return walks.groupBy("node").agg(
         F.when(F.count("next") == 0, F.max("height")).alias("height"), F.max("flagged").alias("flagged")
     )
 
 
+def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
+    joined = walks.alias("head").join(onward.alias("tail"), F.col("head.next") == F.col("tail.node"))
+    extended = joined.selectExpr(
+        "head.node", "tail.next", "head.height + tail.height AS height", "head.flagged OR tail.flagged AS flagged"
+    )
+    return walks.where(F.col("next").isNull()).unionByName(extended)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (src, dst), each `node` with `root`, the least node connected to it.
 

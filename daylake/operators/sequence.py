@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from daylake.functions.days import epoch_micros
 
 
-def with_previous(
-    events: DataFrame, key: str, order: Sequence[str], block: Column, value: str, name: str
-) -> DataFrame:
+def with_previous(events: DataFrame, key: str, order: Sequence[str], block: Column, value: str, name: str) -> DataFrame:
     """Add column `name`, the `value` of the key's previous event: `lag` for keys of any size.
 
     `block` cuts a key's events into runs and must never decrease along `order`; the event's hour

@@ -136,9 +136,7 @@ def stored_day_tables(store: Store, feeds: Sequence[Feed]) -> DataFrame:
     return union_all(listed)
 
 
-def daily_elt_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 12, 1, 7, 30)
-) -> DataFrame:
+def daily_elt_run(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 12, 1, 7, 30)) -> DataFrame:
     """Do the scheduled run on a new store and summarize what it has published."""
     store = Store.scratch(spark)
     configured = feeds_from_table(read_table(spark, data_dir, "feed_config"))

@@ -141,9 +141,7 @@ def batch_materialize_days(spark: SparkSession, data_dir: str, month: int = 2025
     return materialize_days(store, feeds_from_table(config), sources, month_days(month), catalog, registry)
 
 
-def materialize_with_layout(
-    spark: SparkSession, data_dir: str, layout: Layout = SUBSCRIBER_LOOKUP
-) -> DataFrame:
+def materialize_with_layout(spark: SparkSession, data_dir: str, layout: Layout = SUBSCRIBER_LOOKUP) -> DataFrame:
     """Copy data usage in a layout for subscriber lookups; return each row with its file and place."""
     store = Store.scratch(spark)
     source = folder_source(store, data_dir, DATA_USAGE)

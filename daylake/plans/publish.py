@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from daylake.catalog.registry import copy_states
 from daylake.concurrency import side_by_side
 from daylake.config import Feed
-from daylake.days import DAY, days_named
+from daylake.days import DAY, days_named, to_key
 from daylake.errors import StoreError
 from daylake.functions.days import name_suffix
 from daylake.quoting import column_list, identifier
@@ -23,16 +24,18 @@ log = logging.getLogger(__name__)
 
 
 def publish(store: Store, feed: Feed) -> None:
-    """Replace the feed's union view, over all its day tables, and its presentation view, and name its days.
+    """Bring all of a feed's views in line with its day tables.
 
-    The day tables are partitions of one table, so the union is one scan however many days there are,
-    and a filter on the day prunes it.
+    The day tables are partitions of one table, so the union view is one scan however many days there
+    are, and a filter on the day prunes it.
     """
     tables = store.day_tables(feed.table_prefix)
     if not tables.columns:
         raise StoreError(f"{feed.name} has no day table to publish")
     publish_table(store, feed, tables.name, tables.columns)
     name_day_tables(store, feed.table_prefix, tables.columns)
+    if store.catalog.exists(Layer.SEMANTIC, _boundary_view(feed)):
+        _publish_boundary(store, feed)
 
 
 def publish_table(store: Store, feed: Feed, table: str, columns: Sequence[str]) -> None:
@@ -49,14 +52,15 @@ def publish_table(store: Store, feed: Feed, table: str, columns: Sequence[str])
 def publish_history(store: Store, feed: Feed, source: Source) -> str:
     """Publish FEED_history: the day tables as tier 'hot', and all older source rows as 'cold'.
 
-    The boundary is a literal in the view, so the source's newer partitions are never listed. Publish
-    again after days have expired. Returns the view's name.
+    The boundary is the oldest stored day. It stands in a view of its own that every `publish` renews,
+    so a day that expires passes to the cold tier. Returns the history view's name.
     """
     tables = store.day_tables(feed.table_prefix)
     if not tables.partitions():
         raise StoreError(f"{feed.name} has no day table to take the boundary from")
-    shown, boundary = column_list(feed.published(source.columns)), min(tables.partitions())
-    view = f"{feed.name}_history"
+    _publish_boundary(store, feed)
+    boundary = f"(SELECT {DAY} FROM {store.catalog.name(Layer.SEMANTIC, _boundary_view(feed))})"
+    view, shown = f"{feed.name}_history", column_list(feed.published(source.columns))
     store.catalog.put_view(
         Layer.PRESENT,
         view,
@@ -66,6 +70,15 @@ def publish_history(store: Store, feed: Feed, source: Source) -> str:
     return view
 
 
+def _boundary_view(feed: Feed) -> str:
+    return f"{feed.name}_oldest_day"
+
+
+def _publish_boundary(store: Store, feed: Feed) -> None:
+    oldest = min(store.day_tables(feed.table_prefix).partitions(), default=to_key(date.max))
+    store.catalog.put_view(Layer.SEMANTIC, _boundary_view(feed), f"SELECT {oldest} AS {DAY}")
+
+
 def name_day_tables(store: Store, prefix: str, columns: Sequence[str]) -> None:
     """Let SQL read each stored day alone as PREFIX_yyyyMMdd, and withdraw the names of dropped days."""
     tables, catalog = store.day_tables(prefix), store.catalog

@@ -78,9 +78,7 @@ def register_folder(
     return Registration.REFRESHED if known else Registration.REGISTERED
 
 
-def publish_folder(
-    store: Store, folder: str, file_format: str = "parquet", text: TextFormat = TextFormat()
-) -> str:
+def publish_folder(store: Store, folder: str, file_format: str = "parquet", text: TextFormat = TextFormat()) -> str:
     """Register or refresh a folder, put a view over all its columns and return the view's name."""
     outcome = register_folder(store, folder, file_format, text)
     table, view = store.catalog.name(Layer.SOURCE, table_name(folder)), f"vw_{table_name(folder)}"

@@ -39,8 +39,7 @@ class IndexedFolder:
 
     def commit(self, index: dict[str, Any]) -> None:
         """Make `index` the current one, unless another run has committed in the meantime."""
-        if self._newest_version() != self.version:
-            raise StoreError(f"another run has changed {self.path}; start this one again")
+        self._require_current()
         self._files.write_text(self._index(self.version + 1), json.dumps(index))
         self.version += 1
         self._files.remove_own(self._index(self.version - 1))
@@ -75,6 +74,8 @@ class IndexedFolder:
                 found += [f"{write}/{name}" for name in names if "=" in name]
             else:
                 found.append(write)
+        # By an index that has been overtaken, the newest folders would look unused.
+        self._require_current()
         return [part for part in found if part not in in_use]
 
     def clear(self, in_use: Collection[str], wait_for_readers: bool) -> None:
@@ -84,10 +85,13 @@ class IndexedFolder:
         self._remove(self.unused({*in_use, *self._retired}))
 
     def _remove(self, parts: Iterable[str]) -> None:
-        kept = [part for part in parts if not self._files.remove_own(f"{self.path}/{part}")]
-        if kept:
+        if kept := [part for part in parts if not self._files.remove_own(f"{self.path}/{part}")]:
             log.info("%s has %d leftover folders from earlier runs", self.path, len(kept))
 
+    def _require_current(self) -> None:
+        if self._newest_version() != self.version:
+            raise StoreError(f"another run has changed {self.path}; start this one again")
+
     def _index(self, version: int) -> str:
         return f"{self.path}/_index/{version:010d}.json"
 

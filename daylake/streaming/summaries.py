@@ -65,9 +65,7 @@ def track_stale_days(store: Store, feeds: Mapping[str, DataFrame], every: str |
         return upsert_stream(store, DAY_STATUS, days, table, ["source_table", DAY], order=["row_count"], every=every)
 
 
-def track_balances(
-    store: Store, adjustments: DataFrame, every: str | None = None, buckets: int = 16
-) -> StreamingQuery:
+def track_balances(store: Store, adjustments: DataFrame, every: str | None = None, buckets: int = 16) -> StreamingQuery:
     """Keep every subscriber's balance after their latest event in BALANCES.
 
     The table is the only state. It is cut into `buckets` by subscriber, a number that must stay the

@@ -59,7 +59,8 @@ def test_each_day_table_has_its_own_name_until_it_expires(store, source):
     assert [row.secret for row in store.catalog.read(Layer.DAYS, "events_cst_20251102").collect()] == ["hidden"]
 
 
-def test_a_limited_load_opens_only_the_files_it_needs(store):
+def test_a_limited_load_opens_only_the_files_it_needs(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "it's 100% odd"), "limited")
     for note, rows in (("small", 1), ("large", 3), ("medium", 2)):
         source = events_source(store, [(key, note, DAYS[0]) for key in range(rows)])
     assert bag(first_files_per_day(source.read(), 4).select("note")) == {("large",): 3, ("medium",): 2}
@@ -234,6 +235,16 @@ def test_history_reads_the_source_only_below_the_oldest_stored_day(store, source
     history = store.presentation(publish_history(store, FEED, source))
 
     assert dict(history.select("tbl_dt", "tier").collect()) == dict.fromkeys(DAYS[:3], "cold") | {20251103: "hot"}
+    assert "(3 paths)" in plan_of(history)
+
+
+def test_an_expired_day_passes_to_the_cold_tier(store, source):
+    DayLoad(store, FEED, source).run(DAYS)
+    view = publish_history(store, FEED, source)
+    for as_of, hot_rows in ((20251105, 2), (20251231, 0)):
+        sweep(store, replace(FEED, retention=Retention(2, 2, None)), as_of)
+        assert store.presentation(view).count() == source.read().count()
+        assert store.presentation(view).where("tier = 'hot'").count() == hot_rows
 
 
 def test_days_are_served_from_ready_copies_only(spark, store, source, caplog):

@@ -141,8 +141,9 @@ def test_shortest_paths_equal_breadth_first_search(spark, seed):
     assert bag(graph.shortest_paths(inline_table(spark, edges, "src int, dst int"))) == bag(expected)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_heights_equal_the_longest_paths(spark, seed):
+@pytest.mark.parametrize(("seed", "max_branches"), [(1, 16), (2, 16), (2, 1)])
+def test_heights_equal_the_longest_paths(spark, monkeypatch, seed, max_branches):
+    monkeypatch.setattr(graph, "MAX_BRANCHES", max_branches)
     edges = [*random_edges(seed, 100, 50), (100, 101), (101, 102), (102, 101)]
     nodes, flagged = range(103), {edges[30][1], edges[45][1]}
     reach = {node: set(distances(edges, node)) for node in nodes}
@@ -159,6 +160,14 @@ def test_heights_equal_the_longest_paths(spark, seed):
     )
 
 
+def test_a_hubs_readers_are_not_paired_with_what_it_reads(spark):
+    hub, side = -1, 100_000
+    links = spark.range(side).selectExpr(
+        f"stack(3, id, NULL, {hub}L, id, {side} + id, {hub}L) AS (node, next)", "false AS flagged"
+    )
+    assert dict(graph.heights(links).groupBy("height").count().collect()) == {1: side, 2: 1, 3: side}
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_components_are_named_for_their_least_node(spark, seed):
     edges = random_edges(seed, 160, 50)

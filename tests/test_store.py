@@ -1,4 +1,6 @@
+import random
 from datetime import timedelta
+from itertools import chain
 from types import SimpleNamespace
 
 import pytest
@@ -158,6 +160,8 @@ def test_a_second_writer_is_refused(store, rows):
     first.replace(rows(("first", 1)))
     with pytest.raises(StoreError, match="another run"):
         second.replace(rows(("second", 2)))
+    with pytest.raises(StoreError, match="another run"):
+        second.leftovers()
     assert bag(next_run(store).day_tables("events").read()) == bag([("first", 1)])
 
 
@@ -188,6 +192,30 @@ def test_an_append_that_dies_while_moving_files_is_finished_by_the_next_run(stor
     assert bag(resumed.read()) == bag([("a", 1), ("b", 2), ("c", 1), ("d", 2), ("e", 3)])
 
 
+def test_any_sequence_of_changes_and_runs_matches_a_dictionary(store, rows):
+    draw, expected = random.Random(5), {}
+    store.day_tables("events").declare(rows().schema)
+    for step in range(30):
+        store = next_run(store) if draw.random() < 0.25 else store
+        table, days = store.day_tables("events"), draw.sample(range(4), draw.randint(0, 3))
+        new = {day: [(f"step {step}", day)] * draw.randint(0, 2) for day in days}
+        action = draw.choice(["replace", "append", "append", "drop"])
+        if action == "replace":
+            table.replace(rows(*chain(*new.values())), days)
+            expected |= new
+        elif action == "append":
+            table.append(rows(*chain(*new.values())))
+            expected |= {day: expected.get(day, []) + added for day, added in new.items() if added}
+        else:
+            table.drop(days)
+            expected = {day: kept for day, kept in expected.items() if day not in days}
+        table.discard_unused()
+
+        assert table.partitions() == sorted(expected)
+        assert bag(table.read()) == bag(chain(*expected.values()))
+        assert not [path for path in table.leftovers() for day in expected if table.location(day).startswith(path)]
+
+
 def test_a_table_takes_new_columns_but_no_new_types(store, rows):
     table = store.day_tables("events")
     table.replace(rows(("a", 1)))
