@@ -1,4 +1,4 @@
-"""The options of each command."""
+"""The commands and their options. A command's docstring is its help, and a DataFrame it returns is its output."""
 
 from __future__ import annotations
 
@@ -7,35 +7,13 @@ from collections.abc import Callable
 from datetime import datetime
 
 import daylake
-from daylake.cli import commands
+from daylake.cli import inspection, loads, streams, upkeep
 from daylake.cli.reports import REPORTS
-from daylake.feeds import ADJUSTMENTS
+from daylake.feeds import ADJUSTMENTS, FEED_TABLES
 from daylake.maintenance.compaction import ROWS_PER_FILE
 from daylake.plans.month_split import TRIPS
 
-
-def _store(parser: ArgumentParser) -> None:
-    parser.add_argument("--store", required=True, help="root folder of the store")
-    parser.add_argument("--store-name", default="daylake", help="prefix of the store's catalog databases")
-
-
-def _config(parser: ArgumentParser) -> None:
-    parser.add_argument("--config", required=True, help="feed settings: a .json file or a Parquet table")
-
-
-def _feed(parser: ArgumentParser) -> None:
-    parser.add_argument("feed", help="name of a configured feed")
-
-
-def _sources(parser: ArgumentParser) -> None:
-    either = parser.add_mutually_exclusive_group(required=True)
-    either.add_argument("--source-db", help="catalog database with the source tables")
-    either.add_argument("--source-dir", help="folder with the source tables as NAME.parquet")
-
-
-def _days(parser: ArgumentParser) -> None:
-    parser.add_argument("--at", type=datetime.fromisoformat, help="the run's time, as 'yyyy-MM-dd HH:mm'; default now")
-    parser.add_argument("--days", help="comma-separated days to take in this order, instead of those that are due")
+AddCommand = Callable[..., ArgumentParser]
 
 
 def build_parser() -> ArgumentParser:
@@ -45,33 +23,37 @@ def build_parser() -> ArgumentParser:
     def add(name: str, command: Callable, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
         parser = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
         parser.set_defaults(command=command)
-        for add_options in shared:
+        for add_options in (*shared, _general):
             add_options(parser)
-        general = parser.add_argument_group("general options")
-        general.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        general.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        general.add_argument("--rows", type=int, default=50, help="rows of the result to show")
         return parser
 
-    daily = add("daily", commands.daily, _store, _config, _sources, _days)
+    for add_commands in (_add_loads, _add_streams, _add_upkeep, _add_inspection):
+        add_commands(add)
+    return root
+
+
+def _add_loads(add: AddCommand) -> None:
+    daily = add("daily", loads.daily, _store, _config, _sources, _days)
     daily.add_argument("--feeds", help="comma-separated feeds, instead of the scheduled ones")
     daily.add_argument("--force", action="store_true", help="reload days that are stored already")
     daily.add_argument("--days-per-pass", type=int, help="store at most this many days at a time")
     daily.add_argument("--plan", action="store_true", help="only show what the run would do")
 
-    append = add("append", commands.append, _store, _config, _sources)
+    append = add("append", loads.append, _store, _config, _sources)
     append.add_argument("--blocks", required=True, help="date blocks: a .json file or a Parquet table")
 
-    materialize = add("materialize", commands.materialize, _store, _config, _sources)
-    materialize.add_argument("--month", type=int, required=True, help="yyyyMM")
+    materialize = add("materialize", loads.materialize, _store, _config, _sources, _month)
     materialize.add_argument("--metadata", required=True, help="folder with the catalog and registry tables")
 
-    split = add("split", commands.split, _store)
+    add("copy", loads.copy, _feed, _sources)
+    add("validate", loads.validate, _feed, _sources, _days)
+    add("deliveries", loads.deliveries, _feed, _sources, _days)
+
+    split = add("split", loads.split, _store, _month)
     split.add_argument("trips", help="Parquet file or folder of trips")
-    split.add_argument("--month", type=int, required=True, help="yyyyMM")
     split.add_argument("--prefix", default=TRIPS, help="start of the day tables' names")
 
-    folder = add("folder", commands.folder, _store)
+    folder = add("folder", loads.folder, _store)
     folder.add_argument("path", help="the folder")
     folder.add_argument("--format", default="parquet", help="parquet, csv or text")
     folder.add_argument("--delimiter", default=",", help="field delimiter of text files")
@@ -80,48 +62,106 @@ def build_parser() -> ArgumentParser:
     folder.add_argument("--register-only", action="store_true", help="create no view; takes effect with --confirm")
     folder.add_argument("--confirm", action="store_true", help="really register in --register-only mode")
 
-    files = add("files", commands.files)
-    files.add_argument("path", help="the folder")
-    files.add_argument("--pattern", default="*.parquet", help="names to list")
+    add("summarize", loads.summarize, _store, _data, _days)
+
+
+def _add_streams(add: AddCommand) -> None:
+    add("stream", streams.feed_days, _feed, _sources, _landing)
+    add("stream-messages", streams.messages, _feed, _sources, _landing)
+    add("stream-charges", streams.charges, _feed, _sources, _landing)
+    add("stream-balances", streams.balances, _feed, _sources, _landing)
+
+    stale_days = add("stream-stale-days", streams.stale_days, _store, _landing)
+    stale_days.add_argument("--tables", default=",".join(FEED_TABLES), help="comma-separated sources to watch")
 
-    stream = add("stream", commands.stream, _feed, _store, _config, _sources)
-    stream.add_argument("--landing", required=True, help="folder that files with the source's schema arrive in")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+    trips = add("stream-trips", streams.trips, _store, _landing, _month)
+    trips.add_argument("--like", required=True, help="a Parquet file or folder with the trips' columns")
 
-    add("publish", commands.publish, _feed, _store, _config)
-    add("history", commands.history, _feed, _store, _config, _sources)
+    add("stream-trip-text", streams.trip_text, _store, _landing)
 
-    expire = add("expire", commands.expire, _feed, _store, _config)
+
+def _add_upkeep(add: AddCommand) -> None:
+    add("publish", upkeep.publish, _feed)
+    add("history", upkeep.history, _feed, _sources)
+
+    expire = add("expire", upkeep.expire, _feed)
     expire.add_argument("--as-of", required=True, help="the day that ages are counted from")
     expire.add_argument("--all-older", action="store_true", help="also drop days beyond the feed's lookback")
 
-    add("reconcile", commands.reconcile, _feed, _store, _config, _sources)
-
-    repair = add("repair", commands.repair, _feed, _store, _config, _sources)
+    repair = add("repair", upkeep.repair, _feed, _sources)
     repair.add_argument("--since", required=True, help="the first day to check")
 
-    merge = add("merge", commands.merge, _feed, _store, _config)
+    merge = add("merge", upkeep.merge, _feed)
     merge.add_argument("--batch", required=True, help="Parquet file or folder of messages")
 
-    compact = add("compact", commands.compact_files, _feed, _store, _config)
+    compact = add("compact", upkeep.compact_files, _feed)
     compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="most rows in one file")
 
-    erase = add("erase", commands.erase, _store, _config, _sources)
+    erase = add("erase", upkeep.erase, _store, _config, _sources)
     erase.add_argument("--feed", default=ADJUSTMENTS, help="the feed that reports deletions")
 
-    summarize = add("summarize", commands.summarize, _store, _days)
-    summarize.add_argument("--data", required=True, help="folder with the five feeds as NAME.parquet")
 
-    add("leftovers", commands.leftovers, _store)
+def _add_inspection(add: AddCommand) -> None:
+    add("reconcile", inspection.reconcile, _feed, _sources)
+    add("stored", inspection.stored, _feed)
+    add("leftovers", inspection.leftovers, _store)
 
-    export = add("export", commands.export, _store, _config)
+    files = add("files", inspection.files)
+    files.add_argument("path", help="the folder")
+    files.add_argument("--pattern", default="*.parquet", help="names to list")
+
+    export = add("export", inspection.export, _store, _config)
     export.add_argument("--to", required=True, help="data folder to write the tables to")
 
-    report = add("report", commands.report)
+    report = add("report", inspection.report, _data)
     report.formatter_class = RawDescriptionHelpFormatter
     report.epilog = "reports:\n" + "\n".join(f"  {name:32}{function.__doc__}" for name, function in REPORTS.items())
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
     report.add_argument("settings", nargs="*", metavar="SETTING=VALUE", help="such as as_of=20251202")
-    report.add_argument("--data", required=True, help="folder with the tables as NAME.parquet")
-    return root
+
+
+def _general(parser: ArgumentParser) -> None:
+    general = parser.add_argument_group("general options")
+    general.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    general.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    general.add_argument("--rows", type=int, default=50, help="rows of the result to show")
+
+
+def _store(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="root folder of the store")
+    parser.add_argument("--store-name", default="daylake", help="prefix of the store's catalog databases")
+
+
+def _config(parser: ArgumentParser) -> None:
+    parser.add_argument("--config", required=True, help="feed settings: a .json file or a Parquet table")
+
+
+def _feed(parser: ArgumentParser) -> None:
+    parser.add_argument("feed", help="name of a configured feed")
+    _store(parser)
+    _config(parser)
+
+
+def _sources(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--source-db", help="catalog database with the source tables")
+    either.add_argument("--source-dir", help="folder with the source tables as NAME.parquet")
+
+
+def _data(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder with the tables as NAME.parquet")
+
+
+def _days(parser: ArgumentParser) -> None:
+    parser.add_argument("--at", type=datetime.fromisoformat, help="the run's time, as 'yyyy-MM-dd HH:mm'; default now")
+    parser.add_argument("--days", help="comma-separated days to take in this order, instead of those that are due")
+
+
+def _month(parser: ArgumentParser) -> None:
+    parser.add_argument("--month", type=int, required=True, help="yyyyMM")
+
+
+def _landing(parser: ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="folder that the files arrive in")
+    parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    parser.add_argument("--files-per-batch", type=int, help="most files to take in one batch")

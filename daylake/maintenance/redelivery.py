@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +33,17 @@ def superseded_deliveries(rows: DataFrame) -> DataFrame:
     return look_up(deliveries, last, "base_file_name", "inner").where(F.col("file_id") != F.col("kept_file_id"))
 
 
-def load_last_deliveries(store: Store, feed: Feed, rows: DataFrame) -> None:
-    """Store `rows` as day tables without superseded deliveries, and list those in the quarantine.
+def load_last_deliveries(store: Store, feed: Feed, rows: DataFrame, days: Collection[int] | None = None) -> None:
+    """Store `days` of a feed, by default all, without superseded deliveries, and list those in the quarantine.
 
-    The deliveries are judged on four columns. The wide rows only pass an anti-join with the written
-    list, which needs no shuffle while that list is small.
+    A file may be delivered again under any day, so deliveries are judged on all `rows`, but on four
+    columns only. The wide rows just pass an anti-join with the written list, which needs no shuffle
+    while that list is small.
     """
     steps = Checkpoints(store.spark)
     discarded = steps.save(superseded_deliveries(rows))
     kept = rows.join(discarded.select(*DELIVERY), DELIVERY, "left_anti").select(*rows.columns)
-    store_rows(store, feed, kept, days_in(rows))
+    store_rows(store, feed, kept, days_in(rows) if days is None else days)
     store.table(Layer.QUARANTINE, f"{feed.table_prefix}_deliveries").replace(discarded)
     steps.release()
 

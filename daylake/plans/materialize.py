@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 SUBSCRIBER_LOOKUP = Layout(partition_by=(DAY,), distribute_by=(SUBSCRIBER,), local_sort=(SUBSCRIBER, "hr"))
 
 
-def materialize(store: Store, feed: Feed, source: Source) -> DataFrame:
+def materialize_history(store: Store, feed: Feed, source: Source) -> DataFrame:
     """Copy the display columns of a feed's whole history in its layout, and return the stored rows."""
     check_feed(feed, source)
     view, copies = f"{feed.view_prefix}_all", store.copies(feed.view_prefix)
@@ -146,4 +146,4 @@ def materialize_with_layout(spark: SparkSession, data_dir: str, layout: Layout =
     store = Store.scratch(spark)
     source = folder_source(store, data_dir, DATA_USAGE)
     feed = usual_feed(DATA_USAGE, source.columns, layout=layout)
-    return with_file_position(materialize(store, feed, source))
+    return with_file_position(materialize_history(store, feed, source))

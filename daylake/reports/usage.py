@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.days import DAY
@@ -25,8 +25,10 @@ def daily_totals(usage: DataFrame, days: Iterable[int]) -> DataFrame:
 def usage_rollup(usage: DataFrame) -> DataFrame:
     """Records, exact subscribers and bytes by day, network and kind of use, with subtotals.
 
-    `level` counts the columns that a row is grouped by. Rows are combined per subscriber before the
-    rollup repeats them for each level.
+    `level` counts the columns that a row is grouped by. Rows are first combined per subscriber, which
+    leaves even the busiest with no more rows than the report has. Marking a subscriber's first row in
+    each group makes the distinct counts additive; counting them in the rollup would shuffle every
+    subscriber's rows once per level.
     """
 
     def label(name: str) -> Column:
@@ -40,14 +42,18 @@ def usage_rollup(usage: DataFrame) -> DataFrame:
         F.sum(at_least_zero("trafficup")).alias("bytes_up"),
     )
     groups = [DAY, "network", "data_type"]
-    rolled_up = per_subscriber.rollup(*groups).agg(
-        (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("records").alias("records"),
-        F.count_distinct(SUBSCRIBER).alias("subscribers"),
-        F.sum("bytes_down").alias("bytes_down"),
-        F.sum("bytes_up").alias("bytes_up"),
-    )
-    return rolled_up.select("level", *groups, "records", "subscribers", "bytes_down", "bytes_up")
+    own_rows, is_known = Window.partitionBy(SUBSCRIBER).orderBy(*groups), F.col(SUBSCRIBER).isNotNull()
+
+    def first_rows(level: int) -> Column:
+        group = F.struct(SUBSCRIBER, *groups[:level])
+        return (is_known & ~group.eqNullSafe(F.lag(group).over(own_rows))).cast("long").alias(f"first_{level}")
+
+    levels, measures = range(len(groups) + 1), ["records", "bytes_down", "bytes_up"]
+    sums = [F.sum(name).alias(name) for name in (*measures, *(f"first_{level}" for level in levels))]
+    finest = per_subscriber.select("*", *map(first_rows, levels)).groupBy(*groups).agg(*sums)
+    rolled_up = finest.rollup(*groups).agg((len(groups) - F.bit_count(F.grouping_id())).alias("level"), *sums)
+    subscribers = F.get(F.array(*(f"first_{level}" for level in levels)), "level").alias("subscribers")
+    return rolled_up.select("level", *groups, "records", subscribers, "bytes_down", "bytes_up")
 
 
 def heaviest_users(usage: DataFrame, count: int = 10) -> DataFrame:

@@ -20,6 +20,9 @@ HOURLY_CHARGES = "hourly_charges"
 BALANCES = "balances"
 DAY_STATUS = "day_status"
 
+# All that the watch for stale days reads of a feed.
+ARRIVALS = f"{DAY} int, processed_timestamp timestamp_ntz"
+
 # Running totals are combined in each task and have few groups, so they need few partitions of state.
 TOTALS_PARTITIONS = 4
 

@@ -1,5 +1,6 @@
 """The commands as an operator uses them. Each call opens the store anew, with an empty catalog."""
 
+import shutil
 import uuid
 from pathlib import Path
 
@@ -73,6 +74,41 @@ def test_the_other_loads(run, spark, sample_dir, tmp_path):
     )
 
 
+def test_the_cleaning_loads_store_only_the_days_asked_for(run):
+    assert {row.tbl_dt for row in run("validate cis_cdr STORE CONFIG SOURCE --days 20251110").collect()} == {20251110}
+    run("deliveries msc_cdrs STORE CONFIG SOURCE --days 20251110,20251111")
+    run("copy msc_cdrs STORE CONFIG SOURCE")
+    assert bag(run("stored msc_cdrs STORE CONFIG").drop("row_count")) == bag([("table", 20251110), ("table", 20251111)])
+
+
+def test_the_streams(run, spark, sample_dir, tmp_path):
+    landing = tmp_path / "landing"
+    for table in ("msc_daas", "cs6_ccn_cdr", "cs6_sdp_cdr", "yellow_tripdata"):
+        (landing / table).mkdir(parents=True)
+        shutil.copyfile(f"{sample_dir}/{table}.parquet", landing / table / "first.parquet")
+    (landing / "text").mkdir()
+    (landing / "text" / "a.csv").write_text("time,zone,amount\n2026-01-05 10:00:00,Z1,2\n")
+    usual = f"STORE --config {sample_dir}/feed_config.parquet SOURCE --landing {landing}"
+
+    def total(result, column):
+        return result.groupBy().sum(column).first()[0]
+
+    def count(table, column="*"):
+        return duck(sample_dir).execute(f"SELECT count({column}) FROM {table}").fetchone()[0]
+
+    run(f"stream-messages msc_cdrs {usual}/msc_daas")
+    assert list((tmp_path / "store" / "days" / "msc_cdrs_messages").rglob("*.parquet"))
+    hours = run(f"stream-charges cs6_ccn_cdr {usual}/cs6_ccn_cdr")
+    assert total(hours, "events") == count("cs6_ccn_cdr", "original_timestamp_enrich")
+    assert not run(f"stream-balances cs6_sdp_cdr {usual}/cs6_sdp_cdr").isEmpty()
+    days = run(f"stream-stale-days STORE --landing {landing} --tables msc_daas,cs6_sdp_cdr")
+    assert total(days, "row_count") == count("msc_daas") + count("cs6_sdp_cdr")
+    trips = landing / "yellow_tripdata"
+    destinations = run(f"stream-trips STORE --landing {trips} --like {trips} --month 202601")
+    assert total(destinations, "row_count") == count("yellow_tripdata")
+    assert bag(run(f"stream-trip-text STORE --landing {landing}/text")) == bag([("text/a.csv", 1, 0, 2)])
+
+
 def test_summaries_grow_day_by_day(run, sample_dir):
     run(f"summarize STORE --data {sample_dir} --days 20251110")
     second = run(f"summarize STORE --data {sample_dir} --days 20251111").orderBy("tbl_dt").collect()
