@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from pathlib import Path
@@ -125,11 +126,14 @@ def _shown_name(entry: object) -> str | None:
 
 
 def feed_from_settings(settings: Mapping[str, Any]) -> Feed:
-    """Build a feed from one entry of the configuration. Only `table_name` is required."""
-    name = settings["table_name"]
+    """Build a feed from one entry of the configuration. Only `table_name` is required.
+
+    A null setting takes its default, except that a null `is_active` switches the feed off.
+    """
+    name, flag = settings["table_name"], settings.get("is_active", "yes")
+    settings = {key: value for key, value in settings.items() if value is not None}
     columns = settings.get("columns_json")
     display, layout = (None, Layout()) if columns is None else parse_columns(columns, name)
-    flag = settings.get("is_active", "yes")
     usual = Retention()
     return Feed(
         name=name,
@@ -156,16 +160,26 @@ def feed_from_settings(settings: Mapping[str, Any]) -> Feed:
 def feeds_from_table(feed_config: DataFrame) -> list[Feed]:
     """The feeds of a configuration table, which has one row per feed, in name order."""
     feeds = (feed_from_settings(row.asDict()) for row in feed_config.collect())
-    return sorted(feeds, key=lambda feed: feed.name)
+    return _without_clashes(sorted(feeds, key=lambda feed: feed.name))
 
 
 def feeds_from_file(path: str) -> list[Feed]:
-    """The feeds of a JSON file `{"tables": [...]}`. A `columns_file` is relative to that file."""
-    feeds = []
-    for settings in json.loads(_read(Path(path)))["tables"]:
+    """The feeds of a JSON file `{"tables": [SETTINGS]}` or `{NAME: SETTINGS}`. A `columns_file` is relative to it."""
+    document, feeds = _read_json(path), []
+    entries = document["tables"] if "tables" in document else [{"table_name": n} | s for n, s in document.items()]
+    for settings in entries:
         if settings.get("columns_file"):
             settings["columns_json"] = _read(Path(path).parent / settings["columns_file"])
         feeds.append(feed_from_settings(settings))
+    return _without_clashes(feeds)
+
+
+def _without_clashes(feeds: list[Feed]) -> list[Feed]:
+    """Refuse feeds that would write to each other's views or tables."""
+    for setting in ("name", "view_prefix", "table_prefix"):
+        counts = Counter(getattr(feed, setting).lower() for feed in feeds)
+        if shared := [value for value, count in counts.items() if count > 1]:
+            raise SettingsError(f"several feeds have the {setting.replace('_', ' ')} {', '.join(shared)}")
     return feeds
 
 
@@ -187,7 +201,7 @@ def blocks_from_file(path: str) -> list[DateBlock]:
     """The requests of a JSON file `{"dates": [{LABEL: {"start_date", "end_date", "tables"}}]}`."""
     return [
         DateBlock(block.get("start_date"), block.get("end_date"), tuple(block.get("tables") or ()))
-        for labelled in json.loads(_read(Path(path)))["dates"]
+        for labelled in _read_json(path)["dates"]
         for block in labelled.values()
     ]
 
@@ -196,3 +210,10 @@ def _read(path: Path) -> str:
     if not path.is_file():
         raise SettingsError(f"the configuration file {path} doesn't exist")
     return path.read_text(encoding="utf-8")
+
+
+def _read_json(path: str) -> dict[str, Any]:
+    try:
+        return json.loads(_read(Path(path)))
+    except json.JSONDecodeError as error:
+        raise SettingsError(f"the configuration file {path} isn't JSON: {error}") from None

@@ -14,6 +14,9 @@ from daylake.store import StoredTable
 
 ROWS_PER_FILE = 1_000_000
 
+# A list of up to this many files, about 100 MB, is sent to every executor. A longer one costs a second shuffle.
+BROADCAST_FILES = 1_000_000
+
 
 def data_files(table: StoredTable) -> DataFrame:
     """Each file that holds rows of the table, with its partition and its `file_rows`."""
@@ -42,7 +45,11 @@ def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame
         if count > (needed := -(-rows // rows_per_file)) or largest > rows_per_file
     }
     if due:
-        table.replace(_in_even_files(table, files, due), due, clustered=True)
+        due_files = _with_targets(files, key, due)
+        if sum(count for partition, count, *_ in before if partition in due) <= BROADCAST_FILES:
+            due_files = F.broadcast(due_files)
+        tasks = sum(needed for _, needed in due.values())
+        table.replace(_in_even_files(table.read(due), key, due_files, tasks), due, clustered=True)
     steps.release()
 
     counts = inline_table(spark, [row[:2] for row in before], f"{identifier(key)} int, files_before int")
@@ -52,19 +59,20 @@ def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame
     return counts.join(after, key)
 
 
-def _in_even_files(table: StoredTable, files: DataFrame, due: dict[int, tuple[int, int]]) -> DataFrame:
-    """The rows of the `due` partitions, given with their rows and new files, one task per new file."""
-    first_tasks = [0, *accumulate(needed for _, needed in due.values())]
+def _with_targets(files: DataFrame, key: str, due: dict[int, tuple[int, int]]) -> DataFrame:
+    """The files of the `due` partitions, with their partition's rows, new files and first task."""
+    first_tasks = accumulate((needed for _, needed in due.values()), initial=0)
     targets = inline_table(
         files.sparkSession,
-        [(partition, *sizes, first) for (partition, sizes), first in zip(due.items(), first_tasks)],
-        f"{identifier(table.key)} int, _rows bigint, _files int, _first_task int",
-    )
-    placed = (
-        table.read(due)
-        .selectExpr("*", "_metadata.file_name AS data_file", "_metadata.row_index AS _row")
-        .join(files, [table.key, "data_file"])
-        .join(targets, table.key)
+        [(partition, *sizes, first) for (partition, sizes), first in zip(due.items(), first_tasks, strict=False)],
+        f"{identifier(key)} int, _rows bigint, _files int, _first_task int",
     )
+    return files.join(targets, key)
+
+
+def _in_even_files(rows: DataFrame, key: str, files: DataFrame, tasks: int) -> DataFrame:
+    """Send each row to the task that writes its new file."""
+    placed = rows.selectExpr("*", "_metadata.file_name AS data_file", "_metadata.row_index AS _row")
     task = F.expr("int(_first_task + (_first_row + _row) * _files div _rows)").alias("_task")
-    return placed.select(*map(identifier, table.columns), task).repartitionById(first_tasks[-1], "_task").drop("_task")
+    addressed = placed.join(files, [key, "data_file"]).select(*map(identifier, rows.columns), task)
+    return addressed.repartitionById(tasks, "_task").drop("_task")

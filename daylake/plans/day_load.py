@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from daylake.concurrency import JOB_FAILURES, side_by_side
 from daylake.config import Feed
@@ -47,6 +48,8 @@ class DayLoad:
 
     def __init__(self, store: Store, feed: Feed, source: Source) -> None:
         check_feed(feed, source)
+        if not isinstance(source.schema[DAY].dataType, IntegralType):
+            raise SettingsError(f"day tables need an integer {DAY}; {source.table} can only be appended")
         self.store, self.feed, self.source = store, feed, source
         self.tables = store.day_tables(feed.table_prefix)
         self.copies = store.copies(feed.view_prefix)

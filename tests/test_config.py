@@ -66,3 +66,15 @@ def test_the_example_configuration_loads():
 def test_a_missing_file_is_reported(tmp_path):
     with pytest.raises(SettingsError, match="doesn't exist"):
         feeds_from_file(str(tmp_path / "feeds.json"))
+
+
+def test_feeds_can_be_keyed_by_name_and_null_settings_take_their_defaults(tmp_path):
+    (tmp_path / "feeds.json").write_text('{"calls": {"days_back_lookup": null, "s3_keep_days": 0}}')
+    (feed,) = feeds_from_file(str(tmp_path / "feeds.json"))
+    assert (feed.name, feed.source, feed.retention) == ("calls", "calls", Retention(table_days=0))
+
+
+def test_two_feeds_cannot_share_their_day_tables(tmp_path):
+    (tmp_path / "feeds.json").write_text('{"calls": {}, "texts": {"s3_table_name": "CALLS"}}')
+    with pytest.raises(SettingsError, match="several feeds have the table prefix calls"):
+        feeds_from_file(str(tmp_path / "feeds.json"))

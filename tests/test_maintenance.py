@@ -114,7 +114,9 @@ def test_a_mended_day_leaves_the_quarantine(spark, store):
     assert (accepted.read().count(), rejected.read().count()) == (2, 0)
 
 
-def test_compaction_fills_files_evenly_even_with_equal_rows(spark, store):
+@pytest.mark.parametrize("broadcast_files", [0, 100])
+def test_compaction_fills_files_evenly_even_with_equal_rows(spark, store, monkeypatch, broadcast_files):
+    monkeypatch.setattr(compaction, "BROADCAST_FILES", broadcast_files)
     tables = store.day_tables("events")
     for day, rows, files in ((ONE, 2500, 9), (TWO, 40, 4), (THREE, 900, 1), (20251104, 1001, 1)):
         values = spark.range(0, rows, 1, files).select(F.least("id", F.lit(30)).alias("value"))
