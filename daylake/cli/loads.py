@@ -58,7 +58,8 @@ def validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load days of subscription events with typed fields, and count the rows set aside by reason."""
     store, feed, days = open_store(spark, options), named_feed(spark, options), chosen_days(options)
     source = find_sources(store, options)(feed)
-    _, rejected = load_validated(store, source.read_days(days, source.columns), f"{feed.table_prefix}_validated")
+    events = source.read_days(days, source.columns)
+    _, rejected = load_validated(store, events, f"{feed.table_prefix}_validated", source.filed_by_day)
     return rejected.read(days).groupBy(DAY, "reject_reason").count()
 
 

@@ -15,6 +15,7 @@ from daylake.feeds import SUBSCRIBER
 from daylake.functions.measures import or_zero
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.inline import inline_table
+from daylake.operators.lookup import BROADCAST_KEYS
 from daylake.operators.projection import project
 from daylake.operators.union import union_all
 from daylake.plans.month_copy import publish_newest
@@ -23,9 +24,6 @@ from daylake.store.table import Key
 
 log = logging.getLogger(__name__)
 
-# Up to this many keys, 40 MB, are sent to every executor, and then no stored row is shuffled.
-BROADCAST_KEYS = 5_000_000
-
 
 def deleted_subscribers(adjustments: DataFrame) -> DataFrame:
     """The subscribers for whom the account system has sent a deletion."""
@@ -36,15 +34,16 @@ def erase_subscribers(store: Store, feeds: Sequence[Feed], subscribers: DataFram
     """Remove the rows of `subscribers` from every table and copy of the store that has their key.
 
     A scan of the key column finds the partitions and copies that lose rows, and only those are
-    rewritten. Their old files go at once, without waiting for readers; any that an earlier run wrote
-    are logged for removal. Sources aren't touched.
+    rewritten, without a shuffle while the subscribers are few enough to broadcast. The old files go at
+    once, without waiting for readers; any that an earlier run wrote are logged for removal. Sources
+    aren't touched.
 
     Returns `rows_before`, `rows_erased` and `rows_after` for each day table of `feeds`.
     """
     spark, tables, all_copies = store.spark, store.all_tables(), store.all_copies()
     steps = Checkpoints(spark)
-    erased, size = steps.save_measured(subscribers.select(SUBSCRIBER).dropna().distinct(), F.count("*"))
-    in_place = size <= BROADCAST_KEYS
+    erased = steps.save(subscribers.select(SUBSCRIBER).dropna().distinct())
+    in_place = erased.count() <= BROADCAST_KEYS
     if in_place:
         erased = F.broadcast(erased)
     losses = side_by_side(spark, lambda table: _erase_from_table(table, erased, in_place), tables)

@@ -1,4 +1,4 @@
-"""Merging late and corrected records into day tables."""
+"""Merging late and corrected records into stored tables."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.config import Feed
-from daylake.days import DAY
 from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.daily import days_in
 from daylake.operators.latest import keep_greatest
-from daylake.operators.lookup import not_among
+from daylake.operators.lookup import BROADCAST_KEYS, among, not_among
 from daylake.operators.projection import project
 from daylake.plans.publish import publish
 from daylake.store import Layer, Store, StoredTable
@@ -21,37 +20,54 @@ MESSAGE = "msg_unique_id_enrich"
 NEWEST_VERSION = ("processed_timestamp", "file_id", "line_number")
 
 
+def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Keep in the table each key's greatest row by `order`, be it stored or among `changes`.
+
+    Changes may come in any order and more than once. Only the partitions that they touch are
+    rewritten. Unless the partition column is one of the keys, a new version may fall in another
+    partition than the old one, which a scan of the key columns then finds.
+
+    While the changed keys are few enough to broadcast, other stored rows are copied without a shuffle.
+    """
+    table.declare(changes.schema)
+    newest = keep_greatest(changes, keys, order)
+    if not table.partitions():
+        table.replace(newest)
+        return
+
+    steps = Checkpoints(table.spark)
+    newest = steps.save(newest)
+    count, touched = newest.agg(F.count("*"), F.collect_set(table.key)).first()
+    few = count <= BROADCAST_KEYS
+    changed = F.broadcast(newest.select(*keys)) if few else newest.select(*keys)
+    if table.key not in keys:
+        holding = among(table.read(), changed).select(table.key).distinct().collect()
+        touched = {*touched, *(partition for (partition,) in holding)}
+
+    stored = table.read(touched)
+    contested = among(stored, changed) if few else stored
+    rows = keep_greatest(newest.unionByName(contested, allowMissingColumns=True), keys, order)
+    if few:
+        rows = rows.hint("rebalance", table.key).unionByName(not_among(stored, changed))
+    table.replace(rows, touched, clustered=few)
+    steps.release()
+
+
 def merge_corrections(
     store: Store, feed: Feed, batch: DataFrame, key: str = MESSAGE, order: Sequence[str] = NEWEST_VERSION
 ) -> None:
-    """Merge a batch into the feed's day tables so that each key stands once, in its greatest version.
+    """Merge a batch into the feed's day tables so that each message stands once, in its newest version.
 
-    A correction may be filed under another day than the version it replaces, so the days rewritten are
-    those of the batch and those that hold one of its keys; finding the latter reads only the key column.
-    Batches may come in any order and more than once. Rows without a key go to the feed's quarantine.
+    Rows without a key go to the feed's quarantine.
     """
-    tables = store.day_tables(feed.table_prefix)
-    rows = project(batch, feed.stored(batch.columns))
-    keyed = rows.where(F.col(key).isNotNull())
-    _quarantine(store.table(Layer.QUARANTINE, f"{feed.table_prefix}_keyless"), rows.where(F.col(key).isNull()))
-
-    if tables.partitions():
-        steps = Checkpoints(store.spark)
-        changed = steps.save(keyed.select(key, DAY).distinct())
-        changed_keys = changed.select(key)
-        contested_days = tables.read().join(changed_keys, key, "left_semi").select(DAY)
-        days = days_in(contested_days.union(changed.select(DAY)))
-        stored = tables.read(days)
-        winners = keep_greatest(keyed.unionByName(stored.join(changed_keys, key, "left_semi"), True), [key], order)
-        tables.replace(winners.unionByName(stored.join(changed_keys, key, "left_anti"), True), days)
-        steps.release()
-    else:
-        tables.replace(keep_greatest(keyed, [key], order))
+    rows, keyless = project(batch, feed.stored(batch.columns)), F.col(key).isNull()
+    _quarantine(store.table(Layer.QUARANTINE, f"{feed.table_prefix}_keyless"), rows.where(keyless))
+    upsert(store.day_tables(feed.table_prefix), rows.where(~keyless), [key], order)
     publish(store, feed)
 
 
 def _quarantine(quarantine: StoredTable, rows: DataFrame) -> None:
     """Add the rows that the quarantine doesn't have yet, so a repeated batch adds none."""
     if quarantine.partitions() and set(rows.columns) <= set(quarantine.columns):
-        rows = not_among(rows, quarantine.read(days_in(rows)))
+        rows = not_among(rows, project(quarantine.read(days_in(rows)), rows.columns))
     quarantine.append(rows)

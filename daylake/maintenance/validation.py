@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +37,22 @@ def validate(events: DataFrame) -> DataFrame:
     return typed.withColumn("reject_reason", reason)
 
 
-def load_validated(store: Store, events: DataFrame, name: str) -> tuple[StoredTable, StoredTable]:
+def load_validated(
+    store: Store, events: DataFrame, name: str, filed_by_day: bool = False
+) -> tuple[StoredTable, StoredTable]:
     """Store accepted events as the day tables `name`, and rejected ones, raw, in its quarantine.
 
     Both tables are replaced on all days of `events`, so loading a mended day also empties its quarantine.
+    If each file of `events` holds one day, the accepted rows are written without a shuffle.
     """
     checked, is_good = validate(events), F.col("reject_reason").isNull()
     days = days_in(events)
     accepted, rejected = store.day_tables(name), store.table(Layer.QUARANTINE, name)
-    writes = {accepted: checked.where(is_good).drop("reject_reason"), rejected: checked.where(~is_good)}
-    side_by_side(store.spark, lambda table: table.replace(writes[table], days), writes)
+    writes = [
+        partial(accepted.replace, checked.where(is_good).drop("reject_reason"), days, filed_by_day),
+        partial(rejected.replace, checked.where(~is_good), days),
+    ]
+    side_by_side(store.spark, call, writes)
     return accepted, rejected
 
 

@@ -46,14 +46,14 @@ def fit_means(counts: DataFrame, segments: int) -> list[list[float]]:
     """
     spark = counts.sparkSession
     steps = Checkpoints(spark)
-    points, size = steps.save_measured(counts.groupBy(*COUNTS.values()).count(), F.count("*"))
+    points = steps.save(counts.groupBy(*COUNTS.values()).count())
     vectors = points.select(array_to_vector(F.array(*_coordinates())).alias("features"), "count")
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=1e-3).fit(vectors)
         return model.summary.trainingCost, [center.tolist() for center in model.clusterCenters()]
 
-    _, means = min(side_by_side(spark, fit, SEEDS)) if size else (0.0, [])
+    means = [] if points.isEmpty() else min(side_by_side(spark, fit, SEEDS))[1]
     steps.release()
     return sorted(means, key=sum)
 

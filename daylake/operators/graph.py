@@ -22,18 +22,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Once all paths of up to n steps are known, each of up to 2n is one of exactly n and one known.
     """
     steps = Checkpoints(edges.sparkSession)
-    paths, deepest = steps.save_measured(
-        edges.select("src", "dst").distinct().withColumn("depth", F.lit(1)), F.max("depth")
-    )
-    reach = 1
-    while deepest == reach:
-        heads = paths.where(F.col("depth") == reach).select("src", F.col("dst").alias("via"))
+    paths, reach = steps.save(edges.select("src", "dst").distinct().withColumn("depth", F.lit(1))), 1
+    while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
+        heads = longest.select("src", F.col("dst").alias("via"))
         tails = paths.select(F.col("src").alias("via"), "dst", (F.col("depth") + reach).alias("depth"))
         longer = heads.join(tails, "via").select("src", "dst", "depth")
         merged = paths.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
-        paths, deepest = steps.save_measured(merged, F.max("depth"))
+        paths, reach = steps.save(merged), 2 * reach
         steps.release(keep_last=1)
-        reach *= 2
     return paths
 
 

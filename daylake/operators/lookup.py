@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daylake.quoting import column_list
 
+# Up to this many numeric keys, at most about 200 MB, may be sent to every executor.
+BROADCAST_KEYS = 2_000_000
+
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, which may have hot keys, to an aggregate over the join key.
@@ -20,7 +24,16 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: s
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that equal some row of `known` in all of its columns. Null equals null."""
+    return _compare(rows, known, "left_semi")
+
+
 def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows, with their repeats, that equal no row of `known` in all their columns. Null equals null."""
-    whole_row = f"struct({column_list(rows.columns)}) AS _row"
-    return rows.selectExpr(whole_row).join(known.selectExpr(whole_row), "_row", "left_anti").select("_row.*")
+    """The rows, with their repeats, that aren't `among` the known ones."""
+    return _compare(rows, known, "left_anti")
+
+
+def _compare(rows: DataFrame, known: DataFrame, how: str) -> DataFrame:
+    values = f"struct({column_list(known.columns)})"
+    return rows.join(known.selectExpr(f"{values} AS _known"), F.expr(f"{values} = _known"), how)

@@ -65,7 +65,8 @@ def _unseen(tables: StoredTable, messages: DataFrame) -> DataFrame:
     if not tables.partitions():
         return messages.distinct()
     days, least, greatest = messages.agg(F.collect_set(DAY), F.min(MESSAGE), F.max(MESSAGE)).first()
-    return not_among(messages.distinct(), tables.read(days).where(F.col(MESSAGE).between(least, greatest)))
+    stored = tables.read(days).where(F.col(MESSAGE).between(least, greatest))
+    return not_among(messages.distinct(), project(stored, messages.columns))
 
 
 def split_trips(

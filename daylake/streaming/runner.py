@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from daylake.concurrency import side_by_side
-from daylake.operators.latest import keep_greatest
+from daylake.maintenance.upsert import upsert
 from daylake.store import Store, StoredTable
 from daylake.store.table import Batch
 
@@ -63,22 +63,13 @@ def upsert_stream(
     order: Sequence[str],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep in the table each key's greatest row by `order`, rewriting only the partitions that a batch touches.
+    """Upsert every batch into a table in which a key always falls in the same partition.
 
-    A key must always fall in the same partition. A batch that is replayed changes nothing.
+    A batch that is replayed changes nothing. The table exists from the start.
     """
     table.declare(rows.schema)
-
-    def take(changes: DataFrame, _: int) -> None:
-        changes.persist()
-        try:
-            touched = [key for (key,) in changes.select(table.key).distinct().collect()]
-            versions = table.read(touched).unionByName(changes)
-            table.replace(keep_greatest(versions, [table.key, *keys], order), touched)
-        finally:
-            changes.unpersist()
-
-    return _writer(store, name, rows, every).outputMode("update").foreachBatch(take).start()
+    writer = _writer(store, name, rows, every).outputMode("update")
+    return writer.foreachBatch(lambda changes, _: upsert(table, changes, [table.key, *keys], order)).start()
 
 
 @contextmanager

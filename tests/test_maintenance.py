@@ -12,7 +12,7 @@ from daylake.maintenance.drift import Drift, republish
 from daylake.maintenance.erasure import erase_subscribers
 from daylake.maintenance.reconcile import reconcile, reconcile_feed, repair_stale_days
 from daylake.maintenance.redelivery import load_last_deliveries
-from daylake.maintenance.upsert import merge_corrections
+from daylake.maintenance.upsert import merge_corrections, upsert
 from daylake.maintenance.validation import load_validated
 from daylake.operators.inline import inline_table
 from daylake.plans.append_load import append_slices
@@ -20,7 +20,7 @@ from daylake.plans.day_load import DayLoad
 from daylake.plans.month_copy import rotate
 from daylake.plans.slices import Slice
 from daylake.store import Layer
-from tests.support import bag, data_files, events_feed, events_source, next_run
+from tests.support import bag, data_files, events_feed, events_source, next_run, session_settings
 
 FEED = events_feed(retention=KEEP_EVERYTHING)
 ONE, TWO, THREE = 20251101, 20251102, 20251103
@@ -63,8 +63,10 @@ def test_drifted_days_are_reported_and_read_by_name(spark, store):
     assert data_files(store.root) == files
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
-def test_the_newest_version_wins_in_any_order_of_batches(spark, order):
+def test_the_newest_version_wins_in_any_order_of_batches(spark, monkeypatch, order, broadcast_keys):
+    monkeypatch.setattr("daylake.maintenance.upsert.BROADCAST_KEYS", broadcast_keys)
     batches = [
         [(1, 1, "first", ONE), (2, None, "undated", TWO), (None, 1, "keyless", ONE), (None, 1, "keyless", ONE)],
         [(1, 3, None, THREE), (3, 1, "only", TWO)],
@@ -84,10 +86,22 @@ def test_a_merge_leaves_the_days_it_does_not_concern_alone(spark, store):
     schema, feed = "id int, version int, tbl_dt int", replace(FEED, all_columns=True)
     merge_corrections(store, feed, inline_table(spark, [(1, 1, ONE), (2, 1, TWO)], schema), "id", ["version"])
     files = data_files(store.day_tables("events").location(ONE))
-    merge_corrections(store, feed, inline_table(spark, [(2, 2, THREE)], schema), "id", ["version"])
+    for batch in ([(2, 2, THREE)], []):
+        merge_corrections(store, feed, inline_table(spark, batch, schema), "id", ["version"])
+    assert bag(store.presentation("events")) == bag([(1, 1, ONE), (2, 2, THREE)])
     assert data_files(store.day_tables("events").location(ONE)) == files
 
 
+def test_repeated_upserts_do_not_pile_up_files(spark, store):
+    table = store.table(Layer.SUMMARIES, "latest", key="bucket")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        for version in range(8):
+            changes = inline_table(spark, [(0, 0, version), (0, version, version)], "bucket int, id int, version int")
+            upsert(table, changes, ["bucket", "id"], ["version"])
+    assert bag(table.read()) == bag((0, key, key or 7) for key in range(8))
+    assert len(data_files(store.root)) <= 3
+
+
 def test_superseded_deliveries_are_listed_with_their_rows(spark, store):
     early, late = datetime(2025, 11, 1), datetime(2025, 11, 2)
     rows = [("f", 9, early, ONE)] * 3 + [("f", 2, late, TWO), ("f", 7, None, TWO), ("f", None, early, TWO)]
