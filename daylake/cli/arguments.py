@@ -104,7 +104,9 @@ def _add_upkeep(add: AddCommand) -> None:
 def _add_inspection(add: AddCommand) -> None:
     add("reconcile", inspection.reconcile, _feed, _sources)
     add("stored", inspection.stored, _feed)
-    add("leftovers", inspection.leftovers, _store)
+
+    leftovers = add("leftovers", inspection.leftovers, _store)
+    leftovers.add_argument("--all", action="store_true", help="also those that a running query or job may still use")
 
     files = add("files", inspection.files)
     files.add_argument("path", help="the folder")

@@ -35,7 +35,7 @@ def files(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def leftovers(spark: SparkSession, options: Namespace) -> None:
     """Print the store's folders that nothing uses any more, one per line."""
-    for path in open_store(spark, options).leftovers():
+    for path in open_store(spark, options).leftovers(removable_only=not options.all):
         print(path)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.inline import inline_table
 from daylake.quoting import identifier
 from daylake.store import StoredTable
+from daylake.store.table import Key
 
 ROWS_PER_FILE = 1_000_000
 
@@ -18,6 +21,16 @@ ROWS_PER_FILE = 1_000_000
 BROADCAST_FILES = 1_000_000
 
 
+class _Size(NamedTuple):
+    """A partition's files and rows, and the files that it should have."""
+
+    partition: Key
+    files: int
+    rows: int
+    largest_file: int
+    files_needed: int
+
+
 def data_files(table: StoredTable) -> DataFrame:
     """Each file that holds rows of the table, with its partition and its `file_rows`."""
     file = F.col("_metadata.file_name").alias("data_file")
@@ -33,46 +46,43 @@ def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame
 
     Returns per partition `files_before`, `files_after` and `largest_file_rows`.
     """
-    spark, key = table.spark, table.key
-    steps = Checkpoints(spark)
+    steps, key = Checkpoints(table.spark), table.key
     rows_before = F.sum("file_rows").over(Window.partitionBy(key).orderBy("data_file")) - F.col("file_rows")
     files = steps.save(data_files(table).withColumn("_first_row", rows_before))
-    before = files.groupBy(key).agg(F.count("*"), F.sum("file_rows"), F.max("file_rows")).collect()
-
-    due = {
-        partition: (rows, needed)
-        for partition, count, rows, largest in before
-        if count > (needed := -(-rows // rows_per_file)) or largest > rows_per_file
-    }
-    if due:
-        due_files = _with_targets(files, key, due)
-        if sum(count for partition, count, *_ in before if partition in due) <= BROADCAST_FILES:
-            due_files = F.broadcast(due_files)
-        tasks = sum(needed for _, needed in due.values())
-        table.replace(_in_even_files(table.read(due), key, due_files, tasks), due, clustered=True)
+    needed = F.ceil(F.sum("file_rows") / rows_per_file)
+    measured = files.groupBy(key).agg(F.count("*"), F.sum("file_rows"), F.max("file_rows"), needed)
+    sizes = [_Size(*row) for row in measured.collect()]
+    if due := [size for size in sizes if size.files > size.files_needed or size.largest_file > rows_per_file]:
+        table.replace(_in_even_files(table, files, due), [size.partition for size in due], clustered=True)
     steps.release()
 
-    counts = inline_table(spark, [row[:2] for row in before], f"{identifier(key)} int, files_before int")
-    after = data_files(table).groupBy(key).agg(
-        F.count("*").cast("int").alias("files_after"), F.max("file_rows").alias("largest_file_rows")
-    )
-    return counts.join(after, key)
+    before = _per_partition(table, [(size.partition, size.files) for size in sizes], "files_before int")
+    after = F.count("*").cast("int").alias("files_after"), F.max("file_rows").alias("largest_file_rows")
+    return before.join(data_files(table).groupBy(key).agg(*after), key)
 
 
-def _with_targets(files: DataFrame, key: str, due: dict[int, tuple[int, int]]) -> DataFrame:
-    """The files of the `due` partitions, with their partition's rows, new files and first task."""
-    first_tasks = accumulate((needed for _, needed in due.values()), initial=0)
-    targets = inline_table(
-        files.sparkSession,
-        [(partition, *sizes, first) for (partition, sizes), first in zip(due.items(), first_tasks, strict=False)],
-        f"{identifier(key)} int, _rows bigint, _files int, _first_task int",
+def _in_even_files(table: StoredTable, files: DataFrame, due: Sequence[_Size]) -> DataFrame:
+    """The rows of the `due` partitions, each in the one task that writes its new file."""
+    *first_tasks, tasks = accumulate((size.files_needed for size in due), initial=0)
+    targets = _per_partition(
+        table,
+        [(size.partition, size.rows, size.files_needed, first) for size, first in zip(due, first_tasks, strict=True)],
+        "_rows bigint, _files int, _first_task int",
+    )
+    files = files.join(targets, table.key)
+    if sum(size.files for size in due) <= BROADCAST_FILES:
+        files = F.broadcast(files)
+    task = F.expr("int(_first_task + (_first_row + _row) * _files div _rows)").alias("_task")
+    return (
+        table.read(size.partition for size in due)
+        .selectExpr("*", "_metadata.file_name AS data_file", "_metadata.row_index AS _row")
+        .join(files, [table.key, "data_file"])
+        .select(*map(identifier, table.columns), task)
+        .repartitionById(tasks, "_task")
+        .drop("_task")
     )
-    return files.join(targets, key)
 
 
-def _in_even_files(rows: DataFrame, key: str, files: DataFrame, tasks: int) -> DataFrame:
-    """Send each row to the task that writes its new file."""
-    placed = rows.selectExpr("*", "_metadata.file_name AS data_file", "_metadata.row_index AS _row")
-    task = F.expr("int(_first_task + (_first_row + _row) * _files div _rows)").alias("_task")
-    addressed = placed.join(files, [key, "data_file"]).select(*map(identifier, rows.columns), task)
-    return addressed.repartitionById(tasks, "_task").drop("_task")
+def _per_partition(table: StoredTable, rows: Sequence[tuple], other_columns: str) -> DataFrame:
+    key_column = table.read().select(table.key).schema.toDDL()
+    return inline_table(table.spark, rows, f"{key_column}, {other_columns}")

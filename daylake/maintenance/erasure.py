@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ from daylake.store.table import Key
 
 log = logging.getLogger(__name__)
 
+# The rows that each partition of a table had and lost.
+Losses = dict[Key, tuple[int, int]]
+
 
 def deleted_subscribers(adjustments: DataFrame) -> DataFrame:
     """The subscribers for whom the account system has sent a deletion."""
@@ -36,7 +39,7 @@ def erase_subscribers(store: Store, feeds: Sequence[Feed], subscribers: DataFram
     A scan of the key column finds the partitions and copies that lose rows, and only those are
     rewritten, without a shuffle while the subscribers are few enough to broadcast. The old files go at
     once, without waiting for readers; any that an earlier run wrote are logged for removal. Sources
-    aren't touched.
+    aren't touched, so reloading a day brings the rows back unless they are erased there too.
 
     Returns `rows_before`, `rows_erased` and `rows_after` for each day table of `feeds`.
     """
@@ -59,15 +62,18 @@ def erase_subscribers(store: Store, feeds: Sequence[Feed], subscribers: DataFram
         holder.discard_unused(wait_for_readers=False)
     if leftovers := store.leftovers():
         log.warning("the erasure is complete once these folders of earlier runs are removed: %s", leftovers)
-
     day_tables = {feed.name: store.day_tables(feed.table_prefix) for feed in feeds}
-    affected = {name: table for name, table in day_tables.items() if counts.get(table)}
+    return _account(store, {name: table for name, table in day_tables.items() if counts.get(table)}, counts)
+
+
+def _account(store: Store, day_tables: Mapping[str, StoredTable], counts: Mapping[StoredTable, Losses]) -> DataFrame:
+    """What each feed's days had and lost, next to a new count of what they have now."""
     before = inline_table(
-        spark,
-        [(name, day, *rows) for name, table in affected.items() for day, rows in counts[table].items()],
+        store.spark,
+        [(name, day, *rows) for name, table in day_tables.items() for day, rows in counts[table].items()],
         f"feed string, {DAY} int, rows_before bigint, rows_erased bigint",
     )
-    remaining = [table.read().select(F.lit(name).alias("feed"), DAY) for name, table in affected.items()]
+    remaining = [table.read().select(F.lit(name).alias("feed"), DAY) for name, table in day_tables.items()]
     after = union_all([before.select("feed", DAY).limit(0), *remaining]).groupBy("feed", DAY).count()
     return before.join(after, ["feed", DAY], "left").select(*before.columns, or_zero("count").alias("rows_after"))
 
@@ -76,8 +82,7 @@ def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     return project(rows.join(erased, SUBSCRIBER, "left_anti"), rows.columns)
 
 
-def _erase_from_table(table: StoredTable, erased: DataFrame, in_place: bool) -> dict[Key, tuple[int, int]]:
-    """Returns the rows that each partition had and lost."""
+def _erase_from_table(table: StoredTable, erased: DataFrame, in_place: bool) -> Losses:
     if SUBSCRIBER not in table.columns:
         return {}
     marked = table.read().join(erased.withColumn("_erased", F.lit(True)), SUBSCRIBER, "left")

@@ -14,12 +14,19 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per column is costly on feeds with over a hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds jars of its own, so all can share one class loader and the code compiled under it.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, listing a few hundred folders directly is quicker than starting a job to do it.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("daylake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("daylake").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -87,9 +87,8 @@ class Copies:
         self._catalog = catalog
         self._job_log = job_log
         self._prefix = prefix
-        index = folder.read_index()
-        self._entries = {entry["view"]: Copy(**entry) for entry in index.get("copies", ())}
-        self._shapes = {write: _Shape.from_index(shape) for write, shape in index.get("writes", {}).items()}
+        self._entries = {entry["view"]: Copy(**entry) for entry in folder.index.get("copies", ())}
+        self._shapes = {write: _Shape.from_index(shape) for write, shape in folder.index.get("writes", {}).items()}
 
     def day_view(self, day: int) -> str:
         return f"{self._prefix}_{day}"
@@ -183,10 +182,10 @@ class Copies:
                 self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog.name(Layer.COPIES, table)}")
 
     def discard_unused(self, wait_for_readers: bool = True) -> None:
-        self._folder.clear(self._parts(), wait_for_readers)
+        self._folder.remove_unused(self._parts(), wait_for_readers)
 
-    def leftovers(self) -> list[str]:
-        return [f"{self._folder.path}/{part}" for part in self._folder.unused(self._parts())]
+    def leftovers(self, removable_only: bool = False) -> list[str]:
+        return self._folder.leftovers(self._parts(), removable_only)
 
     def _build(self, write: str, entries: list[Copy], rows: DataFrame, layout: Layout, clustered: bool) -> None:
         try:
@@ -206,17 +205,15 @@ class Copies:
         self._commit(self._entries | {entry.view: entry for entry in entries if entry.view not in ready})
 
     def _commit(self, entries: dict[str, Copy]) -> None:
-        before = self._parts()
-        writes = {write_of(entry.part) for entry in entries.values() if entry.status == READY}
-        shapes = {write: self._shapes[write] for write in writes}
-        self._folder.commit(
-            {
-                "copies": [asdict(entry) for entry in entries.values()],
-                "writes": {write: shape.to_index() for write, shape in shapes.items()},
-            }
-        )
+        parts = {entry.part for entry in entries.values() if entry.status == READY}
+        shapes = {write: self._shapes[write] for write in map(write_of, parts)}
+        index = {
+            "copies": [asdict(entry) for entry in entries.values()],
+            "writes": {write: shape.to_index() for write, shape in shapes.items()},
+        }
+        self._folder.commit(index, given_up=self._parts() - parts)
         self._entries, self._shapes = entries, shapes
-        self._folder.retire(before - self._parts(), self._parts())
+        self._folder.remove_retired(parts)
 
     def _parts(self) -> set[str]:
         return {entry.part for entry in self._entries.values() if entry.status == READY}

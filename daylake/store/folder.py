@@ -4,7 +4,9 @@ Nothing in it is overwritten. Every write gets a new subfolder, and a small JSON
 subfolders are in use. A write that stops halfway is in no index and so doesn't count.
 
     dpi_cdr/_index/0000000007.json
-    dpi_cdr/write_20251201080012345678_1a2b3c4d/tbl_dt=20251130/part-00000.parquet
+    dpi_cdr/write_6_20251201080012345678_1a2b3c4d/tbl_dt=20251130/part-00000.parquet
+
+A write's name begins with the version of the index that it started from.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from daylake.files import Files
 
 log = logging.getLogger(__name__)
 
-WRITE = "write"
+WRITE = "write_"
+
+
+def write_of(part: str) -> str:
+    return part.partition("/")[0]
 
 
 class IndexedFolder:
@@ -32,38 +38,55 @@ class IndexedFolder:
         self._files = files
         self._reader_grace = reader_grace
         self.version = self._newest_version()
-        self._retired: dict[str, float] = {}
-
-    def read_index(self) -> dict[str, Any]:
-        return json.loads(self._files.read_text(self._index(self.version))) if self.version else {}
-
-    def commit(self, index: dict[str, Any]) -> None:
-        """Make `index` the current one, unless another run has committed in the meantime."""
-        self._require_current()
-        self._files.write_text(self._index(self.version + 1), json.dumps(index))
-        self.version += 1
-        self._files.remove_own(self._index(self.version - 1))
+        stored = json.loads(files.read_text(self._index_file(self.version))) if self.version else {}
+        self.index: dict[str, Any] = stored.get("index", {})
+        self._retired: dict[str, float] = stored.get("retired", {})
 
     def new_write(self) -> str:
         """Reserve a subfolder for a write and return its name."""
-        return self._files.new_folder(self.path, WRITE).rpartition("/")[2]
+        return self._files.new_folder(self.path, f"{WRITE}{self.version}").rpartition("/")[2]
 
     def abandon(self, write: str) -> None:
         """Remove a write that readers never saw."""
         self._files.remove_own(f"{self.path}/{write}")
 
-    def retire(self, parts: Iterable[str], in_use: Collection[str]) -> None:
-        """Give up parts. Their files stay until running queries have had time to finish."""
-        self._retired.update(dict.fromkeys(parts, time.monotonic()))
-        due = time.monotonic() - self._reader_grace.total_seconds()
-        parts_due = [part for part, since in self._retired.items() if since <= due]
-        for part in parts_due:
-            del self._retired[part]
-        needed = {write_of(part) for part in (*in_use, *self._retired)}
-        self._remove({part if write_of(part) in needed else write_of(part) for part in parts_due})
-
-    def unused(self, in_use: Collection[str]) -> list[str]:
-        """The parts on disk besides `in_use`: replaced, expired or never finished."""
+    def commit(self, index: dict[str, Any], given_up: Iterable[str]) -> None:
+        """Make `index` the current one, unless another run has committed in the meantime.
+
+        The parts `given_up` are retired: they stay until running queries have had time to finish.
+        """
+        self._require_current()
+        retired = self._retired | dict.fromkeys(given_up, time.time())
+        self._files.write_text(self._index_file(self.version + 1), json.dumps({"index": index, "retired": retired}))
+        self.version, self.index, self._retired = self.version + 1, index, retired
+        self._files.remove_own(self._index_file(self.version - 1))
+
+    def remove_retired(self, in_use: Collection[str]) -> None:
+        """Remove the retired parts that this run wrote and that no query can still be reading."""
+        waiting = self._being_read()
+        due, self._retired = self._retired.keys() - waiting.keys(), waiting
+        needed = {write_of(part) for part in (*in_use, *waiting)}
+        self._remove({part if write_of(part) in needed else write_of(part) for part in due})
+
+    def remove_unused(self, in_use: Collection[str], wait_for_readers: bool) -> None:
+        """Remove all that this run wrote besides `in_use`, unfinished writes included."""
+        self._remove(self._unused({*in_use, *(self._being_read() if wait_for_readers else ())}))
+
+    def leftovers(self, in_use: Collection[str], removable_only: bool) -> list[str]:
+        """The folders besides `in_use`: replaced, expired or never finished.
+
+        A folder isn't removable while a query may be reading it or a job may be writing it. Only a write
+        that started from the current index can still be committed.
+        """
+        parts = self._unused({*in_use, *(self._being_read() if removable_only else ())})
+        in_progress = f"{WRITE}{self.version}_"
+        return [f"{self.path}/{part}" for part in parts if not (removable_only and part.startswith(in_progress))]
+
+    def _being_read(self) -> dict[str, float]:
+        earliest = time.time() - self._reader_grace.total_seconds()
+        return {part: since for part, since in self._retired.items() if since > earliest}
+
+    def _unused(self, in_use: Collection[str]) -> list[str]:
         needed = {write_of(part) for part in in_use}
         found = []
         for write in self._files.names(self.path):
@@ -78,12 +101,6 @@ class IndexedFolder:
         self._require_current()
         return [part for part in found if part not in in_use]
 
-    def clear(self, in_use: Collection[str], wait_for_readers: bool) -> None:
-        """Remove the unused parts that this run wrote."""
-        if not wait_for_readers:
-            self._retired.clear()
-        self._remove(self.unused({*in_use, *self._retired}))
-
     def _remove(self, parts: Iterable[str]) -> None:
         if kept := [part for part in parts if not self._files.remove_own(f"{self.path}/{part}")]:
             log.info("%s has %d leftover folders from earlier runs", self.path, len(kept))
@@ -92,13 +109,9 @@ class IndexedFolder:
         if self._newest_version() != self.version:
             raise StoreError(f"another run has changed {self.path}; start this one again")
 
-    def _index(self, version: int) -> str:
+    def _index_file(self, version: int) -> str:
         return f"{self.path}/_index/{version:010d}.json"
 
     def _newest_version(self) -> int:
         names = self._files.names(f"{self.path}/_index")
         return max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
-
-
-def write_of(part: str) -> str:
-    return part.partition("/")[0]

@@ -112,9 +112,10 @@ class Store:
         ]
         return inline_table(self.spark, rows, REGISTRY_SCHEMA)
 
-    def leftovers(self) -> list[str]:
-        """Folders that no table or copy uses. While a job is writing, its folder is among them."""
-        return sorted(folder for holder in (*self.all_tables(), *self.all_copies()) for folder in holder.leftovers())
+    def leftovers(self, removable_only: bool = False) -> list[str]:
+        """Folders that no table or copy uses; if `removable_only`, those that no running query or job can either."""
+        holders = *self.all_tables(), *self.all_copies()
+        return sorted(folder for holder in holders for folder in holder.leftovers(removable_only))
 
     def _folder(self, layer: Layer, name: str) -> IndexedFolder:
         return IndexedFolder(self.files, self.location(layer, name), self._reader_grace)

@@ -78,13 +78,19 @@ class _State:
         partitions = {str(key): asdict(entry) for key, entry in self.partitions.items()}
         return vars(self) | {"schema": self.schema.jsonValue(), "partitions": partitions}
 
+    def part(self, key: Key) -> str:
+        return f"{self.partitions[key].write}/{self.key}={key}"
+
+    def parts(self) -> set[str]:
+        """The folders in use. An append whose files are still being moved is in use as a whole."""
+        return {*map(self.part, self.partitions), *([self.last_append] if self.last_append else [])}
+
 
 class StoredTable:
     """A table partitioned by one integer or date column, `key`. It has one writer at a time."""
 
     def __init__(self, spark: SparkSession, files: Files, folder: IndexedFolder, name: str, key: str, run: str) -> None:
-        index = folder.read_index()
-        self._state = _State.from_index(index) if index else _State(key)
+        self._state = _State.from_index(folder.index) if folder.index else _State(key)
         self.name = name
         self.key = self._state.key
         self.spark = spark
@@ -105,7 +111,7 @@ class StoredTable:
 
     def location(self, key: Key) -> str:
         """A plain Parquet folder with the partition's rows, without the key column."""
-        return f"{self._folder.path}/{self._part(key)}"
+        return f"{self._folder.path}/{self._state.part(key)}"
 
     def stored_by(self, key: Key) -> str:
         """The run that stored a partition. Run names sort by their start."""
@@ -195,17 +201,10 @@ class StoredTable:
 
     def discard_unused(self, wait_for_readers: bool = True) -> None:
         """Delete what this run wrote and the table doesn't use, such as an unfinished day."""
-        self._folder.clear(self._parts(), wait_for_readers)
-
-    def leftovers(self) -> list[str]:
-        return [f"{self._folder.path}/{part}" for part in self._folder.unused(self._parts())]
-
-    def _part(self, key: Key) -> str:
-        return f"{self._state.partitions[key].write}/{self.key}={key}"
+        self._folder.remove_unused(self._state.parts(), wait_for_readers)
 
-    def _parts(self) -> set[str]:
-        pending = {self._state.last_append} if self._state.last_append else set()
-        return {self._part(key) for key in self._state.partitions} | pending
+    def leftovers(self, removable_only: bool = False) -> list[str]:
+        return self._folder.leftovers(self._state.parts(), removable_only)
 
     def _keys_in(self, write: str) -> list[Key]:
         names = self._files.names(f"{self._folder.path}/{write}")
@@ -231,14 +230,14 @@ class StoredTable:
         return replace(self._state, schema=self._widened(staged.schema), partitions=self._state.partitions | pointed)
 
     def _commit(self, state: _State) -> None:
-        before, parts_before = self._state, self._parts()
-        self._folder.commit(state.to_index())
+        before = self._state
+        self._folder.commit(state.to_index(), given_up=before.parts() - state.parts())
         self._state = state
         if state.schema != before.schema:
             self._register_columns()
         moved = [key for key, entry in state.partitions.items() if before.partitions.get(key, entry) != entry]
         self._register_partitions(set(before.partitions), moved)
-        self._folder.retire(parts_before - self._parts(), self._parts())
+        self._folder.remove_retired(state.parts())
 
     def _resume(self) -> None:
         """Bring the catalog in line with the index. It may be new, or have missed any number of commits."""

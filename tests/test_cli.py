@@ -48,6 +48,8 @@ def test_a_week_in_the_life_of_a_store(run, tmp_path, capsys):
     run("history dpi_cdr STORE CONFIG SOURCE")
 
     run("leftovers STORE")
+    assert capsys.readouterr().out == ""
+    run("leftovers STORE --all")
     leftovers = capsys.readouterr().out.splitlines()
     assert leftovers and all(line.startswith(f"file:{tmp_path}/store/") for line in leftovers)
 

@@ -92,6 +92,21 @@ def test_files_of_an_earlier_run_are_listed_but_never_deleted(store, rows):
     )
 
 
+def test_leftovers_are_removable_only_once_nobody_can_be_reading_or_writing_them(spark, store, rows):
+    store.day_tables("events").replace(rows(("a", 1), ("b", 2)))
+    replaced, writer = store.day_tables("events").location(1), next_run(store).day_tables("events")
+    stopped = writer.stage(rows(("never finished", 3)))
+    writer.replace(rows(("new", 1)))
+    writer.stage(rows(("being written", 4)))
+
+    def removable(grace):
+        return Store(spark, store.root, store.name, grace).leftovers(removable_only=True)
+
+    never_finished = f"{store.location(Layer.DAYS, 'events')}/{stopped.write}"
+    assert removable(timedelta(hours=1)) == [never_finished]
+    assert removable(timedelta()) == [replaced, never_finished]
+
+
 def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
     files = Files(spark)
     (tmp_path / "theirs").mkdir()
