@@ -18,7 +18,6 @@ from daylake.operators.inline import inline_table
 from daylake.operators.lookup import BROADCAST_KEYS
 from daylake.operators.projection import project
 from daylake.operators.union import union_all
-from daylake.plans.month_copy import publish_newest
 from daylake.store import Copies, Store, StoredTable
 from daylake.store.table import Key
 
@@ -54,10 +53,6 @@ def erase_subscribers(store: Store, feeds: Sequence[Feed], subscribers: DataFram
     side_by_side(spark, lambda copies: _erase_from_copies(copies, erased), all_copies)
     steps.release()
 
-    for feed in feeds:
-        if feed.month_copy and store.copies(feed.view_prefix).ready_days():
-            publish_newest(store, feed)
-            store.copies(feed.view_prefix).unregister_old_builds()
     for holder in (*tables, *all_copies):
         holder.discard_unused(wait_for_readers=False)
     if leftovers := store.leftovers():

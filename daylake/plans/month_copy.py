@@ -41,23 +41,16 @@ def rotate(store: Store, feed: Feed, source: Source, day: int, force: bool = Fal
     if force or day not in copies.ready_days():
         to_date = catalog.read(Layer.SLICES, month_view).where(F.col(DAY) <= day)
         copies.build(copies.day_view(day), to_date, feed.layout, taken_from=month_view)
-    publish_newest(store, feed)
+    newest = copies.day_view(max(copies.ready_days()))
+    publish_table(store, feed, catalog.name(Layer.COPIES, copy_name(newest)), copies.columns(newest))
 
     replaced = [copies.day_view(shift(day, -back)) for back in range(1, REPLACED_VERSIONS + 1)]
     try:
         copies.drop(replaced)
-        copies.unregister_old_builds()
     except JOB_FAILURES as error:
         log.warning("older versions of %s stay for now: %s", feed.name, error)
 
 
-def publish_newest(store: Store, feed: Feed) -> None:
-    """Point the feed's union and presentation views at its newest complete version."""
-    copies = store.copies(feed.view_prefix)
-    newest = copies.day_view(max(copies.ready_days()))
-    publish_table(store, feed, copies.register(newest), copies.columns(newest))
-
-
 def monthly_copy_rotation(
     spark: SparkSession,
     data_dir: str,

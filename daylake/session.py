@@ -20,8 +20,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine, listing a few hundred folders directly is quicker than starting a job to do it.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+# On one machine, listing paths directly is quicker than starting a job with a task for each.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,4 +1,8 @@
-"""Copies: stored, laid-out projections of a feed's views, each with a status."""
+"""Copies: stored, laid-out projections of a feed's views, each with a status.
+
+SQL reads a ready copy by its name, rfl_VIEW. That name is a view on the external table of the write that
+holds the copy, so it moves to a new build in one step.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,13 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from daylake.concurrency import side_by_side
 from daylake.config import Layout
 from daylake.days import DAY, days_named
 from daylake.errors import StoreError
@@ -19,6 +25,7 @@ from daylake.files import Files
 from daylake.operators.layout import write_with_layout
 from daylake.operators.projection import project
 from daylake.operators.union import union_all
+from daylake.quoting import column_list
 from daylake.store.catalog import Catalog, Layer, create_parquet_table, listed_path
 from daylake.store.folder import IndexedFolder, write_of
 from daylake.store.job_log import BUILD_JOB, DROP_JOB, JobLog, now
@@ -29,6 +36,10 @@ COPY_PREFIX = "rfl_"
 READY = "CAN_ACCELERATE"
 FAILED = "FAILED"
 
+# What follows a feed's prefix in the names of its copies and of their writes' tables.
+_VIEW_SUFFIX = r"_([0-9]{8}|[0-9]{8}_[0-9]{8}|all)"
+_TABLE_SUFFIX = r"_write_[0-9]+_[0-9]+_[0-9a-f]+"
+
 
 def copy_name(view: str) -> str:
     return COPY_PREFIX + view
@@ -55,10 +66,6 @@ class Copy:
     def dataset(self) -> str:
         return listed_path(Layer.SLICES, self.taken_from)
 
-    @property
-    def table(self) -> str:
-        return f"{copy_name(self.view)}_build_{self.id[:8]}".lower()
-
 
 @dataclass(frozen=True)
 class _Shape:
@@ -89,6 +96,8 @@ class Copies:
         self._prefix = prefix
         self._entries = {entry["view"]: Copy(**entry) for entry in folder.index.get("copies", ())}
         self._shapes = {write: _Shape.from_index(shape) for write, shape in folder.index.get("writes", {}).items()}
+        if folder.index:
+            self._update_catalog(self.entries())
 
     def day_view(self, day: int) -> str:
         return f"{self._prefix}_{day}"
@@ -162,25 +171,6 @@ class Copies:
             with self._job_log.job(DROP_JOB, [self._entries[view].dataset for view in known]):
                 self._commit({view: entry for view, entry in self._entries.items() if view not in known})
 
-    def register(self, view: str) -> str:
-        """Make a copy from `build` a table that SQL can read, and return its quoted name.
-
-        Each build has a table of its own, so a view can move from one build to the next in one step.
-        """
-        name, shape = self._catalog.name(Layer.COPIES, self._ready_entry(view).table), self._shape(view)
-        create_parquet_table(self._spark, name, shape.schema, shape.layout.partition_by, self.location(view))
-        if shape.layout.partition_by:
-            self._spark.catalog.recoverPartitions(name)
-        return name
-
-    def unregister_old_builds(self) -> None:
-        """Remove the tables of builds that have since been replaced or dropped."""
-        pattern = re.compile(rf"{copy_name(self._prefix)}_[0-9]{{8}}_build_\w{{8}}", re.IGNORECASE)
-        current = {entry.table for entry in self.entries()}
-        for table in self._catalog.tables(Layer.COPIES):
-            if pattern.fullmatch(table) and table not in current:
-                self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog.name(Layer.COPIES, table)}")
-
     def discard_unused(self, wait_for_readers: bool = True) -> None:
         self._folder.remove_unused(self._parts(), wait_for_readers)
 
@@ -212,9 +202,39 @@ class Copies:
             "writes": {write: shape.to_index() for write, shape in shapes.items()},
         }
         self._folder.commit(index, given_up=self._parts() - parts)
+        changed = set(entries.values()).difference(self.entries())
         self._entries, self._shapes = entries, shapes
+        self._update_catalog(changed)
         self._folder.remove_retired(parts)
 
+    def _update_catalog(self, changed: Collection[Copy]) -> None:
+        """Name the ready copies among `changed`, and withdraw the names and tables of those that are gone."""
+        catalog, stem = self._catalog, copy_name(self._prefix).lower()
+        known_views = {name for name in catalog.views(Layer.COPIES) if re.fullmatch(stem + _VIEW_SUFFIX, name)}
+        known_tables = {name for name in catalog.tables(Layer.COPIES) if re.fullmatch(stem + _TABLE_SUFFIX, name)}
+        tables = {write: f"{stem}_{write}" for write in self._shapes}
+        ready = [entry for entry in changed if entry.status == READY]
+
+        def name_copy(entry: Copy) -> None:
+            write, _, partition = entry.part.partition("/")
+            columns, table = column_list(self.columns(entry.view)), catalog.name(Layer.COPIES, tables[write])
+            query = f"SELECT {columns} FROM {table} WHERE {partition or 'true'}"
+            catalog.put_view(Layer.COPIES, copy_name(entry.view), query)
+
+        for write in {write_of(entry.part) for entry in ready}:
+            self._create_table(write, tables[write])
+        side_by_side(self._spark, name_copy, ready)
+        gone = known_views.difference(copy_name(view).lower() for view in self.ready())
+        side_by_side(self._spark, partial(catalog.drop_view, Layer.COPIES), gone)
+        for table in known_tables.difference(tables.values()):
+            self._spark.sql(f"DROP TABLE IF EXISTS {catalog.name(Layer.COPIES, table)}")
+
+    def _create_table(self, write: str, table: str) -> None:
+        name, shape = self._catalog.name(Layer.COPIES, table), self._shapes[write]
+        create_parquet_table(self._spark, name, shape.schema, shape.layout.partition_by, f"{self._folder.path}/{write}")
+        if shape.layout.partition_by:
+            self._spark.catalog.recoverPartitions(name)
+
     def _parts(self) -> set[str]:
         return {entry.part for entry in self._entries.values() if entry.status == READY}
 

@@ -34,6 +34,7 @@ def test_a_version_replaces_the_four_before_it_across_the_month_end(store, sourc
         (f"rfl_events_{day}", "refs.core.events_202511") for day in (20251102, 20251110)
     )
     assert shown_days(store) == [20251101, 20251102, 20251110]
+    assert store.catalog.views(Layer.COPIES) == ["rfl_events_20251102", "rfl_events_20251110"]
     assert len(store.catalog.tables(Layer.COPIES)) == 2 and store.leftovers() == []
 
 

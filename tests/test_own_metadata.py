@@ -32,7 +32,13 @@ def test_the_reports_describe_what_a_load_has_left(spark, store, tmp_path):
             ("store.core.events_days.events_20251104", 2, "TABLE"),
         ]
     )
-    assert bag(view_rebuild_order(spark, folder).select("state")) == {("ok",): 4}
+    assert dict(view_rebuild_order(spark, folder).select("view_path", "level").collect()) == {
+        "refs.core.events_20251104": 1,
+        "refs.core.events_20251105": 1,
+        "store.copies.rfl_events_20251104": 1,
+        "semantic.core.events": 1,
+        "present.core.events": 2,
+    }
     assert dict(job_history_summary(spark, folder).groupBy("query_type").sum("jobs").collect()) == {
         "ACCELERATOR_CREATE": 1,
         "LOAD": 2,

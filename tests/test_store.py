@@ -266,6 +266,26 @@ def test_the_registry_and_the_job_log_follow_every_build(store, rows):
         copies.read(["events_all"])
 
 
+def test_sql_reads_each_ready_copy_by_its_name(store, rows):
+    copies, days = store.copies("events"), [20251101, 20251102, 20251103]
+    store.copies("events_lite").build("events_lite_all", rows(("other feed", 1)), Layout())
+    two_days = rows(("a", days[0]), ("b", days[1])).withColumn("size", F.lit(7))
+    copies.build_days(days, two_days, Layout(partition_by=("note",)))
+    copies.rebuild("events_20251102", rows(("rebuilt", days[1])).withColumn("size", F.lit(8)))
+    assert store.catalog.read(Layer.COPIES, "rfl_events_20251103").isEmpty()
+    copies.drop(["events_20251103"])
+
+    later = next_run(store)
+    later.all_copies()
+
+    for catalog in (store.catalog, later.catalog):
+        assert {name: bag(catalog.read(Layer.COPIES, name)) for name in catalog.views(Layer.COPIES)} == {
+            "rfl_events_20251101": bag([("a", days[0], 7)]),
+            "rfl_events_20251102": bag([("rebuilt", days[1], 8)]),
+            "rfl_events_lite_all": bag([("other feed", 1)]),
+        }
+
+
 def test_a_store_works_in_a_folder_with_an_awkward_name(spark, tmp_path, rows):
     store = Store(spark, str(tmp_path / "it's 100% odd"), "awkward", timedelta())
     table = store.day_tables("events")
