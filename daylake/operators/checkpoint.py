@@ -20,6 +20,7 @@ class Checkpoints:
         self._folders: list[str] = []
 
     def save(self, rows: DataFrame) -> DataFrame:
+        """Write rows and return them as read back, free of their lineage."""
         folder = self._files.new_folder(shared_folder(self._spark), "daylake_step")
         self._folders.append(folder)
         rows.write.parquet(folder)

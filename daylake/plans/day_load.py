@@ -84,9 +84,11 @@ class DayLoad:
         self.write_tables(days & plan.write_tables, from_copies=copied)
 
     def declare_tables(self) -> None:
+        """Make the feed's table exist with today's columns, even if no day is due."""
         self.tables.declare(self.source.read_days([], self._published).schema)
 
     def create_views(self, days: Collection[int], replace: bool = False) -> None:
+        """Define each day's view on the source. One that exists is kept, unless it is to be replaced."""
         catalog = self.store.catalog
         create = catalog.put_view if replace else catalog.add_view
 

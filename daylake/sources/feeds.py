@@ -37,6 +37,7 @@ class Source:
 
     @classmethod
     def of(cls, spark: SparkSession, table: str) -> Source:
+        """Look a table or view up in the catalog."""
         if not spark.catalog.tableExists(table):
             raise MissingSourceError(f"the source table {table} doesn't exist")
         details = describe(spark, table)
@@ -59,6 +60,7 @@ class Source:
         return DAY in self.partitioned_by
 
     def require(self, columns: Iterable[str]) -> None:
+        """Fail unless the source has all of `columns`, in any case."""
         known = {name.lower() for name in self.columns}
         if missing := [name for name in columns if name.lower() not in known]:
             raise MissingSourceError(f"{self.table} has no column {', '.join(missing)}")

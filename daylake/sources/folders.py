@@ -20,6 +20,8 @@ FORMATS = ("parquet", "csv", "text")
 
 
 class Registration(StrEnum):
+    """What `register_folder` has done."""
+
     REGISTERED = "registered"
     REFRESHED = "refreshed"
     UNCONFIRMED = "unconfirmed"

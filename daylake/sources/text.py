@@ -30,6 +30,7 @@ class TextFormat:
     split_files: bool = False
 
     def options(self) -> dict[str, str]:
+        """The options that make Spark's CSV reader read this format."""
         return {
             "sep": self.delimiter,
             "header": str(self.header).lower(),

@@ -81,6 +81,7 @@ def create_parquet_table(
 
 
 def add_missing_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Add to a table the columns of `schema` that it lacks. Its older files read as null there."""
     known = {name.lower() for name in spark.table(table).columns}
     if added := [column for column in schema if column.name.lower() not in known]:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")

@@ -30,6 +30,8 @@ def now() -> str:
 
 
 class JobLog:
+    """A folder that gets a small file per job, so jobs that run side by side never share one."""
+
     def __init__(self, spark: SparkSession, files: Files, folder: str) -> None:
         self._spark = spark
         self._files = files

@@ -70,6 +70,7 @@ class Store:
         return self.table(Layer.DAYS, prefix)
 
     def copies(self, view_prefix: str) -> Copies:
+        """The copies of one feed's views."""
         with self._opening:
             if view_prefix not in self._copies:
                 folder = self._folder(Layer.COPIES, view_prefix)

@@ -121,6 +121,7 @@ class StoredTable:
         return self._state.last_batches.get(batch.stream, -1) >= batch.number
 
     def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all, with the columns in their written order."""
         if not self.columns:
             raise StoreError(f"nothing is stored in {self.name} yet")
         rows = project(self.spark.table(self.name), self.columns)
