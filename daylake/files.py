@@ -79,6 +79,9 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         if self.exists(path):
             raise StoreError(f"{path} exists already")
@@ -86,7 +89,7 @@ class Files:
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

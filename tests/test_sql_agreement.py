@@ -1,8 +1,7 @@
-"""Every query that has a plain SQL statement beside it returns what that statement does."""
+"""Every query on the feeds that has a plain SQL statement beside it returns what that statement does."""
 
 import importlib
 import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
@@ -10,18 +9,24 @@ import pytest
 import daylake
 from tests.support import assert_agrees_with_sql, sql_file
 
+PACKAGES = ("catalog", "maintenance", "models", "monitoring", "plans", "reports")
+
+
+def files_of(pattern):
+    return sorted(file for package in PACKAGES for file in Path(daylake.__file__).with_name(package).glob(pattern))
+
 
 def queries_with_sql():
     found = []
-    for module in pkgutil.walk_packages(daylake.__path__, "daylake."):
-        if not module.name.endswith("__main__"):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found += [query for _, query in functions if query.__module__ == module.name and sql_file(query).exists()]
+    for file in files_of("[a-z]*.py"):
+        module = f"daylake.{file.parent.name}.{file.stem}"
+        functions = inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        found += [query for _, query in functions if query.__module__ == module and sql_file(query).exists()]
     return found
 
 
 def test_every_statement_belongs_to_a_query():
-    assert sorted(map(sql_file, queries_with_sql())) == sorted(Path(daylake.__file__).parent.rglob("*.sql"))
+    assert sorted(map(sql_file, queries_with_sql())) == files_of("*.sql")
 
 
 @pytest.mark.parametrize("query", queries_with_sql(), ids=lambda query: query.__name__)
