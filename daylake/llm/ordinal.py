@@ -14,6 +14,8 @@ import numpy as np
 
 # This faint pull on the thresholds keeps them finite when a grade has no example.
 _THRESHOLD_PENALTY = 1e-3
+# A correlation of this many standard errors counts half, and evidence beyond the second figure counts no more.
+_CHANCE_ERRORS, _FULL_EVIDENCE = 10, 0.1
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,7 @@ def _evidence(rows: SparseRows, grades: np.ndarray, n_grades: int) -> np.ndarray
         both = np.bincount(rows.columns[np.repeat(grades == grade, np.diff(rows.bounds))], minlength=rows.width)
         deviation = np.sqrt(present * (1 - present) * share * (1 - share)) + 1e-12
         strongest = np.maximum(strongest, np.abs(both / len(grades) - present * share) / deviation)
-    return strongest**2 / (strongest + 10 / np.sqrt(len(grades)))
+    return np.minimum(strongest**2 / (strongest + _CHANCE_ERRORS / np.sqrt(len(grades))), _FULL_EVIDENCE)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

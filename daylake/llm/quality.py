@@ -16,6 +16,7 @@ from daylake.llm.tasks import Columns, map_texts
 from daylake.operators.lookup import BROADCAST_KEYS
 
 FEATURE_BITS = 18
+STEM_BYTES = 5
 REPEAT_TERMS = 3
 # The first columns aren't hashed into: one for each ASCII sign, one for capitals and one for repeats.
 _CAPITALS, _REPEATS, _FIRST_HASHED = 128, 129, 130
@@ -35,9 +36,9 @@ def train(
     ratings: DataFrame,
     n_grades: int = 3,
     max_examples: int = 20_000,
-    max_example_bytes: int = 48 << 20,
+    max_example_bytes: int = 24 << 20,
     penalty: float = 1e-4,
-    iterations: int = 150,
+    iterations: int = 100,
 ) -> OrdinalModel:
     """Fit a model to `ratings` (doc_id, grade), with grades from 0 for the worst to `n_grades - 1`.
 
@@ -89,15 +90,17 @@ def grade(docs: DataFrame, model: OrdinalModel, least_grade: int | None = None,
 
 
 def features(texts: pa.Array) -> SparseRows:
-    """How often a text has each hashed term, each sign, a word in capitals and a repeated phrase.
+    """How often a text has each hashed term and stem, each sign, a word in capitals and a repeated phrase.
 
     The values are square roots of counts per term, so that length doesn't matter and rare words do.
     """
     terms = words.terms(texts)
     owner = np.repeat(np.arange(len(texts)), terms.counts)
     written = terms.values.view(pa.string())
-    hashes = words.word_hashes(pc.ascii_lower(written))
-    hashed = (hashes >> np.uint64(32)).view(np.int64) * ((1 << FEATURE_BITS) - _FIRST_HASHED) >> 32
+    lowered = pc.ascii_lower(written).view(pa.binary())
+    hashes = words.word_hashes(lowered)
+    has_stem = pc.binary_length(lowered).to_numpy() > STEM_BYTES
+    stems = words.word_hashes(pc.binary_slice(lowered.filter(has_stem), 0, STEM_BYTES))
 
     data, bounds = arrays.from_binary(texts)
     plain = words.within(data | np.uint8(0x20), "a", "z") | words.is_blank(data) | (data >= 0x80)
@@ -109,7 +112,8 @@ def features(texts: pa.Array) -> SparseRows:
     phrases = np.sort(text << phrase_bits | phrases.view(np.int64))
 
     events = [
-        (owner, hashed + _FIRST_HASHED),
+        (owner, _column(hashes)),
+        (owner[has_stem], _column(stems)),
         (np.searchsorted(bounds, signs, "right") - 1, data[signs]),
         (owner[np.asarray(pc.ascii_is_upper(written))], _CAPITALS),
         (phrases[1:][phrases[1:] == phrases[:-1]] >> phrase_bits, _REPEATS),
@@ -119,3 +123,7 @@ def features(texts: pa.Array) -> SparseRows:
     row, column = cells[runs[:-1]] >> FEATURE_BITS, cells[runs[:-1]] & ((1 << FEATURE_BITS) - 1)
     values = np.sqrt(np.diff(runs) / np.maximum(terms.counts, 1)[row]).astype(np.float32)
     return SparseRows(np.searchsorted(row, np.arange(len(texts) + 1)), column, values, 1 << FEATURE_BITS)
+
+
+def _column(hashes: np.ndarray) -> np.ndarray:
+    return _FIRST_HASHED + ((hashes >> np.uint64(32)).view(np.int64) * ((1 << FEATURE_BITS) - _FIRST_HASHED) >> 32)
