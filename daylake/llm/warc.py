@@ -8,6 +8,7 @@ such segments, by the id of their first, and checks their numbers and total leng
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import uuid
@@ -18,7 +19,6 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,15 +170,12 @@ def _sha1_labels(payload: bytes) -> tuple[str, str]:
 def _read_file(path: str) -> Iterator[tuple]:
     """Rows of `_RECORDS`. A segment's `payload` is its raw block."""
     with task_input(path) as raw:
-        stream = io.BufferedReader(pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw, 1 << 20)
+        stream = io.BufferedReader(raw, 1 << 20)
         try:
-            for fields, block in parse_records(stream):
+            for fields, block in parse_records(gzip.open(stream) if path.endswith(".gz") else stream):
                 if row := _to_row(path, fields, block):
                     yield row
-        except (Damaged, OSError) as error:
-            # Arrow reports bad gzip data and failed reads alike; the latter must fail the task, to be retried.
-            if isinstance(error, OSError) and not any(sign in str(error) for sign in ("compressed stream", "zlib")):
-                raise
+        except (Damaged, EOFError, gzip.BadGzipFile, zlib.error) as error:
             yield path, *[None] * len(_HEAD_NAMES), f"the file breaks off: {error}", None, None, None
 
 
