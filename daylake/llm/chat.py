@@ -19,7 +19,7 @@ from daylake.errors import SettingsError
 from daylake.operators.lookup import look_up
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END = "<s>", "<|", "|>\n", "</s>"
-# The tokens that the template adds to a turn: its three marks and the role.
+# The tokens that the template adds to a turn: its three marks and the role. A window has one more.
 MARK_TOKENS = 4
 BYTES_PER_TOKEN = 3
 
@@ -121,7 +121,7 @@ def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
     """Cut each block greedily. `before` holds the prefix sums, so a span's tokens are one subtraction."""
 
     def cost(since: str, stop: str) -> str:
-        return f"before[{stop}] - before[{since}] + if(system < {since}, turns[system].tokens, 0)"
+        return f"1 + before[{stop}] - before[{since}] + if(system < {since}, turns[system].tokens, 0)"
 
     history_start = f"""
         filter(

@@ -48,7 +48,7 @@ def common_hashes(
 
     This is for spreading hot keys. No result may depend on which hashes it finds.
     """
-    sample = corpus.sample(fraction=min(_SIGHTINGS / occurrences, 1.0), seed=0)
+    sample = corpus.select("text").sample(fraction=min(_SIGHTINGS / occurrences, 1.0), seed=0)
     seen = map_texts(
         sample, lambda batch: np.unique(hashes_of(batch["text"]).view(np.int64), return_counts=True), "key long, n long"
     )
