@@ -14,6 +14,8 @@ class Checkpoints:
     broadcasts it when it is small and shuffles it when it isn't.
     """
 
+    compression = "snappy"
+
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._files = Files(spark)
@@ -23,7 +25,7 @@ class Checkpoints:
         """Write rows and return them as read back, free of their lineage."""
         folder = self._files.new_folder(shared_folder(self._spark), "daylake_step")
         self._folders.append(folder)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=self.compression)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def release(self, keep_last: int = 0) -> None:
