@@ -22,8 +22,8 @@ from daylake.operators.lookup import look_up
 # A filter covers one shard of the fingerprints. At this size one unique text in 16,000 is compared in vain.
 SHARD_DOCUMENTS = 1 << 18
 LEAST_SHARDS = 64
-# A larger group of copies is compared in several tasks.
-COPIES_PER_TASK = 200
+# A larger group of copies is compared in several tasks, which stream through their share of it.
+COPIES_PER_TASK, MOST_TASKS = 200, 50_000
 
 
 def exact_groups(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
@@ -42,7 +42,7 @@ def exact_groups(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> D
 
     filters = map_batches(prints.select("fingerprint"), _build_filters, "shard long, filter binary")
     repeated = map_groups(filters, "shard", _merge_filters, "fingerprint long, copies long")
-    salts = F.ceil(F.col("copies") / COPIES_PER_TASK).alias("salts")
+    salts = F.least(F.ceil(F.col("copies") / COPIES_PER_TASK), F.lit(MOST_TASKS)).alias("salts")
     suspects = steps.save(look_up(prints, repeated, "fingerprint", "inner").select("doc_id", "fingerprint", salts))
 
     schema = "doc_id long, text string, fingerprint long, salts long"

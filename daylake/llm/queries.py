@@ -70,14 +70,14 @@ def chat_digests(turns: DataFrame, budget: chat.Budget = chat.Budget()) -> DataF
     A SHA-256 can't be merged from parts, so this audit, unlike the formatting, has a whole conversation in one row.
     """
     spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    part = F.struct("block", "part", F.array_join(spelled, "").alias("turns"), F.array_join("targets", "").alias("loss"))
+    texts = F.array_join(spelled, "").alias("turns"), F.array_join("targets", "").alias("loss")
     conversations = (
         chat.parse_windows(chat.format_windows(turns, budget))
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sort_array(F.collect_list(F.struct("block", "part", *texts))).alias("parts"),
         )
     )
     return conversations.selectExpr(

@@ -31,26 +31,27 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # Texts are worked on in slices of about this size, which keeps a task's arrays near 100 MB.
 SLICE_BYTES = 3 << 20
 
-_STEP_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 class Steps(Checkpoints):
-    """Checkpoints for corpus-sized work: tightly compressed, and each frees the shuffle files that made it."""
+    """Checkpoints for corpus-sized work: tightly compressed, and each frees the shuffle files that made it.
+
+    Spark has only a session setting for the latter. A query of another thread that ends meanwhile loses
+    its finished shuffles too, which changes none of its results.
+    """
+
+    compression = "zstd"
 
     def save(self, rows: DataFrame) -> DataFrame:
         settings = rows.sparkSession.conf
-        earlier = {name: settings.get(name) for name in _STEP_SETTINGS}
-        for name, value in _STEP_SETTINGS.items():
-            settings.set(name, value)
+        earlier = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, "true")
         try:
             return super().save(rows)
         finally:
-            for name, value in earlier.items():
-                settings.set(name, value)
+            settings.set(_FREE_SHUFFLES, earlier)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:

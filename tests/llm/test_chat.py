@@ -72,7 +72,8 @@ def test_a_long_conversation_is_cut_as_a_plain_loop_would(spark):
     spans = []
     for turn in range(len(costs)):
         if turn % 16 == 0 or cost(spans[-1][0], turn + 1) > 100:
-            fitting = (n for n in range(max(turn - 3, 0), turn) if sum(costs[n:turn]) <= 40 and cost(n, turn + 1) <= 100)
+            recent = range(max(turn - 3, 0), turn)
+            fitting = (n for n in recent if sum(costs[n:turn]) <= 40 and cost(n, turn + 1) <= 100)
             spans.append([next(fitting, turn), turn, turn])
         spans[-1][2] += 1
     windows = format_windows(table(spark, rows), budget, F.length("text")).orderBy("block", "part").collect()

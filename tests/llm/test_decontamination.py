@@ -63,7 +63,7 @@ def test_a_match_never_spans_two_documents(spark):
     assert by_id(find_leaks(docs, benchmark(spark, ITEMS))) == {1: CLEAN, 2: CLEAN}
 
 
-@pytest.mark.parametrize("rows, items", [(ODD_ROWS, ITEMS), (ODD_ROWS, []), ([], ITEMS)], ids=["odd", "no items", "empty"])
+@pytest.mark.parametrize("rows, items", [(ODD_ROWS, ITEMS), (ODD_ROWS, []), ([], ITEMS)])
 def test_odd_tables_are_clean(spark, rows, items):
     assert by_id(find_leaks(corpus(spark, rows), benchmark(spark, items))) == dict.fromkeys(as_documents(rows), CLEAN)
 

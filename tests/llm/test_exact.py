@@ -19,8 +19,11 @@ def brute_force(texts):
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[lowered(text)].append(doc_id)
-    return {one: (max(ids), len(ids), one == max(ids), sha256(text.encode()).digest())
-            for text, ids in groups.items() for one in ids}
+    return {
+        one: (max(ids), len(ids), one == max(ids), sha256(text.encode()).digest())
+        for text, ids in groups.items()
+        for one in ids
+    }
 
 
 @given(st.lists(st.lists(FINGERPRINTS), min_size=1))

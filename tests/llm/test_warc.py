@@ -34,7 +34,8 @@ def pages(spark, rows):
 def segment(origin, number, block, total=None):
     fields = {"WARC-Type": "response", "WARC-Record-ID": origin, "WARC-Segment-Number": number}
     if number > 1:
-        fields |= {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin}-{number}", "WARC-Segment-Origin-ID": origin}
+        fields |= {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin}-{number}"}
+        fields["WARC-Segment-Origin-ID"] = origin
     return record(fields | ({"WARC-Segment-Total-Length": total} if total else {}), block)
 
 
@@ -44,7 +45,7 @@ def test_chunking_can_be_undone(payload, size):
 
 
 def test_extensions_and_trailers_are_skipped():
-    assert http_payload(CHUNKED + b"A;note=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nExpires: 0\r\n\r\n") == b"0123456789\r\n"
+    assert http_payload(CHUNKED + b"A;n=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nExpires: 0\r\n\r\n") == b"0123456789\r\n"
     assert http_payload(b"HTTP/1.0 200 OK\r\n\r\n2\r\nab") == b"2\r\nab"
 
 
