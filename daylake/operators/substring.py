@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.operators.lookup import look_up
 
-HEAD_LENGTH = 8
+# The sieve has 2^16 to 2^23 bits, at most 1 MB, and within that 2^6 bits for each phrase.
+_LEAST_BITS, _MOST_BITS, _SPARE_BITS = 16, 23, 6
+_HEAD_LENGTH = 8
 
 
 def join_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
     """The other columns of `texts`, once for each distinct `phrase` that their `text` contains.
 
-    The other columns must identify the row. Matching is literal and exact. Phrases are indexed by
-    their first characters; wherever a text has such a head, it is cut at the lengths that phrases with
-    that head have, and the cuts are looked up. Both steps are equi-joins to one row per key.
+    The other columns must identify the row. Matching is literal and exact. A bitmap of bounded size
+    holds the hashes of the phrases and of their first characters. Within its own row, a text is cut at
+    the phrases' lengths wherever one could begin, and only cuts that could be one become rows of the join.
     """
     phrases = phrases.select(phrase).dropna().distinct()
-    length = F.length(phrase)
-    longest, head_lengths = phrases.agg(F.max(length), F.collect_set(F.least(length, F.lit(HEAD_LENGTH)))).first()
-    heads = phrases.groupBy(F.left(phrase, F.lit(HEAD_LENGTH)).alias("_head")).agg(
-        F.collect_set(length).alias("_lengths")
-    )
-
-    carried = [name for name in texts.columns if name != text]
-    # The lookahead captures the next `longest` characters at every place in one pass over the text.
-    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{0,{longest or 0}}})).?"), 1)
-    own_heads = F.array_distinct(F.array(*(F.left("_window", F.lit(size)) for size in head_lengths or [0])))
-    starts = texts.select(*carried, F.explode(windows).alias("_window")).withColumn("_head", F.explode(own_heads))
-    cuts = F.transform("_lengths", lambda size: F.left("_window", size))
-    candidates = look_up(starts, heads, "_head", "inner").select(*carried, F.explode(cuts).alias(phrase))
-    return look_up(candidates, phrases, phrase, "left_semi").distinct()
+    count, lengths = phrases.agg(F.count("*"), F.collect_set(F.length(phrase))).first()
+    head_length = F.lit(min([*lengths, _HEAD_LENGTH]))
+    bits = min(max(count.bit_length() + _SPARE_BITS, _LEAST_BITS), _MOST_BITS)
+
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 70 - bits).cast("int")
+
+    def mask(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(value).bitwiseAND(63).cast("int"))
+
+    known = phrases.select(F.explode(F.array(phrase, F.left(phrase, head_length))).alias("value"))
+    filled = dict(known.groupBy(word(known.value)).agg(F.bit_or(mask(known.value))).collect())
+    sieve = F.from_json(F.lit(json.dumps([filled.get(at, 0) for at in range(1 << (bits - 6))])), "array<long>")
+
+    def passes(value: Column) -> Column:
+        return sieve[word(value)].bitwiseAND(mask(value)) != 0
+
+    def cuts(window: Column) -> Column:
+        sizes = F.lit(lengths).cast("array<int>")
+        return F.filter(F.transform(sizes, lambda size: F.left(window, size)), passes)
+
+    # The lookahead captures the longest phrase's worth of characters at every place in one pass over the text.
+    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{0,{max(lengths, default=0)}}})).?"), 1)
+    starts = F.filter(windows, lambda window: passes(F.left(window, head_length)))
+    found = F.explode(F.array_distinct(F.flatten(F.transform(starts, cuts)))).alias(phrase)
+    return look_up(texts.select(*(name for name in texts.columns if name != text), found), phrases, phrase, "left_semi")
