@@ -16,7 +16,7 @@ from daylake.store.catalog import day_table_path, day_table_schema, listed_path,
 OBJECTS_SCHEMA = "table_schema string, table_name string, table_type string, reads_from array<string>"
 FEEDS_SCHEMA = (
     "table_name string, ref_schema_name string, ref_view_name string, s3_folder_name string, s3_table_name string, "
-    "ref_keep_days int, s3_keep_days int, days_back_lookup int"
+    "ref_keep_days int, s3_keep_days int, days_back_lookup int, is_active string, elt_type string"
 )
 UNLIMITED_DAYS = 2**31 - 1
 
@@ -58,6 +58,8 @@ def feed_settings(store: Store, feeds: Sequence[Feed]) -> DataFrame:
             feed.retention.copy_days,
             feed.retention.table_days,
             UNLIMITED_DAYS if feed.retention.lookback is None else feed.retention.lookback,
+            "false" if not feed.active else "true" if feed.scheduled else "yes",
+            "reflection" if feed.month_copy else None,
         )
         for feed in feeds
     ]

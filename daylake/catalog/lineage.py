@@ -20,14 +20,17 @@ def _direct_reads(catalog: DataFrame) -> DataFrame:
     return reads.join(catalog.select(object_path().alias("dst"), "table_type"), "dst", "left")
 
 
-def upstream_objects(catalog: DataFrame) -> DataFrame:
+def upstream_objects(catalog: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Everything each view reads at any depth, with the fewest steps and the type, or 'MISSING'.
 
     Most of the result is tables, where paths end. So the search runs among the views alone, and the
-    last step to a table is taken once, afterwards.
+    last step to a table is taken once, afterwards; given `ends`, only to those with a `path` there.
     """
     kind = F.coalesce("table_type", F.lit("MISSING")).alias("table_type")
     direct = _direct_reads(catalog).where(F.col("dst").isNotNull()).select("src", "dst", kind)
+    if ends is not None:
+        wanted = direct.where(~is_view()).join(ends, F.col("dst") == F.col("path"), "left_semi")
+        direct = direct.where(is_view()).unionByName(wanted)
     direct = Checkpoints(catalog.sparkSession).save(direct)
     to_views, last_steps = shortest_paths(direct.where(is_view())), direct.where(~is_view())
     through_views = to_views.selectExpr("src", "dst AS via", "depth + 1 AS depth").join(
@@ -75,7 +78,7 @@ def affected_views(catalog: DataFrame, config: DataFrame, as_of: int) -> DataFra
         .selectExpr("view AS path", "true AS breaks")
         .distinct()
     )
-    upstream = upstream_objects(catalog).selectExpr("view_path", "upstream_path AS path")
+    upstream = upstream_objects(catalog, dropped).selectExpr("view_path", "upstream_path AS path")
     causes = upstream.join(dropped.unionByName(naming_dropped, allowMissingColumns=True), "path")
     return (
         causes.unionByName(naming_dropped.withColumnRenamed("path", "view_path"), allowMissingColumns=True)

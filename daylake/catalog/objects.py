@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.config import Retention
+from daylake.config import TRUE_WORDS
 from daylake.days import DAY, LOOKBACK_DAYS, span, to_date
 from daylake.feeds import FIRST_DAY, LAST_DAY
 from daylake.functions.days import date_to_key, name_suffix, text_to_date
@@ -78,22 +79,30 @@ def day_gaps(catalog: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
-def freshness(catalog: DataFrame, newest_due: int) -> DataFrame:
+def freshness(catalog: DataFrame, config: DataFrame, newest_due: int) -> DataFrame:
     """How far each feed is behind when `newest_due` is the newest day that a run would load.
 
     `due_days` are the lookback days that such a run still has to store. `unreachable_days` lie between
-    the feed's newest day and the lookback, and only a backfill will bring them.
+    the feed's newest day and the lookback, and only a backfill will bring them. An active feed that
+    should have day tables and has none is listed with all lookback days due and nulls for the rest.
     """
-    days_behind = F.greatest(F.datediff(F.lit(to_date(newest_due)), F.max("day")), F.lit(0))
+    is_active = F.lower(F.trim("is_active")).isin(*TRUE_WORDS)
+    expected = config.where(is_active & ~F.col("elt_type").eqNullSafe("reflection"))
+
+    def behind(spare_days: int) -> Column:
+        days = F.datediff(F.lit(to_date(newest_due)), F.max("day")) - spare_days
+        return F.when(days < 0, 0).otherwise(days)
+
     in_lookback = F.datediff(F.lit(to_date(newest_due)), "day").between(0, LOOKBACK_DAYS - 1)
     return (
         _stored_days(catalog)
+        .unionByName(expected.select(F.col("s3_folder_name").alias("table_schema")), allowMissingColumns=True)
         .groupBy("table_schema")
         .agg(
             date_to_key(F.max("day")).alias("newest_day"),
-            days_behind.alias("days_behind"),
+            behind(0).alias("days_behind"),
             (LOOKBACK_DAYS - F.count_if(in_lookback)).cast("int").alias("due_days"),
-            F.greatest(days_behind - LOOKBACK_DAYS, F.lit(0)).alias("unreachable_days"),
+            behind(LOOKBACK_DAYS).alias("unreachable_days"),
         )
     )
 
@@ -183,7 +192,7 @@ def missing_day_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, data_dir: str, newest_due: int = LAST_DAY) -> DataFrame:
     """Show which catalogued feeds are behind, and whether the next run can catch them up."""
-    return freshness(read_table(spark, data_dir, "catalog_objects"), newest_due)
+    return freshness(*read_tables(spark, data_dir, ["catalog_objects", "feed_config"]).values(), newest_due)
 
 
 def object_exists_check(spark: SparkSession, data_dir: str, first: int = FIRST_DAY, last: int = LAST_DAY) -> DataFrame:
