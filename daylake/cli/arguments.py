@@ -58,7 +58,6 @@ def _add_loads(add: AddCommand) -> None:
     folder.add_argument("--format", default="parquet", help="parquet, csv or text")
     folder.add_argument("--delimiter", default=",", help="field delimiter of text files")
     folder.add_argument("--no-header", action="store_true", help="text files have no header line")
-    folder.add_argument("--split-files", action="store_true", help="let several tasks share a large text file")
     folder.add_argument("--register-only", action="store_true", help="create no view; takes effect with --confirm")
     folder.add_argument("--confirm", action="store_true", help="really register in --register-only mode")
 
@@ -145,8 +144,8 @@ def _feed(parser: ArgumentParser) -> None:
 
 
 def _sources(parser: ArgumentParser) -> None:
-    either = parser.add_mutually_exclusive_group(required=True)
-    either.add_argument("--source-db", help="catalog database with the source tables")
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--source-db", help="catalog database with the sources of feeds that name none")
     either.add_argument("--source-dir", help="folder with the source tables as NAME.parquet")
 
 

@@ -16,6 +16,7 @@ from daylake.plans.append_load import appended_days, run_date_blocks
 from daylake.plans.daily_run import preview_daily, run_daily
 from daylake.plans.materialize import materialize_days, materialize_history
 from daylake.plans.month_split import require_complete, split_month, split_report
+from daylake.reports.bonus import store_bonus_ledger
 from daylake.reports.revenue import store_shortcode_summary
 from daylake.reports.subscribers import active_counts, store_daily_activity, store_daily_sketches
 from daylake.sources.folders import publish_folder, register_folder
@@ -80,7 +81,7 @@ def split(spark: SparkSession, options: Namespace) -> DataFrame:
 def folder(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Register or refresh a folder of Parquet or text files and put a view over it."""
     store = open_store(spark, options)
-    text = TextFormat(options.delimiter, header=not options.no_header, split_files=options.split_files)
+    text = TextFormat(options.delimiter, header=not options.no_header)
     if options.register_only:
         register_folder(store, options.path, options.format, text, confirm=options.confirm)
         return None
@@ -88,10 +89,11 @@ def folder(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 
 def summarize(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Bring the stored short-code and subscriber summaries up to date, and show active subscribers."""
+    """Bring the short-code, bonus and subscriber summaries up to date, and show active subscribers."""
     store, days = open_store(spark, options), chosen_days(options)
     tables = read_tables(spark, options.data, FEED_TABLES)
     feeds = {name: rows.where(rows[DAY].isin(days)) for name, rows in tables.items()}
     store_shortcode_summary(store, feeds[CHARGING])
+    store_bonus_ledger(store, feeds[CHARGING])
     store_daily_activity(store, feeds)
     return active_counts(store_daily_sketches(store, feeds)).orderBy(DAY, ascending=False)

@@ -27,9 +27,9 @@ def named_feed(spark: SparkSession, options: Namespace) -> Feed:
 
 
 def find_sources(store: Store, options: Namespace) -> Sources:
-    if options.source_db:
-        return database_sources(store.spark, options.source_db)
-    return folder_sources(store, options.source_dir)
+    if options.source_dir:
+        return folder_sources(store, options.source_dir)
+    return database_sources(store.spark, options.source_db)
 
 
 def chosen_days(options: Namespace) -> list[int]:

@@ -10,7 +10,7 @@ from daylake.cli.options import configured_feeds, find_sources, named_feed, open
 from daylake.days import parse_day
 from daylake.maintenance.compaction import compact
 from daylake.maintenance.drift import republish
-from daylake.maintenance.erasure import deleted_subscribers, erase_subscribers
+from daylake.maintenance.erasure import deleted_subscribers, erase_subscribers, require_erased
 from daylake.maintenance.reconcile import repair_stale_days
 from daylake.maintenance.upsert import merge_corrections
 from daylake.plans.publish import publish_history
@@ -33,7 +33,7 @@ def expire(spark: SparkSession, options: Namespace) -> DataFrame | None:
     store, feed, as_of = open_store(spark, options), named_feed(spark, options), parse_day(options.as_of)
     if options.all_older:
         return expire_all_older(store, feed, as_of)
-    sweep(store, feed, as_of)
+    store.feed_tables(feed).beside_others(lambda: sweep(store, feed, as_of))
     return None
 
 
@@ -50,12 +50,14 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 def compact_files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite a feed's scattered days into few, even files."""
-    store, feed = open_store(spark, options), named_feed(spark, options)
-    return compact(store.day_tables(feed.table_prefix), options.rows_per_file)
+    tables = open_store(spark, options).feed_tables(named_feed(spark, options))
+    return tables.beside_others(lambda: compact(tables, options.rows_per_file))
 
 
 def erase(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Remove the subscribers that the adjustment feed reports as deleted from every feed."""
+    """Remove the subscribers that the adjustment feed reports as deleted; fail while a file still has one."""
     store = open_store(spark, options)
     adjustments = find_sources(store, options)(named_feed(spark, options)).read()
-    return erase_subscribers(store, configured_feeds(spark, options), deleted_subscribers(adjustments))
+    account = erase_subscribers(store, configured_feeds(spark, options), deleted_subscribers(adjustments))
+    require_erased(store, deleted_subscribers(adjustments))
+    return account

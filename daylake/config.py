@@ -65,6 +65,9 @@ class Feed:
     for by name; it must also be `scheduled` for a run that names no feeds. A `month_copy` feed has
     no day tables, only a month-to-date copy. `source_folders` are the values of the source's second
     partition column to make visible before a day is read. `limit` caps a day's rows (0: no cap).
+
+    `source_database` overrides where a run looks for sources, and `target_folder` is the store's folder
+    for the day tables. `union_view` and `presentation_view` are further names, DATABASE.VIEW, of its views.
     """
 
     name: str
@@ -81,6 +84,15 @@ class Feed:
     source_folders: tuple[str, ...] = ()
     limit: int = 0
     view_schema: str = "refs.core"
+    source_database: str | None = None
+    target_folder: str | None = None
+    union_view: str | None = None
+    presentation_view: str | None = None
+
+    def require_no_limit(self) -> None:
+        """Fail for a limited feed. A limit picks among all rows of a day, which a single batch doesn't have."""
+        if self.limit:
+            raise SettingsError(f"{self.name} has a row limit, so it can only be loaded by whole days")
 
     def published(self, source_columns: Sequence[str]) -> tuple[str, ...]:
         """The columns of the feed's presentation view."""
@@ -154,6 +166,10 @@ def feed_from_settings(settings: Mapping[str, Any]) -> Feed:
         source_folders=tuple(settings.get("source_folders") or ()),
         limit=int(settings.get("limit") or 0),
         view_schema=settings.get("ref_schema_name", Feed.view_schema),
+        source_database=".".join(filter(None, map(settings.get, ("hive_source", "hive_schema_name")))) or None,
+        target_folder=settings.get("s3_folder_name") or None,
+        union_view=settings.get("symantic_view_name") or None,
+        presentation_view=settings.get("ba_view_name") or None,
     )
 
 
@@ -176,10 +192,15 @@ def feeds_from_file(path: str) -> list[Feed]:
 
 def _without_clashes(feeds: list[Feed]) -> list[Feed]:
     """Refuse feeds that would write to each other's views or tables."""
-    for setting in ("name", "view_prefix", "table_prefix"):
-        counts = Counter(getattr(feed, setting).lower() for feed in feeds)
-        if shared := [value for value, count in counts.items() if count > 1]:
-            raise SettingsError(f"several feeds have the {setting.replace('_', ' ')} {', '.join(shared)}")
+    taken = {
+        "name": [feed.name for feed in feeds],
+        "view prefix": [feed.view_prefix for feed in feeds],
+        "table prefix": [feed.table_prefix for feed in feeds],
+        "view": [view for feed in feeds for view in (feed.union_view, feed.presentation_view) if view],
+    }
+    for setting, values in taken.items():
+        if shared := [value for value, count in Counter(map(str.lower, values)).items() if count > 1]:
+            raise SettingsError(f"several feeds have the {setting} {', '.join(shared)}")
     return feeds
 
 

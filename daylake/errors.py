@@ -15,3 +15,7 @@ class MissingSourceError(DaylakeError):
 
 class StoreError(DaylakeError):
     """The store doesn't hold what a job needs, or can't take what a job offers."""
+
+
+class OvertakenError(StoreError):
+    """Another run has changed a table since this one read it."""

@@ -24,7 +24,7 @@ class Drift:
 
 def find_drift(store: Store, feed: Feed) -> dict[int, Drift]:
     """The days whose files don't have exactly the published columns. Only footers are read."""
-    tables = store.day_tables(feed.table_prefix)
+    tables = store.feed_tables(feed)
     wanted = [name for name in feed.published(tables.columns) if name != DAY]
     return {
         day: Drift(

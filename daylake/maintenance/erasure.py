@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from daylake.concurrency import side_by_side
 from daylake.config import Feed
 from daylake.days import DAY
+from daylake.errors import StoreError
 from daylake.feeds import SUBSCRIBER
 from daylake.functions.measures import or_zero
 from daylake.operators.checkpoint import Checkpoints
+from daylake.operators.daily import days_in
 from daylake.operators.inline import inline_table
 from daylake.operators.lookup import BROADCAST_KEYS
 from daylake.operators.projection import project
@@ -57,10 +59,20 @@ def erase_subscribers(store: Store, feeds: Sequence[Feed], subscribers: DataFram
         holder.discard_unused(wait_for_readers=False)
     if leftovers := store.leftovers():
         log.warning("the erasure is complete once these folders of earlier runs are removed: %s", leftovers)
-    day_tables = {feed.name: store.day_tables(feed.table_prefix) for feed in feeds}
+    day_tables = {feed.name: store.feed_tables(feed) for feed in feeds}
     return _account(store, {name: table for name, table in day_tables.items() if counts.get(table)}, counts)
 
 
+def require_erased(store: Store, subscribers: DataFrame) -> None:
+    """Fail if a folder that the store no longer uses, but may not delete, has rows of `subscribers`."""
+    keys, leftovers = subscribers.select(SUBSCRIBER), store.leftovers()
+    if not leftovers:
+        return
+    rows = store.spark.read.schema(keys.schema).parquet(*leftovers, recursiveFileLookup=True)
+    if remaining := rows.join(keys, SUBSCRIBER, "left_semi").count():
+        raise StoreError(f"{remaining} erased rows stay on disk until the store's leftover folders are removed")
+
+
 def _account(store: Store, day_tables: Mapping[str, StoredTable], counts: Mapping[StoredTable, Losses]) -> DataFrame:
     """What each feed's days had and lost, next to a new count of what they have now."""
     before = inline_table(
@@ -88,7 +100,10 @@ def _erase_from_table(table: StoredTable, erased: DataFrame, in_place: bool) ->
 
 
 def _erase_from_copies(copies: Copies, erased: DataFrame) -> None:
-    for view in copies.ready():
-        rows = copies.read([view])
-        if SUBSCRIBER in rows.columns and not rows.join(erased, SUBSCRIBER, "left_semi").isEmpty():
-            copies.rebuild(view, _without(rows, erased))
+    for views in copies.written_together():
+        if SUBSCRIBER not in copies.columns(views[0]):
+            continue
+        lost = copies.read(views).join(erased, SUBSCRIBER, "left_semi")
+        losing = list(map(copies.day_view, days_in(lost))) if len(views) > 1 else [] if lost.isEmpty() else views
+        if losing:
+            copies.rebuild(losing, _without(copies.read(losing), erased))

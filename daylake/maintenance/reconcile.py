@@ -44,7 +44,7 @@ def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
 
 def reconcile_feed(store: Store, feed: Feed, source: Source) -> DataFrame:
     """Reconcile a feed from its oldest stored day on. Older days have expired and aren't missed."""
-    tables = store.day_tables(feed.table_prefix)
+    tables = store.feed_tables(feed)
     stored = project(tables.read(), feed.stored(source.columns))
     return reconcile(source.read().where(F.col(DAY) >= min(tables.partitions(), default=0)), stored)
 

@@ -38,12 +38,18 @@ def load_last_deliveries(store: Store, feed: Feed, rows: DataFrame, days: Collec
 
     A file may be delivered again under any day, so deliveries are judged on all `rows`, but on four
     columns only. The wide rows just pass an anti-join with the written list, which needs no shuffle
-    while that list is small.
+    while that list is small. Other stored days that hold a delivery which is now superseded are loaded
+    again too, so loading day by day ends as loading all at once does.
     """
     steps = Checkpoints(store.spark)
     discarded = steps.save(superseded_deliveries(rows))
     kept = rows.join(discarded.select(*DELIVERY), DELIVERY, "left_anti").select(*rows.columns)
-    store_rows(store, feed, kept, days_in(rows) if days is None else days)
+    days, tables = set(days_in(rows) if days is None else days), store.feed_tables(feed)
+    if others := set(tables.partitions()) - days:
+        # Day tables without the delivery columns can't tell, so the source answers for them.
+        stored = tables.read(others) if set(DELIVERY) <= set(tables.columns) else rows.where(F.col(DAY).isin(others))
+        days.update(days_in(stored.join(discarded.select(*DELIVERY), DELIVERY, "left_semi")))
+    store_rows(store, feed, kept, days)
     store.table(Layer.QUARANTINE, f"{feed.table_prefix}_deliveries").replace(discarded)
     steps.release()
 

@@ -60,9 +60,10 @@ def merge_corrections(
 
     Rows without a key go to the feed's quarantine.
     """
+    feed.require_no_limit()
     rows, keyless = project(batch, feed.stored(batch.columns)), F.col(key).isNull()
     _quarantine(store.table(Layer.QUARANTINE, f"{feed.table_prefix}_keyless"), rows.where(keyless))
-    upsert(store.day_tables(feed.table_prefix), rows.where(~keyless), [key], order)
+    upsert(store.feed_tables(feed), rows.where(~keyless), [key], order)
     publish(store, feed)
 
 

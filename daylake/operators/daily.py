@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daylake.config import Feed
 from daylake.days import DAY
 from daylake.operators.inline import inline_table
 from daylake.operators.ranking import top_per_group
+from daylake.quoting import column_list
 
 
 def days_in(rows: DataFrame) -> list[int]:
@@ -24,23 +26,18 @@ def rows_per_day(rows: DataFrame, days: Iterable[int], *measures: Column) -> Dat
     return calendar.join(found, DAY, "left").fillna(0)
 
 
-def first_files_per_day(rows: DataFrame, limit: int) -> DataFrame:
-    """Narrow rows read from files to as few files as give each day `limit` rows, or all that it has.
+def limit_order(feed: Feed, columns: Iterable[str]) -> list[str]:
+    """The order, as SQL, in which a limited feed takes a day's rows.
 
-    Files are counted on the day column alone, and the others are then never opened.
+    It goes by a hash of the values and has no ties between different rows. The display columns decide
+    first, so a view, a copy and a table take the same rows although they may have different columns.
     """
-    file = F.col("_metadata.file_path")
-    rows_before = F.sum("count").over(Window.partitionBy(DAY).orderBy(F.desc("count"), "file")) - F.col("count")
-    counted = rows.groupBy(DAY, file.alias("file")).count().withColumn("rows_before", rows_before)
-    needed = counted.where(F.col("rows_before") < limit).select("file").distinct().collect()
-    return rows.where(file.isin([row.file for row in needed]))
+    shown = list(feed.display or [DAY])
+    return [f"xxhash64({column_list(shown)})", f"struct({column_list(dict.fromkeys([*shown, *columns]))})"]
 
 
-def limit_per_day(rows: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows of each day; all of them if `limit` is 0.
-
-    Rows are chosen by a hash of their values, so a retried task and a second run choose the same.
-    """
-    if not limit:
+def limit_per_day(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The first `feed.limit` rows of each day by `limit_order`; all of them if the feed has no limit."""
+    if not feed.limit:
         return rows
-    return top_per_group(rows, [DAY], [F.xxhash64(*rows.columns)], limit).drop("position")
+    return top_per_group(rows, [DAY], list(map(F.expr, limit_order(feed, rows.columns))), feed.limit).drop("position")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daylake.concurrency import side_by_side
 from daylake.config import Feed, feeds_from_table, find_feed
 from daylake.days import DAY
+from daylake.feeds import SUBSCRIBER
 from daylake.functions.measures import filled_cells
 from daylake.operators.daily import rows_per_day
 from daylake.operators.inline import inline_table
@@ -124,11 +125,33 @@ def published_days(store: Store, feeds: Sequence[Feed]) -> DataFrame:
     return union_all([inline_table(store.spark, [], schema), *side_by_side(store.spark, summary, published)])
 
 
+def configured_view_days(store: Store, feeds: Sequence[Feed]) -> DataFrame:
+    """Per feed and day, what its presentation view shows under its configured name, and where the day is stored."""
+
+    def summary(feed: Feed) -> DataFrame:
+        rows, tables = store.spark.table(store.catalog.configured(feed.presentation_view)), store.feed_tables(feed)
+        targets = {day: store.target_of(tables.location(day)) for day in tables.partitions()}
+        places = inline_table(
+            store.spark,
+            [(feed.name, day, feed.presentation_view, target) for day, target in targets.items()],
+            f"feed string, {DAY} int, presentation_view string, target_folder string",
+        )
+        shown = rows.groupBy(DAY).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(SUBSCRIBER).alias("subscribers"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.sum(filled_cells(rows.columns)).alias("filled_cells"),
+        )
+        return places.join(shown, DAY).select(*places.columns, *shown.columns[1:])
+
+    return union_all(map(summary, feeds))
+
+
 def stored_day_tables(store: Store, feeds: Sequence[Feed]) -> DataFrame:
     """Every day table of the feeds, empty ones too, with its name and rows."""
     listed = [inline_table(store.spark, [], f"feed string, {DAY} int, day_table string, row_count bigint")]
     for feed in feeds:
-        tables = store.day_tables(feed.table_prefix)
+        tables = store.feed_tables(feed)
         if days := tables.partitions():
             name = F.concat_ws("_", F.lit(feed.table_prefix), DAY)
             counted = rows_per_day(tables.read(), days)

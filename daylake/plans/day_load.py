@@ -14,7 +14,7 @@ from daylake.config import Feed
 from daylake.days import DAY
 from daylake.errors import SettingsError
 from daylake.feeds import DATA_USAGE, usual_feed
-from daylake.operators.daily import days_in, first_files_per_day, limit_per_day
+from daylake.operators.daily import days_in, limit_per_day
 from daylake.operators.inline import inline_table
 from daylake.operators.projection import project
 from daylake.operators.union import union_all
@@ -34,12 +34,14 @@ def check_feed(feed: Feed, source: Source) -> None:
     """Fail before anything is written if the feed can't be loaded from this source."""
     if not feed.display:
         raise SettingsError(f"{feed.name} has no display columns")
+    if source.folders != feed.source_folders:
+        raise SettingsError(f"{source.table} wasn't opened with the source folders of {feed.name}")
     source.require([*feed.display, DAY])
 
 
 def plan_feed(store: Store, feed: Feed, days: Sequence[int], force: bool = False) -> LoadPlan:
     """What loading `days` would write and drop, given what the store holds. This changes nothing."""
-    stored = store.day_tables(feed.table_prefix).partitions()
+    stored = store.feed_tables(feed).partitions()
     return plan_load(days, stored, copied_days(store, feed), feed.retention, force)
 
 
@@ -51,7 +53,7 @@ class DayLoad:
         if not isinstance(source.schema[DAY].dataType, IntegralType):
             raise SettingsError(f"day tables need an integer {DAY}; {source.table} can only be appended")
         self.store, self.feed, self.source = store, feed, source
-        self.tables = store.day_tables(feed.table_prefix)
+        self.tables = store.feed_tables(feed)
         self.copies = store.copies(feed.view_prefix)
         self._published = feed.published(source.columns)
 
@@ -77,8 +79,6 @@ class DayLoad:
     def _load(self, days: frozenset[int], plan: LoadPlan, force: bool) -> None:
         copied = days & (plan.write_copies | plan.reuse_copies)
         finished = plan.reuse_copies & self.copies.ready_days()
-        if self.feed.source_folders:
-            self.source.reveal(days, self.feed.source_folders)
         self.create_views(copied - plan.drop_copies, replace=force)
         self.build_copies(copied - plan.drop_copies - finished)
         self.write_tables(days & plan.write_tables, from_copies=copied)
@@ -89,11 +89,12 @@ class DayLoad:
 
     def create_views(self, days: Collection[int], replace: bool = False) -> None:
         """Define each day's view on the source. One that exists is kept, unless it is to be replaced."""
+        self.source.reveal(days)
         catalog = self.store.catalog
         create = catalog.put_view if replace else catalog.add_view
 
         def create_view(day: Slice) -> None:
-            query = day.query(self.source, self._published, self.feed.limit)
+            query = day.query(self.source, self.feed, self._published)
             create(Layer.SLICES, day.view(self.feed.view_prefix), query)
 
         side_by_side(self.store.spark, create_view, map(Slice.day, days))
@@ -127,10 +128,7 @@ class DayLoad:
             self.tables.replace(union_all(parts), days, clustered=self.source.filed_by_day or not uncopied)
 
     def _source_rows(self, days: Collection[int], columns: Sequence[str]) -> DataFrame:
-        rows = self.source.read_days(days, columns)
-        if self.feed.limit and self.source.file_based:
-            rows = first_files_per_day(rows, self.feed.limit)
-        return limit_per_day(rows, self.feed.limit)
+        return limit_per_day(self.source.read_days(days, columns), self.feed)
 
 
 def store_rows(store: Store, feed: Feed, rows: DataFrame, days: Collection[int] | None = None) -> None:
@@ -138,8 +136,8 @@ def store_rows(store: Store, feed: Feed, rows: DataFrame, days: Collection[int]
 
     This replaces `days`, by default all days that occur in `rows`.
     """
-    limited = limit_per_day(project(rows, feed.stored(rows.columns)), feed.limit)
-    store.day_tables(feed.table_prefix).replace(limited, days)
+    limited = limit_per_day(project(rows, feed.stored(rows.columns)), feed)
+    store.feed_tables(feed).replace(limited, days)
     publish(store, feed)
 
 

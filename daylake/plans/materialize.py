@@ -32,6 +32,7 @@ SUBSCRIBER_LOOKUP = Layout(partition_by=(DAY,), distribute_by=(SUBSCRIBER,), loc
 def materialize_history(store: Store, feed: Feed, source: Source) -> DataFrame:
     """Copy the display columns of a feed's whole history in its layout, and return the stored rows."""
     check_feed(feed, source)
+    source.reveal()
     view, copies = f"{feed.view_prefix}_all", store.copies(feed.view_prefix)
     store.catalog.put_view(Layer.SLICES, view, f"SELECT {column_list(feed.display)} FROM {source.table}")
     copies.build(view, store.catalog.read(Layer.SLICES, view), feed.layout)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.concurrency import JOB_FAILURES
 from daylake.config import Feed
-from daylake.days import DAY, shift
+from daylake.days import DAY, month_days, shift
 from daylake.feeds import SUBSCRIPTIONS, digest, usual_feed
 from daylake.operators.union import union_labelled
 from daylake.plans.day_load import check_feed
-from daylake.plans.publish import publish_table
 from daylake.plans.slices import Slice
 from daylake.sources.feeds import Source, folder_source
 from daylake.store import Layer, Store
@@ -30,19 +30,21 @@ def rotate(store: Store, feed: Feed, source: Source, day: int, force: bool = Fal
     """Write the version of `day`, from the first of its month on, then drop the ones just before.
 
     The presentation view moves to the newest version once that is complete and before any is
-    dropped. A version that exists is written again only with `force`.
+    dropped. A version that exists is written again only with `force`. Versions are partitioned by day.
     """
     check_feed(feed, source)
     copies, catalog = store.copies(feed.view_prefix), store.catalog
     month, columns = Slice.month(day // 100), feed.stored(source.columns)
     month_view = month.view(feed.view_prefix)
-    catalog.put_view(Layer.SLICES, month_view, month.query(source, columns))
+    source.reveal(month_days(day // 100))
+    catalog.put_view(Layer.SLICES, month_view, month.query(source, feed, columns))
 
     if force or day not in copies.ready_days():
         to_date = catalog.read(Layer.SLICES, month_view).where(F.col(DAY) <= day)
-        copies.build(copies.day_view(day), to_date, feed.layout, taken_from=month_view)
-    newest = copies.day_view(max(copies.ready_days()))
-    publish_table(store, feed, catalog.name(Layer.COPIES, copy_name(newest)), copies.columns(newest))
+        by_day = replace(feed.layout, partition_by=tuple(dict.fromkeys([DAY, *feed.layout.partition_by])))
+        clustered = source.filed_by_day and by_day.partition_by == (DAY,)
+        copies.build(copies.day_view(day), to_date, by_day, month_view, clustered)
+    store.publish(feed, copy=copies.day_view(max(copies.ready_days())))
 
     replaced = [copies.day_view(shift(day, -back)) for back in range(1, REPLACED_VERSIONS + 1)]
     try:

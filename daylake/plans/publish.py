@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.catalog.registry import copy_states
-from daylake.concurrency import side_by_side
 from daylake.config import Feed
-from daylake.days import DAY, days_named, to_key
+from daylake.days import DAY, to_key
 from daylake.errors import StoreError
 from daylake.functions.days import name_suffix
 from daylake.quoting import column_list, identifier
 from daylake.sources.feeds import Source
 from daylake.store import Layer, Store
 from daylake.store.copies import copy_name
+from daylake.store.views import name_days
 
 log = logging.getLogger(__name__)
 
@@ -29,35 +29,23 @@ def publish(store: Store, feed: Feed) -> None:
     The day tables are partitions of one table, so the union view is one scan however many days there
     are, and a filter on the day prunes it.
     """
-    tables = store.day_tables(feed.table_prefix)
-    if not tables.columns:
+    if not store.feed_tables(feed).columns:
         raise StoreError(f"{feed.name} has no day table to publish")
-    publish_table(store, feed, tables.name, tables.columns)
-    name_day_tables(store, feed.table_prefix, tables.columns)
+    store.publish(feed)
     if store.catalog.exists(Layer.SEMANTIC, _boundary_view(feed)):
         _publish_boundary(store, feed)
 
 
-def publish_table(store: Store, feed: Feed, table: str, columns: Sequence[str]) -> None:
-    """Put the feed's two views over a table. A display column that was never stored shows as null."""
-    catalog, stored = store.catalog, {name.lower() for name in columns}
-    catalog.put_view(Layer.SEMANTIC, feed.name, f"SELECT {column_list(columns)} FROM {table}")
-    shown = ", ".join(
-        identifier(name) if name.lower() in stored else f"CAST(NULL AS string) AS {identifier(name)}"
-        for name in feed.published(columns)
-    )
-    catalog.put_view(Layer.PRESENT, feed.name, f"SELECT {shown} FROM {catalog.name(Layer.SEMANTIC, feed.name)}")
-
-
 def publish_history(store: Store, feed: Feed, source: Source) -> str:
     """Publish FEED_history: the day tables as tier 'hot', and all older source rows as 'cold'.
 
     The boundary is the oldest stored day. It stands in a view of its own that every `publish` renews,
     so a day that expires passes to the cold tier. Returns the history view's name.
     """
-    tables = store.day_tables(feed.table_prefix)
+    tables = store.feed_tables(feed)
     if not tables.partitions():
         raise StoreError(f"{feed.name} has no day table to take the boundary from")
+    source.reveal()
     _publish_boundary(store, feed)
     boundary = f"(SELECT {DAY} FROM {store.catalog.name(Layer.SEMANTIC, _boundary_view(feed))})"
     view, shown = f"{feed.name}_history", column_list(feed.published(source.columns))
@@ -75,25 +63,13 @@ def _boundary_view(feed: Feed) -> str:
 
 
 def _publish_boundary(store: Store, feed: Feed) -> None:
-    oldest = min(store.day_tables(feed.table_prefix).partitions(), default=to_key(date.max))
+    oldest = min(store.feed_tables(feed).partitions(), default=to_key(date.max))
     store.catalog.put_view(Layer.SEMANTIC, _boundary_view(feed), f"SELECT {oldest} AS {DAY}")
 
 
 def name_day_tables(store: Store, prefix: str, columns: Sequence[str]) -> None:
     """Let SQL read each stored day alone as PREFIX_yyyyMMdd, and withdraw the names of dropped days."""
-    tables, catalog = store.day_tables(prefix), store.catalog
-    stored, named = set(tables.partitions()), days_named(prefix, catalog.views(Layer.DAYS))
-    # A view keeps the columns that it was made with, so all are made again once there are others.
-    current = bool(named) and catalog.read(Layer.DAYS, f"{prefix}_{min(named)}").columns == list(columns)
-
-    def update(day: int) -> None:
-        if day in stored:
-            query = f"SELECT {column_list(columns)} FROM {tables.name} WHERE {DAY} = {day}"
-            catalog.put_view(Layer.DAYS, f"{prefix}_{day}", query)
-        else:
-            catalog.drop_view(Layer.DAYS, f"{prefix}_{day}")
-
-    side_by_side(store.spark, update, stored ^ named if current else stored | named)
+    name_days(store.catalog, prefix, store.day_tables(prefix), columns)
 
 
 def day_copy_states(registry: DataFrame, view_prefix: str) -> dict[int, str]:

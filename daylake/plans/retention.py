@@ -6,7 +6,6 @@ from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daylake.concurrency import side_by_side
 from daylake.config import Feed
@@ -16,7 +15,7 @@ from daylake.operators.daily import rows_per_day
 from daylake.operators.inline import inline_table
 from daylake.operators.union import union_labelled
 from daylake.plans.publish import publish
-from daylake.store import Layer, Store
+from daylake.store import Layer, Store, StoredTable
 
 
 def copied_days(store: Store, feed: Feed) -> set[int]:
@@ -31,17 +30,23 @@ def drop_days(store: Store, feed: Feed, copy_days: Collection[int], table_days:
     views = [copies.day_view(day) for day in copy_days]
     copies.drop(views)
     side_by_side(store.spark, lambda view: store.catalog.drop_view(Layer.SLICES, view), views)
-    store.day_tables(feed.table_prefix).drop(table_days)
+    store.feed_tables(feed).drop(table_days)
 
 
 def sweep(store: Store, feed: Feed, as_of: int) -> set[int]:
     """Apply the feed's retention as of a day and publish the rest. Returns the dropped day tables.
 
-    This changes metadata only: no row is read or written.
+    This changes metadata only: no row is read or written. A month copy keeps its newest version however
+    old that is, since the feed's views stand on it. A feed of which nothing is stored is left as it is.
     """
-    expired = feed.retention.expired_tables(store.day_tables(feed.table_prefix).partitions(), as_of)
-    drop_days(store, feed, feed.retention.expired_copies(copied_days(store, feed), as_of), expired)
-    publish(store, feed)
+    tables, copy_days = store.feed_tables(feed), copied_days(store, feed)
+    if feed.month_copy and (versions := store.copies(feed.view_prefix).ready_days()):
+        store.publish(feed, copy=store.copies(feed.view_prefix).day_view(max(versions)))
+        copy_days.discard(max(versions))
+    expired = feed.retention.expired_tables(tables.partitions(), as_of)
+    drop_days(store, feed, feed.retention.expired_copies(copy_days, as_of), expired)
+    if tables.columns and not feed.month_copy:
+        publish(store, feed)
     return expired
 
 
@@ -50,22 +55,27 @@ def expire_all_older(store: Store, feed: Feed, as_of: int) -> DataFrame:
 
     Returns each day that was stored, with its age and its rows before and after.
     """
-    tables = store.day_tables(feed.table_prefix)
-    before = rows_per_day(tables.read(), tables.partitions()).collect()
+    tables = store.feed_tables(feed)
+    before = _table_rows(tables).collect()
     dropped = sweep(store, replace(feed, retention=replace(feed.retention, lookback=None)), as_of)
     account = inline_table(
         store.spark,
         [(day, age(day, as_of), day in dropped, count) for day, count in before],
         f"{DAY} int, age_days int, dropped boolean, rows_before bigint",
     )
-    after = store.catalog.read(Layer.SEMANTIC, feed.name).groupBy(DAY).agg(F.count("*").alias("rows_after"))
+    after = _table_rows(tables).withColumnRenamed("row_count", "rows_after")
     return account.join(after, DAY, "left").withColumn("rows_after", or_zero("rows_after"))
 
 
 def holdings(store: Store, feed: Feed) -> DataFrame:
     """Every day copy (tier 'copy') and day table (tier 'table') of a feed, with its rows."""
-    tables, copies = store.day_tables(feed.table_prefix), store.copies(feed.view_prefix)
-    tiers = {"table": rows_per_day(tables.read(), tables.partitions())}
+    tables, copies = store.feed_tables(feed), store.copies(feed.view_prefix)
+    tiers = {"table": _table_rows(tables)}
     if days := copies.ready_days():
         tiers["copy"] = rows_per_day(copies.read_days(days), days)
     return union_labelled(tiers, label="tier")
+
+
+def _table_rows(tables: StoredTable) -> DataFrame:
+    rows = tables.read() if tables.columns else inline_table(tables.spark, [], f"{DAY} int")
+    return rows_per_day(rows, tables.partitions())

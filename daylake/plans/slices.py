@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DateType
 
+from daylake.config import Feed
 from daylake.days import DAY, month_days, parse_day, to_date
+from daylake.operators.daily import limit_order
 from daylake.quoting import column_list
 from daylake.sources.feeds import Source
 
@@ -36,12 +38,15 @@ class Slice:
     def view(self, prefix: str) -> str:
         return f"{prefix}_{self.suffix}"
 
-    def query(self, source: Source, columns: Sequence[str], limit: int = 0) -> str:
+    def query(self, source: Source, feed: Feed, columns: Sequence[str]) -> str:
         """The view's definition. The bounds have the day column's own type, so partitions are pruned."""
         first, last = (_bound(source, day) for day in (self.first, self.last))
         condition = f"{DAY} = {first}" if first == last else f"{DAY} BETWEEN {first} AND {last}"
-        capped = f" LIMIT {limit}" if limit else ""
-        return f"SELECT {column_list(columns)} FROM {source.table} WHERE {condition}{capped}"
+        rows = f"{source.table} WHERE {condition}"
+        if feed.limit:
+            place = f"row_number() OVER (PARTITION BY {DAY} ORDER BY {', '.join(limit_order(feed, columns))})"
+            rows = f"(SELECT *, {place} AS _place FROM {rows}) WHERE _place <= {feed.limit}"
+        return f"SELECT {column_list(columns)} FROM {rows}"
 
 
 def _bound(source: Source, day: int) -> str:

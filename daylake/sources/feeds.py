@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import threading
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -18,7 +19,7 @@ from daylake.errors import MissingSourceError, SettingsError
 from daylake.files import Files
 from daylake.operators.projection import project
 from daylake.quoting import identifier, string
-from daylake.sources.folders import register_folder
+from daylake.sources.folders import DAY_FOLDER, register_folder
 from daylake.sources.tables import table_path
 from daylake.store import Layer, Store
 from daylake.store.catalog import describe
@@ -26,28 +27,37 @@ from daylake.store.catalog import describe
 
 @dataclass(frozen=True)
 class Source:
-    """A catalog table or view that a feed is read from. `table` is its quoted name."""
+    """A catalog table or view that a feed is read from. `table` is its quoted name.
+
+    A table whose partitions are added `on_demand` gets to know the days that a read asks for, and of
+    these only the second-level `folders`, if there are any.
+    """
 
     spark: SparkSession
     table: str
     schema: StructType
     partitioned_by: tuple[str, ...]
     location: str | None
-    file_based: bool
+    folders: tuple[str, ...]
+    on_demand: bool
 
     @classmethod
-    def of(cls, spark: SparkSession, table: str) -> Source:
+    def of(cls, spark: SparkSession, table: str, folders: tuple[str, ...] = (), on_demand: bool = False) -> Source:
         """Look a table or view up in the catalog."""
         if not spark.catalog.tableExists(table):
             raise MissingSourceError(f"the source table {table} doesn't exist")
         details = describe(spark, table)
+        levels = tuple(details.get("partition_columns", ()))
+        if folders and (len(levels) != 2 or levels[0] != DAY):
+            raise SettingsError(f"{table} isn't partitioned by {DAY} and one more column")
         return cls(
             spark,
             table,
             schema=spark.table(table).schema,
-            partitioned_by=tuple(details.get("partition_columns", ())),
+            partitioned_by=levels,
             location=details.get("location"),
-            file_based=details.get("provider", "").lower() in ("parquet", "orc"),
+            folders=folders,
+            on_demand=bool(folders) or (on_demand and levels == (DAY,)),
         )
 
     @property
@@ -66,42 +76,56 @@ class Source:
             raise MissingSourceError(f"{self.table} has no column {', '.join(missing)}")
 
     def read(self) -> DataFrame:
+        """The rows of all days."""
+        self.reveal()
         return self.spark.table(self.table)
 
     def read_days(self, days: Iterable[int], columns: Iterable[str]) -> DataFrame:
         """The rows of some days, with `columns` and the day. Other days and columns aren't read."""
-        return project(self.read().where(F.col(DAY).isin(sorted(days))), dict.fromkeys([*columns, DAY]))
+        self.reveal(days := sorted(days))
+        return project(self.spark.table(self.table).where(F.col(DAY).isin(days)), dict.fromkeys([*columns, DAY]))
 
-    def reveal(self, days: Iterable[int], folders: Collection[str]) -> None:
-        """Make the named second-level folders of some days known to the table.
+    def reveal(self, days: Container[int] | None = None) -> None:
+        """Make some days, or all, known to a table that gets them on demand. Do so before a view reads them.
 
-        Only these days are listed, where repairing the table would list its whole history. A folder
-        that doesn't exist is passed over, so nothing is ever created in the source.
+        Only the files of these days are ever listed, where repairing the table would list its whole
+        history. A folder that doesn't exist is passed over, so nothing is created in the source.
         """
-        if len(self.partitioned_by) != 2 or self.partitioned_by[0] != DAY:
-            raise SettingsError(f"{self.table} isn't partitioned by {DAY} and one more column")
-        level, files = self.partitioned_by[1], Files(self.spark)
-
-        def partitions(day: int) -> list[str]:
-            found = {unquote(name) for name in files.names(f"{self.location}/{DAY}={day}")}
+        if not self.on_demand:
+            return
+        files = Files(self.spark)
+
+        def partitions(day: str) -> list[str]:
+            if not self.folders:
+                return [f"PARTITION ({DAY} = '{day}')"]
+            level, found = self.partitioned_by[1], map(unquote, files.names(f"{self.location}/{DAY}={day}"))
+            wanted = {f"{level}={value}": value for value in self.folders}
             return [
-                f"PARTITION ({DAY} = {day}, {identifier(level)} = {string(value)})"
-                for value in folders
-                if f"{level}={value}" in found
+                f"PARTITION ({DAY} = '{day}', {identifier(level)} = {string(wanted[name])})"
+                for name in found
+                if name in wanted
             ]
 
-        if specs := [spec for specs in side_by_side(self.spark, partitions, days) for spec in specs]:
+        present = (match[1] for name in files.names(self.location) if (match := re.fullmatch(DAY_FOLDER, name)))
+        due = [day for day in present if days is None or int(day.replace("-", "")) in days]
+        if specs := [spec for specs in side_by_side(self.spark, partitions, due) for spec in specs]:
             self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(specs)}")
-        self.spark.catalog.refreshTable(self.table)
+            self.spark.catalog.refreshTable(self.table)
 
 
 # Finds a feed's source, or raises MissingSourceError.
 Sources = Callable[[Feed], Source]
 
 
-def database_sources(spark: SparkSession, database: str) -> Sources:
-    """The tables of a catalog database."""
-    return lambda feed: Source.of(spark, identifier(*database.split("."), feed.source))
+def database_sources(spark: SparkSession, database: str | None = None) -> Sources:
+    """Catalog tables: in each feed's own source database, or else in `database`."""
+
+    def source(feed: Feed) -> Source:
+        if not (found_in := feed.source_database or database):
+            raise SettingsError(f"{feed.name} has no source database, and the run names none")
+        return Source.of(spark, identifier(*found_in.split("."), feed.source), feed.source_folders)
+
+    return source
 
 
 def folder_sources(store: Store, data_dir: str) -> Sources:
@@ -110,12 +134,15 @@ def folder_sources(store: Store, data_dir: str) -> Sources:
 
     def source(feed: Feed) -> Source:
         with locks.setdefault(feed.source, threading.Lock()):
-            return folder_source(store, data_dir, feed.source, find_partitions=not feed.source_folders)
+            return folder_source(store, data_dir, feed.source, feed.source_folders)
 
     return source
 
 
-def folder_source(store: Store, data_dir: str, name: str, find_partitions: bool = True) -> Source:
+def folder_source(store: Store, data_dir: str, name: str, folders: tuple[str, ...] = ()) -> Source:
     """One table of a data folder, registered in place."""
-    register_folder(store, table_path(data_dir, name), name=name, find_partitions=find_partitions)
-    return Source.of(store.spark, store.catalog.name(Layer.SOURCE, name))
+    register_folder(store, table_path(data_dir, name), name=name, find_partitions=False)
+    source = Source.of(store.spark, store.catalog.name(Layer.SOURCE, name), folders, on_demand=True)
+    if source.partitioned_by and not source.on_demand:
+        store.spark.catalog.recoverPartitions(source.table)
+    return source

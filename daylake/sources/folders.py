@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import logging
 import re
+from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daylake.days import DAY
 from daylake.errors import MissingSourceError, SettingsError
 from daylake.files import Files
-from daylake.sources.text import TextFormat
+from daylake.quoting import identifier
+from daylake.sources.text import BLANK_LINE, TextFormat
 from daylake.store import Layer, Store
-from daylake.store.catalog import add_missing_columns, describe
+from daylake.store.catalog import add_missing_columns, create_parquet_table, describe
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv", "text")
+DAY_FOLDER = rf"{DAY}=([0-9]+|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})"
+
+# The table property with the time of the newest file whose footer was read, and a hash of all their paths.
+_FOOTERS_READ = "daylake.footers_read"
 
 
 class Registration(StrEnum):
@@ -62,15 +70,23 @@ def register_folder(
         log.warning("%s is left as it is: registering wasn't confirmed", folder)
         return Registration.UNCONFIRMED
 
-    spark, folder = store.spark, store.files.qualify(folder)
-    table = store.catalog.name(Layer.SOURCE, name or table_name(folder))
-    known = spark.catalog.tableExists(table)
+    spark, folder, name = store.spark, store.files.qualify(folder), name or table_name(folder)
+    is_parquet = file_format.lower() == "parquet"
+    suffixes = [""] if is_parquet else ["_lines", "_fields"]
+    *_, table = tables = [store.catalog.name(Layer.SOURCE, name + suffix) for suffix in suffixes]
+    known = store.catalog.exists(Layer.SOURCE, name)
     if known:
-        spark.catalog.refreshTable(table)
-    elif file_format.lower() == "parquet":
-        spark.catalog.createTable(table, folder, "parquet")
+        for each in tables:
+            spark.catalog.refreshTable(each)
+    elif is_parquet:
+        _create_parquet_table(store, table, folder)
     else:
-        spark.catalog.createTable(table, folder, "csv", text.schema(spark, folder), **text.options())
+        schema, lines = text.schema(spark, folder), tables[0]
+        spark.catalog.createTable(table, folder, "csv", schema, **text.options())
+        spark.catalog.createTable(lines, folder, "text", lineSep="\n")
+        levels = "".join(f", {identifier(level)}" for level in spark.table(lines).columns[1:])
+        blanks = f"SELECT {text.fields(schema)}{levels} FROM {lines} WHERE {BLANK_LINE}"
+        store.catalog.add_view(Layer.SOURCE, name, f"SELECT * FROM {table} UNION ALL {blanks}")
 
     details = describe(spark, table)
     if store.files.qualify(details["location"]) != folder:
@@ -85,8 +101,38 @@ def publish_folder(store: Store, folder: str, file_format: str = "parquet", text
     outcome = register_folder(store, folder, file_format, text)
     table, view = store.catalog.name(Layer.SOURCE, table_name(folder)), f"vw_{table_name(folder)}"
     if file_format.lower() == "parquet":
-        # Registering takes the columns from one file, and a refresh never looks at them again.
-        add_missing_columns(store.spark, table, store.spark.read.parquet(folder, mergeSchema=True).schema)
+        _add_new_columns(store.spark, table, folder)
     store.catalog.put_view(Layer.PRESENT, view, f"SELECT * FROM {table}")
     log.info("%s %s and published as %s", folder, outcome, view)
     return view
+
+
+def _create_parquet_table(store: Store, table: str, folder: str) -> None:
+    """A folder of days takes its columns from the newest day with files, so that its history isn't listed."""
+    for day in reversed([name for name in store.files.names(folder) if re.fullmatch(DAY_FOLDER, name)]):
+        inner = [day]
+        while names := [name for name in store.files.names("/".join([folder, *inner])) if name[0] not in "._"]:
+            if "=" not in names[0]:
+                schema = store.spark.read.option("basePath", folder).parquet(f"{folder}/{day}").schema
+                create_parquet_table(store.spark, table, schema, [name.partition("=")[0] for name in inner], folder)
+                return
+            inner.append(names[0])
+    store.spark.catalog.createTable(table, folder, "parquet")
+
+
+def _add_new_columns(spark: SparkSession, table: str, folder: str) -> None:
+    """Registering takes the columns from one file, and a refresh never looks at them again.
+
+    Only the footers of files newer than those read before are opened, unless the older files have changed.
+    """
+    since, known = map(int, describe(spark, table).get("table_properties", {}).get(_FOOTERS_READ, "0 0").split())
+    written, path = F.unix_millis("modificationTime"), F.xxhash64("path")
+    summary = F.max(written), F.bit_xor(path), F.bit_xor(F.when(written <= since, path))
+    newest, all_paths, older_paths = list_files(spark, folder, "*").agg(*summary).first()
+    if all_paths in (known, None):
+        return
+    reader = spark.read.options(mergeSchema=True, timeZone="UTC")
+    if older_paths == known:
+        reader = reader.option("modifiedAfter", f"{datetime.fromtimestamp(since // 1000, UTC):%Y-%m-%dT%H:%M:%S}")
+    add_missing_columns(spark, table, reader.parquet(folder).schema)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_FOOTERS_READ}' = '{newest} {all_paths}')")

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daylake.errors import MissingSourceError
+from daylake.quoting import string
+
+# The lines that Spark's CSV reader skips although they aren't empty.
+BLANK_LINE = r"value RLIKE r'\A[\x00-\x20]+\z'"
 
 
 @dataclass(frozen=True)
@@ -20,14 +24,15 @@ class TextFormat:
     and lines starting with # are ignored. Empty and missing fields are null, surplus ones are dropped.
 
     Without `columns`, the names are those of the header, trimmed, or else c0, c1, ... for as many
-    fields as most lines have. With `split_files` several tasks share one large file; Spark then also
-    ignores lines that hold nothing but white space.
+    fields as most lines have.
+
+    Large files are split over tasks. Spark's CSV reader drops each file's header then, but also lines of
+    nothing but blanks, so a text reader picks each `BLANK_LINE` up and `fields` makes its row.
     """
 
     delimiter: str = ","
     header: bool = True
     columns: tuple[str, ...] = ()
-    split_files: bool = False
 
     def options(self) -> dict[str, str]:
         """The options that make Spark's CSV reader read this format."""
@@ -39,9 +44,13 @@ class TextFormat:
             "comment": "#",
             "lineSep": "\n",
             "mode": "PERMISSIVE",
-            "multiLine": str(not self.split_files).lower(),
         }
 
+    def fields(self, schema: StructType) -> str:
+        """The SQL expression that cuts the line `value` into the columns of `schema`."""
+        options = ", ".join(f"{string(name)}, {string(value)}" for name, value in self.options().items())
+        return f"inline(array(from_csv(value, {string(schema.toDDL())}, map({options}))))"
+
     def schema(self, spark: SparkSession, folder: str) -> StructType:
         return StructType([StructField(name, StringType()) for name in self.columns or self._names(spark, folder)])
 

@@ -90,11 +90,12 @@ def add_missing_columns(spark: SparkSession, table: str, schema: StructType) ->
 class Catalog:
     """Names and views. Every table in these databases is external, so no DDL ever deletes data."""
 
-    def __init__(self, spark: SparkSession, files: Files, prefix: str, root: str) -> None:
+    def __init__(self, spark: SparkSession, files: Files, prefix: str, root: str, database_prefix: str) -> None:
         self._spark = spark
         self._files = files
         self._prefix = prefix.lower()
         self._root = root
+        self._database_prefix = database_prefix
         self._created: set[Layer] = set()
 
     def database(self, layer: Layer) -> str:
@@ -113,6 +114,22 @@ class Catalog:
         """The object's quoted name, for use in SQL."""
         return identifier(self.database(layer), name)
 
+    def configured(self, path: str) -> str:
+        """The quoted name for a view that settings call DATABASE.VIEW. A missing database is created.
+
+        The catalog has one level of databases, so further dots become underscores.
+        """
+        *levels, view = map(checked_name, path.split("."))
+        if not levels:
+            raise SettingsError(f"the view name {path!r} lacks its database")
+        database = (self._database_prefix + "_".join(levels)).lower()
+        for layer in Layer:
+            if database == f"{self._prefix}_{layer}":
+                return self.name(layer, view)
+        folder = string(f"{self._root}/databases/{database}")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {folder}")
+        return identifier(database, view)
+
     def exists(self, layer: Layer, name: str) -> bool:
         return self._spark.catalog.tableExists(self.name(layer, name))
 
@@ -138,13 +155,17 @@ class Catalog:
         self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(layer, name)} AS {query}")
 
     def put_view(self, layer: Layer, name: str, query: str) -> None:
-        """Create or replace a view.
+        """Create or replace a view."""
+        self.define(self.name(layer, name), query)
+
+    def define(self, view: str, query: str) -> None:
+        """Create or replace the view with this quoted name.
 
         CREATE OR REPLACE drops the old view first, and a query in that instant would fail.
         ALTER VIEW changes it in one step.
         """
-        verb = "ALTER" if self.exists(layer, name) else "CREATE"
-        self._spark.sql(f"{verb} VIEW {self.name(layer, name)} AS {query}")
+        verb = "ALTER" if self._spark.catalog.tableExists(view) else "CREATE"
+        self._spark.sql(f"{verb} VIEW {view} AS {query}")
 
     def drop_view(self, layer: Layer, name: str) -> None:
         self._spark.sql(f"DROP VIEW IF EXISTS {self.name(layer, name)}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
@@ -127,6 +127,13 @@ class Copies:
         """The days whose view can be replaced by its copy for `columns`."""
         return self.days_among(view for view in self._entries if self.can_replace(view, columns))
 
+    def written_together(self) -> list[list[str]]:
+        """The views with a ready copy, by the write that holds them. Only day views share one."""
+        by_write = defaultdict(list)
+        for view in self.ready():
+            by_write[write_of(self._entries[view].part)].append(view)
+        return list(by_write.values())
+
     def location(self, view: str) -> str:
         return f"{self._folder.path}/{self._ready_entry(view).part}"
 
@@ -143,14 +150,20 @@ class Copies:
     def read_days(self, days: Iterable[int]) -> DataFrame:
         return self.read(map(self.day_view, days))
 
-    def build(self, view: str, rows: DataFrame, layout: Layout, taken_from: str | None = None) -> None:
+    def build(
+        self, view: str, rows: DataFrame, layout: Layout, taken_from: str | None = None, clustered: bool = False
+    ) -> None:
         """Store `rows` as the copy of a view. An earlier copy is replaced only if that succeeds."""
         write = self._folder.new_write()
-        self._build(write, [Copy.begin(view, write, taken_from)], rows, layout, clustered=False)
-
-    def rebuild(self, view: str, rows: DataFrame) -> None:
-        """Replace a copy's rows and keep its layout."""
-        self.build(view, rows, self._shape(view).layout, self._entries[view].taken_from)
+        self._build(write, [Copy.begin(view, write, taken_from)], rows, layout, clustered)
+
+    def rebuild(self, views: Sequence[str], rows: DataFrame) -> None:
+        """Replace the rows of copies that were `written_together`, and keep their layout."""
+        entry, layout = self._ready_entry(views[0]), self._shape(views[0]).layout
+        if entry.part == write_of(entry.part):
+            self.build(entry.view, rows, layout, entry.taken_from)
+        else:
+            self.build_days(self.days_among(views), rows, layout)
 
     def build_days(self, days: Collection[int], rows: DataFrame, layout: Layout, clustered: bool = False) -> None:
         """Store the copies of several day views in one pass. `rows` holds only these days."""

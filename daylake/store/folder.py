@@ -18,7 +18,7 @@ from collections.abc import Collection, Iterable
 from datetime import timedelta
 from typing import Any
 
-from daylake.errors import StoreError
+from daylake.errors import OvertakenError
 from daylake.files import Files
 
 log = logging.getLogger(__name__)
@@ -37,10 +37,19 @@ class IndexedFolder:
         self.path = path
         self._files = files
         self._reader_grace = reader_grace
-        self.version = self._newest_version()
-        stored = json.loads(files.read_text(self._index_file(self.version))) if self.version else {}
-        self.index: dict[str, Any] = stored.get("index", {})
-        self._retired: dict[str, float] = stored.get("retired", {})
+        self.version = 0
+        self.index: dict[str, Any] = {}
+        self._retired: dict[str, float] = {}
+        self.reload()
+
+    def reload(self) -> bool:
+        """Read the newest index, and say whether it is another than before."""
+        newest = self._newest_version()
+        if newest == self.version:
+            return False
+        stored = json.loads(self._files.read_text(self._index_file(newest)))
+        self.version, self.index, self._retired = newest, stored["index"], stored["retired"]
+        return True
 
     def new_write(self) -> str:
         """Reserve a subfolder for a write and return its name."""
@@ -63,14 +72,14 @@ class IndexedFolder:
 
     def remove_retired(self, in_use: Collection[str]) -> None:
         """Remove the retired parts that this run wrote and that no query can still be reading."""
-        waiting = self._being_read()
+        waiting = self.being_read()
         due, self._retired = self._retired.keys() - waiting.keys(), waiting
         needed = {write_of(part) for part in (*in_use, *waiting)}
         self._remove({part if write_of(part) in needed else write_of(part) for part in due})
 
     def remove_unused(self, in_use: Collection[str], wait_for_readers: bool) -> None:
         """Remove all that this run wrote besides `in_use`, unfinished writes included."""
-        self._remove(self._unused({*in_use, *(self._being_read() if wait_for_readers else ())}))
+        self._remove(self._unused({*in_use, *(self.being_read() if wait_for_readers else ())}))
 
     def leftovers(self, in_use: Collection[str], removable_only: bool) -> list[str]:
         """The folders besides `in_use`: replaced, expired or never finished.
@@ -78,11 +87,12 @@ class IndexedFolder:
         A folder isn't removable while a query may be reading it or a job may be writing it. Only a write
         that started from the current index can still be committed.
         """
-        parts = self._unused({*in_use, *(self._being_read() if removable_only else ())})
+        parts = self._unused({*in_use, *(self.being_read() if removable_only else ())})
         in_progress = f"{WRITE}{self.version}_"
         return [f"{self.path}/{part}" for part in parts if not (removable_only and part.startswith(in_progress))]
 
-    def _being_read(self) -> dict[str, float]:
+    def being_read(self) -> dict[str, float]:
+        """The retired parts that running queries may still need, with the time of their retirement."""
         earliest = time.time() - self._reader_grace.total_seconds()
         return {part: since for part, since in self._retired.items() if since > earliest}
 
@@ -107,7 +117,7 @@ class IndexedFolder:
 
     def _require_current(self) -> None:
         if self._newest_version() != self.version:
-            raise StoreError(f"another run has changed {self.path}; start this one again")
+            raise OvertakenError(f"another run has changed {self.path}; start this one again")
 
     def _index_file(self, version: int) -> str:
         return f"{self.path}/_index/{version:010d}.json"

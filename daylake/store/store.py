@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
+from dataclasses import asdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daylake.concurrency import side_by_side
+from daylake.config import Feed
 from daylake.days import DAY
+from daylake.errors import SettingsError
 from daylake.files import Files, shared_folder, unique_name
 from daylake.operators.inline import inline_table
 from daylake.store.catalog import Catalog, Layer, checked_name
@@ -16,12 +21,16 @@ from daylake.store.copies import READY, Copies, copy_name
 from daylake.store.folder import IndexedFolder
 from daylake.store.job_log import JobLog
 from daylake.store.table import StoredTable
+from daylake.store.views import Publication, define_views, name_days
 
 REGISTRY_SCHEMA = (
     "reflection_id string, reflection_name string, status string, "
     "dataset_name string, created_ts timestamp_ntz, size_bytes bigint"
 )
 
+# The store's folders for the feeds' target folders and for the records of their views.
+_TARGETS, _PUBLICATIONS = "targets", "publications"
+
 
 class Store:
     """Everything the jobs keep. The folder is the record; catalog entries are derived from it.
@@ -29,6 +38,9 @@ class Store:
     Files that a change leaves unused stay for `reader_grace`, so that running queries can finish.
     The store deletes only folders that it wrote in the same run. Those of earlier runs leave the
     tables and views all the same, and `leftovers` lists them for whoever owns the storage.
+
+    Opening a store gives the catalog the published feeds' views that it lacks. `database_prefix` is put
+    before the databases of view names from the feeds' settings, to keep a trial apart from production.
     """
 
     def __init__(
@@ -37,38 +49,47 @@ class Store:
         root: str,
         name: str = "daylake",
         reader_grace: timedelta = timedelta(hours=1),
-        files: Files | None = None,
+        database_prefix: str = "",
     ) -> None:
         self.spark = spark
         self.name = checked_name(name)
-        self.files = files or Files(spark)
+        self.files = Files(spark)
         self.root = self.files.qualify(root)
         self.run = unique_name("run")
-        self.catalog = Catalog(spark, self.files, name, self.root)
+        self.catalog = Catalog(spark, self.files, name, self.root, database_prefix)
         self.job_log = JobLog(spark, self.files, f"{self.root}/jobs")
         self._reader_grace = reader_grace
         self._tables: dict[tuple[Layer, str], StoredTable] = {}
         self._copies: dict[str, Copies] = {}
         self._opening = threading.Lock()
+        side_by_side(spark, self._restore_views, self.files.names(f"{self.root}/{_PUBLICATIONS}"))
 
     @classmethod
     def scratch(cls, spark: SparkSession, reader_grace: timedelta = timedelta()) -> Store:
         """A new, empty store in the cluster's shared working folder, for a trial or a one-off."""
         name = f"daylake_{uuid.uuid4().hex[:12]}"
-        return cls(spark, f"{shared_folder(spark)}/{name}", name, reader_grace)
+        return cls(spark, f"{shared_folder(spark)}/{name}", name, reader_grace, f"{name}_")
+
+    def table(self, layer: Layer, name: str, key: str = DAY, target: str | None = None) -> StoredTable:
+        """Open a table, which comes to exist with its first write.
 
-    def table(self, layer: Layer, name: str, key: str = DAY) -> StoredTable:
-        """Open a table, which comes to exist with its first write. `key` partitions a new one."""
+        A new one is partitioned by `key` and put below the `target` folder, if one is given.
+        """
         with self._opening:
             if (layer, name) not in self._tables:
-                folder, table = self._folder(layer, name), self.catalog.name(layer, name)
-                self._tables[layer, name] = StoredTable(self.spark, self.files, folder, table, key, self.run)
+                folder = IndexedFolder(self.files, self._table_folder(layer, name, target), self._reader_grace)
+                table = StoredTable(self.spark, self.files, folder, self.catalog, layer, name, key, self.run)
+                self._tables[layer, name] = table
             return self._tables[layer, name]
 
     def day_tables(self, prefix: str) -> StoredTable:
-        """A feed's day tables. Day table PREFIX_yyyyMMdd is partition yyyyMMdd of table PREFIX."""
+        """Day table PREFIX_yyyyMMdd is partition yyyyMMdd of table PREFIX."""
         return self.table(Layer.DAYS, prefix)
 
+    def feed_tables(self, feed: Feed) -> StoredTable:
+        """A feed's day tables. They stay where they were first stored, even if its target folder changes."""
+        return self.table(Layer.DAYS, feed.table_prefix, target=feed.target_folder)
+
     def copies(self, view_prefix: str) -> Copies:
         """The copies of one feed's views."""
         with self._opening:
@@ -86,6 +107,17 @@ class Store:
     def all_copies(self) -> list[Copies]:
         return [self.copies(prefix) for prefix in self.names(Layer.COPIES)]
 
+    def publish(self, feed: Feed, copy: str | None = None) -> None:
+        """Put a feed's views over its day tables, or over the copy of one of its views, and record that."""
+        prefix, shown = feed.view_prefix if copy else feed.table_prefix, list(feed.display or ())
+        publication = Publication(
+            feed.name, prefix, copy, None if feed.all_columns else shown, feed.union_view, feed.presentation_view
+        )
+        self._define_views(publication)
+        record = self._folder(_PUBLICATIONS, feed.name)
+        if record.index != asdict(publication):
+            record.commit(asdict(publication), given_up=())
+
     def presentation(self, feed: str) -> DataFrame:
         """What analysts see of a feed."""
         return self.catalog.read(Layer.PRESENT, feed)
@@ -93,9 +125,14 @@ class Store:
     def location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{checked_name(name)}"
 
+    def target_of(self, location: str) -> str | None:
+        """The target folder that a location lies in, if any."""
+        below, target, *_ = location.removeprefix(f"{self.root}/").split("/")
+        return target if below == _TARGETS else None
+
     def names(self, layer: Layer) -> list[str]:
         """The tables, or view prefixes, that have a folder in a layer."""
-        return self.files.names(f"{self.root}/{layer}")
+        return sorted(name for parent in self._parents(layer) for name in self.files.names(parent))
 
     def registry(self) -> DataFrame:
         """Every copy with its status, in the shape that `daylake.catalog.registry` takes."""
@@ -118,5 +155,29 @@ class Store:
         holders = *self.all_tables(), *self.all_copies()
         return sorted(folder for holder in holders for folder in holder.leftovers(removable_only))
 
-    def _folder(self, layer: Layer, name: str) -> IndexedFolder:
+    def _restore_views(self, feed: str) -> None:
+        if not self.catalog.exists(Layer.PRESENT, feed) and (recorded := self._folder(_PUBLICATIONS, feed).index):
+            self._define_views(Publication(**recorded))
+
+    def _define_views(self, publication: Publication) -> None:
+        if publication.copy:
+            columns = self.copies(publication.prefix).columns(publication.copy)
+            copy = self.catalog.name(Layer.COPIES, copy_name(publication.copy))
+            define_views(self.catalog, publication, copy, columns)
+        else:
+            tables = self.day_tables(publication.prefix)
+            define_views(self.catalog, publication, tables.name, tables.columns)
+            name_days(self.catalog, publication.prefix, tables, tables.columns)
+
+    def _parents(self, layer: Layer) -> list[str]:
+        targets = self.files.names(f"{self.root}/{_TARGETS}") if layer == Layer.DAYS else []
+        return [f"{self.root}/{layer}", *(f"{self.root}/{_TARGETS}/{target}" for target in targets)]
+
+    def _table_folder(self, layer: Layer, name: str, target: str | None) -> str:
+        if target and not re.fullmatch(r"\w[\w.-]*", target):
+            raise SettingsError(f"{target!r} isn't a usable target folder")
+        existing = filter(self.files.exists, (f"{parent}/{checked_name(name)}" for parent in self._parents(layer)))
+        return next(existing, self.location(f"{_TARGETS}/{target}" if target else layer, name))
+
+    def _folder(self, layer: str, name: str) -> IndexedFolder:
         return IndexedFolder(self.files, self.location(layer, name), self._reader_grace)

@@ -1,33 +1,36 @@
-"""A partitioned Parquet table whose partitions are swapped whole.
+"""A partitioned Parquet table that changes in single steps and never moves a file.
 
 A feed's day tables are the partitions of one such table. Any number of days are written by a single
-Spark job into a new folder; then each partition of the external catalog table is pointed at its new
-files. A reader sees a replaced day as it was or as it is, never half of it.
+Spark job into a new folder, which is added in place to an external table that has the write as its
+second partition level. SQL reads a view on that table which picks the writes in use. Altering the view
+shows a change, so a reader sees all days of a replacement or an append, or none of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, field, replace
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daylake.concurrency import side_by_side
-from daylake.errors import StoreError
+from daylake.errors import OvertakenError, StoreError
 from daylake.files import Files
 from daylake.operators.projection import project
-from daylake.quoting import identifier, string
-from daylake.store.catalog import add_missing_columns, create_parquet_table, describe
+from daylake.quoting import column_list, identifier, string
+from daylake.store.catalog import Catalog, Layer, add_missing_columns, create_parquet_table
 from daylake.store.folder import IndexedFolder
 
 Key = int | date
+Result = TypeVar("Result")
 
-# The table property that says which version of the index the catalog's partitions reflect.
-INDEX_VERSION = "daylake.index_version"
+# The second partition column: the version that added a write, then the write's name.
+WRITE_LABEL = "_write"
+ATTEMPTS = 5
 
 
 def _parse_key(text: str) -> Key:
@@ -36,13 +39,17 @@ def _parse_key(text: str) -> Key:
     return date.fromisoformat(value) if value.count("-") == 2 else int(value)
 
 
-@dataclass(frozen=True)
-class Partition:
-    """The write that holds a partition's files and the run that made it."""
+class Addition(NamedTuple):
+    """A write that has files in a partition, the index version that added it and the run that made it."""
 
     write: str
+    version: int
     run: str
 
+    @property
+    def label(self) -> str:
+        return f"{self.version:010d}_{self.write}"
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -65,37 +72,59 @@ class Batch:
 class _State:
     key: str
     schema: StructType = field(default_factory=StructType)
-    partitions: dict[Key, Partition] = field(default_factory=dict)
+    partitions: dict[Key, list[Addition]] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
-    last_append: str | None = None
 
     @classmethod
     def from_index(cls, index: dict[str, Any]) -> _State:
-        partitions = {_parse_key(key): Partition(**entry) for key, entry in index["partitions"].items()}
+        partitions = {_parse_key(key): list(map(Addition._make, added)) for key, added in index["partitions"].items()}
         return cls(**index | {"schema": StructType.fromJson(index["schema"]), "partitions": partitions})
 
     def to_index(self) -> dict[str, Any]:
-        partitions = {str(key): asdict(entry) for key, entry in self.partitions.items()}
+        partitions = {str(key): added for key, added in self.partitions.items()}
         return vars(self) | {"schema": self.schema.jsonValue(), "partitions": partitions}
 
-    def part(self, key: Key) -> str:
-        return f"{self.partitions[key].write}/{self.key}={key}"
+    def part(self, key: Key, label: str) -> str:
+        return f"{label.partition('_')[2]}/{self.key}={key}"
+
+    def labels(self) -> set[tuple[Key, str]]:
+        return {(key, addition.label) for key, added in self.partitions.items() for addition in added}
 
     def parts(self) -> set[str]:
-        """The folders in use. An append whose files are still being moved is in use as a whole."""
-        return {*map(self.part, self.partitions), *([self.last_append] if self.last_append else [])}
+        return {self.part(*labelled) for labelled in self.labels()}
 
+    def in_use(self) -> str:
+        """The condition that picks each partition's writes from its last replacement on."""
+        if not self.partitions:
+            return f"{WRITE_LABEL} IS NULL"
+        newest = max(added[-1].version for added in self.partitions.values())
+        since = ", ".join(f"'{key}', '{added[0].version:010d}'" for key, added in self.partitions.items())
+        return f"{WRITE_LABEL} >= map({since})[string({identifier(self.key)})] AND {WRITE_LABEL} < '{newest + 1:010d}'"
 
-class StoredTable:
-    """A table partitioned by one integer or date column, `key`. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, files: Files, folder: IndexedFolder, name: str, key: str, run: str) -> None:
+class StoredTable:
+    """A table partitioned by one integer or date column, `key`. Of two writers at once, the later is refused."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Files,
+        folder: IndexedFolder,
+        catalog: Catalog,
+        layer: Layer,
+        name: str,
+        key: str,
+        run: str,
+    ) -> None:
         self._state = _State.from_index(folder.index) if folder.index else _State(key)
-        self.name = name
+        self.name = catalog.name(layer, name)
         self.key = self._state.key
         self.spark = spark
         self._files = files
         self._folder = folder
+        self._catalog = catalog
+        self._all_writes = catalog.name(layer, f"{name}_writes")
+        self._registered: set[tuple[Key, str]] = set()
         self._run = run
         if self.columns:
             self._resume()
@@ -109,39 +138,52 @@ class StoredTable:
         """The stored partitions, empty ones included."""
         return sorted(self._state.partitions)
 
+    def locations(self, key: Key) -> list[str]:
+        """Plain Parquet folders with the partition's rows, without the key column: one more for every append."""
+        return [self._location(key, addition.label) for addition in self._state.partitions[key]]
+
     def location(self, key: Key) -> str:
-        """A plain Parquet folder with the partition's rows, without the key column."""
-        return f"{self._folder.path}/{self._state.part(key)}"
+        """The folder of the write that created or last replaced the partition."""
+        return self.locations(key)[0]
 
     def stored_by(self, key: Key) -> str:
         """The run that stored a partition. Run names sort by their start."""
-        return self._state.partitions[key].run
+        return self._state.partitions[key][0].run
 
     def has_taken(self, batch: Batch) -> bool:
         return self._state.last_batches.get(batch.stream, -1) >= batch.number
 
     def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
-        """The rows of some partitions, or of all, with the columns in their written order."""
+        """The rows that some partitions, or all, have now, with the columns in their written order."""
         if not self.columns:
             raise StoreError(f"nothing is stored in {self.name} yet")
-        rows = project(self.spark.table(self.name), self.columns)
+        rows = project(self.spark.table(self._all_writes).where(self._state.in_use()), self.columns)
         return rows if keys is None else rows.where(F.col(self.key).isin(list(keys)))
 
     def written_columns(self) -> dict[Key, list[str]]:
         """The columns in the files of each partition that has any, as their footers list them."""
 
         def footer_columns(key: Key) -> list[str]:
-            if not self._files.names(self.location(key)):
-                return []
-            return self.spark.read.parquet(self.location(key), mergeSchema=True).columns
+            filled = list(filter(self._files.names, self.locations(key)))
+            return self.spark.read.parquet(*filled, mergeSchema=True).columns if filled else []
 
         keys = self.partitions()
         found = zip(keys, side_by_side(self.spark, footer_columns, keys), strict=True)
         return {key: columns for key, columns in found if columns}
 
+    def beside_others(self, change: Callable[[], Result]) -> Result:
+        """Make a change to the table as other runs have left it, and start over if one gets in between."""
+        for _ in range(ATTEMPTS - 1):
+            self._catch_up()
+            try:
+                return change()
+            except OvertakenError:
+                continue
+        self._catch_up()
+        return change()
+
     def declare(self, schema: StructType) -> None:
         """Create the table, or add the columns it lacks, so that it can be read before any row is written."""
-        self._finish_append()
         widened = self._widened(schema)
         if widened != self._state.schema:
             self._commit(replace(self._state, schema=widened))
@@ -152,7 +194,6 @@ class StoredTable:
         Unless each task already holds few partitions (`clustered`), the rows are rebalanced by the
         key: light partitions get one file each, and a heavy one is split over many tasks.
         """
-        self._finish_append()
         self._widened(rows.schema)
         write = self._folder.new_write()
         arranged = rows if clustered else rows.hint("rebalance", self.key)
@@ -174,29 +215,20 @@ class StoredTable:
         keys = staged.keys if keys is None else set(keys)
         for key in keys - staged.keys:
             self._files.ensure_folder(f"{self._folder.path}/{staged.write}/{self.key}={key}")
-        self._commit(self._with(staged, keys))
-        if not keys:
-            self._folder.abandon(staged.write)
+        self._add(staged, {key: [] for key in keys}, self._state.last_batches)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, clustered: bool = False) -> None:
-        """Add rows to their partitions. A batch that the table has taken before is ignored.
-
-        The append counts once the index names it. Its files then join those of the partitions that
-        exist already; if the run dies while moving them, the next one moves the rest.
-        """
-        self._finish_append()
+        """Add rows to their partitions. A batch that the table has taken before is ignored."""
         if batch and self.has_taken(batch):
             return
         staged = self.stage(rows, clustered)
-        state = self._with(staged, staged.keys - self._state.partitions.keys())
         taken = {batch.stream: batch.number} if batch else {}
-        self._commit(replace(state, last_append=staged.write, last_batches=state.last_batches | taken))
-        self._finish_append()
+        kept = {key: self._state.partitions.get(key, []) for key in staged.keys}
+        self._add(staged, kept, self._state.last_batches | taken)
 
     def drop(self, keys: Collection[Key]) -> None:
         """Remove partitions. One that isn't stored is no error."""
-        self._finish_append()
-        kept = {key: entry for key, entry in self._state.partitions.items() if key not in keys}
+        kept = {key: added for key, added in self._state.partitions.items() if key not in keys}
         if kept != self._state.partitions:
             self._commit(replace(self._state, partitions=kept))
 
@@ -207,6 +239,9 @@ class StoredTable:
     def leftovers(self, removable_only: bool = False) -> list[str]:
         return self._folder.leftovers(self._state.parts(), removable_only)
 
+    def _location(self, key: Key, label: str) -> str:
+        return f"{self._folder.path}/{self._state.part(key, label)}"
+
     def _keys_in(self, write: str) -> list[Key]:
         names = self._files.names(f"{self._folder.path}/{write}")
         try:
@@ -226,9 +261,17 @@ class StoredTable:
                 )
         return StructType(list(fields.values()))
 
-    def _with(self, staged: Staged, keys: Iterable[Key]) -> _State:
-        pointed = dict.fromkeys(keys, Partition(staged.write, self._run))
-        return replace(self._state, schema=self._widened(staged.schema), partitions=self._state.partitions | pointed)
+    def _add(self, staged: Staged, kept: dict[Key, list[Addition]], last_batches: dict[str, int]) -> None:
+        """Make each partition of `kept` consist of those writes and the staged one."""
+        addition = Addition(staged.write, self._folder.version + 1, self._run)
+        partitions = self._state.partitions | {key: [*added, addition] for key, added in kept.items()}
+        try:
+            self._commit(_State(self.key, self._widened(staged.schema), partitions, last_batches))
+        except OvertakenError:
+            self._folder.abandon(staged.write)
+            raise
+        if not kept:
+            self._folder.abandon(staged.write)
 
     def _commit(self, state: _State) -> None:
         before = self._state
@@ -236,52 +279,39 @@ class StoredTable:
         self._state = state
         if state.schema != before.schema:
             self._register_columns()
-        moved = [key for key, entry in state.partitions.items() if before.partitions.get(key, entry) != entry]
-        self._register_partitions(set(before.partitions), moved)
+        self._register_partitions()
         self._folder.remove_retired(state.parts())
 
+    def _catch_up(self) -> None:
+        if self._folder.reload():
+            self._state = _State.from_index(self._folder.index)
+            self._resume()
+
     def _resume(self) -> None:
         """Bring the catalog in line with the index. It may be new, or have missed any number of commits."""
         self._register_columns()
-        if describe(self.spark, self.name).get("table_properties", {}).get(INDEX_VERSION) != str(self._folder.version):
-            known = {_parse_key(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-            self._register_partitions(known, moved=known & self._state.partitions.keys())
-        self._finish_append()
+        listed = (row.partition.split("/") for row in self.spark.sql(f"SHOW PARTITIONS {self._all_writes}").collect())
+        self._registered = {(_parse_key(key), label.partition("=")[2]) for key, label in listed}
+        self._register_partitions()
 
     def _register_columns(self) -> None:
-        create_parquet_table(self.spark, self.name, self._state.schema, [self.key], self._folder.path)
-        add_missing_columns(self.spark, self.name, self._state.schema)
-
-    def _register_partitions(self, known: set[Key], moved: Iterable[Key]) -> None:
-        def spec(key: Key) -> str:
-            return f"PARTITION ({identifier(self.key)} = '{key}')"
-
-        def repoint(key: Key) -> None:
-            self.spark.sql(f"ALTER TABLE {self.name} {spec(key)} SET LOCATION {string(self.location(key))}")
-
-        if added := self._state.partitions.keys() - known:
-            specs = " ".join(f"{spec(key)} LOCATION {string(self.location(key))}" for key in added)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
-        side_by_side(self.spark, repoint, moved)
-        if dropped := known - self._state.partitions.keys():
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(spec, dropped))}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{INDEX_VERSION}' = '{self._folder.version}')")
-
-    def _finish_append(self) -> None:
-        write = self._state.last_append
-        if write is None:
-            return
-
-        def move_in(key: Key) -> None:
-            waiting = f"{self._folder.path}/{write}/{self.key}={key}"
-            for name in self._files.names(waiting):
-                self._files.move(f"{waiting}/{name}", f"{self.location(key)}/{name}")
-            self._files.remove_own(waiting)
-
-        written = self._keys_in(write)
-        joining = [key for key in written if self._state.partitions[key].write != write]
-        side_by_side(self.spark, move_in, joining)
-        self.spark.catalog.refreshTable(self.name)
-        self._state = replace(self._state, last_append=None)
-        if joining == written:
-            self._folder.abandon(write)
+        labelled = StructType(list(self._state.schema)).add(WRITE_LABEL, "string")
+        create_parquet_table(self.spark, self._all_writes, labelled, [self.key, WRITE_LABEL], self._folder.path)
+        add_missing_columns(self.spark, self._all_writes, self._state.schema)
+
+    def _register_partitions(self) -> None:
+        """Add the new writes, switch the view, and then withdraw the writes that no query can still want."""
+
+        def spec(key: Key, label: str) -> str:
+            return f"PARTITION ({identifier(self.key)} = '{key}', {WRITE_LABEL} = '{label}')"
+
+        labels, being_read = self._state.labels(), self._folder.being_read()
+        if added := labels - self._registered:
+            specs = " ".join(f"{spec(*each)} LOCATION {string(self._location(*each))}" for each in added)
+            self.spark.sql(f"ALTER TABLE {self._all_writes} ADD IF NOT EXISTS {specs}")
+        query = f"SELECT {column_list(self.columns)} FROM {self._all_writes} WHERE {self._state.in_use()}"
+        self._catalog.define(self.name, query)
+        if dropped := {each for each in self._registered - labels if self._state.part(*each) not in being_read}:
+            specs = ", ".join(spec(*each) for each in dropped)
+            self.spark.sql(f"ALTER TABLE {self._all_writes} DROP IF EXISTS {specs}")
+        self._registered = (self._registered | added) - dropped

@@ -13,7 +13,7 @@ from daylake.config import Feed
 from daylake.days import DAY, month_days
 from daylake.functions.days import within_days
 from daylake.maintenance.upsert import MESSAGE
-from daylake.operators.lookup import not_among
+from daylake.operators.lookup import BROADCAST_KEYS, not_among
 from daylake.operators.projection import project
 from daylake.plans.month_split import PICKUP, TRIPS, with_pickup_day
 from daylake.plans.publish import name_day_tables, publish
@@ -35,7 +35,8 @@ SWITCH_MESSAGE = (
 
 def load_continuously(store: Store, feed: Feed, rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add each row to the feed's day table for its day, exactly once. New days show in its views."""
-    tables, stored = store.day_tables(feed.table_prefix), project(rows, feed.stored(rows.columns))
+    feed.require_no_limit()
+    tables, stored = store.feed_tables(feed), project(rows, feed.stored(rows.columns))
     tables.declare(stored.schema)
     publish(store, feed)
     name_new_days = partial(name_day_tables, store, feed.table_prefix, tables.columns)
@@ -57,15 +58,23 @@ def load_without_repeats(
         anonymous = F.col(MESSAGE).isNull()
         return _unseen(tables, batch.where(~anonymous)).unionByName(batch.where(anonymous))
 
-    return append_stream(store, f"{name}_without_repeats", project(rows, columns), {tables: passed_on}, every)
+    routes = {tables: passed_on}
+    return append_stream(store, f"{name}_without_repeats", project(rows, columns), routes, every, cached=True)
 
 
 def _unseen(tables: StoredTable, messages: DataFrame) -> DataFrame:
-    """The distinct messages that aren't stored. Only their own days and range of ids are looked through."""
+    """The distinct messages that aren't stored.
+
+    Their own days and range of ids are scanned, and while their ids are few enough to broadcast, only
+    the stored rows with one of them leave the scan.
+    """
     if not tables.partitions():
         return messages.distinct()
-    days, least, greatest = messages.agg(F.collect_set(DAY), F.min(MESSAGE), F.max(MESSAGE)).first()
+    extent = F.count("*"), F.collect_set(DAY), F.min(MESSAGE), F.max(MESSAGE)
+    count, days, least, greatest = messages.agg(*extent).first()
     stored = tables.read(days).where(F.col(MESSAGE).between(least, greatest))
+    if count <= BROADCAST_KEYS:
+        stored = stored.join(F.broadcast(messages.select(MESSAGE)), MESSAGE, "left_semi")
     return not_among(messages.distinct(), project(stored, messages.columns))
 
 

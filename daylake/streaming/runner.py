@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from daylake.concurrency import side_by_side
+from daylake.files import unique_name
 from daylake.maintenance.upsert import upsert
 from daylake.store import Store, StoredTable
 from daylake.store.table import Batch
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_settings = threading.Lock()
-
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -34,11 +30,13 @@ def append_stream(
     routes: Mapping[StoredTable, Callable[[DataFrame], DataFrame]],
     every: str | None = None,
     after_batch: Callable[[], None] = lambda: None,
+    cached: bool = False,
 ) -> StreamingQuery:
     """Append to each table what its route makes of every batch, exactly once.
 
     A table records the batch together with the rows, so a batch that is replayed after a crash adds
-    to those tables only that it hadn't reached. The tables exist from the start.
+    to those tables only that it hadn't reached. The tables exist from the start, and other runs may expire
+    or compact them meanwhile. A batch that is `cached` is read from its files only once.
     """
     for table, route in routes.items():
         table.declare(route(store.spark.createDataFrame([], rows.schema).limit(0)).schema)
@@ -47,8 +45,17 @@ def append_stream(
         # A new checkpoint numbers its batches from 0 again, but under another query id.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = Batch(f"{name}/{query_id}", number)
-        due = [table for table in routes if not table.has_taken(batch)]
-        side_by_side(store.spark, lambda table: table.append(routes[table](new_rows), batch), due)
+
+        def add(table: StoredTable) -> None:
+            if not table.has_taken(batch):
+                table.append(routes[table](new_rows), batch)
+
+        if cached:
+            new_rows.persist()
+        try:
+            side_by_side(store.spark, lambda table: table.beside_others(lambda: add(table)), routes)
+        finally:
+            new_rows.unpersist()
         after_batch()
 
     return _writer(store, name, rows, every).foreachBatch(take).start()
@@ -68,23 +75,28 @@ def upsert_stream(
     A batch that is replayed changes nothing. The table exists from the start.
     """
     table.declare(rows.schema)
-    writer = _writer(store, name, rows, every).outputMode("update")
-    return writer.foreachBatch(lambda changes, _: upsert(table, changes, [table.key, *keys], order)).start()
 
+    def take(changes: DataFrame, _: int) -> None:
+        table.beside_others(lambda: upsert(table, changes, [table.key, *keys], order))
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the queries started inside this many partitions of state.
+    return _writer(store, name, rows, every).outputMode("update").foreachBatch(take).start()
 
-    A query copies the session's settings as it starts, and there is no option to set this one by.
+
+def with_state_partitions(rows: DataFrame, count: int) -> DataFrame:
+    """The same stream in a session of its own, where a query gets `count` partitions of state.
+
+    A query takes that number from its session's shuffle partitions, which other jobs must keep.
     """
-    with _changing_settings:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    spark, view = rows.sparkSession, unique_name("stream")
+    own = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(setting, value)
+    own.conf.set("spark.sql.shuffle.partitions", count)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _writer(store: Store, name: str, rows: DataFrame, every: str | None) -> DataStreamWriter:

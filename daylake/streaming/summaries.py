@@ -12,9 +12,11 @@ from daylake.days import DAY
 from daylake.feeds import SUBSCRIBER
 from daylake.functions.days import hour_start, is_late, key_to_date, month_key
 from daylake.functions.measures import money_total
+from daylake.operators.latest import keep_greatest
 from daylake.operators.union import union_labelled
-from daylake.store import Layer, Store
-from daylake.streaming.runner import state_partitions, upsert_stream
+from daylake.quoting import column_list
+from daylake.store import Layer, Store, StoredTable
+from daylake.streaming.runner import append_stream, upsert_stream, with_state_partitions
 
 HOURLY_CHARGES = "hourly_charges"
 BALANCES = "balances"
@@ -26,9 +28,14 @@ ARRIVALS = f"{DAY} int, processed_timestamp timestamp_ntz"
 # Running totals are combined in each task and have few groups, so they need few partitions of state.
 TOTALS_PARTITIONS = 4
 
+# What decides which of a subscriber's balances is the current one.
+LATEST_BALANCE = ("balance_ts", "msg_unique_id_enrich", "processed_timestamp", "balance")
+
 
 def current(store: Store, summary: str) -> DataFrame:
     """A summary as it stands, without the column that only files its rows."""
+    if summary == BALANCES:
+        return keep_greatest(_balance_changes(store).read().drop("bucket"), [SUBSCRIBER], LATEST_BALANCE)
     table = store.table(Layer.SUMMARIES, summary)
     return table.read().drop(table.key)
 
@@ -45,9 +52,8 @@ def track_hourly_charges(store: Store, charges: DataFrame, every: str | None = N
         .agg(F.count("*").alias("events"), money_total("totalcharge_money").alias("total_charge"))
         .withColumn("month", month_key(F.col("hour_start").cast("date")))
     )
-    with state_partitions(hours.sparkSession, TOTALS_PARTITIONS):
-        keys = ["hour_start", "servicetypeenrich"]
-        return upsert_stream(store, HOURLY_CHARGES, hours, table, keys, order=["events"], every=every)
+    hours, keys = with_state_partitions(hours, TOTALS_PARTITIONS), ["hour_start", "servicetypeenrich"]
+    return upsert_stream(store, HOURLY_CHARGES, hours, table, keys, order=["events"], every=every)
 
 
 def track_stale_days(store: Store, feeds: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
@@ -64,17 +70,20 @@ def track_stale_days(store: Store, feeds: Mapping[str, DataFrame], every: str |
         .withColumn("needs_rebuild", 10 * F.col("late_rows") > F.col("row_count"))
         .withColumn("month", month_key(key_to_date(F.col(DAY))))
     )
-    with state_partitions(days.sparkSession, TOTALS_PARTITIONS):
-        return upsert_stream(store, DAY_STATUS, days, table, ["source_table", DAY], order=["row_count"], every=every)
+    days = with_state_partitions(days, TOTALS_PARTITIONS)
+    return upsert_stream(store, DAY_STATUS, days, table, ["source_table", DAY], order=["row_count"], every=every)
 
 
-def track_balances(store: Store, adjustments: DataFrame, every: str | None = None, buckets: int = 16) -> StreamingQuery:
-    """Keep every subscriber's balance after their latest event in BALANCES.
+def track_balances(
+    store: Store, adjustments: DataFrame, every: str | None = None, buckets: int = 4, fold_after: int = 100
+) -> StreamingQuery:
+    """Keep every subscriber's balance after their latest event in the view BALANCES.
 
-    The table is the only state. It is cut into `buckets` by subscriber, a number that must stay the
-    same for the table's life, and a batch rewrites the buckets that it touches.
+    A batch upserts by appending its own latest balances, and the view picks each subscriber's latest of
+    all, so a batch costs what it holds. The stored rows are cut into `buckets` by subscriber. One that has
+    taken `fold_after` batches is reduced to its current balances, at most one bucket after each batch.
     """
-    table = store.table(Layer.SUMMARIES, BALANCES, key="bucket")
+    table = _balance_changes(store)
     events = adjustments.select(
         SUBSCRIBER,
         F.col("event_timestamp_enrich").alias("balance_ts"),
@@ -83,5 +92,20 @@ def track_balances(store: Store, adjustments: DataFrame, every: str | None = Non
         "processed_timestamp",
         F.pmod(F.xxhash64(SUBSCRIBER), F.lit(buckets)).cast("int").alias("bucket"),
     ).dropna(subset=[SUBSCRIBER, "balance_ts", "balance"])
-    latest = ["balance_ts", "msg_unique_id_enrich", "processed_timestamp", "balance"]
-    return upsert_stream(store, BALANCES, events, table, [SUBSCRIBER], order=latest, every=every)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, ["bucket", SUBSCRIBER], LATEST_BALANCE)
+
+    def fold() -> None:
+        writes, bucket = max(((len(table.locations(key)), key) for key in table.partitions()), default=(0, 0))
+        if writes > fold_after:
+            table.replace(latest(table.read([bucket])), [bucket], clustered=True)
+
+    table.declare(events.schema)
+    winners = f"SELECT {SUBSCRIBER}, max(struct({column_list(LATEST_BALANCE)})) AS latest FROM {table.name} GROUP BY 1"
+    store.catalog.put_view(Layer.SUMMARIES, BALANCES, f"SELECT {SUBSCRIBER}, latest.* FROM ({winners})")
+    return append_stream(store, BALANCES, events, {table: latest}, every, lambda: table.beside_others(fold))
+
+
+def _balance_changes(store: Store) -> StoredTable:
+    return store.table(Layer.SUMMARIES, "balance_changes", key="bucket")

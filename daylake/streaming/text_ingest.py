@@ -10,7 +10,8 @@ from daylake.days import DAY
 from daylake.functions.days import date_to_key
 from daylake.functions.measures import money_total
 from daylake.functions.text import to_amount, to_timestamp
-from daylake.sources.text import TextFormat
+from daylake.quoting import identifier
+from daylake.sources.text import BLANK_LINE, TextFormat
 from daylake.store import Layer, Store
 from daylake.streaming.runner import append_stream
 
@@ -22,14 +23,17 @@ def text_stream(
     spark: SparkSession, folder: str, text: TextFormat = TRIP_TEXT, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the files that arrive in a folder, with `file_path` (folder/name) and `landed_on`."""
-    reader = spark.readStream.schema(text.schema(spark, folder)).options(**text.options())
-    lines = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).csv(folder)
+    schema = text.schema(spark, folder)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     escaped_path = F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B"))
-    return lines.select(
-        "*",
+    origin = (
         F.url_decode(escaped_path).alias("file_path"),
         date_to_key(F.to_date("_metadata.file_modification_time")).alias("landed_on"),
     )
+    filled = spark.readStream.schema(schema).options(**text.options(), **pace).csv(folder)
+    blank = spark.readStream.options(lineSep="\n", **pace).text(folder).where(BLANK_LINE)
+    blank = blank.select(F.expr(text.fields(schema)), *origin)
+    return filled.select(*map(identifier, schema.names), *origin).union(blank)
 
 
 def ingest_trip_lines(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:

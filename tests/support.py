@@ -66,6 +66,21 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def largest_shuffle(spark):
+    """Gives a function for the most rows that any stage since has written to a shuffle."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().nextJobId()
+
+    def rows():
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+        stages = [stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)]
+        return max(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    yield rows
+
+
 def plan_of(rows):
     """The physical plan; the final one if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
@@ -86,7 +101,8 @@ def days_on_disk(store, layer, name):
 
 def next_run(store):
     """The store as a later run finds it, with an empty catalog and no files of its own."""
-    return Store(store.spark, store.root, f"later_{uuid.uuid4().hex}", timedelta())
+    name = f"later_{uuid.uuid4().hex}"
+    return Store(store.spark, store.root, name, timedelta(), database_prefix=f"{name}_")
 
 
 def events_feed(name="events", **settings):
@@ -108,6 +124,7 @@ def failing_on(rows, condition, column):
 
 def source_failing_on(store, source, day):
     """The test source, except that one day can't be read."""
+    source.reveal()
     note = f"CASE WHEN tbl_dt = {day} THEN raise_error('unreadable day') ELSE note END AS note"
     store.catalog.put_view(Layer.SOURCE, "failing", f"SELECT msisdn_key, {note}, secret, tbl_dt FROM {source.table}")
     return Source.of(store.spark, store.catalog.name(Layer.SOURCE, "failing"))

@@ -92,7 +92,7 @@ def trips(spark):
 
 def test_every_day_of_the_month_is_readable_by_its_name(store, trips):
     assert set(split_month(store, trips, 202602, "trips").values()) == {"created"}
-    assert store.catalog.views(Layer.DAYS) == [f"trips_202602{day:02d}" for day in range(1, 29)]
+    assert store.catalog.views(Layer.DAYS) == ["trips", *(f"trips_202602{day:02d}" for day in range(1, 29))]
     first = store.catalog.read(Layer.DAYS, "trips_20260201")
     assert first.columns == ["pickup_day", "zone", "tpep_pickup_datetime"]
     assert bag(first.select("pickup_day")) == {(datetime(2026, 2, 1),): 2}

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from daylake.cli import main
-from tests.support import bag, duck
+from tests.support import bag, duck, local
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -42,7 +42,7 @@ def test_a_week_in_the_life_of_a_store(run, tmp_path, capsys):
     repaired = run("repair dpi_cdr STORE CONFIG SOURCE --since 2025-11-25").where("action = 'created'")
     assert bag(repaired.select("tbl_dt", "rows_after")) == bag(differences.select("tbl_dt", "missing_rows"))
     assert run("compact dpi_cdr STORE CONFIG --rows-per-file 100").where("largest_file_rows <= 100").count() == 8
-    assert run("erase STORE CONFIG SOURCE").where("rows_before != rows_erased + rows_after").isEmpty()
+    run("erase STORE CONFIG SOURCE", exit_code=1)
     assert run("expire dpi_cdr STORE CONFIG --as-of 20251215 --all-older").where("NOT dropped").count() == 2
     run("publish dpi_cdr STORE CONFIG")
     run("history dpi_cdr STORE CONFIG SOURCE")
@@ -60,6 +60,16 @@ def test_a_week_in_the_life_of_a_store(run, tmp_path, capsys):
     assert run(f"report latest_build_job --data {tmp_path}/metadata").where("job_id IS NULL").isEmpty()
 
 
+def test_an_erasure_succeeds_once_the_leftovers_are_gone(run, tmp_path, capsys):
+    run("repair dpi_cdr STORE CONFIG SOURCE --since 2025-11-01")
+    run("erase STORE CONFIG SOURCE", exit_code=1)
+    run("leftovers STORE --all")
+    for folder in map(local, capsys.readouterr().out.splitlines()):
+        assert folder.is_relative_to(tmp_path)
+        shutil.rmtree(folder)
+    assert run("erase STORE CONFIG SOURCE").where("rows_erased > 0 OR rows_before != rows_after").isEmpty()
+
+
 def test_the_other_loads(run, spark, sample_dir, tmp_path):
     assert run(f"append STORE CONFIG SOURCE --blocks {EXAMPLES}/date_blocks.json").count() == 7 + 8
     assert run(f"split {sample_dir}/yellow_tripdata.parquet STORE --month 202601").count() == 31

@@ -1,23 +1,35 @@
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from daylake import Layout, Retention, Store
+from daylake import Layout, Retention
 from daylake.concurrency import JOB_FAILURES
 from daylake.config import KEEP_EVERYTHING
 from daylake.days import span
 from daylake.errors import MissingSourceError, SettingsError, StoreError
-from daylake.operators.daily import first_files_per_day
+from daylake.maintenance.upsert import merge_corrections
 from daylake.operators.inline import inline_table
+from daylake.plans.append_load import append_slices, appended_table
 from daylake.plans.daily_run import preview_daily, run_daily
 from daylake.plans.day_load import DayLoad, limited_day_sample, loading_runs
 from daylake.plans.publish import publish_history, serve
 from daylake.plans.retention import expire_all_older, holdings, sweep
+from daylake.plans.slices import Slice
 from daylake.sources.feeds import folder_sources
 from daylake.store import Layer
-from tests.support import bag, data_files, days_on_disk, duck, events_feed, events_source, plan_of, source_failing_on
+from tests.support import (
+    bag,
+    data_files,
+    days_on_disk,
+    duck,
+    events_feed,
+    events_source,
+    next_run,
+    plan_of,
+    source_failing_on,
+)
 
 DAYS = span(20251029, 20251105)
 FEED = events_feed(retention=KEEP_EVERYTHING)
@@ -55,17 +67,10 @@ def test_each_day_table_has_its_own_name_until_it_expires(store, source):
 
     DayLoad(store, replace(feed, all_columns=True, retention=Retention(1, 1, 5)), source).run([20251102], force=True)
 
-    assert store.catalog.views(Layer.DAYS) == ["events_cst_20251102"]
+    assert store.catalog.views(Layer.DAYS) == ["events_cst", "events_cst_20251102"]
     assert [row.secret for row in store.catalog.read(Layer.DAYS, "events_cst_20251102").collect()] == ["hidden"]
 
 
-def test_a_limited_load_opens_only_the_files_it_needs(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "it's 100% odd"), "limited")
-    for note, rows in (("small", 1), ("large", 3), ("medium", 2)):
-        source = events_source(store, [(key, note, DAYS[0]) for key in range(rows)])
-    assert bag(first_files_per_day(source.read(), 4).select("note")) == {("large",): 3, ("medium",): 2}
-
-
 def test_all_columns_widens_the_tables_but_not_the_copies(store, source):
     load = DayLoad(store, replace(FEED, all_columns=True), source)
     load.run([20251102])
@@ -110,7 +115,7 @@ def test_each_tier_expires_by_its_own_keep_time_within_the_lookback(store, sourc
     assert days_on_disk(store, Layer.DAYS, "events") == published_days(store) == [20251029, *DAYS[-4:]]
 
 
-def test_a_restart_reuses_the_copy_and_discards_the_unfinished_table(spark, store, source, monkeypatch):
+def test_a_restart_reuses_the_copy_and_discards_the_unfinished_table(store, source, monkeypatch):
     feed = replace(FEED, retention=Retention(1, 30, 5))
     stopping = DayLoad(store, feed, source)
     stopping.run(DAYS[:2])
@@ -123,15 +128,17 @@ def test_a_restart_reuses_the_copy_and_discards_the_unfinished_table(spark, stor
     with pytest.raises(KeyboardInterrupt):
         stopping.run(DAYS[:3])
     finished = data_files(stopping.tables.location(DAYS[0]))
-    assert stopping.tables.partitions() == DAYS[:2] and store.leftovers()
+    assert stopping.tables.partitions() == DAYS[:2]
+    (unfinished,) = store.leftovers()
 
-    store = Store(spark, store.root, store.name, timedelta(), store.files)
+    store = next_run(store)
     restart = DayLoad(store, feed, source_failing_on(store, source, DAYS[2]))
     restart.run(DAYS)
 
     assert published_days(store) == [day for day in DAYS if day != 20251101]
     assert dict(loading_runs(restart.tables).collect()) == {day: 1 if day in DAYS[:2] else 2 for day in DAYS}
-    assert data_files(restart.tables.location(DAYS[0])) == finished and store.leftovers() == []
+    assert data_files(restart.tables.location(DAYS[0])) == finished
+    assert restart.tables.leftovers(removable_only=True) == [unfinished]
 
 
 def test_passes_that_finished_survive_a_later_one_failing(store, source):
@@ -159,13 +166,20 @@ def test_a_forced_day_is_not_taken_from_a_copy_that_could_not_be_renewed(store,
     assert published_days(store) == [20251102] * 2 and store.copies("events").ready() == []
 
 
-def test_a_limit_applies_to_view_copy_and_table_alike(store):
-    source = events_source(store, [(key, "row", day) for key in range(9) for day in DAYS[:2]])
-    load = DayLoad(store, replace(FEED, limit=4), source)
+@pytest.mark.parametrize("all_columns", [False, True])
+def test_a_limit_takes_the_same_rows_for_view_copy_table_and_range(store, all_columns):
+    for note in ("one file", "another"):
+        source = events_source(store, [(key, note, day) for key in range(20) for day in DAYS[:2]])
+    feed = replace(FEED, limit=4, all_columns=all_columns)
+    load = DayLoad(store, feed, source)
     load.run(DAYS[:2])
+    append_slices(store, feed, source, [Slice.range(*DAYS[:2])])
     assert published_days(store) == [DAYS[0]] * 4 + [DAYS[1]] * 4
-    assert bag(load.copies.read_days(DAYS[:2])) == bag(load.tables.read())
-    assert store.catalog.read(Layer.SLICES, f"events_{DAYS[0]}").count() == 4
+    assert bag(load.copies.read_days(DAYS[:2])) == bag(load.tables.read().select(*feed.display))
+    assert bag(store.catalog.read(Layer.SLICES, f"events_{DAYS[0]}")) == bag(load.tables.read(DAYS[:1]))
+    assert bag(appended_table(store, feed).read()) == bag(load.tables.read())
+    with pytest.raises(SettingsError, match="row limit"):
+        merge_corrections(store, feed, source.read())
 
 
 def test_the_trial_load_has_real_rows_up_to_the_limit(spark, any_dir):

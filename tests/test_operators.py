@@ -17,7 +17,7 @@ from daylake.operators.lookup import look_up
 from daylake.operators.sequence import with_previous, without_match_nearby
 from daylake.operators.substring import join_contained
 from daylake.operators.union import union_all
-from tests.support import bag, plan_of, session_settings
+from tests.support import bag, events_feed, largest_shuffle, plan_of, session_settings
 
 
 @pytest.fixture
@@ -57,11 +57,12 @@ def test_shallow_and_deep_pages_are_slices_of_the_order(skewed, offset, limit):
 @pytest.mark.parametrize("limit", [0, 5, 1500])
 def test_a_day_limit_takes_real_rows_and_the_same_ones_each_time(skewed, limit):
     rows = skewed.selectExpr("coalesce(key, -1) AS tbl_dt", "id % 900 AS repeated")
-    taken, offered = bag(limit_per_day(rows, limit)), bag(rows)
+    feed = events_feed(display=("repeated",), limit=limit)
+    taken, offered = bag(limit_per_day(rows, feed)), bag(rows)
     sizes = Counter(day for day, _ in offered.elements())
     assert Counter(day for day, _ in taken.elements()) == {day: min(size, limit or size) for day, size in sizes.items()}
     assert taken <= offered
-    assert taken == bag(limit_per_day(rows.repartition(3), limit))
+    assert taken == bag(limit_per_day(rows.repartition(3), feed))
 
 
 def test_previous_values_cross_blocks(skewed):
@@ -88,6 +89,14 @@ def test_nearby_matches_include_both_ends_of_the_tolerance(spark, seconds):
     assert bag(without_match_nearby(*tables, ["key"], "at", seconds)) == bag(expected)
 
 
+def test_only_likely_phrases_are_shuffled(spark):
+    texts = spark.range(500).selectExpr("id", "concat('[refs.core.other, refs.core.feed_', id, '_x]') AS text")
+    phrases = spark.range(500).selectExpr("concat('refs.core.feed_', id, '_') AS phrase")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), largest_shuffle(spark) as shuffled:
+        assert len(join_contained(texts, "text", phrases, "phrase").collect()) == 500
+    assert 500 <= shuffled() < 600
+
+
 def test_contained_phrases_are_found_anywhere_in_a_text(spark):
     draw = random.Random(3)
     texts = ["", None, *("".join(draw.choices("aab.%\n😀", k=draw.randint(1, 40))) for _ in range(60))]

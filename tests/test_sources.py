@@ -1,3 +1,7 @@
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from daylake.errors import MissingSourceError, SettingsError
@@ -6,7 +10,7 @@ from daylake.sources.feeds import database_sources, folder_sources
 from daylake.sources.folders import Registration, publish_folder, register_folder
 from daylake.sources.text import TextFormat
 from daylake.store import Layer
-from tests.support import bag, data_files, events_feed, events_source
+from tests.support import bag, data_files, events_feed, events_source, session_settings
 
 
 @pytest.fixture
@@ -35,6 +39,22 @@ def test_columns_that_new_files_bring_show_too(spark, store, folder):
     assert bag(store.presentation(publish_folder(store, str(folder)))) == bag([(0, None), (1, "new")])
 
 
+def test_a_refresh_opens_only_new_footers_unless_an_old_file_turns_up(spark, store, folder):
+    def deliver(column, seconds):
+        pq.write_table(pa.table({column: [1]}), folder / f"{column}.parquet")
+        os.utime(folder / f"{column}.parquet", (seconds, seconds))
+
+    deliver("a", 2000)
+    publish_folder(store, str(folder))
+    deliver("b", 1000)
+    assert store.presentation(publish_folder(store, str(folder))).columns == ["a", "b"]
+
+    (folder / "b.parquet").write_text("made unreadable for the test")
+    os.utime(folder / "b.parquet", (1000, 1000))
+    deliver("c", 3000)
+    assert store.presentation(publish_folder(store, str(folder))).columns == ["a", "b", "c"]
+
+
 def test_nothing_is_registered_without_confirmation(spark, store, folder):
     spark.range(2).write.mode("append").parquet(str(folder))
     assert register_folder(store, str(folder), confirm=False) == Registration.UNCONFIRMED
@@ -61,19 +81,26 @@ def test_two_folders_cannot_share_a_name(spark, store, tmp_path):
         publish_folder(store, str(tmp_path / "b" / "trips"))
 
 
-@pytest.mark.parametrize("split_files", [False, True])
-def test_text_files_with_headers(store, folder, split_files):
+def test_text_files_with_headers(store, folder):
     # The ragged lines are made up for the test.
     (folder / "a.csv").write_text('# note\n\n zone , remark \n007,"a,""b"""\nNULL\n x ,back\\,surplus\n"",a#b')
     (folder / "b.csv").write_text("zone,remark\n")
     (folder / "c.csv").write_text("")
 
-    rows = store.presentation(publish_folder(store, str(folder), "CSV", TextFormat(split_files=split_files)))
+    rows = store.presentation(publish_folder(store, str(folder), "CSV"))
 
     assert rows.dtypes == [("zone", "string"), ("remark", "string")]
     assert bag(rows) == bag([("007", 'a,"b"'), ("NULL", None), (" x ", "back\\"), (None, "a#b")])
 
 
+def test_a_file_cut_over_many_tasks_keeps_blank_lines_and_repeats_of_its_header(spark, store, folder):
+    (folder / "large.csv").write_text("# note\nzone,remark\n" + "1,a\n  \n\n\t\r\n# note\nzone,remark\n" * 100)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "301"}):
+        rows = store.presentation(publish_folder(store, str(folder), "csv"))
+        assert rows.where("zone = '1'").selectExpr("spark_partition_id()").distinct().count() > 8
+        assert bag(rows) == dict.fromkeys([("1", "a"), ("  ", None), ("\t\r", None), ("zone", "remark")], 100)
+
+
 def test_headerless_files_get_as_many_columns_as_most_lines_have(store, folder):
     (folder / "a.txt").write_text('short\n1|"a|b"|c,d\n2||\n3|4|5|6\n')
     rows = store.presentation(publish_folder(store, str(folder), "text", TextFormat("|", header=False)))
@@ -88,16 +115,16 @@ def test_only_the_named_folders_of_the_named_days_are_revealed(spark, store, fol
     listing = sorted(folder.rglob("*"))
     feed = events_feed(source_folders=("SMS", "a/b", "VOICE"))
     source = folder_sources(store, str(folder))(feed)
-    assert source.read().count() == 0
 
-    source.reveal([20251101, 20251103], feed.source_folders)
+    source.reveal([20251101, 20251103])
 
-    assert bag(source.read()) == bag([(1, 20251101, "SMS"), (1, 20251101, "a/b")])
+    assert bag(spark.table(source.table)) == bag([(1, 20251101, "SMS"), (1, 20251101, "a/b")])
+    assert bag(source.read().select("service")) == {("SMS",): 2, ("a/b",): 2}
     assert sorted(folder.rglob("*")) == listing
 
 
 def test_sources_can_be_tables_of_a_database(spark, store):
-    events_source(store, [(1, "a", 20251101)])
+    events_source(store, [(1, "a", 20251101)]).reveal()
     source = database_sources(spark, store.catalog.database(Layer.SOURCE))(events_feed())
     assert source.filed_by_day and source.read().count() == 1
     with pytest.raises(MissingSourceError):

@@ -193,11 +193,46 @@ def test_each_batch_is_appended_once(store, rows):
     assert store.leftovers() == []
 
 
-def test_an_append_that_dies_while_moving_files_is_finished_by_the_next_run(store, rows, monkeypatch):
+@pytest.mark.parametrize("change", ["append", "replace"])
+def test_all_days_of_a_change_show_at_once_and_no_file_moves(spark, rows, monkeypatch, change):
+    store = Store.scratch(spark, reader_grace=timedelta(hours=1))
+    table, run_sql, seen = store.day_tables("events"), spark.sql, []
+    table.replace(rows(("a", 1), ("b", 2)))
+    table.append(rows(("c", 1)))
+    before, files, planned = bag(table.read()), data_files(table.location(1)), spark.table(table.name)
+
+    def run_and_look(statement):
+        result = run_sql(statement)
+        seen.append(bag(spark.table(table.name)))
+        return result
+
+    first_folder = table.location(1)
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    getattr(table, change)(rows(("d", 1), ("e", 2), ("f", 3)))
+
+    assert all(state in (before, seen[-1]) for state in seen) and seen[-1] == bag(table.read()) != before
+    assert bag(planned) == before and data_files(first_folder) == files
+
+
+def test_a_write_that_is_overtaken_can_start_over(store, rows):
+    table, attempts = store.day_tables("events"), []
+    table.replace(rows(("a", 1), ("b", 2)))
+
+    def append():
+        attempts.append(table.partitions())
+        next_run(store).day_tables("events").drop([1])
+        table.append(rows(("c", 2)))
+
+    table.beside_others(append)
+
+    assert attempts == [[1, 2], [2]] and bag(table.read()) == bag([("b", 2), ("c", 2)])
+    assert table.leftovers() == []
+
+
+def test_an_append_that_dies_before_it_shows_is_finished_by_the_next_run(store, rows, monkeypatch):
     table = store.day_tables("events")
     table.replace(rows(("a", 1), ("b", 2)))
-    move = store.files.move
-    monkeypatch.setattr(store.files, "move", lambda path, to: crash() if "tbl_dt=2" in to else move(path, to))
+    monkeypatch.setattr(table, "_register_partitions", crash)
     with pytest.raises(KeyboardInterrupt):
         table.append(rows(("c", 1), ("d", 2), ("e", 3)), Batch("stream", 0))
 
@@ -271,7 +306,7 @@ def test_sql_reads_each_ready_copy_by_its_name(store, rows):
     store.copies("events_lite").build("events_lite_all", rows(("other feed", 1)), Layout())
     two_days = rows(("a", days[0]), ("b", days[1])).withColumn("size", F.lit(7))
     copies.build_days(days, two_days, Layout(partition_by=("note",)))
-    copies.rebuild("events_20251102", rows(("rebuilt", days[1])).withColumn("size", F.lit(8)))
+    copies.rebuild(["events_20251102"], rows(("rebuilt", days[1])).withColumn("size", F.lit(8)))
     assert store.catalog.read(Layer.COPIES, "rfl_events_20251103").isEmpty()
     copies.drop(["events_20251103"])
 

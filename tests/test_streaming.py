@@ -2,17 +2,21 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from daylake import Retention
+from daylake.maintenance.compaction import compact
 from daylake.operators.inline import inline_table
 from daylake.plans.day_load import DayLoad
+from daylake.plans.retention import sweep
 from daylake.store import Layer, StoredTable
 from daylake.streaming import day_tables, summaries, text_ingest
-from daylake.streaming.runner import parquet_stream
-from tests.support import EVENTS, bag, events_feed, events_source, next_run
+from daylake.streaming.runner import parquet_stream, with_state_partitions
+from tests.support import EVENTS, bag, events_feed, events_source, largest_shuffle, next_run, session_settings
 
 ONE, TWO = 20251101, 20251102
 
@@ -83,6 +87,58 @@ def test_repeats_are_dropped_and_corrections_pass(play):
     assert bag(later.day_tables("messages").read()) == {message: 1, corrected: 1, anonymous: 2}
 
 
+def test_a_running_stream_outlives_a_sweep_and_a_compaction(spark, store, tmp_path):
+    feed = events_feed(retention=Retention(1, 1, 5))
+    arrivals = parquet_stream(spark, str(tmp_path), StructType.fromDDL(EVENTS))
+    query = day_tables.load_continuously(store, feed, arrivals, every="100 milliseconds")
+
+    def deliver(key, *days):
+        rows = inline_table(spark, [(key, "row", "hidden", day) for day in days], EVENTS)
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path))
+        query.processAllAvailable()
+
+    try:
+        deliver(1, ONE, TWO)
+        sweep(next_run(store), feed, TWO)
+        deliver(2, TWO)
+        compact(next_run(store).feed_tables(feed))
+        deliver(3, TWO)
+    finally:
+        query.stop()
+
+    assert bag(store.presentation("events")) == bag((key, "row", TWO) for key in (1, 2, 3))
+    assert len(store.feed_tables(feed).locations(TWO)) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (lambda store, rows: day_tables.load_without_repeats(store, "seen", rows, rows.columns), (Layer.DAYS, "seen")),
+        (summaries.track_balances, (Layer.SUMMARIES, "balance_changes")),
+    ],
+    ids=["messages", "balances"],
+)
+def test_a_small_batch_shuffles_and_writes_little_of_a_large_table(spark, store, tmp_path, job, table):
+    def take(ids, balance):
+        rows = ids.selectExpr(
+            "id AS msisdn_key",
+            "id AS msg_unique_id_enrich",
+            f"{balance} AS ma_balanceafter_enrich",
+            *(f"TIMESTAMP_NTZ '2025-11-01' AS {name}" for name in ("event_timestamp_enrich", "processed_timestamp")),
+            f"{ONE} AS tbl_dt",
+        )
+        rows.write.mode("append").parquet(str(tmp_path))
+        job(store, parquet_stream(spark, str(tmp_path), rows.schema)).awaitTermination()
+
+    take(spark.range(1_000_000), 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), largest_shuffle(spark) as shuffled:
+        take(spark.range(0, 1_000_000, 10_000), 2)
+
+    stored = store.table(*table)
+    newest = [stored.locations(key)[-1] for key in stored.partitions()]
+    assert shuffled() == spark.read.parquet(*newest).count() == 100 and stored.read().count() == 1_000_100
+
+
 def test_every_trip_ends_in_its_day_or_in_the_quarantine(play):
     last_moment, too_late = datetime(2026, 1, 31, 23, 59, 59, 999999), datetime(2026, 2, 1)
 
@@ -112,11 +168,12 @@ def test_a_wild_time_does_not_push_late_charges_out(play):
     assert bag(summaries.current(later, summaries.HOURLY_CHARGES)) == bag([(noon, None, 2, -2), (wild, "SMS", 1, 0)])
 
 
-def test_an_older_adjustment_never_replaces_a_newer_one(play):
+@pytest.mark.parametrize("fold_after", [1, 100])
+def test_an_older_adjustment_never_replaces_a_newer_one(play, fold_after):
     early, late = datetime(2025, 11, 1), datetime(2025, 11, 2)
 
     later = play(
-        summaries.track_balances,
+        partial(summaries.track_balances, buckets=1, fold_after=fold_after),
         "msisdn_key bigint, event_timestamp_enrich timestamp_ntz, ma_balanceafter_enrich bigint, "
         "msg_unique_id_enrich bigint, processed_timestamp timestamp_ntz",
         [(1, late, 10, 1, early), (2, early, 20, None, early)],
@@ -124,6 +181,14 @@ def test_an_older_adjustment_never_replaces_a_newer_one(play):
     )
 
     assert dict(summaries.current(later, summaries.BALANCES).select("msisdn_key", "balance").collect()) == {1: 10, 2: 5}
+    assert bag(later.catalog.read(Layer.SUMMARIES, "balances").select("balance")) == bag([(10,), (5,)])
+    assert later.table(Layer.SUMMARIES, "balance_changes").read().count() == (2 if fold_after == 1 else 4)
+
+
+def test_state_partitions_leave_the_session_alone(spark):
+    own = with_state_partitions(spark.readStream.format("rate").load(), 3).sparkSession.conf
+    assert (own.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.shuffle.partitions")) == ("3", "8")
+    assert own.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
 
 
 def test_a_day_needs_a_rebuild_beyond_a_tenth_of_late_rows(play):
