@@ -13,17 +13,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from daylake.errors import SettingsError
 from daylake.llm import arrays, words
 from daylake.llm.documents import unicode_documents
 from daylake.llm.tasks import Columns, map_texts
 
-# The most words whose ids a worker remembers, about 100 MB with their hash table.
-CACHED_WORDS = 1_000_000
-# Each slice builds that hash table anew, which larger slices make up for.
+# The most words whose ids a worker remembers, about 80 MB.
+CACHED_WORDS = 1_500_000
+# A larger slice has fewer distinct words for its size.
 _SLICE_BYTES = 7 << 20
 _BYTES_PER_CALL = 1 << 16
+# A word of small Latin letters, which the normalizer and the splitter below leave as it is.
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 
 # The normalizer and the splitter under which no token reaches across a blank or from letters into punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -85,8 +88,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
         self._cached_words = cached_words
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # The known words with their ids, and their sorted hashes with the place of each word. Never empty.
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's bounds in it."""
@@ -100,14 +104,37 @@ class Encoder:
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
         if len(self._words) > self._cached_words:
             # Frequent words turn up early, so the older half is the one to keep.
-            self._words, self._ids = self._words[: self._cached_words // 2], self._ids[: self._cached_words // 2]
-        places = pc.index_in(pieces, value_set=self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        new = pieces.take(unknown).dictionary_encode()
-        places[unknown] = new.indices.to_numpy() + len(self._words)
-        new_ids = self._run_tokenizer(new.dictionary.view(pa.string()))
-        self._words, self._ids = pa.concat_arrays([self._words, new.dictionary]), pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(places)
+            half = self._cached_words // 2 + 1
+            self._words, self._ids = self._words[:half], self._ids[:half]
+            self._hashes, self._places = self._hashes[self._places < half], self._places[self._places < half]
+        encoded = pieces.dictionary_encode()
+        hashes = words.word_hashes(encoded.dictionary)
+        places = self._places[np.searchsorted(self._hashes, hashes)]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), encoded.dictionary))
+        if len(unknown):
+            places[unknown] = self._learn(encoded.dictionary.take(unknown), hashes[unknown])
+        return self._ids.take(places).take(encoded.indices)
+
+    def _learn(self, new: pa.BinaryArray, hashes: np.ndarray) -> np.ndarray:
+        """Tokenize and remember words, and return their places."""
+        texts = new.view(pa.string())
+        plain = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD))
+        places = len(self._words) - 1 + np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain))
+        ids = self._run_model(texts.filter(plain)), self._run_tokenizer(texts.filter(~plain))
+        self._words = pa.concat_arrays([self._words, new.filter(plain), new.filter(~plain)])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._places = np.insert(self._places, at, places[order])
+        return places
+
+    def _run_model(self, plain_words: pa.StringArray) -> pa.ListArray:
+        """The tokenizer's last two steps alone, which take a quarter of its time. Ġ is their spelling of a space."""
+        joined = " ".join(plain_words.to_pylist()) + " "
+        ((spelled, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(joined)
+        split = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in split(word)] for word in spelled.split("Ġ") if word], self._ids.type)
 
     def _run_tokenizer(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]

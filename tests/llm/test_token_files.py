@@ -16,7 +16,7 @@ from daylake.llm.tokens import Encoder, Vocabulary
 from tests.llm.support import ODD_ROWS, as_documents, by_id, corpus, prose, sample_texts
 
 # Parts that are apt to tokenize differently when a text is cut or lowered in the wrong place.
-TRICKY = [*" \n aJAs.,!?'1ßΣİ<|̸̌", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"éíà× \n aJAs.,!?'1ßΣİ<|̸̌", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def expected_rows(texts, ids_of):
