@@ -18,6 +18,8 @@ from collections.abc import Collection, Iterable
 from datetime import timedelta
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+
 from daylake.errors import OvertakenError
 from daylake.files import Files
 
@@ -47,7 +49,13 @@ class IndexedFolder:
         newest = self._newest_version()
         if newest == self.version:
             return False
-        stored = json.loads(self._files.read_text(self._index_file(newest)))
+        try:
+            stored = json.loads(self._files.read_text(self._index_file(newest)))
+        except Py4JJavaError:
+            # A run removes its previous index once it has written the next.
+            if self._newest_version() == newest:
+                raise
+            return self.reload()
         self.version, self.index, self._retired = newest, stored["index"], stored["retired"]
         return True
 

@@ -288,11 +288,16 @@ class StoredTable:
             self._resume()
 
     def _resume(self) -> None:
-        """Bring the catalog in line with the index. It may be new, or have missed any number of commits."""
+        """Bring the catalog in line with the index. It may be new, or have missed any number of commits.
+
+        Writes that another run adds meanwhile are left alone, and a last look at the index takes them in.
+        """
         self._register_columns()
         listed = (row.partition.split("/") for row in self.spark.sql(f"SHOW PARTITIONS {self._all_writes}").collect())
-        self._registered = {(_parse_key(key), label.partition("=")[2]) for key, label in listed}
+        labels = ((_parse_key(key), label.partition("=")[2]) for key, label in listed)
+        self._registered = {(key, label) for key, label in labels if int(label.split("_")[0]) <= self._folder.version}
         self._register_partitions()
+        self._catch_up()
 
     def _register_columns(self) -> None:
         labelled = StructType(list(self._state.schema)).add(WRITE_LABEL, "string")

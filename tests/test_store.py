@@ -11,7 +11,7 @@ from daylake.concurrency import JOB_FAILURES
 from daylake.errors import SettingsError, StoreError
 from daylake.files import Files, shared_folder
 from daylake.operators.inline import inline_table
-from daylake.store import Layer
+from daylake.store import Layer, StoredTable
 from daylake.store.table import Batch
 from tests.support import bag, data_files, days_on_disk, failing_on, local, next_run, session_settings
 
@@ -156,6 +156,21 @@ def test_the_catalog_catches_up_with_runs_that_used_another_one(spark, store, ro
     assert bag(Store(spark, store.root, store.name).day_tables("events").read()) == bag([("new", 1), ("new", 2)])
 
 
+def test_opening_a_table_does_not_undo_a_commit_that_happens_meanwhile(spark, store, rows, monkeypatch):
+    writer, register = store.day_tables("events"), StoredTable._register_columns
+    writer.replace(rows(("a", 1)))
+
+    def register_after_a_commit(table):
+        monkeypatch.undo()
+        writer.append(rows(("b", 1)))
+        register(table)
+
+    monkeypatch.setattr(StoredTable, "_register_columns", register_after_a_commit)
+    Store(spark, store.root, store.name).day_tables("events")
+
+    assert bag(spark.table(writer.name)) == bag(writer.read()) == bag([("a", 1), ("b", 1)])
+
+
 def test_two_stores_cannot_share_a_name(spark, store, tmp_path):
     store.day_tables("events")
     with pytest.raises(SettingsError, match="another name"):
