@@ -50,5 +50,6 @@ REPORTS = {
         inactivity.subscriber_inactivity_model,
         segments.subscriber_usage_segments,
         fraud.bypass_fraud_scoring,
+        fraud.simbox_case_model,
     )
 }

@@ -2,20 +2,25 @@
 
 A SIM box brings international calls into the network as cheap local ones. Its SIMs call out all day to
 ever new numbers, are hardly called, send no texts, buy nothing but voice, never leave one switch and
-share their equipment with many other SIMs. Nobody has labelled any, so the score is a weighted mean
-of these signs rather than a trained model, and each sign is shown beside it.
+share their equipment with many other SIMs. The plain score is a weighted mean of these signs and needs
+no labels. Where investigations have been closed, a model learns the weights from their verdicts.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylake.days import to_date
 from daylake.feeds import CHARGING, SUBSCRIBER, SWITCH_CALLS
+from daylake.models.classifier import train_classifier, with_probability
+from daylake.operators.checkpoint import Checkpoints
 from daylake.operators.lookup import look_up
 from daylake.reports.calls import VOICE_SERVICES, is_outgoing, piece_number
 from daylake.reports.subscribers import handset
-from daylake.sources.tables import read_tables
+from daylake.sources.tables import read_table, read_tables
+from daylake.store import Store
 
 # Equipment weighs most: a box rotates its SIMs to keep each one's calls few, and a busy office shares none.
 WEIGHTS = {
@@ -94,6 +99,22 @@ def bypass_scores(records: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
+def learned_scores(scores: DataFrame, cases: DataFrame, folder: str) -> DataFrame:
+    """Add to `bypass_scores` the `simbox_probability` that decided `cases` teach, and save the model in `folder`."""
+    scores = Checkpoints(scores.sparkSession).save(scores)
+    decided = cases.where("verdict IN ('SIMBOX', 'CLEARED')").selectExpr(SUBSCRIBER, "verdict = 'SIMBOX' AS label")
+    examples = scores.join(decided, SUBSCRIBER).groupBy(*WEIGHTS, "label").agg(F.count("*").alias("weight"))
+    train_classifier(examples, VectorAssembler(inputCols=list(WEIGHTS), outputCol="features"), folder, penalty=0.001)
+    return with_probability(scores, folder, "simbox_probability")
+
+
+def simbox_case_model(spark: SparkSession, data_dir: str, closed_by: int = 20251227) -> DataFrame:
+    """Score all calling subscribers with a model learned from the SIM-box cases closed by a day."""
+    cases = read_table(spark, data_dir, "simbox_cases").where(F.col("closed_ts").cast("date") <= to_date(closed_by))
+    folder = Store.scratch(spark).location("models", "simbox")
+    return learned_scores(bypass_fraud_scoring(spark, data_dir), cases, folder)
+
+
 def bypass_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all calling subscribers for SIM-box bypass fraud."""
     return bypass_scores(*read_tables(spark, data_dir, [SWITCH_CALLS, CHARGING]).values())

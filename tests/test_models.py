@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daylake.models.failures import subscription_failure_model
 from daylake.models.forecast import hourly_volume_forecast
-from daylake.models.fraud import WEIGHTS, bypass_fraud_scoring, bypass_scores
+from daylake.models.fraud import WEIGHTS, bypass_fraud_scoring, bypass_scores, simbox_case_model
 from daylake.models.inactivity import subscriber_inactivity_model
 from daylake.models.segments import COUNTS, segment_subscribers, subscriber_usage_segments
 from daylake.operators.inline import inline_table
@@ -147,6 +147,14 @@ def test_a_planted_sim_box_outscores_a_call_centre_and_a_family(spark):
     assert len(scores) == 16 and {row.msisdn_key for row in scores if row.suspect} == set(box)
 
 
+def test_learned_weights_rank_later_cases_better_than_the_plain_score(spark, large_dir):
+    cases = read_table(spark, large_dir, "simbox_cases").where("verdict IN ('SIMBOX', 'CLEARED')")
+    later = simbox_case_model(spark, large_dir, 20251215).join(cases.where("day(closed_ts) > 15"), "msisdn_key")
+    rows = later.selectExpr("verdict = 'SIMBOX'", "simbox_probability", "fraud_score").collect()
+    learned, plain = (area_under_roc((row[0], row[score]) for row in rows) for score in (1, 2))
+    assert learned > plain > 0.75
+
+
 def test_every_caller_gets_a_fraud_score(spark, any_dir):
     scores = bypass_fraud_scoring(spark, any_dir).collect()
     query = """
