@@ -16,6 +16,8 @@ import numpy as np
 _THRESHOLD_PENALTY = 1e-3
 # A correlation of this many standard errors counts half, and evidence beyond the second figure counts no more.
 _CHANCE_ERRORS, _FULL_EVIDENCE = 10, 0.1
+# The columns that get a weight at all, and those that keep the widest prior in the second fit.
+_WEIGHTED_COLUMNS, _LEADING_COLUMNS = 30_000, 30
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,14 @@ class SparseRows:
     values: np.ndarray
     width: int
 
+    def only(self, columns: np.ndarray) -> SparseRows:
+        """The rows with just these columns, numbered in the given order."""
+        numbers = np.full(self.width, -1, np.int32)
+        numbers[columns] = np.arange(len(columns))
+        renumbered = numbers[self.columns]
+        kept = np.flatnonzero(renumbered >= 0)
+        return SparseRows(np.searchsorted(kept, self.bounds), renumbered[kept], self.values[kept], len(columns))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         filled = np.diff(self.bounds) > 0
         sums = np.zeros(len(filled))
@@ -54,12 +64,28 @@ class OrdinalModel:
 def fit(rows: SparseRows, grades: np.ndarray, n_grades: int, penalty: float, iterations: int) -> OrdinalModel:
     """Maximize the likelihood under a Gaussian prior. Without examples, all rows get the top grade.
 
-    A column's prior is the wider the more clearly its presence goes with the grade. That lets a few
-    telling words outweigh the thousands that occur in one example by chance.
+    A column's prior is the wider the more clearly its presence goes with the grade, and in a second fit,
+    the more weight the first gave it. That lets a few telling words outweigh the thousands that occur in
+    some examples by chance.
     """
+    weights = np.zeros(rows.width, np.float32)
     if not len(grades):
-        return OrdinalModel(np.zeros(rows.width), np.full(n_grades - 1, -np.inf))
-    spread = _evidence(rows, grades, n_grades)
+        return OrdinalModel(weights, np.full(n_grades - 1, -np.inf))
+    seen = np.flatnonzero(np.bincount(rows.columns))
+    evidence = _evidence(rows.only(seen), grades, n_grades)
+    best = np.argsort(-evidence, kind="stable")[:_WEIGHTED_COLUMNS]
+    rows = rows.only(seen[best])
+    sizes = np.abs(_fit(rows, grades, n_grades, evidence[best], penalty, iterations).weights)
+    leading = np.sort(sizes[sizes > 0])[-_LEADING_COLUMNS:].min(initial=np.inf)
+    model = _fit(rows, grades, n_grades, _FULL_EVIDENCE * np.minimum(sizes / leading, 1), penalty, iterations)
+    weights[seen[best]] = model.weights
+    return OrdinalModel(weights, model.thresholds)
+
+
+def _fit(
+    rows: SparseRows, grades: np.ndarray, n_grades: int, spread: np.ndarray, penalty: float, iterations: int
+) -> OrdinalModel:
+    """The search runs over weights in units of their `spread`, the lowest threshold and the logs of the gaps."""
 
     def unpack(point: np.ndarray) -> OrdinalModel:
         lowest, log_gaps = point[rows.width], point[rows.width + 1 :]

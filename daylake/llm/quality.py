@@ -15,7 +15,7 @@ from daylake.llm.ordinal import OrdinalModel, SparseRows
 from daylake.llm.tasks import Columns, map_texts
 from daylake.operators.lookup import BROADCAST_KEYS
 
-FEATURE_BITS = 18
+FEATURE_BITS = 22
 STEM_BYTES = 5
 REPEAT_TERMS = 3
 # The first columns aren't hashed into: one for each ASCII sign, one for capitals and one for repeats.
@@ -37,8 +37,8 @@ def train(
     n_grades: int = 3,
     max_examples: int = 20_000,
     max_example_bytes: int = 24 << 20,
-    penalty: float = 1e-4,
-    iterations: int = 100,
+    penalty: float = 2e-5,
+    iterations: int = 150,
 ) -> OrdinalModel:
     """Fit a model to `ratings` (doc_id, grade), with grades from 0 for the worst to `n_grades - 1`.
 
@@ -66,7 +66,7 @@ def train(
     sample = map_texts(corpus.join(F.broadcast(chosen), "doc_id"), describe, schema).toArrow().sort_by("doc_id")
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     bounds = arrays.bounds_of(pc.list_value_length(sample["columns"]).to_numpy())
-    rows = SparseRows(bounds, columns.astype(np.int64), values, 1 << FEATURE_BITS)
+    rows = SparseRows(bounds, columns, values, 1 << FEATURE_BITS)
     return ordinal.fit(rows, sample["grade"].to_numpy(), n_grades, penalty, iterations)
 
 

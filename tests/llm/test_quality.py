@@ -33,7 +33,7 @@ def test_held_out_documents_are_graded_well(spark, large_dir):
     held_out = quality.grade(docs, model).join(ratings.where("doc_id % 4 = 0"), "doc_id")
     means = held_out.selectExpr("grade", "int(kept)", "expected_grade").groupBy("grade").avg("kept", "expected_grade")
     kept, expected = zip(*(row[1:] for row in sorted(means.collect())), strict=True)
-    assert kept[0] < 0.02 and kept[1] < 0.25 and kept[2] > 0.98
+    assert kept[0] < 0.02 and kept[1] < 0.15 and kept[2] > 0.98
     assert expected == pytest.approx((0, 1, 2), abs=0.25)
 
 
