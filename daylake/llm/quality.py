@@ -42,7 +42,7 @@ def train(
 ) -> OrdinalModel:
     """Fit a model to `ratings` (doc_id, grade), with grades from 0 for the worst to `n_grades - 1`.
 
-    It is fitted on the driver to a bounded sample: the rated documents in the order of their ids'
+    It is fitted in one process to a bounded sample: the rated documents in the order of their ids'
     hashes, until there are `max_examples` or their texts reach `max_example_bytes`. Ratings that are null,
     out of range or without a document are ignored, and of several for one document the worst counts.
     With no example left, the model gives every text the top grade.

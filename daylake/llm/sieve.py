@@ -28,7 +28,7 @@ class Sieve:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, expected: int) -> Sieve:
-        """Build it from about `expected` 64-bit hashes. Only the bitmap's non-zero words reach the driver."""
+        """Build it from about `expected` 64-bit hashes. Only the bitmap's non-zero words are collected."""
         address_bits = min(max(expected.bit_length() + _SPARE_BITS, _LEAST_BITS), _MOST_BITS)
         bits = rows.select(F.shiftrightunsigned(column, 64 - address_bits).cast("int").alias("bit"))
         words = bits.groupBy(F.expr("bit >> 6")).agg(F.expr("bit_or(shiftleft(1L, bit & 63))")).toArrow()
