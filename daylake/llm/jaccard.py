@@ -24,6 +24,7 @@ from daylake.llm.documents import broadcast_if_small, documents, without_ids
 from daylake.llm.shingles import describe_sets, rarest_first, shared_parts
 from daylake.llm.tasks import Steps
 from daylake.operators.lookup import look_up
+from daylake.operators.ranking import top_per_group
 
 # The common prefix shingles that make a candidate, and so the size of a light set's subsets.
 OVERLAP = 2
@@ -31,6 +32,8 @@ OVERLAP = 2
 CROWD = 32
 # The boundary is chosen among this many set sizes per doubling.
 _CLASSES_PER_OCTAVE = 4
+# A subset is a row that passes three shuffles. A list entry is compared once, and only by the larger of two sets.
+_SUBSET_COST, _ENTRY_COST = 3.0, 0.5
 
 
 def similar_groups(
@@ -133,23 +136,30 @@ def _open_lists(entries: DataFrame, rule: _Rule) -> DataFrame:
     """The entries that may still find a link in their list.
 
     `major` marks those of the list's largest connected group, and `strangers` counts the entries that a
-    scan must look at.
+    scan must look at. Neighbouring shingles mostly have the same holders. Of lists with the same members
+    only the first `OVERLAP` stay, since no later one can be among any pair's first common shingles.
     """
     per_group = entries.groupBy("key", "root").agg(
         F.count("*").alias("members"),
         F.min("size").alias("least_size"),
         F.max(rule.slack(F.col("reach"), F.col("size"))).alias("most_slack"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
+        F.sum("reach").alias("earliness"),
     )
     per_list = per_group.groupBy("key").agg(
         F.sum("members").alias("total"),
         F.max(F.struct("members", "root")).alias("largest"),
         F.min("least_size").alias("least_size"),
         F.max("most_slack").alias("most_slack"),
+        F.bit_xor("membership").alias("membership"),
+        F.sum("earliness").alias("earliness"),
     )
+    mixed = per_list.where("largest.members < total")
+    needed = top_per_group(mixed, ["membership", "largest"], [F.desc("earliness"), F.col("key")], OVERLAP)
     major = F.col("root") == F.col("largest.root")
     strangers = F.col("total") - F.when(major, F.col("largest.members")).otherwise(1)
     return (
-        look_up(entries, per_list.where("largest.members < total"), "key", "inner")
+        entries.join(needed, "key")
         .where(rule.links(F.col("reach"), F.col("size"), F.col("least_size")))
         .where(F.col("most_slack") >= F.col("size") * rule.above)
         .select("key", "doc_id", "root", "size", "reach", major.alias("major"), strangers.alias("strangers"))
@@ -159,7 +169,8 @@ def _open_lists(entries: DataFrame, rule: _Rule) -> DataFrame:
 def _boundary(lists: DataFrame) -> int:
     entries = F.count("*").cast("double")
     costs = lists.groupBy("doc_id", "size").agg(
-        (entries * (entries - 1) / 2).alias("light"), F.sum(F.col("strangers").cast("double")).alias("heavy")
+        (entries * (entries - 1) / 2 * _SUBSET_COST).alias("light"),
+        F.sum(F.col("strangers") * _ENTRY_COST).alias("heavy"),
     )
     classes = costs.groupBy(F.floor(F.log2("size") * _CLASSES_PER_OCTAVE))
     return cheapest_boundary([row[1:] for row in classes.agg(F.max("size"), F.sum("light"), F.sum("heavy")).collect()])
