@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import threading
 import uuid
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daylake.concurrency import side_by_side
 from daylake.config import Feed
 from daylake.days import DAY
-from daylake.errors import SettingsError
+from daylake.errors import SettingsError, StoreError
 from daylake.files import Files, shared_folder, unique_name
 from daylake.operators.inline import inline_table
 from daylake.store.catalog import Catalog, Layer, checked_name
@@ -23,6 +24,8 @@ from daylake.store.job_log import JobLog
 from daylake.store.table import StoredTable
 from daylake.store.views import Publication, define_views, name_days
 
+log = logging.getLogger(__name__)
+
 REGISTRY_SCHEMA = (
     "reflection_id string, reflection_name string, status string, "
     "dataset_name string, created_ts timestamp_ntz, size_bytes bigint"
@@ -157,7 +160,10 @@ class Store:
 
     def _restore_views(self, feed: str) -> None:
         if not self.catalog.exists(Layer.PRESENT, feed) and (recorded := self._folder(_PUBLICATIONS, feed).index):
-            self._define_views(Publication(**recorded))
+            try:
+                self._define_views(Publication(**recorded))
+            except StoreError as error:
+                log.warning("%s has no views until it is published again: %s", feed, error)
 
     def _define_views(self, publication: Publication) -> None:
         if publication.copy:

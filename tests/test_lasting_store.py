@@ -95,6 +95,12 @@ def test_expiry_never_takes_the_published_month_copy(store):
     assert f"= {TWO})], PushedFilters" in plan_of(later.presentation("events").where(f"tbl_dt = {TWO}"))
 
 
+def test_a_store_opens_although_a_published_copy_is_gone(store, caplog):
+    rotate(store, replace(FEED, month_copy=True), events_source(store, [(1, "row", ONE)]), ONE)
+    store.copies("events").drop([f"events_{ONE}"])
+    assert next_run(store).catalog.views(Layer.PRESENT) == [] and "events has no views" in caplog.text
+
+
 def test_sweeping_an_empty_store_does_nothing(store):
     assert sweep(store, EXPIRING, TWO) == set() and store.catalog.views(Layer.PRESENT) == []
 
