@@ -26,6 +26,8 @@ BYTES_PER_TOKEN = 3
 _CONTROL = r"<(?=\\*+(?:\||/?s>))|\|(?=\\*+>)"
 _ESCAPED_CONTROL = rf"({_CONTROL})\\"
 _LAST_TURN = (1 << 63) - 1
+# The kinds of row that are sent to a block.
+_OWN, _HISTORY, _NOTICE = range(3)
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), text_tokens: Col
     length) in characters from 0 of every assistant text that isn't a repeat. `text_tokens` counts a row's
     tokens, such as a column from the model's tokenizer; by default they are estimated from its bytes.
     Turns are never cut, so one that can't fit is the only new turn of a window that is `over_budget`.
+    `sole_block` says that the conversation has no other block, so all its windows lie in one partition.
 
     The system turn is a conversation's first with the role `system`. Null roles and texts are empty.
     Null turn numbers come last, ties are ordered by role and text, and a repeated row is a turn again.
@@ -94,24 +97,28 @@ def unescape(text: Column) -> Column:
 def _blocks(rows: DataFrame, budget: Budget) -> DataFrame:
     """Per block its `turns` in order, of which the first `lent` belong to earlier blocks.
 
-    This is the only shuffle of all texts.
+    This is the only shuffle of all texts. A conversation with several blocks sends each a notice, which
+    carries the system turn if that lies too far back to come with the history.
     """
     size = budget.block_turns
     own = rows.withColumn("block", F.expr(f"(turn - pmod(turn, {size})) div {size}"))
     history = own.where(F.pmod("turn", F.lit(size)) >= size - budget.history_turns)
-    system = F.min(F.struct("turn", "role", "text", "tokens")).alias("system")
-    systems = rows.where("role = 'system'").groupBy("conv_id").agg(system)
-    systems = look_up(own.select("conv_id", "block").distinct(), systems, "conv_id", "inner")
-    systems = systems.where(f"system.turn < block * {size} - {budget.history_turns}")
-    lent = history.withColumn("block", F.col("block") + 1).unionByName(systems.select("conv_id", "system.*", "block"))
+    turn = F.struct("turn", "role", "text", "tokens")
+    systems = rows.where("role = 'system'").groupBy("conv_id").agg(F.min(turn).alias("system"))
+    places = own.select("conv_id", "block").distinct()
+    split = look_up(places, places.groupBy("conv_id").count().where("count > 1"), "conv_id", "left_semi")
+    far_back = F.expr(f"if(system.turn < block * {size} - {budget.history_turns}, system, NULL)")
+    notices = look_up(split, systems, "conv_id").withColumn("system", far_back)
     return (
-        own.withColumn("is_lent", F.lit(False))
-        .unionByName(lent.withColumn("is_lent", F.lit(True)))
+        own.withColumn("kind", F.lit(_OWN))
+        .unionByName(history.withColumns({"block": F.col("block") + 1, "kind": F.lit(_HISTORY)}))
+        .unionByName(notices.select("conv_id", "system.*", "block", F.lit(_NOTICE).alias("kind")))
         .repartition("conv_id", "block")
         .groupBy("conv_id", "block")
         .agg(
-            F.sort_array(F.collect_list(F.struct("turn", "role", "text", "tokens"))).alias("turns"),
-            F.count_if("is_lent").cast("int").alias("lent"),
+            F.sort_array(F.collect_list(F.when(F.col("turn").isNotNull(), turn))).alias("turns"),
+            F.count(F.when(F.col("kind") != _OWN, F.col("turn"))).cast("int").alias("lent"),
+            F.every(F.col("kind") != _NOTICE).alias("sole_block"),
         )
         .where("lent < size(turns)")
     )
@@ -153,7 +160,7 @@ def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
         blocks.withColumn("before", F.expr(sums))
         .withColumn("system", F.expr("CAST(nullif(array_position(turns.role, 'system'), 0) - 1 AS int)"))
         .withColumn("spans", F.expr(spans))
-        .select("conv_id", "block", F.inline(F.expr(windows)))
+        .select("conv_id", "block", "sole_block", F.inline(F.expr(windows)))
     )
 
 
@@ -182,4 +189,5 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
         "repeated_turns",
         "n_tokens",
         (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        "sole_block",
     )

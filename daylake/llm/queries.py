@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.files import shared_folder, unique_name
@@ -67,27 +67,35 @@ def grades_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def chat_digests(turns: DataFrame, budget: chat.Budget = chat.Budget()) -> DataFrame:
     """Per conversation, digests of the turns and of the loss targets that its formatted windows spell out.
 
-    A SHA-256 can't be merged from parts, so this audit, unlike the formatting, has a whole conversation in one row.
+    A conversation of one block is digested where it was formatted. A SHA-256 can't be merged from parts,
+    so the texts of a longer one are shuffled again, and this audit, unlike the formatting, has them in one row.
     """
+
+    def joined(parts: DataFrame, keys: list[str], order: str, is_complete: Column) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(order, "turns", "loss"))).alias("parts")
+        gathered = parts.groupBy(*keys, "sole_block").agg(in_order, *(F.sum(name).alias(name) for name in counts))
+        texts = {name: F.array_join(F.col("parts")[name], "") for name in ("turns", "loss")}
+        digested = {name: F.when(is_complete, F.sha2(text, 256)).otherwise(text) for name, text in texts.items()}
+        return gathered.withColumns(digested)
+
     spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    texts = F.array_join(spelled, "").alias("turns"), F.array_join("targets", "").alias("loss")
-    conversations = (
-        chat.parse_windows(chat.format_windows(turns, budget))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(F.struct("block", "part", *texts))).alias("parts"),
-        )
-    )
-    return conversations.selectExpr(
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length(F.array_join("targets", "")),
+        "formatted_chars": F.length("text"),
+        "n_windows": F.lit(1),
+    }
+    windows = chat.parse_windows(chat.format_windows(turns, budget))
+    windows = windows.withColumns(counts | {"turns": F.array_join(spelled, ""), "loss": F.array_join("targets", "")})
+    blocks = joined(windows, ["conv_id", "block"], "part", F.col("sole_block"))
+    return joined(blocks, ["conv_id"], "block", ~F.col("sole_block")).selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(array_join(parts.turns, ''), 256) AS turns_sha256",
-        "CAST(length(array_join(parts.loss, '')) AS long) AS loss_chars",
-        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
+        "turns AS turns_sha256",
+        "loss_chars",
+        "loss AS loss_sha256",
         "formatted_chars",
-        "size(parts) AS n_windows",
+        "n_windows",
     )
 
 

@@ -90,6 +90,13 @@ def test_every_turn_and_target_is_read_back_once(spark, sample_dir, budget):
     assert read_back(spark, rows, budget) == digests(rows)
 
 
+def test_a_block_knows_whether_its_conversation_has_others(spark):
+    numbers = {1: [0, 1], 2: [254, 255], 3: [255, 256], 4: [0, 9000], 5: [9000], 6: [3, None]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    flags = {(row.conv_id, row.sole_block) for row in format_windows(table(spark, rows)).collect()}
+    assert flags == {(conv_id, conv_id in (1, 2, 5)) for conv_id in numbers}
+
+
 def test_no_turns_give_no_windows(spark):
     assert read_back(spark, [], Budget()) == {}
 
