@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.errors import SettingsError
+from daylake.operators.checkpoint import Checkpoints
 
 # The ring and the moves of its arcs are part of the query plan, which bounds their size.
 MOST_NODES = 1 << 17
+# Chance hardly makes an arc this many times as full as the mean, so a fuller one holds a hot key.
+CROWDING = 16
 
 
 class Stop(NamedTuple):
@@ -39,8 +42,9 @@ def assign_shards(
 
     Without `slack` the shards' row counts are at most one apart. With it a shard may exceed the mean by
     that share, and fewer keys leave their first node. Every row is placed, also with a null key. Rows
-    that repeat a key are placed one by one, but are ranked by one task, so pick a key that is nearly
-    unique. A task ranks whole arcs, each about 1/`virtual_nodes` of a shard. `rows` is read twice.
+    that repeat a key are placed one by one, so a hot key fills its shard and flows on into the next.
+    A task ranks whole arcs, each about 1/`virtual_nodes` of a shard, but an arc with a hot key is ranked
+    by many. `rows` is read twice, and once more if there is such an arc.
     """
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MOST_NODES or slack < 0:
         raise SettingsError(f"a ring has 1 to {MOST_NODES} nodes, and slack can't be negative")
@@ -53,7 +57,8 @@ def assign_shards(
     as_objects = [[stop._asdict() for stop in of_arc] for of_arc in stops]
     table = _constant(as_objects, "array<array<struct<below: long, shard: int, shift: long>>>")
 
-    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("arc").orderBy(F.desc("point"))) - 1)
+    usual = CROWDING * (sum(counts.values()) // len(points) + 1)
+    ranked = _ranked(placed, [arc for arc, count in counts.items() if count > usual])
     stopped = ranked.withColumn("stop", F.filter(table[F.col("arc")], lambda stop: F.col("rank") < stop["below"])[0])
     others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return stopped.select(*others, "stop.shard", (F.col("rank") + F.col("stop.shift")).alias("slot"))
@@ -93,6 +98,28 @@ def overflow(counts: list[int], owners: list[int], slack: float) -> list[list[St
     return stops
 
 
+def _ranked(placed: DataFrame, crowded_arcs: list[int]) -> DataFrame:
+    """Add each row's `rank` in its arc, from 0 for the one nearest to the node."""
+    rank = F.row_number().over(Window.partitionBy("arc").orderBy(F.desc("point"))) - 1
+    if not crowded_arcs:
+        return placed.withColumn("rank", rank)
+    is_crowded = F.col("arc").isin(crowded_arcs)
+    return placed.where(~is_crowded).withColumn("rank", rank).unionByName(_ranked_in_cells(placed.where(is_crowded)))
+
+
+def _ranked_in_cells(placed: DataFrame) -> DataFrame:
+    """The same ranks from prefix sums over cells, each of which is one key's rows from one input partition.
+
+    Even identical rows are spread that way. Their origins are written down, so a repeated task finds the same.
+    """
+    origins = {"origin": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    rows, cell = Checkpoints(placed.sparkSession).save(placed.withColumns(origins)), ["arc", "point", "origin"]
+    so_far = F.sum("count").over(Window.partitionBy("arc").orderBy(F.desc("point"), "origin"))
+    cells = rows.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias("before"))
+    in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy("serial")) - 1
+    return rows.join(cells, cell).select(*placed.columns, (F.col("before") + in_cell).alias("rank"))
+
+
 def _constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 

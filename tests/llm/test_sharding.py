@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from daylake.llm import sharding
 from daylake.llm.queries import ring_shards
 from daylake.llm.sharding import assign_shards, ring, write_shards
 from tests.llm.support import ODD_ROWS, by_id, corpus, sample_texts
@@ -62,6 +63,17 @@ def test_every_row_is_placed_with_all_its_columns(spark, rows):
     assert bag(placed.drop("shard", "slot")) == bag(docs)
 
 
+@pytest.mark.parametrize("hot", ["7L", "NULL"])
+def test_a_hot_key_is_ranked_in_cells_and_placed_as_by_one_task(spark, monkeypatch, hot):
+    rows = spark.range(0, 9001, 1, 6).selectExpr(f"if(id % 3 = 0, {hot}, id) AS id")
+    in_cells = assign_shards(rows, 8, "id")
+    monkeypatch.setattr(sharding, "CROWDING", 9001)
+    by_arc = assign_shards(rows, 8, "id")
+    assert "origin" in plan_of(in_cells) and "origin" not in plan_of(by_arc)
+    assert set(checked_loads(in_cells.collect()).values()) == {1125, 1126}
+    assert bag(in_cells) == bag(by_arc)
+
+
 def test_files_hold_the_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(100), 2, "id"), str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
