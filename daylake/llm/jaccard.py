@@ -1,4 +1,4 @@
-"""Groups of near duplicates, by an exact size-aware Jaccard join of shingle sets.
+"""Pairs and groups of near duplicates, by an exact size-aware Jaccard join of shingle sets.
 
 With all shingles in one order, rarest first, two linked sets have two common shingles within short
 prefixes. That overlap join is split by set size. A light set enumerates the two-shingle subsets of its
@@ -36,6 +36,27 @@ _CLASSES_PER_OCTAVE = 4
 _SUBSET_COST, _ENTRY_COST = 3.0, 0.5
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """A whole join. Documents with the same shingle set are one class, which its least id stands for.
+
+    `members` has every document's `n_shingles` and `class_id`. `pairs` has every two linked classes once,
+    as `src` < `dst`, with their `overlap` and `similarity`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The `members` with `n_links`, the number of other documents that each is linked with."""
+        sizes = self.members.groupBy("class_id").agg(F.count("*").alias("n_links"))
+        ends = self.pairs.selectExpr("stack(2, src, dst, dst, src) AS (class_id, partner)")
+        others = look_up(ends, sizes.withColumnRenamed("class_id", "partner"), "partner").drop("partner")
+        own = sizes.withColumn("n_links", F.col("n_links") - 1)
+        totals = own.unionByName(others).groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
+        return look_up(self.members, totals, "class_id").select(*self.members.columns, "n_links")
+
+
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
 ) -> DataFrame:
@@ -47,26 +68,38 @@ def similar_groups(
 
     Sets smaller than `boundary` are light. It is chosen by cost unless given, and never changes the result.
     """
-    if shingle_words < 1 or not 0.5 < threshold <= 1:
-        raise SettingsError("shingles need at least one word, and the threshold must be above 0.5 and at most 1")
-    rule = _Rule(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-    corpus, kept, steps = documents(docs), Steps(docs.sparkSession), Steps(docs.sparkSession)
-
-    described = steps.save(describe_sets(corpus, shingle_words))
-    firsts = described.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    members = kept.save(look_up(described, firsts, "digest").drop("digest"))
-    distinct = members.where("doc_id = first").select("doc_id", "size")
-    total = distinct.agg(F.sum("size")).first()[0] or 0
-
-    parts = shared_parts(without_ids(corpus, members.where("doc_id != first")), shingle_words, total)
-    linkable = parts.join(distinct, "doc_id").where(rule.within_reach(F.col("shared"), F.col("size")))
-    roots = components(_links(steps.save(rarest_first(linkable)), rule, boundary, steps))
+    rule, steps = _Rule.of(threshold), Steps(docs.sparkSession)
+    members, sets = _distinct_sets(docs, shingle_words, rule, steps)
+    roots = components(_links(sets, rule, boundary, steps))
     steps.release()
     return members.join(roots.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "first", "doc_id").alias("component_id")
     )
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
+) -> SimilarPairs:
+    """Every link that `similar_groups` goes by. A text that is null or has no words is a class of its own.
+
+    Copies cost nothing, but n different texts that are all alike do have n(n - 1)/2 links. Where only
+    their group matters, `similar_groups` finds it without them.
+    """
+    rule, steps = _Rule.of(threshold), Steps(docs.sparkSession)
+    members, sets = _distinct_sets(docs, shingle_words, rule, steps)
+    candidates = _candidates(_prefixes(sets, rule).withColumn("root", F.col("doc_id")), rule, boundary, steps)
+    links = _measured(candidates, sets, rule).selectExpr(
+        "least(src, dst) AS src",
+        "greatest(src, dst) AS dst",
+        "overlap",
+        "overlap / (src_size + dst_size - overlap) AS similarity",
+    )
+    pairs = Steps(docs.sparkSession).save(links)
+    steps.release()
+    classes = members.selectExpr("doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS class_id")
+    return SimilarPairs(classes, pairs)
+
+
 def cheapest_boundary(classes: list[tuple[int, float, float]]) -> int:
     """The size below which sets should be light, given (greatest size, light cost, heavy cost) per size class."""
     classes = sorted(classes)
@@ -81,6 +114,12 @@ class _Rule:
     above: int
     below: int
 
+    @classmethod
+    def of(cls, threshold: float) -> _Rule:
+        if not 0.5 < threshold <= 1:
+            raise SettingsError("the threshold must be above 0.5 and at most 1")
+        return cls(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
+
     def slack(self, overlap: Column, size: Column) -> Column:
         """How much size a partner may have, times `above`, for this overlap to make a link."""
         return overlap * (self.above + self.below) - size * self.above
@@ -93,19 +132,39 @@ class _Rule:
         return overlap * self.below >= size * self.above
 
 
+def _distinct_sets(docs: DataFrame, shingle_words: int, rule: _Rule, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """Each document's `size` and the `first` with its set, and the sets that share enough to have a link."""
+    if shingle_words < 1:
+        raise SettingsError("shingles need at least one word")
+    corpus = documents(docs)
+    described = steps.save(describe_sets(corpus, shingle_words))
+    firsts = described.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    members = Steps(docs.sparkSession).save(look_up(described, firsts, "digest").drop("digest"))
+    distinct = members.where("doc_id = first").select("doc_id", "size")
+    total = distinct.agg(F.sum("size")).first()[0] or 0
+
+    parts = shared_parts(without_ids(corpus, members.where("doc_id != first")), shingle_words, total)
+    linkable = parts.join(distinct, "doc_id").where(rule.within_reach(F.col("shared"), F.col("size")))
+    return members, steps.save(rarest_first(linkable))
+
+
 def _links(sets: DataFrame, rule: _Rule, boundary: int | None, steps: Steps) -> DataFrame:
     """Enough links to connect all that are connected. Pairs that are known to be connected aren't formed."""
     prefixes = _prefixes(sets, rule)
     early = steps.save(_verified(_crowd_pairs(prefixes, rule), sets, rule))
     grouped = prefixes.join(broadcast_if_small(components(early)), "doc_id", "left")
-    lists = steps.save(_open_lists(grouped.withColumn("root", F.coalesce("root", "doc_id")), rule))
+    candidates = _candidates(grouped.withColumn("root", F.coalesce("root", "doc_id")), rule, boundary, steps)
+    return steps.save(_verified(candidates, sets, rule)).unionByName(early)
 
+
+def _candidates(prefixes: DataFrame, rule: _Rule, boundary: int | None, steps: Steps) -> DataFrame:
+    """The heavy-light join: the pairs of sets with different roots whose prefixes overlap enough."""
+    lists = steps.save(_open_lists(prefixes, rule))
     is_light = F.col("size") < (_boundary(lists) if boundary is None else boundary)
     subsets = steps.save(_open_lists(_subsets(lists.where(is_light)), rule))
     light = _meetings(subsets, subsets, rule).distinct()
     heavy = _meetings(lists, lists.where(~is_light), rule).groupBy("src", "dst").count()
-    candidates = light.unionByName(heavy.where(F.col("count") >= OVERLAP).drop("count"))
-    return steps.save(_verified(candidates, sets, rule)).unionByName(early)
+    return light.unionByName(heavy.where(F.col("count") >= OVERLAP).drop("count"))
 
 
 def _prefixes(sets: DataFrame, rule: _Rule) -> DataFrame:
@@ -203,7 +262,12 @@ def _meetings(listed: DataFrame, scanning: DataFrame, rule: _Rule) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
+    return _measured(pairs, sets, rule).select("src", "dst")
+
+
+def _measured(pairs: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
+    """The pairs that are links, with their `overlap` and the sizes of both ends."""
     for end in ("src", "dst"):
         pairs = pairs.join(sets.toDF(end, f"{end}_size", f"{end}_shingles"), end)
     overlap = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("long")
-    return pairs.where(rule.links(overlap, F.col("src_size"), F.col("dst_size"))).select("src", "dst")
+    return pairs.where(rule.links(overlap, F.col("src_size"), F.col("dst_size"))).withColumn("overlap", overlap)

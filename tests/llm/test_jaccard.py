@@ -6,18 +6,23 @@ import pytest
 from daylake.errors import SettingsError
 from daylake.llm import jaccard
 from daylake.llm.components import components
-from daylake.llm.jaccard import cheapest_boundary, similar_groups
+from daylake.llm.jaccard import cheapest_boundary, similar_groups, similar_pairs
 from daylake.llm.queries import jaccard_components
 from daylake.operators.inline import inline_table
 from tests.llm.support import ODD_ROWS, as_documents, by_id, corpus, lowered, prose, sample_texts, split
 
 
-def brute_force(texts, width, percent):
+def shingle_sets(texts, width):
     sets = {}
     for doc_id, text in texts.items():
         words = split(lowered(text))
         starts = range(max(len(words) - width + 1, 1)) if words else ()
         sets[doc_id] = {" ".join(words[start : start + width]) for start in starts}
+    return sets
+
+
+def brute_force(texts, width, percent):
+    sets = shingle_sets(texts, width)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for one, other in combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2):
         small, large = sets[one], sets[other]
@@ -61,6 +66,24 @@ def test_no_boundary_loses_a_link(spark, monkeypatch, width, percent, boundary):
     assert by_id(result) == brute_force(texts, width, percent)
 
 
+@pytest.mark.parametrize(
+    "rows, boundary",
+    [(list(drifting_texts(1).items()), 20), (ODD_ROWS, None), ([], None)],
+    ids=["drifting", "odd", "empty"],
+)
+def test_pairs_and_link_counts_agree_with_brute_force(spark, rows, boundary):
+    sets = shingle_sets(as_documents(rows), 2)
+    overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sorted(sets), 2))
+    measured = ((*pair, common, common / len(sets[pair[0]] | sets[pair[1]])) for *pair, common in overlaps if common)
+    links = [link for link in measured if link[3] >= 0.75]
+    classes = {n: min(other for other in sets if sets[other] == own) if own else n for n, own in sets.items()}
+
+    join = similar_pairs(corpus(spark, rows), 2, 0.75, boundary)
+    assert sorted(join.pairs.collect()) == [link for link in links if all(classes[end] == end for end in link[:2])]
+    expected = {n: (len(own), classes[n], sum(n in link[:2] for link in links)) for n, own in sets.items()}
+    assert by_id(join.link_counts()) == expected
+
+
 def test_a_crowd_of_near_copies_is_never_paired_with_itself(spark, monkeypatch):
     meetings, meet = [], jaccard._meetings
 
