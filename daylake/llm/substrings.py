@@ -11,21 +11,20 @@ See Deorowicz et al., "KMC 2: Fast and resource-frugal k-mer counting" (2015).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.errors import SettingsError
 from daylake.llm import arrays
 from daylake.llm.documents import documents
+from daylake.llm.parcels import pack_numbers, pack_texts, unpack_numbers, unpack_texts
 from daylake.llm.sieve import Sieve, common_hashes
-from daylake.llm.tasks import Batches, Columns, Steps, map_groups, map_texts
+from daylake.llm.tasks import Batches, Columns, Steps, map_groups, map_texts, sized
 from daylake.llm.words import SPACE, spaced_words, word_hashes
 
 MINIMISER_WORDS = 3
@@ -34,7 +33,7 @@ LEAST_BUCKETS = 64
 COMMON_SHARE = 0.25
 _BYTES_PER_WORD = 6
 
-_PARCELS = "bucket int, strings binary, places binary, repeats binary"
+_PARCELS = "bucket int, repeats binary, places binary, strings binary, compressed boolean"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, text string"
 
 
@@ -87,7 +86,7 @@ def _phrases(texts: pa.Array, phrase: int) -> np.ndarray:
 
 
 def _send(batch: pa.RecordBatch, window: int, phrase: int, common: Sieve, buckets: int) -> Columns:
-    """One compressed parcel per bucket. Of equal super-k-mers only the earliest brings its words along."""
+    """One parcel per bucket. Of equal super-k-mers only the earliest brings its words along."""
     words = spaced_words(batch["text"])
     owner, first = words.windows(window)
     minimisers = _minimisers(word_hashes(words.values), window, phrase, common)[first]
@@ -108,14 +107,13 @@ def _send(batch: pa.RecordBatch, window: int, phrase: int, common: Sieve, bucket
     bucket, repeat_bucket, repeats = bucket[is_first], repeat_bucket[order], repeats[:, order]
     targets = np.union1d(bucket, repeat_bucket)
     limits = np.append(targets, buckets)
-    parts = list(pairwise(np.searchsorted(bucket, limits)))
+    parts = np.searchsorted(bucket, limits)
     data, bounds = arrays.from_binary(sent.strings)
-    compress = zstandard.ZstdCompressor(1).compress
     return (
         targets,
-        [compress(data[bounds[start] : bounds[stop]]) for start, stop in parts],
-        [arrays.pack_numbers(*sent.places[:, start:stop]) for start, stop in parts],
-        [arrays.pack_numbers(*repeats[:, a:b]) for a, b in pairwise(np.searchsorted(repeat_bucket, limits))],
+        pack_numbers(repeats, np.searchsorted(repeat_bucket, limits)),
+        pack_numbers(sent.places, parts),
+        *pack_texts(arrays.to_binary(data, bounds[parts])),
     )
 
 
@@ -131,22 +129,22 @@ def _count(parcels: Batches, window: int, most_bytes: int) -> Iterator[Columns]:
     """A bucket's repeated word ranges. Equal strings fold as they pile up, so copies take no memory."""
     held: list[_SuperKmers] = []
     held_bytes = 0
-    for batch in parcels:
-        yield _spans(np.hstack([arrays.unpack_numbers(packed, 3) for packed in batch["repeats"].to_pylist()]))
-        for strings, places in zip(batch["strings"], batch["places"], strict=True):
-            held.append(_unpack(strings.as_py(), places.as_py()))
-            held_bytes += held[-1].strings.nbytes
-            if held_bytes > most_bytes:
-                gathered = _gather(held)
-                firsts, is_first = gathered.firsts()
-                yield _spans(gathered.places[:, ~is_first])
-                held, held_bytes = [firsts], firsts.strings.nbytes
-                most_bytes = max(most_bytes, 2 * held_bytes)
+    for batch in sized(parcels, "strings", most_bytes // 4):
+        yield _spans(unpack_numbers(batch["repeats"], 3))
+        held.append(_unpack(batch))
+        held_bytes += held[-1].strings.nbytes
+        if held_bytes > most_bytes:
+            gathered = _gather(held)
+            firsts, is_first = gathered.firsts()
+            yield _spans(gathered.places[:, ~is_first])
+            held, held_bytes = [firsts], firsts.strings.nbytes
+            most_bytes = max(most_bytes, 2 * held_bytes)
     yield _spans(_merge(_repeated_windows(_gather(held), window)))
 
 
-def _unpack(strings: bytes, places: bytes) -> _SuperKmers:
-    data, numbers = np.frombuffer(zstandard.decompress(strings), np.uint8), arrays.unpack_numbers(places, 3)
+def _unpack(parcels: pa.RecordBatch) -> _SuperKmers:
+    data, _ = arrays.from_binary(unpack_texts(parcels["strings"], parcels["compressed"]))
+    numbers = unpack_numbers(parcels["places"], 3)
     return _SuperKmers(arrays.to_binary(data, _word_bounds(data)[arrays.bounds_of(numbers[2])]), numbers)
 
 

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from daylake.llm import arrays, substrings
+from daylake.llm import substrings
+from daylake.llm.parcels import unpack_numbers
 from daylake.llm.queries import substring_dedup
 from daylake.llm.sieve import common_hashes
 from daylake.llm.substrings import later_copies, remove_repeats
@@ -62,7 +63,8 @@ def test_a_passage_in_every_document_fills_no_bucket(spark):
     texts = {n: f"{prose(n, 25)} {prose(0, 12)} {prose(-n, 25)}" for n in range(1, 2000)}
     common = common_hashes(corpus(spark, texts), lambda texts: substrings._phrases(texts, 3), 100, 64).value
     batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
-    loads = [arrays.unpack_numbers(places, 3)[2].sum() for places in substrings._send(batch, 20, 3, common, 64)[2]]
+    places = substrings._send(batch, 20, 3, common, 64)[2]
+    loads = [unpack_numbers(places.slice(at, 1), 3)[2].sum() for at in range(len(places))]
     assert max(loads) < 1.5 * np.mean(loads)
 
 
