@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from daylake.operators.inline import inline_table
 from tests.llm.support import ODD_ROWS, as_documents, corpus, prose
+from tests.support import session_settings
 
 # Made up for the tests: clean prose, junk, a copy, a near copy and a leaked benchmark item.
 CLEAN = {n: prose(n, 80, 300) for n in range(100, 160)}
@@ -28,6 +29,13 @@ def test_each_stage_drops_what_is_planted_for_it(spark, data_dir):
     assert sorted(row.doc_id for row in packed.collect()) == [*range(101, 160), 300]
 
 
+def test_lists_too_long_to_broadcast_change_nothing(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("daylake.llm.documents.BROADCAST_KEYS", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        packed = corpus_pipeline.run(spark, data_dir(CLEAN | JUNK | PLANTED)).collect()
+    assert sorted(row.doc_id for row in packed) == [*range(101, 160), 300]
+
+
 @pytest.mark.parametrize("stage, dropped", [(1, {1, 4, -(2**63)}), (2, {5, 2**63 - 1}), (3, set())])
 def test_filters_keep_all_columns_of_odd_rows(spark, data_dir, stage, dropped):
     docs = corpus(spark, ODD_ROWS)
