@@ -65,7 +65,8 @@ def active_counts(sketches: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> D
         for days in periods
     ]
     period_end = date_to_key(F.date_add(key_to_date(F.col(DAY)), age))
-    return counted_on.withColumn(DAY, period_end).join(sketches, DAY, "left_semi").groupBy(DAY).agg(*estimates)
+    per_day = counted_on.withColumn(DAY, period_end).groupBy(DAY).agg(*estimates, F.min(age).alias("age"))
+    return per_day.where(age == 0).drop("age")
 
 
 def handset() -> Column:
