@@ -6,7 +6,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -96,14 +95,3 @@ def from_binary(values: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarra
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The parts of an array as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def pack_numbers(*columns: np.ndarray) -> bytes:
-    """Compress equally long integer columns, with the bytes of equal rank side by side."""
-    return zstandard.compress(np.concatenate(columns, dtype="<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack_numbers(packed: bytes, columns: int) -> np.ndarray:
-    """The columns that `pack_numbers` took, as the rows of one array."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").reshape(columns, -1)

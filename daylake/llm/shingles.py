@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.llm import arrays
+from daylake.llm.parcels import pack_numbers, unpack_numbers
 from daylake.llm.sieve import Sieve, common_hashes
 from daylake.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts
 from daylake.llm.words import spaced_words, word_hashes
@@ -93,15 +94,14 @@ def _send(batch: pa.RecordBatch, width: int, common: Sieve, buckets: int) -> Col
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     bucket, shingles, owners = bucket[order], shingles[order], owners[order]
     parcels, runs = arrays.run_bounds(bucket), arrays.run_bounds(bucket, owners)
-    owners, counts = owners[runs[:-1]], np.diff(runs)
-    packed = [arrays.pack_numbers(owners[a:b], counts[a:b]) for a, b in pairwise(np.searchsorted(runs, parcels))]
+    packed = pack_numbers([owners[runs[:-1]], np.diff(runs)], np.searchsorted(runs, parcels))
     return bucket[parcels[:-1]], arrays.to_binary(shingles, parcels), packed
 
 
 def _count(parcels: Batches, common: Sieve) -> Iterator[Columns]:
     bucket = pa.concat_batches(list(parcels))
     shingles, _ = arrays.from_binary(bucket["shingles"], np.uint64)
-    owners = np.repeat(*np.hstack([arrays.unpack_numbers(packed, 2) for packed in bucket["owners"].to_pylist()]))
+    owners = np.repeat(*unpack_numbers(bucket["owners"], 2))
     _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     holders = np.where(common.passes(shingles), np.iinfo(np.uint32).max, holders[which])
     shared = np.flatnonzero(holders > 1)
