@@ -16,8 +16,8 @@ import numpy as np
 _THRESHOLD_PENALTY = 1e-3
 # A correlation of this many standard errors counts half, and evidence beyond the second figure counts no more.
 _CHANCE_ERRORS, _FULL_EVIDENCE = 10, 0.1
-# The columns that get a weight at all, and those that keep the widest prior in the second fit.
-_WEIGHTED_COLUMNS, _LEADING_COLUMNS = 30_000, 30
+# This many columns keep the widest prior in the second fit.
+_LEADING_COLUMNS = 30
 
 
 @dataclass(frozen=True)
@@ -61,19 +61,21 @@ class OrdinalModel:
         return _sigmoid(rows.times(self.weights)[:, None] - self.thresholds)
 
 
-def fit(rows: SparseRows, grades: np.ndarray, n_grades: int, penalty: float, iterations: int) -> OrdinalModel:
+def fit(
+    rows: SparseRows, grades: np.ndarray, n_grades: int, penalty: float, iterations: int, max_weights: int | None = None
+) -> OrdinalModel:
     """Maximize the likelihood under a Gaussian prior. Without examples, all rows get the top grade.
 
     A column's prior is the wider the more clearly its presence goes with the grade, and in a second fit,
     the more weight the first gave it. That lets a few telling words outweigh the thousands that occur in
-    some examples by chance.
+    some examples by chance. Given `max_weights`, only that many of the clearest columns get a weight.
     """
     weights = np.zeros(rows.width, np.float32)
     if not len(grades):
         return OrdinalModel(weights, np.full(n_grades - 1, -np.inf))
     seen = np.flatnonzero(np.bincount(rows.columns))
     evidence = _evidence(rows.only(seen), grades, n_grades)
-    best = np.argsort(-evidence, kind="stable")[:_WEIGHTED_COLUMNS]
+    best = np.argsort(-evidence, kind="stable")[:max_weights]
     rows = rows.only(seen[best])
     sizes = np.abs(_fit(rows, grades, n_grades, evidence[best], penalty, iterations).weights)
     leading = np.sort(sizes[sizes > 0])[-_LEADING_COLUMNS:].min(initial=np.inf)

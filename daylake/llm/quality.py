@@ -23,11 +23,12 @@ _CAPITALS, _REPEATS, _FIRST_HASHED = 128, 129, 130
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
-    """Turn the flags (doc_id, quality, toxic) into a `grade`: 0 junk, 1 well made but toxic, 2 clean.
+    """Turn the flags (doc_id, quality, toxic) into a `grade`: 0 toxic, 1 harmless junk, 2 clean.
 
-    The grade is null where a null flag leaves it open.
+    Only the lowest grade has no floor to its score. Toxic text belongs there, so that a single slur may
+    weigh much without a tirade scoring too low. The grade is null where a null flag leaves it open.
     """
-    grade = "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND toxic IN (0, 1) THEN 2 - toxic END"
+    grade = "CASE WHEN toxic = 1 THEN 0 WHEN toxic = 0 AND quality IN (0, 1) THEN 1 + quality END"
     return labels.select("doc_id", F.expr(grade).alias("grade"))
 
 
@@ -38,14 +39,16 @@ def train(
     max_examples: int = 20_000,
     max_example_bytes: int = 24 << 20,
     penalty: float = 2e-5,
-    iterations: int = 150,
+    iterations: int = 200,
+    max_weights: int = 3000,
 ) -> OrdinalModel:
     """Fit a model to `ratings` (doc_id, grade), with grades from 0 for the worst to `n_grades - 1`.
 
     It is fitted in one process to a bounded sample: the rated documents in the order of their ids'
     hashes, until there are `max_examples` or their texts reach `max_example_bytes`. Ratings that are null,
     out of range or without a document are ignored, and of several for one document the worst counts.
-    With no example left, the model gives every text the top grade.
+    With no example left, the model gives every text the top grade. Of all hashed columns, the
+    `max_weights` that go most clearly with the grades get a weight.
     """
     if n_grades < 2 or not 0 < max_examples <= BROADCAST_KEYS:
         raise SettingsError(f"training needs two grades or more and 1 to {BROADCAST_KEYS} examples")
@@ -67,7 +70,7 @@ def train(
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     bounds = arrays.bounds_of(pc.list_value_length(sample["columns"]).to_numpy())
     rows = SparseRows(bounds, columns, values, 1 << FEATURE_BITS)
-    return ordinal.fit(rows, sample["grade"].to_numpy(), n_grades, penalty, iterations)
+    return ordinal.fit(rows, sample["grade"].to_numpy(), n_grades, penalty, iterations, max_weights)
 
 
 def grade(docs: DataFrame, model: OrdinalModel, least_grade: int | None = None, confidence: float = 0.5) -> DataFrame:

@@ -33,13 +33,15 @@ def test_held_out_documents_are_graded_well(spark, large_dir):
     held_out = quality.grade(docs, model).join(ratings.where("doc_id % 4 = 0"), "doc_id")
     means = held_out.selectExpr("grade", "int(kept)", "expected_grade").groupBy("grade").avg("kept", "expected_grade")
     kept, expected = zip(*(row[1:] for row in sorted(means.collect())), strict=True)
-    assert kept[0] < 0.02 and kept[1] < 0.15 and kept[2] > 0.98
+    assert kept[0] < 0.05 and kept[1] < 0.02 and kept[2] > 0.98
     assert expected == pytest.approx((0, 1, 2), abs=0.25)
 
 
 def test_flags_become_grades(spark):
-    labels = inline_table(spark, [(1, 0, None), (2, 1, 1), (3, 1, 0), (4, 1, None), (5, None, 0)], LABELS)
-    assert by_id(quality.grades_from_labels(labels)) == {1: (0,), 2: (1,), 3: (2,), 4: (None,), 5: (None,)}
+    labels = inline_table(spark, [(1, 0, 0), (2, 1, 1), (3, 1, 0), (4, 1, None), (5, None, 0)], LABELS)
+    assert by_id(quality.grades_from_labels(labels)) == {1: (1,), 2: (0,), 3: (2,), 4: (None,), 5: (None,)}
+    labels = inline_table(spark, [(1, 0, 1), (2, None, 1), (3, 0, None)], LABELS)
+    assert by_id(quality.grades_from_labels(labels)) == {1: (0,), 2: (0,), 3: (None,)}
 
 
 def test_odd_documents_and_labels_get_probabilities(spark):
