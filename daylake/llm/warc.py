@@ -114,13 +114,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         paths = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
         return _in_columns(chain.from_iterable(map(_read_file, paths)))
 
-    def join(batches: Batches) -> Iterator[Columns]:
-        groups = (group.as_py() for batch in batches for group in batch["segments"])
-        return _in_columns(map(_reassemble, groups))
-
     records = Steps(spark).save(map_batches(files, scan, _RECORDS))
-    segments = F.collect_list(F.struct(*records.columns)).alias("segments")
-    joined = map_batches(records.where("origin_id IS NOT NULL").groupBy("origin_id").agg(segments), join, _CAPTURES)
+    joined = _reassembled(records.where("origin_id IS NOT NULL"))
     return records.where("origin_id IS NULL").select(*joined.columns).unionByName(joined)
 
 
@@ -194,16 +189,42 @@ def _to_row(path: str, fields: dict[str, str], block: bytes) -> tuple | None:
     return (*head, *_decode(block, digest), None, None, None) if kind == "response" else None
 
 
-def _reassemble(segments: list[dict]) -> tuple:
-    """A row of `_CAPTURES` from the segments of one origin. A segment that was archived twice counts once."""
-    blocks = sorted({(segment["segment"], segment["payload"]) for segment in segments})
-    first, last = (pick(segments, key=lambda segment: segment["segment"]) for pick in (min, max))
-    head = [first[name] for name in _HEAD_NAMES]
-    if [number for number, _ in blocks] != list(range(1, len(blocks) + 1)) or last["total_length"] is None:
-        return *head, None, "segments are missing or in conflict"
-    if sum(len(block) for _, block in blocks) != last["total_length"]:
-        return *head, None, "the segments don't have their total length"
-    return *head, *_decode(b"".join(block for _, block in blocks), first["digest"])
+def _reassembled(segments: DataFrame) -> DataFrame:
+    """A row of `_CAPTURES` per origin.
+
+    Only origins that have proved sound are gathered, and a segment that was archived many times folds
+    into one before the shuffle. So no task holds more of an origin than its total length.
+    """
+
+    def join(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            for head, parts in zip(batch["head"].to_pylist(), batch["parts"], strict=True):
+                blocks = {part["segment"]: part["payload"] for part in parts.as_py()}
+                yield *head.values(), *_decode(b"".join(blocks.values()), head["digest"])
+
+    broken = Steps(segments.sparkSession).save(_broken_origins(segments))
+    in_order = F.sort_array(F.collect_set(F.struct("segment", "payload"))).alias("parts")
+    head = F.min(F.struct("segment", F.struct(*_HEAD_NAMES).alias("head")))["head"].alias("head")
+    gathered = segments.join(broken, "origin_id", "left_anti").groupBy("origin_id").agg(head, in_order)
+    whole = map_batches(gathered, lambda batches: _in_columns(join(batches)), _CAPTURES)
+    return whole.unionByName(broken.select("head.*", "problem"), allowMissingColumns=True)
+
+
+def _broken_origins(segments: DataFrame) -> DataFrame:
+    """The `head` and `problem` of each origin whose segments don't add up, from their lengths and digests alone."""
+    measured = segments.withColumns({"length": F.length("payload"), "content": F.sha2("payload", 256)})
+    numbered = measured.groupBy("origin_id", "segment").agg(
+        F.min(F.struct(*_HEAD_NAMES)).alias("head"),
+        F.max("length").alias("length"),
+        F.max("total_length").alias("total_length"),
+        (F.min("content") == F.max("content")).alias("agree"),
+    )
+    total = F.max_by("total_length", "segment")
+    complete = F.every("agree") & (F.min("segment") == 1) & (F.max("segment") == F.count("*")) & total.isNotNull()
+    problem = F.when(~complete, "segments are missing or in conflict")
+    problem = problem.when(F.sum("length") != total, "the segments don't have their total length")
+    origins = numbered.groupBy("origin_id").agg(F.min_by("head", "segment").alias("head"), problem.alias("problem"))
+    return origins.where("problem IS NOT NULL")
 
 
 def _decode(block: bytes, digest: str | None) -> tuple[bytes | None, str | None]:

@@ -7,6 +7,8 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
+_PIECE_BYTES = 1 << 24
+_LENGTH = re.compile(r"[0-9]{1,30}")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
 _RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -36,10 +38,9 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
-        length = fields.get("content-length", "")
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-            raise Damaged("a record is cut short")
-        yield fields, block
+        if not _LENGTH.fullmatch(length := fields.get("content-length", "")):
+            raise Damaged("a record has no valid length")
+        yield fields, b"".join(_pieces(stream, int(length)))
 
 
 def http_response(payload: bytes | None, chunk_bytes: int) -> bytes:
@@ -66,3 +67,12 @@ def http_payload(response: bytes) -> bytes:
             break
         chunks.append(body[line.end() : at - len(CRLF)])
     raise Damaged("the chunked framing is broken")
+
+
+def _pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """The next `length` bytes. The length may be damaged, so memory is taken only as the bytes arrive."""
+    while length:
+        if not (piece := stream.read(min(length, _PIECE_BYTES))):
+            raise Damaged("a record is cut short")
+        length -= len(piece)
+        yield piece

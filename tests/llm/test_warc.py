@@ -1,13 +1,16 @@
 """The pages and the damaged archives here are made up."""
 
 import gzip
+import io
 from hashlib import sha1
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from daylake.llm import warc
 from daylake.llm.queries import warc_round_trip
+from daylake.llm.tasks import map_batches
 from daylake.llm.warc import Archiving, read_warc, resolve_revisits, write_warc
 from daylake.llm.warc_format import Damaged, http_payload, http_response, parse_records, record
 from daylake.operators.inline import inline_table
@@ -94,3 +97,22 @@ def test_damage_is_named_and_spares_the_other_records(spark, tmp_path):
         "folded": "the payload doesn't have its digest",
     } | dict.fromkeys(["gap", "endless", "conflict", "orphan-2"], "segments are missing or in conflict")
     assert [row.problem[:19] for row in rows if not row.record_id] == ["the file breaks off"] * 2
+
+
+def test_a_hot_origin_is_never_gathered(spark, tmp_path, monkeypatch):
+    given = []
+    monkeypatch.setattr(warc, "map_batches", lambda rows, *rest: given.append(rows) or map_batches(rows, *rest))
+    for name in "abc":
+        copies = [segment("copied", 1, b"ab"), segment("copied", 2, b"cd", 4)] * 1000
+        endless = [segment("endless", number, b"x") for number in range(1, 2000)]
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(copies + endless))
+    captures = by_id(read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem"))
+    assert captures == {"copied": (b"abcd", None), "endless": (None, "segments are missing or in conflict")}
+    assert [len(row.parts) for row in given[-1].collect()] == [2]
+
+
+@pytest.mark.parametrize("length", ["", "-1", "9" * 15, "9" * 25, "9" * 5000], ids=len)
+def test_an_absurd_length_is_damage(length):
+    stream = io.BufferedReader(io.BytesIO(f"WARC/1.1\r\nContent-Length: {length}\r\n\r\nabc".encode()))
+    with pytest.raises(Damaged):
+        list(parse_records(stream))
