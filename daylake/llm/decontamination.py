@@ -24,6 +24,7 @@ from daylake.llm.documents import unicode_documents
 from daylake.llm.sieve import Sieve
 from daylake.llm.tasks import SLICE_BYTES, Batches, Columns, Steps, map_batches, sized
 from daylake.llm.words import Words, terms, within, word_hashes
+from daylake.operators.lookup import look_up
 
 # English number words, and the units that are replaced when they follow a number.
 NUMBER_WORDS = """
@@ -69,9 +70,9 @@ def find_leaks(
     count, widths = known.agg(F.count("*"), F.collect_set("width")).first()
     sieve = spark.sparkContext.broadcast(Sieve.of(known, "key", count))
 
-    hits = _windows(corpus, widths, lambda keys: sieve.value.passes(keys)).drop("terms")
+    hits = steps.save(_windows(corpus, widths, lambda keys: sieve.value.passes(keys)).drop("terms"))
     known = known.withColumnsRenamed({"doc_id": "item_id", "place": "item_place", "slots": "item_slots"})
-    matches = hits.join(known, ["key", "width"]).where("2 * size(slots) <= width OR slots = item_slots")
+    matches = _matches(hits, steps.save(_mark_stock(known, least_match)))
     leaks = _consistent(matches).where(F.col("matched_terms") >= F.least("terms", F.lit(least_match)))
     best = F.max(F.struct("matched_terms", (-F.col("changed_slots")).alias("sameness"))).alias("best")
     per_document = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), best)
@@ -84,6 +85,32 @@ def find_leaks(
     )
 
 
+def _mark_stock(known: DataFrame, least_match: int) -> DataFrame:
+    """Add `is_stock` for each item's most widely shared windows, as many as together fall short of a leak."""
+    holders = known.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    places = F.expr("sequence(item_place, item_place + width - 1)")
+    widest_first = F.sort_array(F.collect_list(F.struct("holders", places.alias("places"))), asc=False)
+    items = look_up(known, holders, "key", "inner").groupBy("item_id", "terms").agg(widest_first.alias("shared"))
+    stock = f"""
+        aggregate(shared.places, CAST(array() AS array<int>), (stock, places) ->
+            if(size(array_union(stock, places)) < least(terms, {least_match}), array_union(stock, places), stock)
+        ) AS stock"""
+    marked = known.join(items.selectExpr("item_id", stock), "item_id", "left")
+    return marked.select(*known.columns, F.size(F.array_except(places, "stock")).eqNullSafe(0).alias("is_stock"))
+
+
+def _matches(hits: DataFrame, known: DataFrame) -> DataFrame:
+    """The equal windows of all documents and items that share more than stock.
+
+    Every leak has a window beyond its item's stock. Stock windows are therefore joined only for pairs that
+    have met already, and a phrase of many items and many documents doesn't pair them all.
+    """
+    telling = "2 * size(slots) <= width OR slots = item_slots"
+    leading = hits.join(known.where("NOT is_stock"), ["key", "width"]).where(telling)
+    wanted = leading.select("doc_id", "item_id").distinct().join(known.where("is_stock"), "item_id")
+    return leading.unionByName(hits.join(wanted, ["doc_id", "key", "width"]).where(telling))
+
+
 def _consistent(matches: DataFrame) -> DataFrame:
     """Per document and item, the terms under windows whose slots agree with the rest of their passage."""
     found = F.struct("item_place", "width", F.arrays_zip("item_slots", "slots").alias("bindings"))

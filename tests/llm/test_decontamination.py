@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from daylake.llm import decontamination
 from daylake.llm.decontamination import find_leaks
 from daylake.llm.queries import benchmark_leaks
 from daylake.operators.inline import inline_table
@@ -58,6 +59,18 @@ def test_long_parts_and_short_items_are_found(verdicts):
     assert verdicts["two items"][:2] == (True, [2, 3])
 
 
+def test_a_stock_phrase_pairs_nothing_but_counts_towards_a_leak(spark, monkeypatch):
+    stock = "which of the following is the best answer to this"
+    items = [(n, f"{stock} {prose(n, 12)}") for n in range(200)] + [(200, stock.removesuffix(" to this"))]
+    texts = {n: f"{prose(1000 + n, 9)} {stock} or not" for n in range(200)}
+    texts |= {200: f"{stock} {prose(7, 3)}", 201: f"{stock} {prose(7, 2)}"}
+    joined, consistent = [], decontamination._consistent
+    monkeypatch.setattr(decontamination, "_consistent", lambda matches: joined.append(matches) or consistent(matches))
+    found = by_id(find_leaks(corpus(spark, texts), benchmark(spark, items)))
+    assert found == dict.fromkeys(texts, (True, [200], 8, 0)) | {200: (True, [7, 200], 13, 0)}
+    assert joined[0].count() < 2 * len(texts)
+
+
 def test_a_match_never_spans_two_documents(spark):
     docs = corpus(spark, {1: SHORT[:11], 2: SHORT[11:]}, 1).sortWithinPartitions("doc_id")
     assert by_id(find_leaks(docs, benchmark(spark, ITEMS))) == {1: CLEAN, 2: CLEAN}
