@@ -34,6 +34,8 @@ class SparseRows:
         numbers = np.full(self.width, -1, np.int32)
         numbers[columns] = np.arange(len(columns))
         renumbered = numbers[self.columns]
+        if renumbered.min(initial=0) >= 0:
+            return SparseRows(self.bounds, renumbered, self.values, len(columns))
         kept = np.flatnonzero(renumbered >= 0)
         return SparseRows(np.searchsorted(kept, self.bounds), renumbered[kept], self.values[kept], len(columns))
 
@@ -73,8 +75,8 @@ def fit(
     weights = np.zeros(rows.width, np.float32)
     if not len(grades):
         return OrdinalModel(weights, np.full(n_grades - 1, -np.inf))
-    seen = np.flatnonzero(np.bincount(rows.columns))
-    evidence = _evidence(rows.only(seen), grades, n_grades)
+    seen = np.unique(rows.columns)
+    evidence = column_evidence(_holders(rows.only(seen), grades, n_grades), np.bincount(grades, minlength=n_grades))
     best = np.argsort(-evidence, kind="stable")[:max_weights]
     rows = rows.only(seen[best])
     sizes = np.abs(_fit(rows, grades, n_grades, evidence[best], penalty, iterations).weights)
@@ -150,16 +152,23 @@ def _newton_step(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarr
     return direction
 
 
-def _evidence(rows: SparseRows, grades: np.ndarray, n_grades: int) -> np.ndarray:
-    """Per column, the strongest correlation of its presence with a grade, less what chance would give."""
-    present = np.bincount(rows.columns, minlength=rows.width) / len(grades)
-    strongest = np.zeros(rows.width)
-    for grade in range(n_grades):
-        share = np.mean(grades == grade)
-        both = np.bincount(rows.columns[np.repeat(grades == grade, np.diff(rows.bounds))], minlength=rows.width)
+def column_evidence(holders: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    """Per column, the strongest correlation of its presence with a grade, less what chance would give.
+
+    Of the `examples[grade]` examples of a grade, `holders[grade, column]` have the column.
+    """
+    total = examples.sum()
+    present = holders.sum(axis=0) / total
+    strongest = np.zeros(len(present))
+    for both, share in zip(holders, examples / total, strict=True):
         deviation = np.sqrt(present * (1 - present) * share * (1 - share)) + 1e-12
-        strongest = np.maximum(strongest, np.abs(both / len(grades) - present * share) / deviation)
-    return np.minimum(strongest**2 / (strongest + _CHANCE_ERRORS / np.sqrt(len(grades))), _FULL_EVIDENCE)
+        strongest = np.maximum(strongest, np.abs(both / total - present * share) / deviation)
+    return np.minimum(strongest**2 / (strongest + _CHANCE_ERRORS / np.sqrt(total)), _FULL_EVIDENCE)
+
+
+def _holders(rows: SparseRows, grades: np.ndarray, n_grades: int) -> np.ndarray:
+    per_grade = (rows.columns[np.repeat(grades == grade, np.diff(rows.bounds))] for grade in range(n_grades))
+    return np.stack([np.bincount(columns, minlength=rows.width) for columns in per_grade])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from daylake.errors import SettingsError
 from daylake.llm import arrays, ordinal, words
 from daylake.llm.documents import documents
 from daylake.llm.ordinal import OrdinalModel, SparseRows
-from daylake.llm.tasks import Columns, map_texts
+from daylake.llm.tasks import Columns, Steps, map_batches, map_texts
 from daylake.operators.lookup import BROADCAST_KEYS
 
 FEATURE_BITS = 22
@@ -20,6 +20,7 @@ STEM_BYTES = 5
 REPEAT_TERMS = 3
 # The first columns aren't hashed into: one for each ASCII sign, one for capitals and one for repeats.
 _CAPITALS, _REPEATS, _FIRST_HASHED = 128, 129, 130
+_EXAMPLES = "doc_id long, grade int, columns array<int>, values array<float>"
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def train(
     hashes, until there are `max_examples` or their texts reach `max_example_bytes`. Ratings that are null,
     out of range or without a document are ignored, and of several for one document the worst counts.
     With no example left, the model gives every text the top grade. Of all hashed columns, the
-    `max_weights` that go most clearly with the grades get a weight.
+    `max_weights` that go most clearly with the grades get a weight. Spark picks them, and the fitting
+    process receives no others.
     """
     if n_grades < 2 or not 0 < max_examples <= BROADCAST_KEYS:
         raise SettingsError(f"training needs two grades or more and 1 to {BROADCAST_KEYS} examples")
@@ -60,17 +62,14 @@ def train(
     drawn = drawn.orderBy(*order).limit(max_examples).withColumn("so_far", F.sum("bytes").over(Window.orderBy(*order)))
     chosen = drawn.where(F.col("so_far") - F.col("bytes") < max_example_bytes).select("doc_id", "grade")
 
-    def describe(batch: pa.RecordBatch) -> Columns:
-        rows = features(batch["text"])
-        lists = (arrays.to_lists(part, rows.bounds) for part in (rows.columns, rows.values))
-        return batch["doc_id"], batch["grade"], *lists
-
-    schema = "doc_id long, grade int, columns array<int>, values array<float>"
-    sample = map_texts(corpus.join(F.broadcast(chosen), "doc_id"), describe, schema).toArrow().sort_by("doc_id")
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    bounds = arrays.bounds_of(pc.list_value_length(sample["columns"]).to_numpy())
-    rows = SparseRows(bounds, columns, values, 1 << FEATURE_BITS)
-    return ordinal.fit(rows, sample["grade"].to_numpy(), n_grades, penalty, iterations, max_weights)
+    steps, texts = Steps(docs.sparkSession), corpus.join(F.broadcast(chosen), "doc_id")
+    sample = steps.save(map_texts(texts, lambda batch: _as_examples(batch, features(batch["text"])), _EXAMPLES))
+    narrowed = _narrowed(sample, _telling_columns(sample, n_grades, max_weights))
+    model = ordinal.fit(*_collected(narrowed), n_grades, penalty, iterations, max_weights)
+    steps.release()
+    # Arrow would hold on to the examples' memory while the jobs that follow run.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def grade(docs: DataFrame, model: OrdinalModel, least_grade: int | None = None, confidence: float = 0.5) -> DataFrame:
@@ -128,5 +127,44 @@ def features(texts: pa.Array) -> SparseRows:
     return SparseRows(np.searchsorted(row, np.arange(len(texts) + 1)), column, values, 1 << FEATURE_BITS)
 
 
+def _telling_columns(sample: DataFrame, n_grades: int, count: int) -> np.ndarray:
+    """The `count` columns with the most evidence. Of equal ones the lower goes first, as in `ordinal.fit`."""
+    per_grade = [F.count_if(F.col("grade") == number).alias(f"grade_{number}") for number in range(n_grades)]
+    examples = np.array(sample.agg(*per_grade).first())
+
+    def weigh(batch: pa.RecordBatch) -> Columns:
+        return batch["column"], ordinal.column_evidence(np.stack(batch.columns[1:]), examples)
+
+    holders = sample.select("grade", F.explode("columns").alias("column")).groupBy("column").agg(*per_grade)
+    weighed = map_batches(holders, lambda batches: map(weigh, batches), "column int, evidence double")
+    return weighed.orderBy(F.desc("evidence"), "column").limit(count).toArrow()["column"].to_numpy()
+
+
+def _narrowed(sample: DataFrame, columns: np.ndarray) -> DataFrame:
+    """Every example with just these columns, under their own numbers."""
+
+    def narrow(batch: pa.RecordBatch) -> Columns:
+        rows = _as_rows(batch).only(columns)
+        return _as_examples(batch, SparseRows(rows.bounds, columns[rows.columns], rows.values, 1 << FEATURE_BITS))
+
+    return map_batches(sample, lambda batches: map(narrow, batches), _EXAMPLES)
+
+
+def _collected(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    examples = sample.toArrow().sort_by("doc_id")
+    return _as_rows(examples), examples["grade"].to_numpy()
+
+
+def _as_examples(batch: pa.RecordBatch, rows: SparseRows) -> Columns:
+    lists = (arrays.to_lists(part, rows.bounds) for part in (rows.columns, rows.values))
+    return batch["doc_id"], batch["grade"], *lists
+
+
+def _as_rows(examples: pa.RecordBatch | pa.Table) -> SparseRows:
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+    bounds = arrays.bounds_of(pc.list_value_length(examples["columns"]).to_numpy())
+    return SparseRows(bounds, columns, values, 1 << FEATURE_BITS)
+
+
 def _column(hashes: np.ndarray) -> np.ndarray:
     return _FIRST_HASHED + ((hashes >> np.uint64(32)).view(np.int64) * ((1 << FEATURE_BITS) - _FIRST_HASHED) >> 32)

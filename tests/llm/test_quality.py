@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daylake.llm import ordinal, quality
@@ -63,3 +64,21 @@ def test_the_training_sample_is_bounded(spark, monkeypatch, bound):
     monkeypatch.setattr(ordinal, "fit", lambda rows, grades, *_: len(grades))
     docs = corpus(spark, {n: prose(n, 20)[:20] for n in range(50)})
     assert quality.train(docs, docs.selectExpr("doc_id", "doc_id % 3 AS grade"), **bound) == 7
+
+
+def test_only_the_weighted_columns_are_collected_and_the_model_is_that_of_all(spark, monkeypatch):
+    # Made up for the test: prose with a word that gives its grade away, and an empty text.
+    texts = {n: f"{prose(n, 40, 300)} mark{'abc'[n % 3]}" for n in range(90)} | {90: ""}
+    whole = quality.features(pa.array(texts.values()))
+    expected = ordinal.fit(whole, np.arange(91) % 3, 3, 2e-5, 200, 25)
+    collected, fit = [], ordinal.fit
+
+    def recording(rows, *settings):
+        collected.extend(rows.columns)
+        return fit(rows, *settings)
+
+    monkeypatch.setattr(ordinal, "fit", recording)
+    docs = corpus(spark, texts).repartition(4)
+    model = quality.train(docs, docs.selectExpr("doc_id", "doc_id % 3 AS grade"), max_weights=25)
+    assert len(set(collected)) == 25 < len(set(whole.columns))
+    assert np.array_equal(model.weights, expected.weights) and np.array_equal(model.thresholds, expected.thresholds)
