@@ -13,7 +13,7 @@ from daylake.functions.text import to_amount, to_timestamp
 from daylake.quoting import identifier
 from daylake.sources.text import BLANK_LINE, TextFormat
 from daylake.store import Layer, Store
-from daylake.streaming.runner import append_stream
+from daylake.streaming.runner import append_stream, file_stream
 
 TRIP_TEXT = TextFormat(columns=("pickup_time", "pickup_zone", "total_amount", "payment_type", "remark"))
 LANDED_TRIPS = "landed_trips"
@@ -30,10 +30,14 @@ def text_stream(
         F.url_decode(escaped_path).alias("file_path"),
         date_to_key(F.to_date("_metadata.file_modification_time")).alias("landed_on"),
     )
-    filled = spark.readStream.schema(schema).options(**text.options(), **pace).csv(folder)
-    blank = spark.readStream.options(lineSep="\n", **pace).text(folder).where(BLANK_LINE)
-    blank = blank.select(F.expr(text.fields(schema)), *origin)
-    return filled.select(*map(identifier, schema.names), *origin).union(blank)
+
+    def read(session: SparkSession) -> DataFrame:
+        filled = session.readStream.schema(schema).options(**text.options(), **pace).csv(folder)
+        blank = session.readStream.options(lineSep="\n", **pace).text(folder).where(BLANK_LINE)
+        blank = blank.select(F.expr(text.fields(schema)), *origin)
+        return filled.select(*map(identifier, schema.names), *origin).union(blank)
+
+    return file_stream(spark, read)
 
 
 def ingest_trip_lines(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:

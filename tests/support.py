@@ -81,6 +81,21 @@ def largest_shuffle(spark):
     yield rows
 
 
+@contextmanager
+def widest_stage(spark):
+    """Gives a function for the most tasks that any stage since has had."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().nextJobId()
+
+    def tasks():
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+        stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+        return max(stage.numTasks for stage in stages if stage)
+
+    yield tasks
+
+
 def plan_of(rows):
     """The physical plan; the final one if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -15,8 +15,17 @@ from daylake.plans.day_load import DayLoad
 from daylake.plans.retention import sweep
 from daylake.store import Layer, StoredTable
 from daylake.streaming import day_tables, summaries, text_ingest
-from daylake.streaming.runner import parquet_stream, with_state_partitions
-from tests.support import EVENTS, bag, events_feed, events_source, largest_shuffle, next_run, session_settings
+from daylake.streaming.runner import LISTING_TASKS, parquet_stream, with_state_partitions
+from tests.support import (
+    EVENTS,
+    bag,
+    events_feed,
+    events_source,
+    largest_shuffle,
+    next_run,
+    session_settings,
+    widest_stage,
+)
 
 ONE, TWO = 20251101, 20251102
 
@@ -223,3 +232,27 @@ def test_each_text_file_is_accounted_for_once(spark, tmp_path, replayed):
     assert bag(text_ingest.file_account(later)) == bag([("trips/a+b 1.csv", 1, 1, -2.5), ("trips/c.csv", 0, 1, 0)])
     rejected = later.table(Layer.QUARANTINE, text_ingest.LANDED_TRIPS).read()
     assert bag(rejected.select("total_amount", "reject_reason")) == bag([("4", "bad_time"), (" 4", "bad_amount")])
+
+
+@pytest.fixture
+def many_files(spark):
+    """A number of files far above the cores, in a session with Spark's own limit on listing tasks."""
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    with session_settings(spark, {f"{listing}.threshold": "32", f"{listing}.parallelism": "10000"}):
+        yield 5 * max(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        assert spark.conf.get(f"{listing}.parallelism") == "10000"
+
+
+def test_a_batch_of_text_files_takes_no_task_per_file(spark, store, tmp_path, many_files):
+    folder = tmp_path / "trips"
+    folder.mkdir()
+    # The trips are made up for the test.
+    for n in range(many_files):
+        (folder / f"{n}.csv").write_text(f"pickup_time,pickup_zone,total_amount\n2026-01-05 10:00:00,Z1,{n}\n \n")
+
+    lines = text_ingest.text_stream(spark, str(folder))
+    with widest_stage(spark) as tasks:
+        text_ingest.ingest_trip_lines(store, lines).awaitTermination()
+        assert tasks() < many_files / 2
+    assert lines.sparkSession is spark
+    assert bag(text_ingest.file_account(store)) == bag([(f"trips/{n}.csv", 1, 1, n) for n in range(many_files)])
