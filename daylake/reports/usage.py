Shuffle only keys per subscriber in data_usage_rollup

Symptom: data_usage_rollup wrote and read 88 MB of shuffle for a 24 MB usage table.
Evidence: The window by subscriber shuffled 65 MB, as each row carried four structs of repeated keys and its byte totals; the aggregation before it shuffled 23 MB.
Fix: Sum records and bytes at their scan, and count subscribers from distinct keys alone, comparing plain columns in the window. The report is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 245 -> 221 s, shuffle 0.96 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 269 -> 118 MB; at 6 GB of input CPU 651 -> 551 s, shuffle 5.73 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.03 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 225 -> 208 s, shuffle 0.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 118 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.days import DAY
 from daylake.feeds import DATA_USAGE, SUBSCRIBER
-from daylake.functions.measures import at_least_zero, traffic_bytes
+from daylake.functions.measures import at_least_zero, total, traffic_bytes
 from daylake.functions.text import tidy_code
 from daylake.operators.daily import rows_per_day
 from daylake.operators.ranking import top_per_group
@@ -25,37 +25,45 @@ def daily_totals(usage: DataFrame, days: Iterable[int]) -> DataFrame:
 def usage_rollup(usage: DataFrame) -> DataFrame:
     """Records, exact subscribers and bytes by day, network and kind of use, with subtotals.
 
-    `level` counts the columns that a row is grouped by. Rows are first combined per subscriber, which
-    leaves even the busiest with no more rows than the report has. Marking a subscriber's first row in
-    each group makes the distinct counts additive; counting them in the rollup would shuffle every
-    subscriber's rows once per level.
+    `level` counts the columns that a row is grouped by. Records and bytes are summed where they are read.
+    Subscribers are counted from a scan of their own, so that nothing but keys is shuffled per subscriber.
+    The two scans have only the grouping columns in common.
     """
 
     def label(name: str) -> Column:
         return F.coalesce(F.nullif(tidy_code(F.col(name)), F.lit("")), F.lit("UNKNOWN"))
 
-    per_subscriber = usage.groupBy(
-        DAY, label("network_type_enrich").alias("network"), label("data_type_enrich").alias("data_type"), SUBSCRIBER
-    ).agg(
+    labels = {"network": label("network_type_enrich"), "data_type": label("data_type_enrich")}
+    groups = [DAY, *labels]
+    traffic = usage.groupBy(DAY, "network_type_enrich", "data_type_enrich").agg(
         F.count("*").alias("records"),
         F.sum(at_least_zero("trafficdown")).alias("bytes_down"),
         F.sum(at_least_zero("trafficup")).alias("bytes_up"),
     )
-    groups = [DAY, "network", "data_type"]
-    own_rows, is_known = Window.partitionBy(SUBSCRIBER).orderBy(*groups), F.col(SUBSCRIBER).isNotNull()
+    appearances = _first_appearances(usage.withColumns(labels), groups)
 
-    def first_rows(level: int) -> Column:
-        group = F.struct(SUBSCRIBER, *groups[:level])
-        return (is_known & ~group.eqNullSafe(F.lag(group).over(own_rows))).cast("long").alias(f"first_{level}")
-
-    levels, measures = range(len(groups) + 1), ["records", "bytes_down", "bytes_up"]
-    sums = [F.sum(name).alias(name) for name in (*measures, *(f"first_{level}" for level in levels))]
-    finest = per_subscriber.select("*", *map(first_rows, levels)).groupBy(*groups).agg(*sums)
+    firsts = [f"first_{level}" for level in range(len(groups) + 1)]
+    sums = [total(name).alias(name) for name in ("records", "bytes_down", "bytes_up", *firsts)]
+    finest = traffic.withColumns(labels).unionByName(appearances, allowMissingColumns=True).groupBy(*groups).agg(*sums)
     rolled_up = finest.rollup(*groups).agg((len(groups) - F.bit_count(F.grouping_id())).alias("level"), *sums)
-    subscribers = F.get(F.array(*(f"first_{level}" for level in levels)), "level").alias("subscribers")
+    subscribers = F.get(F.array(*firsts), "level").alias("subscribers")
     return rolled_up.select("level", *groups, "records", subscribers, "bytes_down", "bytes_up")
 
 
+def _first_appearances(usage: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """A row per group and known subscriber. `first_N` is 1 in their first row of each subtotal by N columns.
+
+    These marks make the distinct counts additive; counting them in the rollup would shuffle every subscriber's
+    rows once per level. Repeats are dropped before the window, which leaves even the busiest subscriber with no
+    more rows than the report has.
+    """
+    appearances = usage.where(F.col(SUBSCRIBER).isNotNull()).select(*groups, SUBSCRIBER).distinct()
+    keys, own_rows = [SUBSCRIBER, *groups], Window.partitionBy(SUBSCRIBER).orderBy(*groups)
+    changes = [F.when(~F.col(key).eqNullSafe(F.lag(key).over(own_rows)), level) for level, key in enumerate(keys)]
+    marks = [(F.col("new_from_level") <= level).cast("long").alias(f"first_{level}") for level in range(len(keys))]
+    return appearances.withColumn("new_from_level", F.coalesce(*changes)).select(*groups, *marks)
+
+
 def heaviest_users(usage: DataFrame, count: int = 10) -> DataFrame:
     """Each day's heaviest subscribers, with their share of all that day's bytes."""
     totals = usage.groupBy(DAY, SUBSCRIBER).agg(F.sum(traffic_bytes()).alias("total_bytes"))

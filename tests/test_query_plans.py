@@ -1,5 +1,7 @@
 """Properties of physical plans that decide whether a report survives a large feed."""
 
+import re
+
 import pytest
 
 from daylake.catalog.jobs import result_page
@@ -8,7 +10,7 @@ from daylake.feeds import FEED_TABLES
 from daylake.reports.calls import unbilled_calls
 from daylake.reports.subscribers import daily_activity
 from daylake.reports.trips import trip_daily_summary
-from daylake.reports.usage import top_data_subscribers
+from daylake.reports.usage import data_usage_rollup, top_data_subscribers
 from daylake.sources.tables import read_tables
 from tests.support import plan_of, session_settings
 
@@ -37,6 +39,13 @@ def test_the_ranking_is_cut_before_its_shuffle_and_scans_once(spark, sample_dir)
     assert plan_of(ranking).count("FileScan") == 1
 
 
+def test_the_usage_rollup_shuffles_only_keys_per_subscriber(spark, sample_dir, capsys):
+    data_usage_rollup(spark, sample_dir).explain("formatted")
+    inputs = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    shuffled = {frozenset(re.findall(r"(\w+)#", columns)) for columns in inputs if "msisdn_key" in columns}
+    assert shuffled == {frozenset({"tbl_dt", "network", "data_type", "msisdn_key"})}
+
+
 def test_a_page_does_not_sort_the_whole_history(spark, sample_dir):
     assert "TakeOrderedAndProject(limit=200, offset=100" in plan_of(result_page(spark, sample_dir))
 

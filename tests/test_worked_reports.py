@@ -123,6 +123,36 @@ def test_subtotals_count_a_subscriber_once(table):
     )
 
 
+def test_subtotals_keep_repeats_and_rows_without_subscriber_or_day(table):
+    usage = table(
+        "tbl_dt int, network_type_enrich string, data_type_enrich string, msisdn_key bigint, "
+        "trafficdown bigint, trafficup bigint",
+        (None, None, "", 1, 7, None),
+        (ONE, "3G", "CHAT", 1, 10, 1),
+        (ONE, "3G", "CHAT", 1, 10, 1),
+        (ONE, "4G", "CHAT", 1, 100, 4),
+        (ONE, "4G", "CHAT", 2, 200, 8),
+        (TWO, "4G", "CHAT", None, None, -1),
+    )
+    assert bag(usage_rollup(usage)) == bag(
+        [
+            (3, None, "UNKNOWN", "UNKNOWN", 1, 1, 7, 0),
+            (3, ONE, "3G", "CHAT", 2, 1, 20, 2),
+            (3, ONE, "4G", "CHAT", 2, 2, 300, 12),
+            (3, TWO, "4G", "CHAT", 1, 0, 0, 0),
+            (2, None, "UNKNOWN", None, 1, 1, 7, 0),
+            (2, ONE, "3G", None, 2, 1, 20, 2),
+            (2, ONE, "4G", None, 2, 2, 300, 12),
+            (2, TWO, "4G", None, 1, 0, 0, 0),
+            (1, None, None, None, 1, 1, 7, 0),
+            (1, ONE, None, None, 4, 2, 320, 14),
+            (1, TWO, None, None, 1, 0, 0, 0),
+            (0, None, None, None, 6, 2, 327, 14),
+        ]
+    )
+    assert usage_rollup(usage.limit(0)).isEmpty()
+
+
 def test_a_profile_tells_blanks_from_nulls(table):
     rows = table("a string, b int, c string", ("né!", 1, None), ("", 1, None), (" ", None, None), (" ", 2, None))
     assert bag(column_profile(rows)) == bag([("a", 1, 0, 3, 3, 3), ("b", 2, 1, 2, None, None), ("c", 3, 4, 0, 0, None)])
