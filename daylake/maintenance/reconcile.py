@@ -69,7 +69,7 @@ def repair_stale_days(
 
     stale_copies = stale & load.copies.ready_days()
     load.build_copies(stale_copies)
-    load.write_tables(stale, from_copies=stale_copies)
+    load.write_tables(stale, from_copies=stale_copies, try_in_place=True)
     publish(store, feed)
 
     def action(day: int) -> str:

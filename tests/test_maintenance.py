@@ -1,6 +1,6 @@
 from dataclasses import replace
 from datetime import datetime
-from itertools import permutations
+from itertools import batched, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +16,21 @@ from daylake.maintenance.upsert import merge_corrections, upsert
 from daylake.maintenance.validation import load_validated
 from daylake.operators.inline import inline_table
 from daylake.plans.append_load import append_slices
-from daylake.plans.day_load import DayLoad
+from daylake.plans.day_load import DayLoad, store_rows
 from daylake.plans.month_copy import rotate
 from daylake.plans.slices import Slice
+from daylake.sources.feeds import folder_source
 from daylake.store import Layer
-from tests.support import bag, data_files, events_feed, events_source, next_run, session_settings
+from tests.support import (
+    EVENTS,
+    bag,
+    data_files,
+    events_feed,
+    events_source,
+    largest_shuffle,
+    next_run,
+    session_settings,
+)
 
 FEED = events_feed(retention=KEEP_EVERYTHING)
 ONE, TWO, THREE = 20251101, 20251102, 20251103
@@ -49,6 +59,53 @@ def test_repair_reloads_only_the_stale_days_and_their_copies(store):
     assert {day.action for day in repair_stale_days(store, FEED, source).collect()} == {"kept"}
 
 
+def unpartitioned_source(store, files):
+    """A source with one file for each list of (subscriber, note, day) rows."""
+    data_dir = store.location("test", "data")
+    for rows in files:
+        table = inline_table(store.spark, [(key, note, "hidden", day) for key, note, day in rows], EVENTS)
+        table.coalesce(1).write.mode("append").parquet(f"{data_dir}/events.parquet")
+    return folder_source(store, data_dir, "events")
+
+
+@pytest.mark.parametrize("days_per_file", [2, 9])
+def test_repair_shuffles_no_rows_of_days_that_lie_together(spark, store, days_per_file):
+    days = range(ONE, ONE + 2 * days_per_file)
+    files = [[(key, "a", day) for key in range(200) for day in some] for some in batched(days, days_per_file)]
+    source, settings = unpartitioned_source(store, files), spark.conf.getAll
+
+    with largest_shuffle(spark) as shuffled:
+        assert bag(repair_stale_days(store, FEED, source)) == bag([(day, "created", 0, 200) for day in days])
+        assert shuffled() <= len(days)
+    assert bag(store.presentation("events")) == bag(files[0] + files[1])
+    assert all(len(data_files(store.day_tables("events").location(day))) == 1 for day in days)
+    assert spark.conf.getAll == settings
+
+
+def test_repair_gathers_a_day_that_is_scattered_over_the_source(store):
+    source = unpartitioned_source(store, [[(key, "a", ONE), (key, "b", TWO)] for key in range(30)])
+    with session_settings(store.spark, {"spark.sql.files.minPartitionNum": "30"}):
+        assert bag(repair_stale_days(store, FEED, source, since=TWO)) == bag([(TWO, "created", 0, 30)])
+    assert len(data_files(store.day_tables("events").location(TWO))) == 1
+
+
+@pytest.mark.parametrize("copied", [[], [TWO]])
+def test_repair_keeps_nulls_and_repeats_and_passes_over_rows_without_a_day(store, copied):
+    early, late = [(1, "a", ONE), (1, "a", TWO)], [(None, None, TWO), (None, None, TWO), (2, "", THREE)]
+    source = unpartitioned_source(store, [early])
+    store_rows(store, FEED, source.read())
+    DayLoad(store, FEED, source).build_copies(copied)
+    source = unpartitioned_source(store, [[*late, (3, "no day", None)], []])
+    kept = data_files(store.day_tables("events").location(ONE))
+
+    assert bag(repair_stale_days(store, FEED, source)) == bag(
+        [(ONE, "kept", 1, 1), (TWO, "rebuilt", 1, 3), (THREE, "created", 0, 1)]
+    )
+    assert bag(store.presentation("events")) == bag(early + late)
+    assert data_files(store.day_tables("events").location(ONE)) == kept
+    assert {day.action for day in repair_stale_days(store, FEED, source).collect()} == {"kept"}
+
+
 def test_drifted_days_are_reported_and_read_by_name(spark, store):
     tables = store.day_tables("events")
     tables.replace(inline_table(spark, [("a", "b", ONE)], "left string, right string, tbl_dt int"), [ONE, 20251104])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daylake.operators import graph, ranking
 from daylake.operators.daily import limit_per_day
+from daylake.operators.in_place import OPEN_FILES, arrange_in_place
 from daylake.operators.inline import inline_table
 from daylake.operators.latest import keep_greatest
 from daylake.operators.lookup import look_up
@@ -27,6 +28,25 @@ def skewed(spark):
     return spark.range(0, 12_000, 1, 6).selectExpr("id", key, "xxhash64(id) AS value")
 
 
+def days_in_one_task(spark, days):
+    return spark.range(0, 1000, 1, 1).selectExpr("id", f"int(id % {days}) AS tbl_dt")
+
+
+@pytest.mark.parametrize(("days", "scans"), [(OPEN_FILES, 1), (OPEN_FILES + 1, 2)])
+def test_a_task_that_writes_in_place_can_keep_all_its_days_open(spark, days, scans):
+    rows = days_in_one_task(spark, days)
+    arranged = arrange_in_place(rows, range(days))
+    per_task = arranged.groupBy(F.spark_partition_id()).agg(F.count_distinct("tbl_dt").alias("days"))
+    sorts_at = int(arranged.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    assert max(task.days for task in per_task.collect()) == OPEN_FILES < sorts_at
+    assert plan_of(arranged).count("Range") == scans and "Exchange" not in plan_of(arranged)
+    assert bag(arranged) == bag(rows)
+
+
+def test_days_that_would_take_many_scans_are_not_written_in_place(spark):
+    assert arrange_in_place(days_in_one_task(spark, 30), range(30)) is None
+
+
 def test_union_matches_columns_by_name(spark):
     first, second = inline_table(spark, [(1, 2)], "a int, b int"), inline_table(spark, [(4, 3)], "b int, a int")
     assert bag(union_all([first, second])) == bag([(1, 2), (3, 4)])
